@@ -13,7 +13,9 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tillwatch.sources.schemas import BIGINT, schema_of
 
 # Small groups are packed into calls of about this many rows.
 ROWS_PER_CALL = 50_000
@@ -39,6 +41,9 @@ def with_dominated_weight(
     an estimate that only sets the number of calls.
     """
     group, names, offsets = list(group), list(lags), list(lags.values())
+    schema = schema_of(rows.schema, **dict.fromkeys(names, BIGINT))
+    # Timestamps come in labelled with the session's zone but must go out labelled as UTC.
+    arrow_schema = to_arrow_schema(schema)
 
     def add_sums(table: pa.Table) -> pa.Table:
         table = table.sort_by([(name, "ascending") for name in [*group, order, value]])
@@ -46,11 +51,10 @@ def with_dominated_weight(
         sums = _sums_below(starts, table[value].to_numpy(), table[weight].to_numpy(), offsets)
         for name, column in zip(names, sums):
             table = table.append_column(name, pa.array(column))
-        return table.drop_columns("_call")
+        return table.drop_columns("_call").cast(arrow_schema)
 
     calls = math.ceil(max(row_count, 1) / ROWS_PER_CALL)
     packed = rows.withColumn("_call", F.pmod(F.xxhash64(*group), F.lit(calls)))
-    schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in names)])
     return packed.groupBy("_call").applyInArrow(add_sums, schema)
 
 
