@@ -1,22 +1,27 @@
 """Strict decoding of base64 JSON payloads, inside the JVM.
 
-Payloads are parsed to variants rather than with ``from_json``, which cannot tell an absent key
-from a null, or the number 5 from the text "5".
+Values are read as variants. Read straight into typed columns, an absent key could not be told from
+a null, nor the number 5 from the text "5".
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite
 
-_BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def base64_text(encoded: Column) -> Column:
-    """The text behind padded standard base64; null unless it is that, and valid UTF-8."""
-    well_formed = (F.octet_length(encoded) % 4 == 0) & encoded.rlike(_BASE64)
-    return F.try_validate_utf8(F.unbase64(F.when(well_formed, encoded)).cast("string"))
+def with_text(rows: DataFrame, base64_column: str) -> DataFrame:
+    """Add ``text``, which is null unless the column is padded standard base64 of valid UTF-8."""
+    encoded = F.col(base64_column)
+    # The decoder forgives white space and missing padding. Both show in the length of its result.
+    padding = F.when(encoded.endswith("=="), 2).when(encoded.endswith("="), 1).otherwise(0)
+    is_exact = (F.octet_length("text") + padding) * 4 == F.octet_length(encoded) * 3
+    decoded = rows.withColumn("text", F.try_to_binary(encoded, F.lit("base64")).cast("string"))
+    return decoded.withColumn("text", F.when(is_exact, F.try_validate_utf8("text")))
 
 
 def text_base64(text: Column) -> Column:
@@ -35,21 +40,21 @@ def with_document(rows: DataFrame, text_column: str) -> DataFrame:
     # the checksum comes second only if the text was one value and nothing more.
     checksum = F.xxhash64(text_column)
     framed = F.concat(F.lit("["), text_column, F.lit(","), checksum.cast("string"), F.lit("]"))
-    # Behind a generator the text is parsed once; a later filter would otherwise parse it again.
-    parsed = rows.withColumn("document", F.explode(F.array(F.try_parse_json(framed))))
+    parsed = rows.withColumn("document", F.try_parse_json(framed))
     is_one_value = F.try_variant_get("document", "$[1]", "bigint") == checksum
-    is_object = F.ltrim(text_column, F.lit(" \t\r\n")).startswith("{")
+    is_object = F.col(text_column).rlike(r"\A\s*\{")
     return parsed.withColumn("document", F.when(is_one_value & is_object, F.col("document")))
 
 
-def member(name: str) -> Column:
-    """The value of a top-level key of ``document``; SQL null only if the key is absent."""
-    return F.try_variant_get("document", f"$[0].{name}", "variant")
+def members(names: Sequence[str]) -> Column:
+    """A struct of some top-level values of ``document``; a field is null if its key is absent."""
+    fields = ", ".join(f"{name}: variant" for name in names)
+    return F.try_variant_get("document", "$[0]", f"struct<{fields}>")
 
 
-def members() -> Column:
-    """All top-level keys of ``document`` with their values."""
-    return F.try_variant_get("document", "$[0]", "map<string,variant>")
+def all_members() -> Column:
+    """A map of all top-level keys of ``document`` to their values."""
+    return F.try_variant_get("document", "$[0]", "map<string, variant>")
 
 
 def json_type(value: Column) -> Column:
@@ -82,5 +87,6 @@ def as_int(value: Column) -> Column:
 
 def as_double(value: Column) -> Column:
     """A finite number, or a string of digits with optional minus and fraction; else null."""
-    is_numeric = (json_type(value) == "number") | as_string(value).rlike(_PLAIN_NUMBER)
+    is_number = F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
+    is_numeric = is_number | as_string(value).rlike(_PLAIN_NUMBER)
     return F.when(is_numeric, finite(value.try_cast("double")))

@@ -33,27 +33,26 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((as_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
 
 
+def is_instant(text: Column) -> Column:
+    """Whether the text is a real ISO date and time. A cast would also take much else."""
+    return text.rlike(_ISO_INSTANT) & F.substring(text, 1, 10).try_cast("date").isNotNull()
+
+
 def parse_instant(text: Column) -> Column:
     """An ISO date and time as an instant, UTC unless it has an offset; null for anything else.
 
-    A plain cast would also take bare dates, padding and zone names, and would read a time
-    without an offset in the session's zone.
+    The cast always gets a "Z". Without one it would use the session's zone, and it refuses
+    offsets of more than 18 hours.
     """
 
-    def two_digits(position: int) -> Column:
-        return F.substring(text, position, 2).try_cast("bigint")
+    def in_utc(clock: Column) -> Column:
+        return F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp"))
 
-    midnight = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint") * DAY
-    clock = two_digits(12) * HOUR + two_digits(15) * MINUTE + two_digits(18) * SECOND
-    fraction = F.rpad(F.regexp_extract(text, r"\.(\d{1,6})", 1), 6, "0").try_cast("bigint")
-    offset = two_digits(-5) * HOUR + two_digits(-2) * MINUTE
     sign = F.substring(text, -6, 1)
-    micros = (
-        midnight
-        + clock
-        + F.when(text.contains("."), fraction).otherwise(0)
-        + F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
-    )
+    hours, minutes = (F.substring(text, start, 2).try_cast("bigint") for start in (-5, -2))
+    offset = (hours * HOUR + minutes * MINUTE) * F.when(sign == "+", 1).otherwise(-1)
+    shifted = in_utc(F.left(text, F.length(text) - 6)) - offset
+    micros = F.when(sign.isin("+", "-"), shifted).otherwise(in_utc(F.replace(text, F.lit("Z"))))
     return F.when(text.rlike(_ISO_INSTANT), F.timestamp_micros(micros))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite
 from tillwatch.functions.risk import first_match
-from tillwatch.functions.times import instant, parse_instant, utc_date
+from tillwatch.functions.times import instant, is_instant, parse_instant, utc_date
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.sources import schemas
 
@@ -31,7 +31,7 @@ def rejection_reason() -> Column:
     required = {name: F.col(name) for name in schemas.REQUIRED_COLUMNS}
     required["amount_usd"] = finite("amount_usd")
     missing = [(value.isNull(), f"missing_{name}") for name, value in required.items()]
-    unreadable = parse_instant(F.col("transaction_ts")).isNull()
+    unreadable = ~is_instant(F.col("transaction_ts"))
     return first_match([*missing, (unreadable, "bad_timestamp")])
 
 

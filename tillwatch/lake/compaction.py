@@ -2,13 +2,14 @@
 
 import logging
 import math
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.table import Table
+from tillwatch.sources.table import Table, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +24,11 @@ class CompactionError(RuntimeError):
     """The rewritten files do not hold the same number of rows. The table is unchanged."""
 
 
-def file_inventory(table: Table) -> DataFrame:
-    """Files, bytes and rows per partition as they are now, without reading any data column."""
-    rows = table.read()
-    if not table.partitions():
+def file_inventory(table: Table, folders: Collection[str] | None = None) -> DataFrame:
+    """Files, bytes and rows per partition, without reading any data column."""
+    folders = table.folders() if folders is None else folders
+    rows = table.read_folders(folders)
+    if not folders:
         rows = rows.withColumn("_metadata", F.lit(None).cast(_FILE_METADATA))
     files = rows.groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size").count()
     return files.groupBy(*table.partition_by).agg(
@@ -40,14 +42,17 @@ def file_inventory(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
     """Rewrite the partitions that have more files than their size calls for, and name them.
 
-    The old files stay in force until each partition's row count has been verified.
+    The old files stay in force until each partition's row count has been verified. Files that a
+    stream adds in the meantime are left for the next time.
     """
-    keys = table.partition_by
+    keys, folders = table.partition_by, table.folders()
+    if not keys:
+        raise ValueError(f"{table.path} is not a partitioned table")
     wanted = F.greatest(F.floor(F.col("bytes") / target_bytes), F.lit(1))
     # One row per partition, so the window that numbers the new files is small.
     first_file = F.sum("wanted").over(Window.orderBy(*keys)) - F.col("wanted")
     plan = materialize(
-        file_inventory(table)
+        file_inventory(table, folders)
         .withColumn("wanted", wanted)
         .where((F.col("files") > F.col("wanted")) & ~F.col("compacted"))
         .withColumn("first_file", first_file)
@@ -59,7 +64,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
     # A task may write files of several small partitions, but never two of the same one.
     size, widest = plan.agg(F.sum("bytes"), F.max("wanted")).first()
     tasks = max(widest, math.ceil(size / target_bytes), table.spark.sparkContext.defaultParallelism)
-    old = table.read(partitions)
+    folders = [folder for folder in folders if partition_of(folder) in partitions]
+    old = table.read_folders(folders)
     placed = old.withColumn("_lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     file_number = F.col("first_file") + F.pmod("_lot", "wanted")
     arranged = lookup(placed, plan.select(*keys, "wanted", "first_file"), keys).repartitionById(
@@ -70,6 +76,6 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
     written = table.read_folders(draft.folders, draft.schema).groupBy(*keys).count()
     if not plan.select(*keys, "row_count").subtract(written).isEmpty():
         raise CompactionError(f"row counts differ after compacting {table.path}")
-    table.publish(draft, replacing=partitions)
+    table.publish(draft, replacing=folders)
     log.info("Compacted %d partitions of %s", len(partitions), table.path)
     return partitions

@@ -15,12 +15,12 @@ from tillwatch.operators.velocity import with_trailing_counts
 from tillwatch.sources.table import Table
 
 
-def with_chargeback_totals(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """Add the count, amount and first date of each payment's chargebacks that were filed in time."""
+def chargeback_totals(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Per disputed payment, the count, amount and first date of the chargebacks filed in time."""
     filings = chargebacks.groupBy("transaction_id", "chargeback_date").agg(
         F.count("*").alias("cases"), F.sum("amount_usd").alias("amount")
     )
-    totals = (
+    return (
         filings.join(payments.select("transaction_id", "transaction_date"), "transaction_id")
         .where(filed_in_time())
         .groupBy("transaction_id")
@@ -30,12 +30,6 @@ def with_chargeback_totals(payments: DataFrame, chargebacks: DataFrame) -> DataF
             F.min("chargeback_date").alias("first_chargeback_date"),
         )
     )
-    return payments.join(totals, "transaction_id", "left").withColumns(
-        {
-            "chargeback_count": F.zeroifnull("chargeback_count"),
-            "chargeback_amount": money("chargeback_amount"),
-        }
-    )
 
 
 def enrich(
@@ -50,7 +44,12 @@ def enrich(
     if since:
         payments = payments.where(F.col("transaction_date") >= since)
     merchants = profiles.select("merchant_id", "category_name", "risk_tier", "historical_fraud_rate")
-    return with_chargeback_totals(lookup(payments, merchants, ["merchant_id"]), chargebacks)
+    return (
+        lookup(payments, merchants, ["merchant_id"])
+        .join(chargeback_totals(silver, chargebacks), "transaction_id", "left")
+        .withColumn("chargeback_count", F.zeroifnull("chargeback_count"))
+        .withColumn("chargeback_amount", money("chargeback_amount"))
+    )
 
 
 def write_enriched(

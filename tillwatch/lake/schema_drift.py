@@ -10,10 +10,12 @@ from tillwatch.functions.times import utc_date
 from tillwatch.lake.bronze import FIELDS_PER_WARNING
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.merge import new_rows
+from tillwatch.operators.projection import with_settled_columns
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import literal_rows
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.table import Table
+from tillwatch.streaming.records import with_payload
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +35,11 @@ def observed_fields(records: DataFrame) -> DataFrame:
 
     Objects without any key show as a null ``field_name``.
     """
-    texts = records.select("arrival_ts", payloads.base64_text(F.col("payload_b64")).alias("text"))
-    members = payloads.with_document(texts, "text").where(F.col("document").isNotNull())
+    parsed = with_settled_columns(with_payload(records), sent=payloads.all_members())
     return (
-        members.withColumn("day", utc_date("arrival_ts"))
-        .select("day", F.explode_outer(payloads.members()).alias("field_name", "value"))
+        parsed.where(F.isnotnull("sent"))
+        .withColumn("day", utc_date("arrival_ts"))
+        .select("day", F.explode_outer("sent").alias("field_name", "value"))
         .groupBy("field_name", payloads.json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),

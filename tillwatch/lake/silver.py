@@ -135,7 +135,7 @@ def reprocess_window(
     )
     silver = silver_table(spark, output_path)
     dates = silver.partitions_of(touched)
-    silver.replace(dates, cleaning.normalize(winners, run_time or datetime.now(UTC)))
+    silver.overwrite_partitions(cleaning.normalize(winners, run_time or datetime.now(UTC)), dates)
 
     rebuilt = (
         silver.read(dates)

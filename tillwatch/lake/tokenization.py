@@ -61,7 +61,7 @@ def write_tokenized(payments: DataFrame, output_path: str, secret: str) -> Table
     table = Table(payments.sparkSession, output_path)
     draft = table.draft(tokenize(payments, secret))
     assert_no_card_numbers(table.read_folders(draft.folders, draft.schema))
-    table.publish(draft, replacing=None)
+    table.publish(draft, replacing=table.folders())
     return table
 
 

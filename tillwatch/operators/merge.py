@@ -26,15 +26,15 @@ def upsert(
     ``incoming`` must have one row per key, which replaces the stored one. A row may move to
     another partition. Returns the number of rows written.
     """
+
+    def merge(stored: DataFrame) -> DataFrame:
+        if resolve:
+            return resolve(stored.unionByName(incoming))
+        return new_rows(stored, incoming, key).unionByName(incoming)
+
     if table.has(mark):
         return 0
-    touched = _partitions_with_keys(table, incoming, key)
-    stored = table.read(touched)
-    if resolve:
-        merged = resolve(stored.unionByName(incoming))
-    else:
-        merged = new_rows(stored, incoming, key).unionByName(incoming)
-    return table.replace(touched, merged, mark)
+    return table.rewrite(_partitions_with_keys(table, incoming, key), merge, mark)
 
 
 def _partitions_with_keys(table: Table, incoming: DataFrame, key: Sequence[str]) -> set[str]:

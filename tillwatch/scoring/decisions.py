@@ -52,9 +52,13 @@ class DecisionStore:
         )
         # What an expired item superseded must go with it, or it would come back to life.
         is_dead = F.coalesce(F.col("sequence_number") <= F.col("expired_through"), F.lit(False))
+
+        def sweep(stored: DataFrame) -> DataFrame:
+            living = lookup(stored, expired, ["transaction_id"]).where(~is_dead)
+            return _latest(living).select(_STORED.names)
+
         weeks = self.table.partitions_of(lookup(items, expired, ["transaction_id"]).where(is_dead))
-        living = lookup(self.table.read(weeks), expired, ["transaction_id"]).where(~is_dead)
-        self.table.replace(weeks, _latest(living).select(_STORED.names))
+        self.table.rewrite(weeks, sweep)
 
     def _append(self, items: DataFrame, mark: Mark | None = None) -> None:
         expiry = F.least(F.greatest("expires_at", F.lit(0)), F.lit(_LAST_EPOCH_SECOND))

@@ -8,10 +8,6 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the same data first. Nothing was published; run again."""
-
-
 class Folder:
     """A folder reached through Spark's Hadoop client, with the cluster's own credentials."""
 
@@ -54,7 +50,8 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._at(name)):
-            raise ConcurrentWriteError(f"{self.path}/{name} was written by another job")
+            failure = FileExistsError if self.has(name) else OSError
+            raise failure(f"could not create {self.path}/{name}")
 
 
 class Journal:

@@ -12,7 +12,8 @@ their files. Nothing is deleted here; ``unused_folders`` lists what a retention
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Self
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.files import ConcurrentWriteError, Folder, Journal
+from tillwatch.sources.files import Folder, Journal
 from tillwatch.sources.readers import literal_rows, read_files
 from tillwatch.sources.schemas import STRING, schema_of
 
@@ -28,6 +29,10 @@ from tillwatch.sources.schemas import STRING, schema_of
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job replaced the same rows first. Nothing was published; run again."""
+
+
 class Mark(NamedTuple):
     """How far a source has been written to a table, such as a stream and its batch number."""
 
@@ -63,8 +68,8 @@ def partition_of(folder: str) -> str:
 class Table:
     """A stored table. The path alone opens one that exists; ``schema`` lets a new one be read.
 
-    Run one loader per table at a time. Jobs on different partitions, such as a landing stream
-    and the compaction behind it, may overlap.
+    Run one loader per table at a time. Compaction and expiry may run behind a stream that
+    appends, since they replace only the folders that they have read.
     """
 
     def __init__(
@@ -79,8 +84,7 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._journal = Journal(spark, f"{self.path}/_versions")
-        self._schema = schema
-        self._last_read: Version | None = None
+        self._declared_schema = schema
         stored = self.version()
         self.partition_by = list(stored.partition_by if stored.number else partition_by)
         self.sort_by = list(stored.sort_by if stored.number else sort_by)
@@ -92,80 +96,92 @@ class Table:
         number = self._journal.last_number() if number is None else number
         return Version(**self._journal.read(number)) if number else Version()
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return self._journal.last_number() > 0
+
+    def schema(self) -> StructType:
+        """The columns as last written, or as declared before the first write."""
+        if stored := self.version().schema:
+            return StructType.fromJson(stored)
+        if self._declared_schema is None:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        return self._declared_schema
+
     def has(self, mark: Mark | None) -> bool:
         """Whether the table already holds the source's rows up to this mark."""
         return mark is not None and self.version().marks.get(mark.source, -1) >= mark.position
 
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The current data folders, of all partitions or the named ones."""
+        current = self.version().folders
+        return [name for name in current if partitions is None or partition_of(name) in partitions]
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that were replaced, or that a stopped or running job has not published."""
+        unused = set(self._folder.glob(self._data_pattern("*"))) - set(self.folders())
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
     def partitions(self) -> set[str]:
         """The names of the stored partitions."""
-        return {partition_of(folder) for folder in self.version().folders}
+        return set(map(partition_of, self.folders()))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the date or number partitions in which ``rows`` fall."""
         levels = [
-            F.concat(F.lit(f"{name}="), F.coalesce(rows[name].cast(STRING), F.lit(NULL_PARTITION)))
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast(STRING), F.lit(NULL_PARTITION)))
             for name in self.partition_by
         ]
-        return {name for (name,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that were replaced, or that a stopped or running job has not published."""
-        unused = set(self._folder.glob(self._data_pattern("*"))) - set(self.version().folders)
-        return sorted(f"{self.path}/{folder}" for folder in unused)
+        values = rows.select(self.partition_by).distinct()
+        return {name for (name,) in values.select(F.concat_ws("/", *levels)).collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the named ones. Later writes do not show."""
-        version = self._last_read = self.version()
-        return self.read_folders(self._folders_in(version, partitions), self._schema_at(version))
+        return self.read_folders(self.folders(partitions))
 
-    def read_added(self, after: int, through: int) -> DataFrame:
-        """The rows of the folders that were published between two versions."""
-        version = self.version(through)
-        added = set(version.folders) - set(self.version(after).folders)
-        return self.read_folders(sorted(added), self._schema_at(version))
-
-    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of some data folders, such as those of a draft."""
+    def read_folders(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some data folders, such as those of a draft or of an earlier version."""
+        schema = schema or self.schema()
         if not folders:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema_of(schema, commit=STRING))
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).select(schema.names)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
-        """Add rows, unless ``mark`` shows that they are there. Returns the number written."""
-        return self.replace((), rows, mark)
-
-    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> int:
-        """Replace the whole content. Returns the number of rows written."""
-        return self.replace(None, rows, mark)
-
-    def overwrite_partitions(self, rows: DataFrame) -> int:
-        """Replace just the partitions in which ``rows`` fall. Returns the number written."""
-        draft = self.draft(self._distribute(rows))
-        self.publish(draft, {partition_of(folder) for folder in draft.folders})
-        return draft.row_count
-
     def create(self) -> Self:
         """Store the table without rows unless it exists, so that others can already open it."""
-        if not self.version().number:
+        if not self.exists():
             self.clear()
         return self
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        self.publish(Draft([], self._schema_at(self.version()), 0), None)
+        self.publish(Draft([], self.schema(), 0), self.folders())
 
-    def replace(
-        self, partitions: Collection[str] | None, rows: DataFrame, mark: Mark | None = None
-    ) -> int:
-        """Drop the named partitions (``None`` is all) and add ``rows``, as one change."""
-        if self.has(mark):
-            return 0
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
+        """Add rows, unless ``mark`` shows that they are there. Returns the number written."""
+        return self._swap([], rows, mark)
+
+    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> int:
+        """Replace the whole content. Returns the number of rows written."""
+        return self._swap(self.folders(), rows, mark)
+
+    def overwrite_partitions(self, rows: DataFrame, including: Collection[str] = ()) -> int:
+        """Replace the partitions in which ``rows`` fall, and the named ones even if none do."""
         draft = self.draft(self._distribute(rows))
-        self.publish(draft, partitions, mark)
+        self.publish(draft, self.folders({*map(partition_of, draft.folders), *including}))
         return draft.row_count
 
+    def rewrite(
+        self,
+        partitions: Collection[str] | None,
+        change: Callable[[DataFrame], DataFrame],
+        mark: Mark | None = None,
+    ) -> int:
+        """Replace the rows of the named partitions (``None`` is all) by ``change`` of them."""
+        folders = self.folders(partitions)
+        return self._swap(folders, change(self.read_folders(folders)), mark)
+
     def draft(self, rows: DataFrame, label: str = "") -> Draft:
         """Write rows, distributed as they are, to a new folder that readers do not see yet."""
         commit = label + uuid.uuid4().hex
@@ -178,24 +194,30 @@ class Table:
         folders = self._folder.glob(self._data_pattern(commit)) if row_count else []
         return Draft(folders, schema_of(rows.schema), row_count)
 
-    def publish(
-        self, draft: Draft, replacing: Collection[str] | None, mark: Mark | None = None
-    ) -> None:
-        """Make a draft visible in place of the named partitions (``None`` is all)."""
-        latest = self.version()
-        basis, self._last_read = self._last_read or latest, None
-        dropped = set(self._folders_in(latest, replacing))
-        if dropped != set(self._folders_in(basis, replacing)):
-            raise ConcurrentWriteError(f"{self.path} changed since it was read")
-        version = Version(
-            number=latest.number + 1,
-            schema=draft.schema.jsonValue(),
-            partition_by=self.partition_by,
-            sort_by=self.sort_by,
-            folders=[folder for folder in latest.folders if folder not in dropped] + draft.folders,
-            marks=latest.marks | dict([mark] if mark else []),
-        )
-        self._journal.write(version.number, asdict(version))
+    def publish(self, draft: Draft, replacing: Collection[str], mark: Mark | None = None) -> None:
+        """Make a draft visible in place of some folders, all of which must still be current."""
+        replaced = set(replacing)
+        while replaced <= set((latest := self.version()).folders):
+            version = Version(
+                number=latest.number + 1,
+                schema=draft.schema.jsonValue(),
+                partition_by=self.partition_by,
+                sort_by=self.sort_by,
+                folders=[name for name in latest.folders if name not in replaced] + draft.folders,
+                marks=latest.marks | dict([mark] if mark else []),
+            )
+            # If another job has just taken the number, build on its version instead.
+            with suppress(FileExistsError):
+                self._journal.write(version.number, asdict(version))
+                return
+        raise ConcurrentWriteError(f"{self.path} changed since it was read")
+
+    def _swap(self, folders: Collection[str], rows: DataFrame, mark: Mark | None) -> int:
+        if self.has(mark):
+            return 0
+        draft = self.draft(self._distribute(rows))
+        self.publish(draft, folders, mark)
+        return draft.row_count
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         """Give small partitions one file each and spread large ones over many tasks."""
@@ -206,25 +228,8 @@ class Table:
     def _data_pattern(self, commit: str) -> str:
         return "/".join([f"commit={commit}", *(f"{name}=*" for name in self.partition_by)])
 
-    def _schema_at(self, version: Version) -> StructType:
-        if version.schema:
-            return StructType.fromJson(version.schema)
-        if self._schema is None:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
-        return self._schema
-
-    @staticmethod
-    def _folders_in(version: Version, partitions: Collection[str] | None) -> list[str]:
-        return [
-            folder
-            for folder in version.folders
-            if partitions is None or partition_of(folder) in partitions
-        ]
-
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of whatever lies at a path: a stored table or plain Parquet."""
     table = Table(spark, path)
-    if table.version().number:
-        return table.read().select(schema.names)
-    return read_files(spark, path, schema)
+    return table.read().select(schema.names) if table.exists() else read_files(spark, path, schema)

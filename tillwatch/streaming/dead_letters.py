@@ -47,8 +47,10 @@ def drain(spark: SparkSession, queue_path: str, failed_path: str) -> int:
     resumed drain writes nothing twice. A record belongs to the first drain after its arrival.
     """
     queue, failed = queue_table(spark, queue_path), failed_table(spark, failed_path)
-    mark = Mark("dead-letter queue", queue.version().number)
-    letters = queue.read_added(failed.version().marks.get(mark.source, 0), mark.position)
+    queued = queue.version()
+    mark = Mark("dead-letter queue", queued.number)
+    drained = queue.version(failed.version().marks.get(mark.source, 0))
+    letters = queue.read_folders(set(queued.folders) - set(drained.folders))
     interval = DRAIN_MINUTES * MINUTE
     due = F.timestamp_micros((period_number("arrival_ts", interval) + 1) * interval)
     return failed.append(letters.withColumns({"drain_ts": due, "drain_date": utc_date(due)}), mark)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import policy
 from tillwatch.dataset import Dataset
-from tillwatch.functions.payloads import base64_text
+from tillwatch.functions.payloads import with_text
 from tillwatch.lake.layout import LakePaths
 from tillwatch.scoring.decisions import DecisionStore
 from tillwatch.scoring.models import ModelStore, train_live_model
@@ -42,10 +42,9 @@ def publish_transactions(
     records.publish(Dataset(spark, data_dir).bronze, stream_path, publish_time)
     shown = "transaction_id string, transaction_ts string, amount_usd double, channel string"
     return (
-        read_files(spark, stream_path, schemas.STREAM_RECORD)
-        .withColumn("payload", base64_text(F.col("payload_b64")))
-        .withColumn("sent", F.from_json("payload", shown))
-        .select("partition_key", "sent.*", "payload")
+        with_text(read_files(spark, stream_path, schemas.STREAM_RECORD), "payload_b64")
+        .withColumn("sent", F.from_json("text", shown))
+        .select("partition_key", "sent.*", F.col("text").alias("payload"))
     )
 
 

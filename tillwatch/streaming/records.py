@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions import payloads
 from tillwatch.functions.numbers import finite
 from tillwatch.functions.times import as_utc, instant, parse_instant
+from tillwatch.operators.projection import with_settled_columns
 from tillwatch.sources import schemas
 from tillwatch.sources.files import Folder
 from tillwatch.sources.readers import read_files
@@ -32,6 +33,10 @@ EVENT = schemas.schema_of(
     amount_usd=schemas.DOUBLE,
     channel=schemas.STRING,
 )
+
+# What a field is taken to be if its key is absent from the payload.
+ABSENT_DEFAULTS = {"transaction_id": UNKNOWN, "merchant_id": "", "amount_usd": 0.0, "channel": ""}
+
 _ENVELOPE = schemas.schema_of(
     sequence_number=schemas.BIGINT,
     partition_key=schemas.STRING,
@@ -87,8 +92,7 @@ def publish(
 
 def with_payload(records: DataFrame) -> DataFrame:
     """Add the payload's ``text`` and its parsed ``document``, each null if that step failed."""
-    texts = records.withColumn("text", payloads.base64_text(F.col("payload_b64")))
-    return payloads.with_document(texts, "text")
+    return payloads.with_document(payloads.with_text(records, "payload_b64"), "text")
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -98,36 +102,27 @@ def decode(records: DataFrame) -> DataFrame:
     absent field takes a default, whereas a null or mistyped one stays null.
     """
 
-    def text_field(name: str, default: str | None = None) -> Column:
-        value = payloads.member(name)
-        return F.when(value.isNull(), default).otherwise(payloads.as_string(value))
+    def field(name: str, convert=payloads.as_string) -> Column:
+        value = F.col("sent")[name]
+        return F.when(value.isNull(), ABSENT_DEFAULTS.get(name)).otherwise(convert(value))
 
-    sent_amount = payloads.member("amount_usd")
-    amount = F.when(sent_amount.isNull(), 0.0).otherwise(payloads.as_double(sent_amount))
     status = (
         F.when(F.isnull("text"), "bad_encoding")
         .when(F.isnull("document"), "bad_json")
         .when(F.isnull("amount"), "bad_amount")
         .otherwise(OK)
     )
-    fields = {
-        "transaction_id": text_field("transaction_id", UNKNOWN),
-        "transaction_ts": parse_instant(F.col("stamp")),
-        "merchant_id": text_field("merchant_id", ""),
-        "card_token": text_field("card_token"),
-        "amount_usd": F.col("amount"),
-        "channel": text_field("channel", ""),
-    }
-    return (
+    values = {name: field(name) for name in EVENT.names}
+    values |= {"transaction_ts": parse_instant(F.col("stamp")), "amount_usd": F.col("amount")}
+    judged = (
         with_payload(records)
-        .withColumns({"amount": amount, "stamp": text_field("transaction_ts")})
-        .withColumn("status", status)
-        .select(
-            *records.columns,
-            "status",
-            *(F.when(is_ok(), value).alias(name) for name, value in fields.items()),
-        )
+        .withColumn("sent", payloads.members(EVENT.names))
+        .withColumn("amount", field("amount_usd", payloads.as_double))
+        .withColumns({"stamp": field("transaction_ts"), "verdict": status})
     )
+    fields = {name: F.when(F.col("verdict") == OK, value) for name, value in values.items()}
+    decoded = with_settled_columns(judged, status=F.col("verdict"), **fields)
+    return decoded.select(*records.columns, "status", *EVENT.names)
 
 
 def is_ok() -> Column:

@@ -56,5 +56,5 @@ class Warehouse:
         """Let ``spark.sql`` read the named tables, or all that are stored, as they are now."""
         for name in names or _LAYOUTS:
             table = self.table(name)
-            if table.version().number:
+            if table.exists():
                 table.read().createOrReplaceTempView(name)

@@ -144,18 +144,22 @@ def flag_chargebacks(warehouse: Warehouse, chargeback_feed: DataFrame) -> DataFr
     )
 
 
-def _flag_and_insert(facts: Table, disputed: DataFrame, inserts: DataFrame | None = None) -> set[str]:
+def _flag_and_insert(
+    facts: Table, disputed: DataFrame, inserts: DataFrame | None = None
+) -> set[str]:
     """Rewrite, and name, only the dates on which a stored flag changes. A null flag stays null."""
     unflagged = ~F.col("chargeback_flag")
+    turns = unflagged & F.col("disputed")
+    flags = {n: F.when(turns, True).otherwise(F.col(n)) for n in ("chargeback_flag", "is_fraudulent")}
+
+    def flag(stored: DataFrame) -> DataFrame:
+        rows = stored if inserts is None else stored.unionByName(inserts)
+        marked = rows.join(disputed.withColumn("disputed", F.lit(True)), "transaction_id", "left")
+        return marked.withColumns(flags).drop("disputed")
+
     due = facts.read().where(unflagged).join(disputed, "transaction_id", "left_semi")
     dates = facts.partitions_of(due)
-    rows = facts.read(dates) if inserts is None else facts.read(dates).unionByName(inserts)
-    turns = unflagged & F.col("disputed")
-    flagged = rows.join(disputed.withColumn("disputed", F.lit(True)), "transaction_id", "left")
-    flagged = flagged.withColumns(
-        {n: F.when(turns, True).otherwise(F.col(n)) for n in ("chargeback_flag", "is_fraudulent")}
-    )
-    facts.replace(dates, flagged.drop("disputed"))
+    facts.rewrite(dates, flag)
     return dates
 
 

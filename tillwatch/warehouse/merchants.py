@@ -55,8 +55,7 @@ def apply_syncs(merchants: DataFrame, feed: DataFrame) -> DataFrame:
 
 def merge_syncs(warehouse: Warehouse, feed: DataFrame) -> int:
     """Apply merchant syncs to the stored dimension, all or nothing, and count its rows."""
-    table = warehouse.table("dim_merchants")
-    return table.overwrite(apply_syncs(table.read(), feed))
+    return warehouse.table("dim_merchants").rewrite(None, lambda stored: apply_syncs(stored, feed))
 
 
 def timeline(merchants: DataFrame) -> DataFrame:
