@@ -1,0 +1,477 @@
+"""The jobs as a scheduler starts them: paths and plain values in, counts or a stream out.
+
+An input path may hold plain Parquet or a table that another job stored. A streaming command runs
+at the interval ``every``, such as "2 seconds"; without one it catches up and stops.
+"""
+
+import inspect
+import os
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwatch import policy
+from tillwatch.investigation import cases
+from tillwatch.lake import bronze, compaction, enrichment, gold, schema_drift, silver, tokenization
+from tillwatch.lake.layout import LakePaths
+from tillwatch.plans import intraday, nightly
+from tillwatch.plans.backfill import run_backfill
+from tillwatch.quality import suites
+from tillwatch.reports import finance
+from tillwatch.scoring import feedback
+from tillwatch.scoring.decisions import DecisionStore
+from tillwatch.scoring.models import ModelStore, train_live_model
+from tillwatch.scoring.profiles import PROFILE, profile_table, seed_profiles
+from tillwatch.scoring.rules import by_rules
+from tillwatch.sources import schemas
+from tillwatch.sources.readers import stream_files
+from tillwatch.sources.table import Table, read_stored
+from tillwatch.streaming import (
+    dead_letters,
+    dedup,
+    landing,
+    monitoring,
+    ordering,
+    records,
+    scorer,
+    velocity,
+)
+from tillwatch.streaming.chargebacks import start_matching
+from tillwatch.warehouse import dimensions, facts, merchants, views
+from tillwatch.warehouse.catalog import Warehouse
+
+# Read from the environment, since command lines show in process lists and scheduler logs.
+SECRET_VARIABLE = "TILLWATCH_TOKEN_SECRET"
+
+QUERY_PACKAGES = (
+    "lake",
+    "warehouse",
+    "plans",
+    "quality",
+    "reports",
+    "scoring",
+    "streaming",
+    "investigation",
+)
+
+COMMANDS: dict[str, Callable] = {}
+
+
+def command(run: Callable) -> Callable:
+    """Offer a function of a session and plain values on the command line."""
+    COMMANDS[run.__name__.replace("_", "-")] = run
+    return run
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every ``queries`` module."""
+    modules = [import_module(f"tillwatch.{package}.queries") for package in QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+@command
+def query(spark: SparkSession, name: str, data: str, output: str | None = None):
+    """Run a named query on a data folder, and show its result or write it to a new folder."""
+    queries = named_queries()
+    if name not in queries:
+        raise SystemExit(f"unknown query {name}; choose from {', '.join(queries)}")
+    result = queries[name](spark, data)
+    return result.write.parquet(output) if output else result
+
+
+@command
+def run_nightly(
+    spark: SparkSession,
+    day: date,
+    source: str,
+    chargebacks: str,
+    alerts: str,
+    lake: str,
+    warehouse: str,
+    run_id: str | None = None,
+    retry_seconds: float = nightly.FIRST_RETRY_DELAY.total_seconds(),
+):
+    """Run the nightly chain from bronze to refreshed views. Repeat a run id to resume that run."""
+    run = nightly.NightlyRun(
+        day,
+        source,
+        read_stored(spark, chargebacks, schemas.CHARGEBACK),
+        read_stored(spark, alerts, schemas.ALERT),
+        LakePaths(lake),
+        Warehouse(spark, warehouse),
+        timedelta(seconds=retry_seconds),
+    )
+    nightly.require_success(run.execute(run_id))
+
+
+@command
+def run_intraday(spark: SparkSession, source: str, lake: str, warehouse: str, checkpoint: str):
+    """Carry new bronze files through silver and the daily gold tables into the warehouse."""
+    return intraday.catch_up(source, LakePaths(lake), Warehouse(spark, warehouse), checkpoint)
+
+
+@command
+def backfill(spark: SparkSession, source: str, lake: str):
+    """Build silver and gold from raw payments and show the period's headline KPIs."""
+    return run_backfill(spark, source, lake)
+
+
+@command
+def tokenize(spark: SparkSession, source: str, output: str):
+    """Replace card numbers and names with tokens, keyed by $TILLWATCH_TOKEN_SECRET."""
+    if not (secret := os.environ.get(SECRET_VARIABLE)):
+        raise SystemExit(f"set {SECRET_VARIABLE}")
+    payments = read_stored(spark, source, schemas.GATEWAY_PAYMENT)
+    tokenization.write_tokenized(payments, output, secret)
+
+
+@command
+def discover_schema(spark: SparkSession, stream: str, lake: str):
+    """Show how the fields that producers send drift, and extend the stored bronze schema."""
+    sent = read_stored(spark, stream, schemas.STREAM_RECORD)
+    return schema_drift.discover_schema(sent, LakePaths(lake).bronze_schema)
+
+
+@command
+def conform(spark: SparkSession, lake: str):
+    """Read the landed JSON payloads into the registered, typed columns."""
+    paths = LakePaths(lake)
+    bronze.conform_landed(landing.read_landed(spark, paths.bronze), paths.conformed)
+
+
+@command
+def bronze_to_silver(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    run_time: datetime | None = None,
+    file_format: str = "parquet",
+):
+    """Clean raw payments, from "parquet" or "json" files, and replace the dates that they cover."""
+    return silver.bronze_to_silver(spark, source, output, quarantine, run_time, file_format)
+
+
+@command
+def merge_new_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+):
+    """Merge into silver the bronze files that earlier runs have not seen."""
+    silver.process_new_files(spark, source, output, quarantine, checkpoint, files_per_batch)
+
+
+@command
+def reprocess_window(spark: SparkSession, source: str, output: str, start: datetime, end: datetime):
+    """Rebuild the silver dates that a window of bronze arrivals touches."""
+    return silver.reprocess_window(spark, source, output, start, end)
+
+
+@command
+def enrich(spark: SparkSession, lake: str, warehouse: str, profiles: str, as_of: date | None = None):
+    """Add profile, chargebacks and velocity to silver: all of it, or the 45 days up to a date."""
+    paths = LakePaths(lake)
+    enrichment.write_enriched(
+        silver.read_silver(spark, paths.silver),
+        read_stored(spark, profiles, PROFILE),
+        Warehouse(spark, warehouse).read("fct_chargebacks"),
+        paths.enriched,
+        since=enrichment.dispute_window_start(as_of) if as_of else None,
+    )
+
+
+@command
+def match_chargebacks(spark: SparkSession, lake: str, warehouse: str):
+    """Store each loaded chargeback with the payment that it disputes."""
+    paths, tables = LakePaths(lake), Warehouse(spark, warehouse)
+    enrichment.write_matched_chargebacks(
+        tables.read("fct_chargebacks"),
+        tables.read("fct_transactions"),
+        silver.read_silver(spark, paths.silver),
+        paths.chargebacks_matched,
+    )
+
+
+@command
+def silver_to_gold(
+    spark: SparkSession, source: str, output: str, tables: Sequence[str] = gold.CORE_TABLES
+):
+    """Rebuild gold tables from the stored silver table."""
+    return gold.silver_to_gold(spark, source, output, tables)
+
+
+@command
+def check_quality(spark: SparkSession, lake: str, day: date):
+    """Check silver, its age on a day included, and gold. Fails if a critical check does."""
+    paths = LakePaths(lake)
+    results = {
+        "silver": suites.silver_suite(silver.read_silver(spark, paths.silver), as_of=day),
+        "gold": suites.gold_suite(
+            gold.read_gold(spark, paths.gold, "kpi_daily"),
+            gold.read_gold(spark, paths.gold, "merchant_risk_profiles"),
+        ),
+    }
+    suites.enforce(suites.store_report(results, paths.quality_reports, day))
+
+
+@command
+def compact(spark: SparkSession, table: str, target_bytes: int = compaction.TARGET_FILE_BYTES):
+    """Rewrite the small files of a stored table as few large ones."""
+    compaction.compact(Table(spark, table), target_bytes)
+
+
+@command
+def list_unused(spark: SparkSession, table: str):
+    """List the folders of a stored table that its current version does not use."""
+    return "\n".join(Table(spark, table).unused_folders())
+
+
+@command
+def import_table(spark: SparkSession, warehouse: str, name: str, source: str):
+    """Fill a warehouse table with rows exported from another warehouse."""
+    tables = Warehouse(spark, warehouse)
+    return tables.import_rows(name, read_stored(spark, source, tables.table(name).schema()))
+
+
+@command
+def load(
+    spark: SparkSession,
+    warehouse: str,
+    payments: str | None = None,
+    chargebacks: str | None = None,
+    alerts: str | None = None,
+    dates: Sequence[date] | None = None,
+    tables: Sequence[str] = ("fct_transactions",),
+    dry_run: bool = False,
+):
+    """Load silver payments, chargebacks and alerts into the chosen fact tables."""
+    sources = [(payments, schemas.SILVER), (chargebacks, schemas.CHARGEBACK), (alerts, schemas.ALERT)]
+    feeds = [read_stored(spark, path, schema) if path else None for path, schema in sources]
+    return facts.load(Warehouse(spark, warehouse), facts.Feeds(*feeds), dates, tables, dry_run)
+
+
+@command
+def flag_chargebacks(spark: SparkSession, warehouse: str, chargebacks: str):
+    """Mark loaded payments that have been charged back since, and show what changed."""
+    feed = read_stored(spark, chargebacks, schemas.CHARGEBACK)
+    return facts.flag_chargebacks(Warehouse(spark, warehouse), feed)
+
+
+@command
+def merge_merchants(spark: SparkSession, warehouse: str, source: str):
+    """Merge merchant syncs into the versioned merchant dimension."""
+    feed = read_stored(spark, source, schemas.MERCHANT_SYNC)
+    return merchants.merge_syncs(Warehouse(spark, warehouse), feed)
+
+
+@command
+def reload_card_bins(spark: SparkSession, warehouse: str, source: str):
+    """Replace the card BIN dimension with a delivered list."""
+    feed = read_stored(spark, source, schemas.CARD_BIN)
+    return dimensions.reload_card_bins(Warehouse(spark, warehouse), feed)
+
+
+@command
+def seed_dates(spark: SparkSession, warehouse: str):
+    """Build the date dimension."""
+    return dimensions.seed_dates(Warehouse(spark, warehouse))
+
+
+@command
+def refresh_views(spark: SparkSession, warehouse: str, as_of: date):
+    """Recompute the dashboard views without loading anything."""
+    return views.refresh_views(Warehouse(spark, warehouse), as_of)
+
+
+@command
+def forecast_chargebacks(spark: SparkSession, warehouse: str, lake: str):
+    """Store the monthly chargeback forecast in gold, from the refreshed views."""
+    forecast = finance.monthly_forecast(Warehouse(spark, warehouse).read("mv_chargeback_trends"))
+    return gold.write_gold(forecast, LakePaths(lake).gold, "chargeback_forecasts")
+
+
+@command
+def build_cases(spark: SparkSession, warehouse: str, output: str):
+    """Store the case files that support suspicious activity reports."""
+    names = "fct_transactions", "fct_fraud_alerts", "fct_chargebacks", "dim_merchants"
+    evidence = cases.case_evidence(*map(Warehouse(spark, warehouse).read, names))
+    cases.write_case_files(evidence, output)
+
+
+@command
+def seed_merchant_profiles(spark: SparkSession, source: str, table: str, dry_run: bool = False):
+    """Load merchant syncs into the profile table that scoring looks up."""
+    feed = read_stored(spark, source, schemas.MERCHANT_SYNC)
+    return seed_profiles(feed, profile_table(spark, table), dry_run)
+
+
+@command
+def expire_decisions(spark: SparkSession, decisions: str, now: datetime | None = None):
+    """Remove the decisions whose time to live has run out."""
+    DecisionStore(spark, decisions).expire(now or datetime.now(UTC))
+
+
+@command
+def train_model(spark: SparkSession, warehouse: str, profiles: str, models: str):
+    """Train the live fraud model on all labelled payments and put it in service."""
+    payments = Warehouse(spark, warehouse).read("fct_transactions")
+    known = read_stored(spark, profiles, PROFILE)
+    return train_live_model(payments, known, ModelStore(spark, models))
+
+
+@command
+def retrain_model(
+    spark: SparkSession, warehouse: str, profiles: str, models: str, holdout_from: date
+):
+    """Retrain on labels corrected by reviews and chargebacks, and promote the model if better."""
+    names = "fct_transactions", "fct_fraud_alerts", "fct_chargebacks"
+    inputs = *map(Warehouse(spark, warehouse).read, names), read_stored(spark, profiles, PROFILE)
+    return feedback.retrain_with_feedback(*inputs, ModelStore(spark, models), holdout_from)
+
+
+@command
+def publish(spark: SparkSession, source: str, stream: str, shards: int = records.SHARDS):
+    """Replay stored payments into a stream folder as if they happened now."""
+    return records.publish(bronze.read_bronze(spark, source), stream, shards=shards)
+
+
+@command
+def replay(spark: SparkSession, lake: str, output: str, first_day: date, last_day: date):
+    """Write the records that landed on some days to a new stream folder, as they first came."""
+    landing.replay(spark, LakePaths(lake).bronze, first_day, last_day).write.parquet(output)
+
+
+@command
+def stream_land(
+    spark: SparkSession, stream: str, lake: str, checkpoint: str, catch_up: bool = False
+):
+    """Land the raw stream in bronze every five minutes, or catch up and stop."""
+    every = None if catch_up else landing.FLUSH_INTERVAL
+    return landing.start_landing(_records(spark, stream), LakePaths(lake).bronze, checkpoint, every)
+
+
+@command
+def stream_score(
+    spark: SparkSession,
+    stream: str,
+    profiles: str,
+    decisions: str,
+    queue: str,
+    checkpoint: str,
+    every: str | None = None,
+    models: str | None = None,
+):
+    """Decide on live payments, by the rules or a stored model, and queue the unusable records."""
+    stores = profile_table(spark, profiles), DecisionStore(spark, decisions)
+    method = ModelStore(spark, models).load().score if models else by_rules
+    return scorer.start_scoring(_records(spark, stream), *stores, queue, checkpoint, every, method)
+
+
+@command
+def drain_dead_letters(spark: SparkSession, queue: str, lake: str):
+    """Move newly queued dead letters to the lake's failed transactions."""
+    return dead_letters.drain(spark, queue, LakePaths(lake).failed_transactions)
+
+
+@command
+def stream_alerts(
+    spark: SparkSession,
+    stream: str,
+    profiles: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    threshold: Decimal = policy.ALERT_ABOVE,
+):
+    """Raise one alert for each live payment that scores above the threshold."""
+    inputs = _records(spark, stream), read_stored(spark, profiles, PROFILE)
+    return scorer.start_alerting(*inputs, output, checkpoint, every, threshold)
+
+
+@command
+def stream_dedup(
+    spark: SparkSession,
+    stream: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    horizon: str | None = None,
+):
+    """Pass each live payment on once. Ids are remembered for good, or for a horizon of time."""
+    return dedup.start_deduplication(_records(spark, stream), output, checkpoint, every, horizon)
+
+
+@command
+def stream_velocity(
+    spark: SparkSession, stream: str, output: str, checkpoint: str, every: str | None = None
+):
+    """Give each live payment its card's recent payment counts."""
+    return velocity.start_velocity(_records(spark, stream), output, checkpoint, every)
+
+
+@command
+def stream_order(
+    spark: SparkSession, stream: str, output: str, checkpoint: str, every: str | None = None
+):
+    """Number each merchant's records and mark those that arrive out of turn."""
+    return ordering.start_numbering(_records(spark, stream), output, checkpoint, every)
+
+
+@command
+def stream_match_chargebacks(
+    spark: SparkSession,
+    payments: str,
+    chargebacks: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+):
+    """Match chargeback files to payment files as either kind lands."""
+    paid = stream_files(spark, payments, schemas.PAYMENT_FACT)
+    disputed = stream_files(spark, chargebacks, schemas.CHARGEBACK)
+    return start_matching(paid, disputed, output, checkpoint, every)
+
+
+@command
+def stream_scorer_metrics(
+    spark: SparkSession,
+    stream: str,
+    profiles: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_delay: str | None = None,
+):
+    """Keep the scorer's throughput, errors, decisions and lag in five-minute windows."""
+    inputs = _records(spark, stream), read_stored(spark, profiles, PROFILE)
+    return monitoring.start_scorer_metrics(*inputs, output, checkpoint, every, max_delay)
+
+
+@command
+def stream_metrics(
+    spark: SparkSession,
+    points: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_delay: str | None = None,
+):
+    """Roll monitoring points up into five-minute sums, maxima and percentiles."""
+    measured = stream_files(spark, points, schemas.METRIC_POINT)
+    return monitoring.start_metric_windows(measured, output, checkpoint, every, max_delay)
+
+
+def _records(spark: SparkSession, stream: str) -> DataFrame:
+    return stream_files(spark, stream, schemas.STREAM_RECORD)

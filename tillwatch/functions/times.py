@@ -61,6 +61,11 @@ def period_number(moment: Column | str, length: int) -> Column:
     return floor_div(F.unix_micros(moment), length)
 
 
+def period_start(moment: Column | str, length: int) -> Column:
+    """The instant rounded down to a multiple of ``length`` microseconds."""
+    return F.timestamp_micros(period_number(moment, length) * length)
+
+
 def utc_date(moment: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(period_number(moment, DAY).cast("int"))

@@ -1,11 +1,12 @@
-"""A first run over a body of raw payments: bronze to gold, and the period's headline figures."""
+"""First runs over a whole body of payments, from raw files or from the stream."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.lake import gold, silver
+from tillwatch.lake import bronze, gold, silver
 from tillwatch.lake.layout import LakePaths
+from tillwatch.streaming import landing
 
 
 def run_backfill(
@@ -16,3 +17,16 @@ def run_backfill(
     silver.bronze_to_silver(spark, bronze_path, lake.silver, lake.quarantine, run_time)
     gold.silver_to_gold(spark, lake.silver, lake.gold)
     return gold.kpi_summary(gold.read_gold(spark, lake.gold, "kpi_daily"))
+
+
+def silver_from_stream(
+    records: DataFrame, lake_root: str, checkpoint: str, run_time: datetime | None = None
+) -> silver.SilverCounts:
+    """Land what the stream holds, type all landed payloads and clean them into silver.
+
+    A corrupt record ends in quarantine, as a row that lacks every required value.
+    """
+    spark, lake = records.sparkSession, LakePaths(lake_root)
+    landing.start_landing(records, lake.bronze, checkpoint, every=None).awaitTermination()
+    bronze.conform_landed(landing.read_landed(spark, lake.bronze), lake.conformed)
+    return silver.bronze_to_silver(spark, lake.conformed, lake.silver, lake.quarantine, run_time)

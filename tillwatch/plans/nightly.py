@@ -7,7 +7,7 @@ each night is left to whichever scheduler the team uses.
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
@@ -38,6 +38,10 @@ class NoBronzeDataError(RuntimeError):
     """Nothing landed on the processing date."""
 
 
+class RunFailedError(RuntimeError):
+    """A task of the run failed, and those after it were skipped."""
+
+
 class Outcome(NamedTuple):
     """How a task ended: "success", "failed" or "skipped"."""
 
@@ -47,6 +51,13 @@ class Outcome(NamedTuple):
     row_count: int | None
 
 
+def require_success(outcomes: Sequence[Outcome]) -> None:
+    """Raise unless every task succeeded, so that a scheduler sees the failure."""
+    for outcome in outcomes:
+        if outcome.status == "failed":
+            raise RunFailedError(f"step {outcome.step}, {outcome.task}, failed")
+
+
 @dataclass(frozen=True)
 class NightlyRun:
     """The run for one processing date. Each task is a method that returns its row count."""
@@ -89,6 +100,7 @@ class NightlyRun:
                 if status == "success":
                     finished.create_json(receipt, row_count)
             outcomes.append(Outcome(step, task.__name__, status, row_count))
+            log.info("%s", outcomes[-1])
         return outcomes
 
     def check_bronze(self) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.dataset import PROCESSING_DATE, RUN_TIME, Dataset
 from tillwatch.lake.layout import LakePaths
+from tillwatch.lake.silver import read_silver
 from tillwatch.plans import backfill, nightly
 from tillwatch.session import side_by_side
 from tillwatch.sources.readers import literal_rows
@@ -19,6 +20,13 @@ def bronze_to_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.run_backfill(spark, source, new_workspace(spark, "lake"), RUN_TIME)
 
 
+def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the stream through landing, typing and cleaning; returns the silver table."""
+    root, records = new_workspace(spark, "lake"), Dataset(spark, data_dir).stream()
+    backfill.silver_from_stream(records, root, f"{root}/checkpoint", RUN_TIME)
+    return read_silver(spark, LakePaths(root).silver)
+
+
 def daily_run(
     spark: SparkSession, data_dir: str, processing_date: date = PROCESSING_DATE
 ) -> DataFrame:

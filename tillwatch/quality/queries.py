@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.dataset import PROCESSING_DATE, RUN_TIME, Dataset
+from tillwatch.functions.cards import token_bin
 from tillwatch.lake import gold
-from tillwatch.quality import audits, profiling, suites
+from tillwatch.quality import audits, integrity, profiling, suites
 from tillwatch.sources.scratch import new_workspace
+from tillwatch.warehouse.dimensions import calendar
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +96,26 @@ def dq_freshness(spark: SparkSession, data_dir: str, as_of: date = RUN_TIME.date
     return reduce(DataFrame.union, results)
 
 
+def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each relationship of the star schema, the rows that refer to nothing."""
+    data = Dataset(spark, data_dir)
+    payments, payment_ids = data.payments, data.payments.select("transaction_id")
+    relationships = [
+        ("payment_to_merchant", payments, "merchant_id", data.merchants.select("merchant_id")),
+        ("payment_to_card_bin", payments, token_bin("card_token"), data.card_bins[["bin_prefix"]]),
+        ("payment_to_date", payments, "transaction_date", calendar(spark).select("date_key")),
+        ("chargeback_to_payment", data.chargebacks, "transaction_id", payment_ids),
+        ("alert_to_payment", data.alerts, "transaction_id", payment_ids),
+    ]
+    return reduce(DataFrame.union, (integrity.orphans(*each) for each in relationships))
+
+
+def dq_merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose versions overlap, leave gaps or have no single current one."""
+    data = Dataset(spark, data_dir)
+    return integrity.merchant_history_faults(data.merchants, data.payments)
+
+
 def raw_card_number_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments in the lake and the warehouse that hold a card number in place of a token."""
     data = Dataset(spark, data_dir)

@@ -7,13 +7,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.merge import upsert
+from tillwatch.session import set_defaults
 from tillwatch.sources.schemas import schema_of
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.table import Mark, Table
 
+# State that grows with the number of payments belongs on disk, not on the executors' heaps.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as "2 seconds", or else catches up and stops."""
+    set_defaults(stream.sparkSession, STATE_STORE)
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 

@@ -1,11 +1,14 @@
 """Landing the raw stream in the bronze layer by time of arrival, uncleaned."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.payloads import text_base64
 from tillwatch.functions.times import utc_date, utc_hour
-from tillwatch.sources.schemas import BIGINT, INT, STRING, TIMESTAMP, schema_of
+from tillwatch.sources.schemas import BIGINT, INT, STREAM_RECORD, STRING, TIMESTAMP, schema_of
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.table import Mark, Table
 from tillwatch.streaming.batches import start_batches
@@ -69,3 +72,17 @@ def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:
         for lane in _LANES
     )
     return transactions.unionByName(errors, allowMissingColumns=True)
+
+
+def replay(
+    spark: SparkSession, bronze_path: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """What landed on some days as stream records again, for when the stream no longer has them.
+
+    Only the folders of those days are read.
+    """
+    payload = F.col("payload")
+    encoded = F.when(F.col("lane") == "errors", payload).otherwise(text_base64(payload))
+    days = F.make_date(*DAY_FOLDERS).between(first_day.isoformat(), last_day.isoformat())
+    landed = read_landed(spark, bronze_path).where(days)
+    return landed.withColumn("payload_b64", encoded).select(STREAM_RECORD.names)

@@ -22,6 +22,7 @@ from tillwatch.sources.scratch import new_workspace
 from tillwatch.sources.table import Table
 from tillwatch.streaming import (
     alarms,
+    capacity,
     chargebacks,
     dead_letters,
     dedup,
@@ -57,13 +58,15 @@ def stream_decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream in bronze; returns each record with its lane and folder."""
-    root, stream = new_workspace(spark, "lake"), Dataset(spark, data_dir).stream()
-    bronze_path = LakePaths(root).bronze
-    landing.start_landing(stream, bronze_path, f"{root}/checkpoint", every=None).awaitTermination()
-    landed = landing.read_landed(spark, bronze_path)
+    landed = landing.read_landed(spark, _land(Dataset(spark, data_dir).stream()))
     return landed.select("sequence_number", "lane", *landing.HOUR_FOLDERS, "payload")
 
 
+def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the stream in bronze, and turn what has landed back into stream records."""
+    return landing.replay(spark, _land(Dataset(spark, data_dir).stream()))
+
+
 def stream_score_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream into the decision store; returns the store."""
     root, data = new_workspace(spark, "stream"), Dataset(spark, data_dir)
@@ -122,6 +125,11 @@ def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(monitoring.start_metric_windows, points).drop("window_date")
 
 
+def stream_shard_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's hourly traffic against its write limits, and the merchant behind most of it."""
+    return capacity.shard_load(Dataset(spark, data_dir).read("stream_records"))
+
+
 def metric_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alarm of the seven monitoring rules, with the times it was raised and cleared."""
     return alarms.alarms(Dataset(spark, data_dir).read("platform_metrics"))
@@ -150,6 +158,14 @@ def stream_merchant_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(ordering.start_numbering, Dataset(spark, data_dir).stream())
 
 
+def _land(stream: DataFrame) -> str:
+    """Land a stream in a fresh lake until it is used up, and return the bronze path."""
+    root = new_workspace(stream.sparkSession, "lake")
+    bronze_path = LakePaths(root).bronze
+    landing.start_landing(stream, bronze_path, f"{root}/checkpoint", every=None).awaitTermination()
+    return bronze_path
+
+
 def _catch_up(
     start: Callable[..., StreamingQuery], stream: DataFrame, *inputs, **options
 ) -> DataFrame:

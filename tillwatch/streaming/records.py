@@ -24,6 +24,8 @@ UNKNOWN = "unknown"
 
 OK = "ok"
 
+SHARDS = 2
+
 # The payment fields of a decoded record.
 EVENT = schemas.schema_of(
     transaction_id=schemas.STRING,
@@ -74,7 +76,10 @@ def to_records(payments: DataFrame, publish_time: datetime, after: int, shards:
 
 
 def publish(
-    payments: DataFrame, stream_path: str, publish_time: datetime | None = None, shards: int = 2
+    payments: DataFrame,
+    stream_path: str,
+    publish_time: datetime | None = None,
+    shards: int = SHARDS,
 ) -> PublishCounts:
     """Replay stored payments, valid or not, into the folder that the streaming jobs read."""
     spark = payments.sparkSession

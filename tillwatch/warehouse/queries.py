@@ -11,7 +11,7 @@ from tillwatch.lake.compaction import file_inventory
 from tillwatch.session import side_by_side
 from tillwatch.sources import schemas
 from tillwatch.sources.scratch import materialize, new_workspace
-from tillwatch.warehouse import dimensions, facts, merchants, views
+from tillwatch.warehouse import dimensions, facts, merchants, staging, views
 from tillwatch.warehouse.catalog import Warehouse
 
 
@@ -27,6 +27,12 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fct_transactions")
 
 
+def warehouse_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silver date, what a load would reject, skip as loaded, or add. Nothing is written."""
+    data = Dataset(spark, data_dir)
+    return staging.preview(data.silver, data.payments)
+
+
 def warehouse_staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the silver rows that do not fit the fact table, and list the values at fault."""
     warehouse = _new_warehouse(spark)
