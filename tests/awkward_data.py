@@ -16,16 +16,17 @@ from tillwatch.sources import schemas
 MERCHANTS = ["MRC00001"] * 4 + ["MRC00002", "MRC00003", "MRC00004", "mrc00001", " MRC00001", ""]
 CARDS = ["tok_012345_aaaaaaaaaaaa"] * 20 + [f"tok_65432{n % 3}_{n:012x}" for n in range(40)]
 CARDS += ["TOK_012345_a", "tok_01234567_a", "", "9000 1111-2222 3334", "9000111122223334\n"]
-CHANNELS = ["online", "online", "phone", "pos", "mobile", " POS ", "pos\t", "TÉL", "other", "", None]
+CHANNELS = ["online"] * 2 + ["phone", "pos", "mobile", " POS ", "pos\t", "TÉL", "other", "", None]
 COUNTRIES = ["US", "US", "DE", "NA", "us", "*", "", None]
 TIERS = ["low", "medium", "high", "critical", "High", None]
-CATEGORIES = ["Travel", "Books, maps & \"more\"", "旅行", "a/b=c%" * 60, "", None]
+CATEGORIES = ["Travel", 'Books, maps & "more"', "旅行", "a/b=c%" * 60, "", None]
 DECISIONS = ["approved", "held", "declined", "Held", None]
 TRUTHS = [True, False, False, None]
 
 AMOUNTS = [0.0, 1.005, 2.675, 19.99, 200.0, 200.01, 500.0, 2000.0, 2000.001, 99999.99, -5.0]
 ODD_AMOUNTS = [9999999999.994, 9999999999.995, math.nan, math.inf, -math.inf, None]
 SCORES = [0.0, 0.12345, 0.45, 0.4501, 0.7, 0.7001, 1.0, -1.0, 9.99994, 9.99995, math.nan, None]
+RATES = [0.0, 0.0000005, 0.01665, 0.0333335, 0.04, 0.0666665, -2.0, 999.9999995, math.nan, None]
 MONEY = [Decimal(n) for n in ("0", "0.01", "200", "200.01", "500.01", "2000.01", "7500", "-20")]
 EXACT_SCORES = [Decimal(n) for n in ("0", "0.45", "0.4501", "0.7", "0.7001", "1", "1.5", "-1")]
 
@@ -48,6 +49,7 @@ UNREADABLE_TIMES = [
     "2024-09-02T10:00:00+0200",
     "2024-09-02t10:00:00z",
 ]
+MISTYPED = [None, True, 7, 2**31, 1.0, "12.50", "-3", "1e3", " 4", "true", [1], {"channel": 1}]
 CORRUPT_PAYLOADS = ["", " ", "null", "[{}]", '"{}"', '{"a": 1', '{"a": 1} x', "{}{}", b"{\xff}"]
 
 
@@ -105,7 +107,8 @@ class _Source:
         days = [date(2024, *day) for day in [(8, 20), (8, 26), (9, 2), (9, 10), (9, 30)]]
         for number in range(1400):
             moment = self.moment(days)
-            row = self.payment(self.rarely([None, "", "f1", "i" * 37], [f"b{number}"], 0.02), moment)
+            transaction_id = self.rarely([None, "", "f1", "i" * 37], [f"b{number}"], 0.02)
+            row = self.payment(transaction_id, moment)
             row["arrival_ts"] = moment + self.pick(GAPS)
             self.payments.append((f"b{number}", moment))
             yield row
@@ -136,13 +139,12 @@ class _Source:
 
     def stream_records(self):
         days = [date(2024, 9, 24), date(2024, 10, 1), date(2024, 10, 2)]
-        mistyped = [None, True, 7, 2**31, 1.0, "12.50", "-3", "1e3", " 4", "true", [1], {"channel": 1}]
         arrivals = sorted(self.moment(days[1:]) for _ in range(900))
         for number, arrival in enumerate(arrivals):
             ids = ["hot", f"s{self.random.randrange(600)}", f"s{self.random.randrange(600)}"]
             fields = self.payment(self.rarely(["", "unknown", "f1"], ids), self.moment(days))
             fields |= {"amount_usd": self.pick(AMOUNTS), "fraud_score": self.pick(SCORES[:8])}
-            fields[self.pick([*fields, "Channel", "a.b", "é", "", "memo"])] = self.pick(mistyped)
+            fields[self.pick([*fields, "Channel", "a.b", "é", "", "memo"])] = self.pick(MISTYPED)
             del fields["currency_code"], fields[self.pick(sorted(fields))]
             if arrival.day > 2:
                 fields.pop("is_fraudulent", None)
@@ -156,8 +158,9 @@ class _Source:
             yield raw_record(10_000 + number, "", arrival=datetime(2024, 10, 12, tzinfo=UTC))
 
     def chargeback_feed(self):
+        unknown_payment = ("lost", self.payments[0][1])
         for _ in range(700):
-            transaction_id, moment = self.rarely([("lost", self.payments[0][1])], [self.some_payment()])
+            transaction_id, moment = self.rarely([unknown_payment], [self.some_payment()])
             yield {
                 "chargeback_id": self.rarely(["hot"], [f"c{self.random.randrange(600)}"], 0.33),
                 "transaction_id": transaction_id,
@@ -202,8 +205,8 @@ class _Source:
             }
 
     def gateway_payments(self):
-        numbers = ["9000111122223334", "9000-1111 2222-3334 ", "9000********3334", "٩" * 16, "", None]
-        numbers += ["0" * length for length in (12, 13, 19, 20)]
+        numbers = ["9000111122223334", "9000-1111 2222-3334 ", "9000********3334", "٩" * 16]
+        numbers += ["", None, *("0" * length for length in (12, 13, 19, 20))]
         for number in range(80):
             yield self.payment(self.pick([f"g{number}", "g", None]), self.payments[0][1]) | {
                 "received_ts": self.payments[number][1],
@@ -251,14 +254,13 @@ class _Source:
             }
 
     def merchant_feed(self):
-        rates = [0.0, 0.0000005, 0.01665, 0.0333335, 0.04, 0.0666665, -2.0, 999.9999995, math.nan, None]
         for feed_seq in self.random.sample(range(1000), 150):
             yield self.merchant() | {
                 "feed_seq": feed_seq,
                 "sync_date": date(2024, 8, self.pick([4, 11, 18, 25])),
                 "merchant_id": self.pick([*MERCHANTS, None, *(f"MRC1000{n}" for n in range(14))]),
                 "country": self.rarely([None], ["US"]),
-                "base_fraud_rate": self.pick(rates),
+                "base_fraud_rate": self.pick(RATES),
             }
 
     def card_bin_feed(self):

@@ -1,4 +1,4 @@
-"""The command line. Each function in ``commands`` is a subcommand, and its parameters the options."""
+"""The command line. Each function in ``commands`` is a subcommand; its parameters are options."""
 
 import argparse
 import inspect
@@ -11,7 +11,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.commands import COMMANDS
+from tillwatch.discovery import commands
 from tillwatch.plans.nightly import RunFailedError
 from tillwatch.quality.suites import QualityGateError
 from tillwatch.session import build_session
@@ -28,13 +28,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillwatch", description="Payment-fraud data jobs on Spark.")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, run in COMMANDS.items():
+    for name, run in commands().items():
         summary = inspect.getdoc(run)
-        subcommand = subcommands.add_parser(name, help=summary.splitlines()[0], description=summary)
+        subcommand = subcommands.add_parser(_dashed(name), help=summary, description=summary)
         subcommand.set_defaults(run=run)
         _session, *parameters = inspect.signature(run).parameters.values()
         for parameter in parameters:
-            subcommand.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            subcommand.add_argument(f"--{_dashed(parameter.name)}", **_option(parameter))
     return parser
 
 
@@ -58,6 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if isinstance(kind, UnionType):

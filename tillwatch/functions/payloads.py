@@ -9,10 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.choices import mapped
 from tillwatch.functions.numbers import finite
 
 _PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
+# JSON's name for each of Spark's variant types; all others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
+
 
 def with_text(rows: DataFrame, base64_column: str) -> DataFrame:
     """Add ``text``, which is null unless the column is padded standard base64 of valid UTF-8."""
@@ -59,20 +69,14 @@ def all_members() -> Column:
 
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, object, array and null, as text."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.isNotNull(), "number")
-    )
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(value.isNotNull(), F.coalesce(mapped(spark_type, _JSON_TYPES), F.lit("number")))
 
 
 def as_string(value: Column) -> Column:
     """A JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    # Every value can be cast to text, but only a string to bytes.
+    return value.try_cast("binary").cast("string")
 
 
 def as_boolean(value: Column) -> Column:
@@ -87,6 +91,5 @@ def as_int(value: Column) -> Column:
 
 def as_double(value: Column) -> Column:
     """A finite number, or a string of digits with optional minus and fraction; else null."""
-    is_number = F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
-    is_numeric = is_number | as_string(value).rlike(_PLAIN_NUMBER)
+    is_numeric = F.coalesce(as_string(value).rlike(_PLAIN_NUMBER), as_boolean(value).isNull())
     return F.when(is_numeric, finite(value.try_cast("double")))

@@ -1,19 +1,10 @@
 """Turning scores and fraud rates into decisions, flags and tiers."""
 
-from collections.abc import Iterable
-from functools import reduce
-from typing import Any
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch import policy
-
-
-def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
-    """The value of the first case whose condition is true."""
-    first, *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(otherwise)
+from tillwatch.functions.choices import first_match
 
 
 def decision(score: Column) -> Column:

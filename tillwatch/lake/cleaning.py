@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.choices import first_match
 from tillwatch.functions.numbers import finite
-from tillwatch.functions.risk import first_match
 from tillwatch.functions.times import instant, is_instant, parse_instant, utc_date
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.sources import schemas
@@ -60,7 +60,8 @@ def first_copies(copies: DataFrame) -> DataFrame:
         for name in schemas.PAYMENT.names
         if name != "transaction_id"
     ]
-    return first_per_key(copies, ["transaction_id"], ["transaction_ts", "delivered.arrival_ts", *raw])
+    order = ["transaction_ts", "delivered.arrival_ts", *raw]
+    return first_per_key(copies, ["transaction_id"], order)
 
 
 def normalize(copies: DataFrame, run_time: datetime) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Nightly consolidation of the small files that a landing stream leaves behind."""
+"""Nightly consolidation of the small files that a stream leaves behind."""
 
 import logging
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,35 +43,23 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
     """Rewrite the partitions that have more files than their size calls for, and name them.
 
     The old files stay in force until each partition's row count has been verified. Files that a
-    stream adds in the meantime are left for the next time.
+    stream adds in the meantime are left for the next time. A table without partitions counts as
+    a single one.
     """
     keys, folders = table.partition_by, table.folders()
-    if not keys:
-        raise ValueError(f"{table.path} is not a partitioned table")
     wanted = F.greatest(F.floor(F.col("bytes") / target_bytes), F.lit(1))
-    # One row per partition, so the window that numbers the new files is small.
-    first_file = F.sum("wanted").over(Window.orderBy(*keys)) - F.col("wanted")
     plan = materialize(
         file_inventory(table, folders)
         .withColumn("wanted", wanted)
         .where((F.col("files") > F.col("wanted")) & ~F.col("compacted"))
-        .withColumn("first_file", first_file)
     )
     partitions = table.partitions_of(plan)
     if not partitions:
         return partitions
 
-    # A task may write files of several small partitions, but never two of the same one.
-    size, widest = plan.agg(F.sum("bytes"), F.max("wanted")).first()
-    tasks = max(widest, math.ceil(size / target_bytes), table.spark.sparkContext.defaultParallelism)
     folders = [folder for folder in folders if partition_of(folder) in partitions]
-    old = table.read_folders(folders)
-    placed = old.withColumn("_lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    file_number = F.col("first_file") + F.pmod("_lot", "wanted")
-    arranged = lookup(placed, plan.select(*keys, "wanted", "first_file"), keys).repartitionById(
-        tasks, F.pmod(file_number, F.lit(tasks)).cast("int")
-    )
-    draft = table.draft(arranged.select(old.columns), label=_COMPACTED)
+    arranged = _one_task_per_file(table.read_folders(folders), plan, keys, target_bytes)
+    draft = table.draft(arranged, label=_COMPACTED)
 
     written = table.read_folders(draft.folders, draft.schema).groupBy(*keys).count()
     if not plan.select(*keys, "row_count").subtract(written).isEmpty():
@@ -79,3 +67,23 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
     table.publish(draft, replacing=folders)
     log.info("Compacted %d partitions of %s", len(partitions), table.path)
     return partitions
+
+
+def _one_task_per_file(
+    rows: DataFrame, plan: DataFrame, keys: Sequence[str], target_bytes: int
+) -> DataFrame:
+    """Deal each partition's rows out evenly to as many tasks as it is to have files."""
+    size, most_files = plan.agg(F.sum("bytes"), F.max("wanted")).first()
+    if not keys:
+        return rows.repartition(most_files)
+
+    # One row per partition, so the window that numbers the new files is small.
+    first_file = F.sum("wanted").over(Window.orderBy(*keys)) - F.col("wanted")
+    files = plan.select(*keys, "wanted", first_file.alias("first_file"))
+    placed = rows.withColumn("_lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+    # A task may write files of several small partitions, but never two of the same one.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(most_files, math.ceil(size / target_bytes), cores)
+    task = F.pmod(F.col("first_file") + F.pmod("_lot", "wanted"), F.lit(tasks)).cast("int")
+    return lookup(placed, files, keys).repartitionById(tasks, task).select(rows.columns)

@@ -1,7 +1,6 @@
 """Silver tables that join payments with merchant profiles, chargebacks and card history."""
 
-import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +8,15 @@ from pyspark.sql import functions as F
 from tillwatch import policy
 from tillwatch.functions.numbers import money
 from tillwatch.functions.risk import filed_in_time, filing_days
+from tillwatch.functions.times import instant
+from tillwatch.operators.calendar import days_up_to
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.velocity import with_trailing_counts
 from tillwatch.sources.table import Table
 
+PROFILE_COLUMNS = ("category_name", "risk_tier", "historical_fraud_rate")
+
 
 def chargeback_totals(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Per disputed payment, the count, amount and first date of the chargebacks filed in time."""
@@ -38,18 +41,13 @@ def enrich(
     """Each silver row, or each from ``since`` on, with profile, chargebacks and card velocity."""
     if since:
         # The first days' velocity needs the week before them.
-        lead_in = timedelta(days=math.ceil(max(policy.VELOCITY_HOURS.values()) / 24))
+        lead_in = timedelta(days=policy.VELOCITY_DAYS)
         silver = silver.where(F.col("transaction_date") >= since - lead_in)
     payments = with_trailing_counts(silver, "card_token", "transaction_ts", policy.VELOCITY_HOURS)
     if since:
         payments = payments.where(F.col("transaction_date") >= since)
-    merchants = profiles.select("merchant_id", "category_name", "risk_tier", "historical_fraud_rate")
-    return (
-        lookup(payments, merchants, ["merchant_id"])
-        .join(chargeback_totals(silver, chargebacks), "transaction_id", "left")
-        .withColumn("chargeback_count", F.zeroifnull("chargeback_count"))
-        .withColumn("chargeback_amount", money("chargeback_amount"))
-    )
+    profiled = lookup(payments, profiles.select("merchant_id", *PROFILE_COLUMNS), ["merchant_id"])
+    return _with_totals(profiled, chargeback_totals(silver, chargebacks))
 
 
 def write_enriched(
@@ -73,10 +71,33 @@ def dispute_window_start(as_of: date) -> date:
 def reprocess_late_chargebacks(
     silver: DataFrame, profiles: DataFrame, chargebacks: DataFrame, output_path: str, as_of: date
 ) -> Table:
-    """Redo the dates that can still be disputed. Older dates are neither read nor rewritten."""
+    """Redo the dates that can still be disputed. Older dates keep their files."""
     return write_enriched(silver, profiles, chargebacks, output_path, dispute_window_start(as_of))
 
 
+def apply_new_chargebacks(
+    chargebacks: DataFrame, enriched_path: str, landed_from: datetime
+) -> set[str]:
+    """Update the enriched dates on which recently landed chargebacks fall, and name them.
+
+    This is the frugal form of ``reprocess_late_chargebacks``. It keeps the stored profiles and
+    velocities, skips undisputed dates, and also reaches old dates if a bank's file came late.
+    """
+    table = Table(chargebacks.sparkSession, enriched_path)
+    landed = chargebacks.where(F.col("ingestion_ts") >= instant(landed_from))
+    reach = days_up_to(landed, "chargeback_date", policy.CHARGEBACK_WINDOW_DAYS, "transaction_date")
+    candidates = table.read(table.partitions_of(reach))
+    filings = landed.select("transaction_id", "chargeback_date").distinct()
+    dates = table.partitions_of(candidates.join(filings, "transaction_id").where(filed_in_time()))
+
+    def update(stored: DataFrame) -> DataFrame:
+        totals = chargeback_totals(stored, chargebacks)
+        return _with_totals(stored.drop(*totals.drop("transaction_id").columns), totals)
+
+    table.rewrite(dates, update)
+    return dates
+
+
 def match_chargebacks(chargebacks: DataFrame, facts: DataFrame, silver: DataFrame) -> DataFrame:
     """Each chargeback with its payment, from the warehouse or else the lake, and how they match."""
     details = ["transaction_date", "merchant_id", "channel"]
@@ -112,3 +133,12 @@ def write_matched_chargebacks(
     table = Table(silver.sparkSession, output_path)
     table.overwrite(match_chargebacks(chargebacks, facts, silver))
     return table
+
+
+def _with_totals(payments: DataFrame, totals: DataFrame) -> DataFrame:
+    return payments.join(totals, "transaction_id", "left").withColumns(
+        {
+            "chargeback_count": F.zeroifnull("chargeback_count"),
+            "chargeback_amount": money("chargeback_amount"),
+        }
+    )

@@ -33,8 +33,8 @@ def tokenize(payments: DataFrame, secret: str) -> DataFrame:
     sign = _signer(payments.sparkSession, secret)
     digits = F.col("digits")
     bin_prefix = F.substring(digits, 1, BIN_DIGITS)
-    card_code = F.substring(sign(F.concat(F.lit("card:"), digits)), 1, CARD_TOKEN_HEX_DIGITS)
-    name_code = F.substring(sign(F.concat(F.lit("name:"), "cardholder_name")), 1, NAME_TOKEN_LETTERS)
+    card_code = sign(F.concat(F.lit("card:"), digits)).substr(1, CARD_TOKEN_HEX_DIGITS)
+    name_code = sign(F.concat(F.lit("name:"), "cardholder_name")).substr(1, NAME_TOKEN_LETTERS)
     # Letters only, so that a card number scanner never trips over a run of digits.
     name_letters = F.translate(name_code, "0123456789", "ghijklmnop")
     return payments.withColumn("digits", card_digits(F.col("card_number"))).select(
@@ -68,8 +68,9 @@ def write_tokenized(payments: DataFrame, output_path: str, secret: str) -> Table
 def _signer(spark: SparkSession, secret: str) -> Callable[[Column], Column]:
     """HMAC-SHA-256 in hex. The key enters as data: a literal would show in plans and event logs."""
     key = secret.encode()
-    key = (hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key).ljust(_BLOCK_BYTES, b"\0")
-    padded = [bytes(byte ^ pad for byte in key) for pad in _PADS]
+    if len(key) > _BLOCK_BYTES:
+        key = hashlib.sha256(key).digest()
+    padded = [bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0")) for pad in _PADS]
     keys = literal_rows(spark, [padded], schema_of(inner=BinaryType(), outer=BinaryType()))
     inner, outer = keys.select("inner").scalar(), keys.select("outer").scalar()
 

@@ -1,6 +1,6 @@
 """Series with one row per day. Their windows need no partition key: the calendar bounds them."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def fill_days(daily: DataFrame, day: str) -> DataFrame:
     return days.select(F.col("_day").alias(day), *values)
 
 
+def days_up_to(rows: DataFrame, day: Column | str, look_back: int, output: str) -> DataFrame:
+    """The rows' days and the ``look_back`` days before each, as one column; days may repeat."""
+    days = rows.select(day).toDF(output).distinct()
+    return days.select(F.explode(F.sequence(F.date_sub(output, look_back), output)).alias(output))
+
+
 def trailing_days(day: str, days: int, *, skip: int = 0) -> WindowSpec:
     """The frame of ``days`` calendar days that ends ``skip`` days before a row's own."""
     return Window.orderBy(F.unix_date(day)).rangeBetween(1 - days - skip, -skip)

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A stream's lookup table is broadcast up to this size, measured as JSON text.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# A larger one is copied this many times, and each key's rows are spread over the copies.
+SALTS = 64
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``per_key``, which has one row per key. Null matches null.
@@ -17,3 +23,23 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     aliases = {name: f"_lookup_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(per_key.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def stream_lookup(
+    stream: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """``lookup`` for a stream, whose stateful steps turn adaptive execution off.
+
+    ``per_key`` is measured first and broadcast if it is small. Otherwise the join is salted by
+    ``spread_by``, a column that differs from row to row.
+    """
+    (size,) = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= max_broadcast_bytes:
+        return lookup(stream, F.broadcast(per_key), key)
+    salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return lookup(salted, copies, [*key, "_salt"]).drop("_salt")

@@ -9,6 +9,9 @@ def with_settled_columns(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a
     filter on a parsed field would parse each row again. It does not push one below a generator.
+
+    Settle only the costly step. Settled columns are computed even if unused, and all in one
+    generated method, which the JVM stops compiling once it grows large.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))

@@ -29,7 +29,8 @@ def with_blocks(rows: DataFrame, column: str, blocks: int, output: str) -> DataF
     numeric = rows.withColumn("_position", F.col(column).cast("double"))
     shares = [index / blocks for index in range(1, blocks)]
     edges = sorted(set(numeric.approxQuantile("_position", shares, 0.1 / blocks))) or [0.0]
-    ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_position", outputCol=output)
+    splits = [-math.inf, *edges, math.inf]
+    ranges = Bucketizer(splits=splits, inputCol="_position", outputCol=output)
     return ranges.transform(numeric).withColumn(output, F.col(output).cast("int")).drop("_position")
 
 
@@ -69,7 +70,7 @@ def with_preceding(
 
 
 def with_serial_numbers(rows: DataFrame, key: str, order: str, output: str) -> DataFrame:
-    """Add ``output``: the numbers 1 to n, rising with ``order`` within a key, alike in every run."""
+    """Add ``output``: 1 to n, rising with ``order`` within a key, and alike in every run."""
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(NUMBERING_BUCKETS)))
     earlier_buckets = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
     offsets = bucketed.groupBy("_bucket").count().select("_bucket", earlier_buckets.alias(output))

@@ -48,7 +48,8 @@ def with_trailing_counts(
     )
     if hot.count:
         blocks = math.ceil(hot.count * len(lags) / rows_per_task)
-        counted = counted.unionByName(_count_in_blocks(timed.where(hot.condition), key, lags, blocks))
+        in_blocks = _count_in_blocks(timed.where(hot.condition), key, lags, blocks)
+        counted = counted.unionByName(in_blocks)
     return _differences(counted, rows.columns, hours)
 
 

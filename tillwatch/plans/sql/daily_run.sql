@@ -1,17 +1,6 @@
 -- uses: bronze_to_silver, silver_quality_suite, silver_to_gold, gold_quality_suite
--- uses: warehouse_load, chargebacks_load, fraud_alerts_load
-WITH view_sizes AS (
-    SELECT count(DISTINCT (transaction_date, category_name, risk_tier, channel)) AS size
-    FROM warehouse_load JOIN dim_merchants USING (merchant_id)
-    WHERE is_current AND transaction_date >= DATE '2024-10-01' - 90
-    UNION ALL
-    SELECT count(DISTINCT (transaction_date, country_code, reason_code))
-    FROM warehouse_load JOIN chargebacks_load USING (transaction_id)
-    WHERE transaction_date >= DATE '2024-10-01' - 180
-    UNION ALL
-    SELECT count(DISTINCT transaction_date) FROM warehouse_load
-    WHERE transaction_date >= DATE '2024-10-01' - 90
-), tasks (step, task, size, fails) AS (
+-- uses: warehouse_load, fraud_alerts_load, warehouse_refresh_changed_dates
+WITH tasks (step, task, size, fails) AS (
     SELECT 1, 'check_bronze', count(*), count(*) = 0 FROM bronze_transactions
     WHERE timezone('UTC', arrival_ts)::DATE = DATE '2024-09-30'
     UNION ALL SELECT 2, 'bronze_to_silver', count(*), false FROM bronze_to_silver
@@ -22,7 +11,8 @@ WITH view_sizes AS (
         FROM gold_quality_suite WHERE NOT passed
     UNION ALL SELECT 6, 'warehouse_load', count(*), false FROM warehouse_load
     UNION ALL SELECT 7, 'fraud_alerts_load', count(*), false FROM fraud_alerts_load
-    UNION ALL SELECT 8, 'warehouse_refresh_views', sum(size), false FROM view_sizes
+    UNION ALL SELECT 8, 'warehouse_refresh_views', sum(row_count), false
+        FROM warehouse_refresh_changed_dates
 )
 SELECT step, task,
     CASE WHEN step > stop THEN 'skipped' WHEN step = stop THEN 'failed' ELSE 'success'

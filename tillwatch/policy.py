@@ -3,6 +3,7 @@
 A name ending in ``_FROM`` includes its bound; one ending in ``_ABOVE`` excludes it.
 """
 
+import math
 from decimal import Decimal
 
 # Allowed values of the coded payment columns.
@@ -37,3 +38,4 @@ DECISION_TTL_DAYS = 90
 
 # Card velocity features and how many hours each looks back.
 VELOCITY_HOURS = {"txn_count_1h": 1, "txn_count_24h": 24, "txn_count_7d": 168}
+VELOCITY_DAYS = math.ceil(max(VELOCITY_HOURS.values()) / 24)

@@ -1,4 +1,4 @@
-"""Checks on what the warehouse's joins take for granted: references resolve, histories are whole."""
+"""Checks on what the warehouse's joins assume: references resolve and histories are whole."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -33,8 +33,8 @@ DELIVERY_COLUMNS = ("arrival_ts", "ingestion_ts", "merchant_sk")
 def null_rates(bronze: DataFrame) -> DataFrame:
     """The share of nulls in each raw column, per day of arrival."""
 
-    def figures(name: str, limit: float) -> list[Column]:
-        null_share = share(F.isnull(name))
+    def figures(name: str) -> list[Column]:
+        null_share, limit = share(F.isnull(name)), NULL_LIMITS[name]
         return [
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(name)).alias("null_count"),
@@ -44,7 +44,7 @@ def null_rates(bronze: DataFrame) -> DataFrame:
             F.lit(null_severity(limit)).alias("severity"),
         ]
 
-    return _per_delivery(bronze, {name: figures(name, limit) for name, limit in NULL_LIMITS.items()})
+    return _per_delivery(bronze, {name: figures(name) for name in NULL_LIMITS})
 
 
 def value_ranges(bronze: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 def headline_measures(kpis: DataFrame, slicers: Slicers = EVERYTHING) -> DataFrame:
     """One row of rates over the daily KPI view, and gaps in which positive beats the target."""
+    fraud_rate = ratio_or_zero(F.sum("fraud_count"), F.sum("total_transactions"))
     measures = slicers.apply(kpis).agg(
         total("total_transactions").alias("total_transactions"),
         money_total("total_volume").alias("total_volume"),
         total("fraud_count").alias("fraud_count"),
-        ratio_or_zero(F.sum("fraud_count"), F.sum("total_transactions")).alias("platform_fraud_rate"),
+        fraud_rate.alias("platform_fraud_rate"),
         weighted_mean("detection_rate", "fraud_count").alias("detection_rate"),
         weighted_mean("avg_latency_ms", "total_transactions").alias("avg_latency_ms"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import policy
 from tillwatch.functions.cards import token_bin
+from tillwatch.functions.choices import first_match
 from tillwatch.functions.numbers import (
     growth,
     money_total,
@@ -13,7 +14,6 @@ from tillwatch.functions.numbers import (
     total,
     weighted_mean,
 )
-from tillwatch.functions.risk import first_match
 from tillwatch.operators.calendar import fill_days, trailing_days
 from tillwatch.reports.slicers import EVERYTHING, Slicers, overall_and_by
 
@@ -28,12 +28,12 @@ SKETCH_BITS = 14
 def headline_measures(overview: DataFrame, slicers: Slicers = EVERYTHING) -> DataFrame:
     """The dashboard's cards and colour code, overall and per channel."""
     rate = _chargeback_rate()
-    color = first_match([(rate >= low, code) for code, low in WARNING_COLORS.items()], HEALTHY_COLOR)
+    warnings = [(rate >= lowest, color) for color, lowest in WARNING_COLORS.items()]
     measures = [
         *_volume_measures(),
         weighted_mean("avg_fraud_score", "total_transactions").alias("avg_fraud_score"),
         rate.alias("chargeback_rate"),
-        color.alias("fraud_rate_color"),
+        first_match(warnings, HEALTHY_COLOR).alias("fraud_rate_color"),
     ]
     return overall_and_by(slicers.apply(overview), "channel", "channel", measures)
 
@@ -76,7 +76,7 @@ def weekly_trend(overview: DataFrame) -> DataFrame:
 
 
 def issuer_risk(payments: DataFrame, card_bins: DataFrame) -> DataFrame:
-    """Fraud, chargeback and approval rates per issuer and kind of card; unknown BINs share a row."""
+    """Fraud, chargeback and approval rates per issuer and card type; unknown BINs share a row."""
     events = {
         "fraud_rate": F.col("is_fraudulent"),
         "chargeback_rate": F.col("chargeback_flag"),
@@ -141,4 +141,5 @@ def _high_risk_rate(among: Column) -> Column:
 
 def _chargeback_rate() -> Column:
     """By money, unlike the view's own column of that name, which is by count."""
+    # Whole cents are exact as doubles, so a rate on the edge of a colour is not rounded below it.
     return ratio_or_zero(F.sum("chargeback_volume") * 100, F.sum("total_volume") * 100)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.dataset import WAREHOUSE_DATE, Dataset
 from tillwatch.lake import gold
-from tillwatch.reports import access, executive, finance, operations, periods
+from tillwatch.reports import access, disputes, executive, finance, operations, periods
 from tillwatch.reports.slicers import EVERYTHING, Slicers
 from tillwatch.sources.scratch import new_workspace
 from tillwatch.warehouse.dimensions import calendar
@@ -111,6 +111,11 @@ def chargeback_loss_provision(
     return finance.loss_provision(data.payments, data.chargebacks, as_of)
 
 
+def dispute_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chargeback cases won, lost, accepted and still open, per month of filing and reason."""
+    return disputes.outcomes(Dataset(spark, data_dir).read("chargeback_feed"))
+
+
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 90 days' headline rates and their gaps to target."""
     return executive.headline_measures(mv_daily_kpis(spark, data_dir))

@@ -46,7 +46,9 @@ class Slicers:
 EVERYTHING = Slicers()
 
 
-def overall_and_by(view: DataFrame, grain: str, column: str, measures: Sequence[Column]) -> DataFrame:
+def overall_and_by(
+    view: DataFrame, grain: str, column: str, measures: Sequence[Column]
+) -> DataFrame:
     """Measures per value of a column, and in a row of grain "all" even if the view is empty."""
     overall = view.agg(F.lit("all").alias("grain"), F.lit(None).alias(column), *measures)
     return view.groupBy(F.lit(grain).alias("grain"), column).agg(*measures).unionByName(overall)

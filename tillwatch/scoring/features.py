@@ -5,6 +5,7 @@ upstream score, the decision, the chargeback flag or any later payment.
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from tillwatch.functions.times import utc_hour
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.velocity import with_trailing_counts
 from tillwatch.scoring import rules
+from tillwatch.scoring.profiles import with_profile
+from tillwatch.sources.table import Table
 
 # Known from a live record and its merchant's profile alone.
 LIVE = (
@@ -30,7 +33,7 @@ LIVE = (
 # These also need the payment's time.
 TIMED = (*LIVE, "at_night")
 
-# These also need ``with_card_history`` and the rule score. Trees take ordinal inputs as they are.
+# These also need ``with_context``. Trees take ordinal inputs as they are.
 FULL = (
     "log_amount",
     "log_merchant_rate",
@@ -42,6 +45,8 @@ FULL = (
     *policy.VELOCITY_HOURS,
 )
 
+EVERY = tuple(dict.fromkeys([*TIMED, *FULL]))
+
 # Amounts are measured against a typical one. Fraud is commoner far from it on both sides: stolen
 # cards are tried with tiny payments before they are used for large ones.
 _TYPICAL_AMOUNT = 40.0
@@ -49,14 +54,42 @@ _LOWEST_RATE = 0.001
 _NIGHT_ENDS_AT = 6
 
 
-def with_card_history(payments: DataFrame, card_bins: DataFrame) -> DataFrame:
-    """Add the card's velocity counts and its ``issuing_country``."""
+def with_context(payments: DataFrame, profiles: DataFrame, card_bins: DataFrame) -> DataFrame:
+    """Add the card's velocity and ``issuing_country``, the merchant profile and the rule score."""
     counted = with_trailing_counts(payments, "card_token", "transaction_ts", policy.VELOCITY_HOURS)
     prefixed = counted.withColumn("bin_prefix", token_bin("card_token"))
-    return lookup(prefixed, card_bins.select("bin_prefix", "issuing_country"), ["bin_prefix"])
+    issued = lookup(prefixed, card_bins.select("bin_prefix", "issuing_country"), ["bin_prefix"])
+    return rules.with_rule_score(with_profile(issued, profiles))
+
+
+def write_feature_table(
+    payments: DataFrame,
+    profiles: DataFrame,
+    card_bins: DataFrame,
+    output_path: str,
+    since: date | None = None,
+) -> Table:
+    """Store every feature with the label, by date: for all payments, or those from ``since`` on.
+
+    Models trained with other tools then learn from exactly the values that scoring computes.
+    """
+    day = F.col("transaction_date")
+    if since:
+        payments = payments.where(day >= since - timedelta(days=policy.VELOCITY_DAYS))
+    rows = with_context(payments, profiles, card_bins).select(
+        "transaction_id", "transaction_date", "is_fraudulent", *feature_columns(EVERY)
+    )
+    table = Table(payments.sparkSession, output_path, partition_by=["transaction_date"])
+    table.overwrite_partitions(rows.where(day >= since) if since else rows)
+    return table
 
 
 def feature_vector(names: Sequence[str]) -> Column:
+    """The named features as the vector that MLlib takes."""
+    return array_to_vector(F.array(*feature_columns(names)))
+
+
+def feature_columns(names: Sequence[str]) -> list[Column]:
     """The named features of a profiled payment. What is unknown counts as 0."""
     amount = F.log((F.greatest(F.col("amount_usd").cast("double"), F.lit(0)) + 1) / _TYPICAL_AMOUNT)
     rate = F.coalesce("historical_fraud_rate", F.lit(rules.DEFAULT_FRAUD_RATE)).cast("double")
@@ -73,4 +106,4 @@ def feature_vector(names: Sequence[str]) -> Column:
         "foreign_card": F.col("issuing_country") != F.col("country_code"),
         **{name: F.col(name) for name in ("tier_weight", "rule_score", *policy.VELOCITY_HOURS)},
     }
-    return array_to_vector(F.array(*(F.zeroifnull(defined[name].cast("double")) for name in names)))
+    return [F.zeroifnull(defined[name].cast("double")).alias(name) for name in names]

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import ratio
 from tillwatch.scoring import features
 from tillwatch.scoring.profiles import with_profile
-from tillwatch.scoring.rules import with_rule_score
 from tillwatch.sources.files import Journal
 from tillwatch.sources.scratch import cached, materialize
 
@@ -72,7 +71,7 @@ class ModelStore:
         return self._journal.last_number()
 
     def train(self, profiled: DataFrame, names: Sequence[str], estimator: Estimator) -> FraudModel:
-        """Learn ``is_fraudulent`` from all labelled rows and store the model, not yet in service."""
+        """Learn ``is_fraudulent`` from all labelled rows. The model is stored, not promoted."""
         examples = profiled.where(F.isnotnull("is_fraudulent")).select(
             features.feature_vector(names).alias("features"),
             F.col("is_fraudulent").cast("double").alias("label"),
@@ -164,7 +163,7 @@ def retrain_boosted(
     holdout_from: date,
 ) -> DataFrame:
     """Train and store boosted trees that also know the card, and score the later payments."""
-    rows = with_rule_score(with_profile(features.with_card_history(payments, card_bins), profiles))
+    rows = features.with_context(payments, profiles, card_bins)
     rows = materialize(rows.drop("card_token", "fraud_score", "fraud_decision", "chargeback_flag"))
     return _retrain(rows, features.FULL, boosted_trees(), store, holdout_from, "rule_score")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.dedup import first_per_key
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import lookup, stream_lookup
 from tillwatch.operators.merge import upsert
 from tillwatch.sources import schemas
 from tillwatch.sources.table import Table
@@ -63,7 +63,11 @@ def with_profile(payments: DataFrame, profiles: DataFrame) -> DataFrame:
     known = profiles.select(
         "merchant_id", "risk_tier", "historical_fraud_rate", F.lit(True).alias("profile_found")
     )
-    return lookup(payments, known, ["merchant_id"]).fillna(False, ["profile_found"])
+    if payments.isStreaming:
+        profiled = stream_lookup(payments, known, ["merchant_id"], spread_by="sequence_number")
+    else:
+        profiled = lookup(payments, known, ["merchant_id"])
+    return profiled.fillna(False, ["profile_found"])
 
 
 def _has_id() -> Column:

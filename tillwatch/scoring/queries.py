@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.dataset import Dataset
-from tillwatch.scoring import feedback, models, profiles, rules, tuning
+from tillwatch.scoring import features, feedback, models, profiles, rules, thresholds, tuning
 from tillwatch.scoring.decisions import DecisionStore
 from tillwatch.sources.scratch import new_workspace
 
@@ -38,7 +38,12 @@ def decision_expiry(
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection, false positives and approvals at every flagging threshold."""
-    return tuning.threshold_sweep(Dataset(spark, data_dir).payments)
+    return thresholds.threshold_sweep(Dataset(spark, data_dir).payments)
+
+
+def channel_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the threshold that approves the most while meeting the detection target."""
+    return thresholds.best_thresholds(Dataset(spark, data_dir).payments)
 
 
 def rule_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +63,12 @@ def rule_weights_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.refit_weights(data.payments, data.profiles, new_workspace(spark, "weights"))
 
 
+def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every model feature of every payment with its label; returns the table."""
+    data, path = Dataset(spark, data_dir), new_workspace(spark, "features")
+    return features.write_feature_table(data.payments, data.profiles, data.card_bins, path).read()
+
+
 def fraud_model_logistic(
     spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:

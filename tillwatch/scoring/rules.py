@@ -10,7 +10,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.risk import decision, first_match
+from tillwatch.functions.choices import first_match, mapped
+from tillwatch.functions.risk import decision
 from tillwatch.scoring.profiles import with_profile
 from tillwatch.sources import schemas
 
@@ -76,6 +77,5 @@ def explain_scores(payments: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _weight(level: Column, weights: Mapping) -> Column:
-    return first_match(
-        (level == name, F.lit(weight).cast("decimal(3,2)")) for name, weight in weights.items()
-    )
+    exact = {name: F.lit(weight).cast("decimal(3,2)") for name, weight in weights.items()}
+    return mapped(level, exact)

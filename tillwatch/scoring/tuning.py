@@ -1,12 +1,11 @@
-"""Evidence for tuning the scorer: threshold sweep, backtest, calibration and refitted weights."""
+"""Evidence for tuning the scorer: a backtest, calibration and refitted weights."""
 
 import numpy as np
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch import policy
-from tillwatch.functions.numbers import decimal_mean, money, money_total, ratio, ratio_or_zero
+from tillwatch.functions.numbers import decimal_mean, money_total, ratio
 from tillwatch.functions.risk import decision
 from tillwatch.scoring import rules
 from tillwatch.scoring.profiles import with_profile
@@ -15,8 +14,6 @@ from tillwatch.sources.schemas import DOUBLE, STRING, schema_of
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.table import Table
 
-SWEEP_STEPS = 100
-
 # Every factor and level that has a weight.
 LEVELS = [
     *(("risk_tier", tier) for tier in rules.TIER_WEIGHTS),
@@ -28,46 +25,6 @@ WEIGHT = schema_of(factor=STRING, level=STRING, weight=DOUBLE)
 _MAX_NEWTON_STEPS = 200
 
 
-def threshold_sweep(payments: DataFrame) -> DataFrame:
-    """What flagging scores above 0.00, 0.01 and so on to 1.00 would catch and cost.
-
-    Payments are counted once, under the lowest threshold that lets them pass. Running sums over
-    these 102 buckets then give every threshold's figures.
-    """
-    fraud = F.col("is_fraudulent")
-    # ``greatest`` skips nulls, so a payment without a score passes from the first step on.
-    lowest_step = F.greatest(F.ceil(F.col("fraud_score") * SWEEP_STEPS), F.lit(0))
-    step = F.least(lowest_step, F.lit(SWEEP_STEPS + 1)).cast("bigint").alias("step")
-    buckets = payments.groupBy(step).agg(
-        F.count("*").alias("payments"),
-        F.count_if(fraud).alias("frauds"),
-        F.count_if(~fraud).alias("legitimate"),
-        F.sum(F.when(fraud, F.col("amount_usd"))).alias("fraud_volume"),
-    )
-    steps = payments.sparkSession.range(0, SWEEP_STEPS + 2, numPartitions=1).toDF("step")
-
-    passing = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = passing.rowsBetween(1, Window.unboundedFollowing)
-    every = passing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    caught = {n: F.zeroifnull(F.sum(n).over(flagged)) for n in ("payments", "frauds", "legitimate")}
-    detection = ratio_or_zero(caught["frauds"], F.sum("frauds").over(every))
-    false_alarms = ratio_or_zero(caught["legitimate"], caught["payments"])
-    approval = ratio_or_zero(F.sum("payments").over(passing), F.sum("payments").over(every))
-    sweep = steps.join(buckets, "step", "left").select(
-        (F.col("step") / SWEEP_STEPS).cast("decimal(3,2)").alias("threshold"),
-        caught["payments"].alias("total_flagged"),
-        caught["frauds"].alias("detected"),
-        caught["legitimate"].alias("false_positives"),
-        detection.alias("detection_rate"),
-        false_alarms.alias("false_positive_rate"),
-        approval.alias("approval_rate"),
-        money(F.sum("fraud_volume").over(passing)).alias("missed_fraud_volume"),
-        (detection >= policy.DETECTION_TARGET).alias("meets_detection_target"),
-        (false_alarms < policy.FALSE_POSITIVE_TARGET).alias("meets_false_positive_target"),
-    )
-    return sweep.where(F.col("threshold") <= 1)
-
-
 def backtest(payments: DataFrame, profiles: DataFrame) -> DataFrame:
     """History by channel, the decision that was taken and the one that the rules take today."""
     fraud = F.col("is_fraudulent")

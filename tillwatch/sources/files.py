@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,17 +58,18 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
 
     def last_number(self) -> int:
-        """The highest number, 0 if there is none; found by bisection, without a listing."""
-
-        def is_free(number: int) -> bool:
-            return not self._folder.has(f"{number}.json")
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        """The highest number, 0 if there is none. Found in growing strides, without a listing."""
+        last, stride = self._last_seen, 1
+        while stride:
+            if self._folder.has(f"{last + stride}.json"):
+                last, stride = last + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = last
+        return last
 
     def read(self, number: int) -> Any:
         """The record with that number."""

@@ -17,7 +17,7 @@ from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,6 +117,10 @@ class Table:
         current = self.version().folders
         return [name for name in current if partitions is None or partition_of(name) in partitions]
 
+    def locations(self) -> list[str]:
+        """Where the current rows lie as plain Parquet, for readers outside this library."""
+        return sorted(f"{self.path}/{folder}" for folder in self.folders())
+
     def unused_folders(self) -> list[str]:
         """Data folders that were replaced, or that a stopped or running job has not published."""
         unused = set(self._folder.glob(self._data_pattern("*"))) - set(self.folders())
@@ -126,14 +130,22 @@ class Table:
         """The names of the stored partitions."""
         return set(map(partition_of, self.folders()))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the date or number partitions in which ``rows`` fall."""
+    def changed_partitions(self, since: int) -> set[str]:
+        """The partitions that have gained or lost files after the version with that number."""
+        return set(map(partition_of, set(self.version(since).folders) ^ set(self.folders())))
+
+    def partition_name(self) -> Column:
+        """The name of the partition in which a row falls, for partitions by date or number."""
         levels = [
             F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast(STRING), F.lit(NULL_PARTITION)))
             for name in self.partition_by
         ]
+        return F.concat_ws("/", *levels)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions in which ``rows`` fall. The calendar bounds their number."""
         values = rows.select(self.partition_by).distinct()
-        return {name for (name,) in values.select(F.concat_ws("/", *levels)).collect()}
+        return {name for (name,) in values.select(self.partition_name()).collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the named ones. Later writes do not show."""

@@ -6,8 +6,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.choices import mapped
 from tillwatch.functions.numbers import finite
-from tillwatch.functions.risk import first_match
 from tillwatch.functions.times import MINUTE, period_number
 from tillwatch.operators.quantiles import clamp_around_quantile
 
@@ -43,7 +43,8 @@ def alarms(points: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """
 
     def setting(name: str) -> Column:
-        return first_match((F.col("metric_name") == m, getattr(r, name)) for m, r in rules.items())
+        by_metric = {metric: getattr(rule, name) for metric, rule in rules.items()}
+        return mapped(F.col("metric_name"), by_metric)
 
     def start_of(period: Column) -> Column:
         return F.timestamp_micros(period * setting("period_minutes") * MINUTE)
@@ -71,7 +72,8 @@ def _statistics(points: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     key = [*_SERIES, "period"]
 
     def uses(*statistics: str) -> Column:
-        return F.col("metric_name").isin([m for m, r in rules.items() if r.statistic in statistics])
+        metrics = [metric for metric, rule in rules.items() if rule.statistic in statistics]
+        return F.col("metric_name").isin(metrics)
 
     def per_period(rows: DataFrame, statistic: Column) -> DataFrame:
         return rows.groupBy(*key).agg(statistic.alias("statistic"))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import MINUTE, period_number, utc_date
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.merge import new_rows
 from tillwatch.sources.schemas import DATE, STREAM_RECORD, STRING, TIMESTAMP, schema_of
 from tillwatch.sources.table import Mark, Table
 from tillwatch.streaming.batches import append_stream
@@ -18,7 +19,7 @@ DEAD_LETTER = schema_of(STREAM_RECORD, reason=STRING)
 
 
 def queue_table(spark: SparkSession, path: str) -> Table:
-    """The dead-letter queue. It is only ever appended to."""
+    """The dead-letter queue, which scoring appends to."""
     return Table(spark, path, DEAD_LETTER)
 
 
@@ -43,17 +44,23 @@ def start_collecting(
 def drain(spark: SparkSession, queue_path: str, failed_path: str) -> int:
     """Move what was queued since the last drain to the failed table, and count it.
 
-    Schedule this every 15 minutes. The queue position is stored with the rows, so a repeated or
-    resumed drain writes nothing twice. A record belongs to the first drain after its arrival.
+    Schedule this every 15 minutes. A record belongs to the first drain after its arrival. It is
+    written once, even if the drain is repeated or the record was queued again by a replay.
     """
     queue, failed = queue_table(spark, queue_path), failed_table(spark, failed_path)
     queued = queue.version()
     mark = Mark("dead-letter queue", queued.number)
     drained = queue.version(failed.version().marks.get(mark.source, 0))
-    letters = queue.read_folders(set(queued.folders) - set(drained.folders))
     interval = DRAIN_MINUTES * MINUTE
     due = F.timestamp_micros((period_number("arrival_ts", interval) + 1) * interval)
-    return failed.append(letters.withColumns({"drain_ts": due, "drain_date": utc_date(due)}), mark)
+    letters = (
+        queue.read_folders(set(queued.folders) - set(drained.folders))
+        .distinct()
+        .withColumns({"drain_ts": due, "drain_date": utc_date(due)})
+    )
+    if failed.exists():
+        letters = new_rows(letters, failed.read(failed.partitions_of(letters)), ["sequence_number"])
+    return failed.append(letters, mark)
 
 
 def with_queue_depth(failed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stream's record format: publishing payments as records and decoding them again."""
 
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -106,28 +107,29 @@ def decode(records: DataFrame) -> DataFrame:
     The other statuses are "bad_encoding", "bad_json" and "bad_amount". No input raises. An
     absent field takes a default, whereas a null or mistyped one stays null.
     """
-
-    def field(name: str, convert=payloads.as_string) -> Column:
-        value = F.col("sent")[name]
-        return F.when(value.isNull(), ABSENT_DEFAULTS.get(name)).otherwise(convert(value))
-
     status = (
         F.when(F.isnull("text"), "bad_encoding")
         .when(F.isnull("document"), "bad_json")
         .when(F.isnull("amount"), "bad_amount")
         .otherwise(OK)
     )
-    values = {name: field(name) for name in EVENT.names}
-    values |= {"transaction_ts": parse_instant(F.col("stamp")), "amount_usd": F.col("amount")}
-    judged = (
+    parsed = (
         with_payload(records)
         .withColumn("sent", payloads.members(EVENT.names))
-        .withColumn("amount", field("amount_usd", payloads.as_double))
-        .withColumns({"stamp": field("transaction_ts"), "verdict": status})
+        .withColumn("amount", _field("sent", "amount_usd", payloads.as_double))
+    )
+    judged = with_settled_columns(
+        parsed,
+        status=status,
+        amount_usd=F.col("amount"),
+        usable=F.when(F.isnotnull("amount"), F.col("sent")),
+    )
+    texts = {name: _field("usable", name) for name in EVENT.names if name != "amount_usd"}
+    return (
+        judged.withColumns(texts)
+        .withColumn("transaction_ts", parse_instant(F.col("transaction_ts")))
+        .select(*records.columns, "status", *EVENT.names)
     )
-    fields = {name: F.when(F.col("verdict") == OK, value) for name, value in values.items()}
-    decoded = with_settled_columns(judged, status=F.col("verdict"), **fields)
-    return decoded.select(*records.columns, "status", *EVENT.names)
 
 
 def is_ok() -> Column:
@@ -146,3 +148,12 @@ def start_decoding(
     """Write every record, decoded and classified, as Parquet that further streams can read."""
     events = decode(records).select(DECODED.names)
     return triggered(events, checkpoint, every).format("parquet").start(output_path)
+
+
+def _field(
+    members: str, name: str, convert: Callable[[Column], Column] = payloads.as_string
+) -> Column:
+    """One value of a struct of members, or its default if the key is absent; null without one."""
+    value = F.col(members)[name]
+    is_absent = F.isnotnull(members) & value.isNull()
+    return F.when(is_absent, ABSENT_DEFAULTS.get(name)).otherwise(convert(value))

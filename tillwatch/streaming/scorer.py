@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import policy
 from tillwatch.functions.risk import decision
+from tillwatch.operators.projection import with_settled_columns
 from tillwatch.scoring.decisions import DecisionStore
 from tillwatch.scoring.models import ModelStore
 from tillwatch.scoring.profiles import with_profile
@@ -82,8 +83,10 @@ def fraud_alerts(
     """One unreviewed alert per payment, from its first record that scores above the threshold."""
     limit = F.lit(threshold).cast(schemas.SCORE)
     scored = decide(decode(records).where(is_identified()), profiles, scorer)
-    above = scored.where(F.col("fraud_score") > limit).select(
-        "transaction_id", "sequence_number", "merchant_id", "arrival_ts", "fraud_score"
+    above = (
+        with_settled_columns(scored, score=F.col("fraud_score"))
+        .where(F.col("score") > limit)
+        .select("transaction_id", "sequence_number", "merchant_id", "arrival_ts", "score")
     )
     # The id follows from the payment and the threshold, so loading an alert twice is harmless.
     digest = F.sha2(F.concat_ws("|", limit.cast("string"), "transaction_id"), 256)
@@ -93,7 +96,7 @@ def fraud_alerts(
         "transaction_id",
         "merchant_id",
         F.col("arrival_ts").alias("alert_ts"),
-        "fraud_score",
+        F.col("score").alias("fraud_score"),
         limit.alias("alert_threshold"),
         *(F.lit(None).cast(schemas.ALERT[name].dataType).alias(name) for name in unreviewed),
     )

@@ -1,17 +1,16 @@
 """Card velocity as it is known when a payment is scored, and its drift from the later truth."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.numbers import share
 from tillwatch.functions.times import utc_date
+from tillwatch.operators.calendar import days_up_to
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.running import ROWS_PER_TASK
 from tillwatch.operators.velocity import with_counts_as_known, with_trailing_counts
-from tillwatch.policy import VELOCITY_HOURS
+from tillwatch.policy import VELOCITY_DAYS, VELOCITY_HOURS
 from tillwatch.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
 from tillwatch.sources.scratch import materialize, materialized
 from tillwatch.sources.table import Mark, Table
@@ -23,8 +22,6 @@ _PAYMENT = schema_of(
 )
 COUNTED = schema_of(_PAYMENT, **dict.fromkeys(VELOCITY_HOURS, BIGINT), transaction_date=DATE)
 
-_LOOK_BACK_DAYS = math.ceil(max(VELOCITY_HOURS.values()) / 24)
-
 
 def start_velocity(
     records: DataFrame,
@@ -93,8 +90,7 @@ def _history(output: Table, fresh: DataFrame) -> DataFrame:
     """The earlier payments of the batch's cards on the dates that its windows reach."""
     dates = output.partitions()
     if dates:
-        days = fresh.select(utc_date("transaction_ts").alias("day")).distinct()
-        reach = F.explode(F.sequence(F.date_sub("day", _LOOK_BACK_DAYS), "day"))
-        dates = output.partitions_of(days.select(reach.alias("transaction_date")))
+        reach = days_up_to(fresh, utc_date("transaction_ts"), VELOCITY_DAYS, "transaction_date")
+        dates = output.partitions_of(reach)
     cards = fresh.select("card_token").distinct()
     return lookup(output.read(dates), cards, ["card_token"], "left_semi").select(_PAYMENT.names)

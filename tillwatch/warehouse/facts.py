@@ -13,6 +13,7 @@ from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.merge import new_rows, upsert
 from tillwatch.session import side_by_side
 from tillwatch.sources import schemas
+from tillwatch.sources.scratch import materialize, materialized
 from tillwatch.sources.table import Table
 from tillwatch.warehouse import staging
 from tillwatch.warehouse.catalog import Warehouse
@@ -65,7 +66,8 @@ def load(
     if unknown := set(tables) - set(FACT_TABLES):
         raise ValueError(f"not fact tables: {sorted(unknown)}")
     if dates is not None and feeds.silver is not None:
-        feeds = feeds._replace(silver=feeds.silver.where(F.col("transaction_date").isin(list(dates))))
+        chosen = feeds.silver.where(F.col("transaction_date").isin(list(dates)))
+        feeds = feeds._replace(silver=chosen)
     gained = {
         name: (_count_new_rows if dry_run else _load_table)(warehouse, name, feeds)
         for name in FACT_TABLES
@@ -104,8 +106,7 @@ def load_payments(
             lambda: stage.overwrite(staging.stage(silver)),
             lambda: record_rejects(warehouse, silver),
         )
-        inserts = new_rows(stage.read(), facts.read(), ["transaction_id"])
-        _flag_and_insert(facts, disputed.distinct(), inserts)
+        _insert_and_flag(facts, stage.read(), disputed.distinct())
     finally:
         stage.clear()
 
@@ -124,13 +125,18 @@ def flag_chargebacks(warehouse: Warehouse, chargeback_feed: DataFrame) -> DataFr
     cases = chargeback_feed.groupBy("transaction_id").agg(
         F.count_distinct("chargeback_id").alias("chargeback_count")
     )
-    before = facts.read().where(~F.col("chargeback_flag"))
-    rewritten = _flag_and_insert(facts, cases.select("transaction_id"))
-    changes = before.select("transaction_id", F.col("is_fraudulent").alias("was_fraudulent"))
+    due = materialize(
+        facts.read()
+        .where(~F.col("chargeback_flag"))
+        .join(cases, "transaction_id")
+        .withColumnRenamed("is_fraudulent", "was_fraudulent")
+        .select("transaction_id", "transaction_date", "was_fraudulent", "chargeback_count")
+    )
+    dates = facts.partitions_of(due)
+    facts.rewrite(dates, lambda stored: _flagged(stored, due))
     return (
-        facts.read(rewritten)
-        .where("chargeback_flag")
-        .join(changes.join(cases, "transaction_id"), "transaction_id")
+        facts.read(dates)
+        .join(due.drop("transaction_date"), "transaction_id")
         .select(
             "transaction_id",
             "transaction_date",
@@ -144,23 +150,37 @@ def flag_chargebacks(warehouse: Warehouse, chargeback_feed: DataFrame) -> DataFr
     )
 
 
-def _flag_and_insert(
-    facts: Table, disputed: DataFrame, inserts: DataFrame | None = None
-) -> set[str]:
-    """Rewrite, and name, only the dates on which a stored flag changes. A null flag stays null."""
-    unflagged = ~F.col("chargeback_flag")
-    turns = unflagged & F.col("disputed")
-    flags = {n: F.when(turns, True).otherwise(F.col(n)) for n in ("chargeback_flag", "is_fraudulent")}
+def _insert_and_flag(facts: Table, staged: DataFrame, disputed: DataFrame) -> None:
+    """Add the new rows, and rewrite only the dates on which a stored flag changes.
 
-    def flag(stored: DataFrame) -> DataFrame:
-        rows = stored if inserts is None else stored.unionByName(inserts)
-        marked = rows.join(disputed.withColumn("disputed", F.lit(True)), "transaction_id", "left")
-        return marked.withColumns(flags).drop("disputed")
-
-    due = facts.read().where(unflagged).join(disputed, "transaction_id", "left_semi")
-    dates = facts.partitions_of(due)
-    facts.rewrite(dates, flag)
-    return dates
+    The ids of all history are scanned once, for the few stored rows that the load concerns. The
+    scan needs no shuffle if the load is small, and the staged rows then meet only those few.
+    """
+    named = staged.select("transaction_id", F.lit(True).alias("is_staged")).union(
+        disputed.select("transaction_id", F.lit(False))
+    )
+    is_due = ~F.col("is_staged") & ~F.col("chargeback_flag")
+    concerned = (
+        facts.read()
+        .join(named, "transaction_id")
+        .where(F.col("is_staged") | is_due)
+        .select("transaction_id", "transaction_date", "is_staged")
+    )
+    with materialized(facts.spark, concerned) as known:
+        inserts = staged.join(known.where("is_staged"), "transaction_id", "left_anti")
+        dates = facts.partitions_of(known.where(~F.col("is_staged")))
+        facts.rewrite(dates, lambda stored: _flagged(stored.unionByName(inserts), disputed))
+
+
+def _flagged(payments: DataFrame, disputed: DataFrame) -> DataFrame:
+    """Mark the payments whose ids ``disputed`` lists, each once. A null flag stays null."""
+    marks = disputed.select("transaction_id", F.lit(True).alias("disputed"))
+    turns = F.col("disputed") & ~F.col("chargeback_flag")
+    flags = {
+        name: F.when(turns, True).otherwise(F.col(name))
+        for name in ("chargeback_flag", "is_fraudulent")
+    }
+    return payments.join(marks, "transaction_id", "left").withColumns(flags).drop("disputed")
 
 
 def _feed_of(name: str, feeds: Feeds) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import total
 from tillwatch.operators.dedup import first_per_key
+from tillwatch.operators.intervals import greatest_per_span
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.running import with_serial_numbers
 from tillwatch.sources.scratch import materialize
@@ -15,6 +16,9 @@ from tillwatch.warehouse.catalog import Warehouse
 # A change in any of these opens a new version.
 TRACKED = ("merchant_name", "category_code", "category_name", "risk_tier", "country_code")
 
+# What a payment is told about the version of its day. The key comes first and breaks ties.
+VERSION_DETAILS = ("merchant_sk", "merchant_name", "category_name", "risk_tier")
+
 OPEN_END = date(9999, 12, 31)
 
 AUDIT_DAYS = 30
@@ -63,20 +67,15 @@ def timeline(merchants: DataFrame) -> DataFrame:
 
     Where stored versions overlap, the one that started last wins, then the highest key.
     """
-    ends = F.coalesce("effective_to", F.date_add(F.lit(OPEN_END), 1))
-    versions = merchants.withColumn("effective_to", ends)
-    edges = F.explode(F.array("effective_from", "effective_to")).alias("span_from")
-    next_edge = F.lead("span_from").over(Window.partitionBy("merchant_id").orderBy("span_from"))
-    spans = versions.select("merchant_id", edges).distinct().withColumn("span_to", next_edge)
-    covers = (F.col("effective_from") <= F.col("span_from")) & (F.col("span_to") <= ends)
-    details = F.struct("merchant_sk", "merchant_name", "category_name", "risk_tier")
-    newest = F.max_by(details, F.struct("effective_from", "merchant_sk"))
-    return (
-        spans.join(versions, "merchant_id")
-        .where(covers)
-        .groupBy("merchant_id", "span_from", "span_to")
-        .agg(newest.alias("version"))
+    ranked = F.struct("effective_from", F.struct(*VERSION_DETAILS).alias("details"))
+    versions = merchants.withColumns(
+        {
+            "effective_to": F.coalesce("effective_to", F.date_add(F.lit(OPEN_END), 1)),
+            "version": ranked,
+        }
     )
+    spans = greatest_per_span(versions, "merchant_id", "effective_from", "effective_to", "version")
+    return spans.withColumn("version", F.col("version.details"))
 
 
 def with_version_as_of(payments: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.dataset import WAREHOUSE_DATE, Dataset
+from tillwatch.dataset import RUN_TIME, WAREHOUSE_DATE, Dataset
 from tillwatch.functions.numbers import money_total
 from tillwatch.lake.compaction import file_inventory
 from tillwatch.session import side_by_side
@@ -17,13 +17,8 @@ from tillwatch.warehouse.catalog import Warehouse
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all silver dates into the payment facts and flag chargebacks; returns the facts."""
-    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    silver, _ = side_by_side(
-        spark,
-        lambda: materialize(data.silver),
-        lambda: warehouse.import_rows("fct_transactions", data.payments),
-    )
-    facts.load(warehouse, facts.Feeds(silver, data.read("chargeback_feed")))
+    warehouse = _new_warehouse(spark)
+    facts.load(warehouse, _prepare_load(Dataset(spark, data_dir), warehouse))
     return warehouse.read("fct_transactions")
 
 
@@ -148,5 +143,35 @@ def warehouse_refresh_views(
     return views.describe_views(warehouse)
 
 
+def warehouse_refresh_changed_dates(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_TIME.date()
+) -> DataFrame:
+    """Load silver, refresh the stored views for the changed dates alone, and describe them."""
+    data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
+    feeds, *_ = side_by_side(
+        spark,
+        lambda: _prepare_load(data, warehouse),
+        lambda: warehouse.import_rows("dim_merchants", data.merchants),
+        lambda: warehouse.import_rows("fct_chargebacks", data.chargebacks),
+    )
+    views.refresh_views(warehouse, WAREHOUSE_DATE)
+
+    payments = warehouse.table("fct_transactions")
+    refreshed_at = payments.version().number
+    facts.load_payments(warehouse, feeds.silver, feeds.chargebacks)
+    views.refresh_dates(warehouse, payments.changed_partitions(since=refreshed_at), as_of)
+    return views.describe_views(warehouse)
+
+
+def _prepare_load(data: Dataset, warehouse: Warehouse) -> facts.Feeds:
+    """Copy the payment facts into the warehouse while silver is computed."""
+    silver, _ = side_by_side(
+        data.spark,
+        lambda: materialize(data.silver),
+        lambda: warehouse.import_rows("fct_transactions", data.payments),
+    )
+    return facts.Feeds(silver, data.read("chargeback_feed"))
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_workspace(spark, "warehouse"))

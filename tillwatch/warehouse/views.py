@@ -1,8 +1,10 @@
 """The three stored aggregates that the dashboards read in place of the fact tables."""
 
 import logging
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +17,21 @@ from tillwatch.warehouse.catalog import Warehouse
 log = logging.getLogger(__name__)
 
 PAYMENT_LOOK_BACK_DAYS = 90
-CHARGEBACK_LOOK_BACK_DAYS = 180
+DISPUTE_LOOK_BACK_DAYS = 180
+
+
+class View(NamedTuple):
+    """How far a view looks back, and its columns that count and that sum money."""
+
+    look_back_days: int
+    count_column: str
+    amount_column: str
+
 
-# Each view with its columns that count and that sum money.
 VIEWS = {
-    "mv_fraud_overview": ("total_transactions", "total_volume"),
-    "mv_chargeback_trends": ("chargeback_count", "chargeback_amount"),
-    "mv_daily_kpis": ("total_transactions", "total_volume"),
+    "mv_fraud_overview": View(PAYMENT_LOOK_BACK_DAYS, "total_transactions", "total_volume"),
+    "mv_chargeback_trends": View(DISPUTE_LOOK_BACK_DAYS, "chargeback_count", "chargeback_amount"),
+    "mv_daily_kpis": View(PAYMENT_LOOK_BACK_DAYS, "total_transactions", "total_volume"),
 }
 
 
@@ -64,7 +74,7 @@ def chargeback_trends(payments: DataFrame, chargebacks: DataFrame, as_of: date)
 
     The median is exact; it keeps one counter per distinct number of days, merged map-side.
     """
-    recent = _recent(payments, as_of, CHARGEBACK_LOOK_BACK_DAYS)
+    recent = _recent(payments, as_of, DISPUTE_LOOK_BACK_DAYS)
     disputed = recent.select("transaction_id", "transaction_date", "country_code")
     return (
         chargebacks.join(disputed, "transaction_id")
@@ -104,16 +114,7 @@ def store_views(
     as_of: date,
 ) -> dict[str, int]:
     """Replace all three views, register them by name and count the rows of each."""
-    contents = [
-        fraud_overview(payments, merchants, as_of),
-        chargeback_trends(payments, chargebacks, as_of),
-        daily_kpis(payments, as_of),
-    ]
-    writes = [partial(warehouse.table(name).overwrite, rows) for name, rows in zip(VIEWS, contents)]
-    counts = dict(zip(VIEWS, side_by_side(warehouse.spark, *writes)))
-    warehouse.register(*VIEWS)
-    log.info("Refreshed views as of %s: %s", as_of, counts)
-    return counts
+    return _store(warehouse, _contents(payments, merchants, chargebacks, as_of))
 
 
 def refresh_views(warehouse: Warehouse, as_of: date) -> dict[str, int]:
@@ -122,6 +123,24 @@ def refresh_views(warehouse: Warehouse, as_of: date) -> dict[str, int]:
     return store_views(warehouse, *sources, as_of)
 
 
+def refresh_dates(warehouse: Warehouse, partitions: Collection[str], as_of: date) -> dict[str, int]:
+    """Recompute the views for some date partitions of the payment facts, reading no others.
+
+    That is enough after a load of payments. Changed merchants, new chargebacks or an earlier
+    ``as_of`` than last time need ``refresh_views``, as do views that were never stored.
+    """
+    if not all(warehouse.table(name).exists() for name in VIEWS):
+        return refresh_views(warehouse, as_of)
+    facts = warehouse.table("fct_transactions")
+    merchants, chargebacks = warehouse.read("dim_merchants"), warehouse.read("fct_chargebacks")
+    contents = _contents(facts.read(partitions), merchants, chargebacks, as_of)
+    is_unchanged = ~facts.partition_name().isin(list(partitions))
+    for name, view in VIEWS.items():
+        kept = _recent(warehouse.read(name), as_of, view.look_back_days).where(is_unchanged)
+        contents[name] = contents[name].unionByName(kept).hint("rebalance")
+    return _store(warehouse, contents)
+
+
 def describe_views(warehouse: Warehouse) -> DataFrame:
     """Size, date range and totals of each stored view."""
     descriptions = (
@@ -130,13 +149,31 @@ def describe_views(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
-            total(count).alias("total_count"),
-            money_total(amount).alias("total_amount"),
+            total(view.count_column).alias("total_count"),
+            money_total(view.amount_column).alias("total_amount"),
         )
-        for name, (count, amount) in VIEWS.items()
+        for name, view in VIEWS.items()
     )
     return reduce(DataFrame.union, descriptions)
 
 
+def _contents(
+    payments: DataFrame, merchants: DataFrame, chargebacks: DataFrame, as_of: date
+) -> dict[str, DataFrame]:
+    return {
+        "mv_fraud_overview": fraud_overview(payments, merchants, as_of),
+        "mv_chargeback_trends": chargeback_trends(payments, chargebacks, as_of),
+        "mv_daily_kpis": daily_kpis(payments, as_of),
+    }
+
+
+def _store(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> dict[str, int]:
+    writes = [partial(warehouse.table(name).overwrite, rows) for name, rows in contents.items()]
+    counts = dict(zip(contents, side_by_side(warehouse.spark, *writes)))
+    warehouse.register(*contents)
+    log.info("Refreshed views: %s", counts)
+    return counts
+
+
 def _recent(payments: DataFrame, as_of: date, days: int) -> DataFrame:
     return payments.where(F.col("transaction_date") >= as_of - timedelta(days=days))
