@@ -1,6 +1,6 @@
 """Commands that chain several jobs, or run a named query."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +51,6 @@ def run_intraday(spark: SparkSession, source: str, lake: str, warehouse: str, ch
     intraday.catch_up(source, LakePaths(lake), Warehouse(spark, warehouse), checkpoint)
 
 
-def backfill(spark: SparkSession, source: str, lake: str):
+def backfill(spark: SparkSession, source: str, lake: str, run_time: datetime | None = None):
     """Build silver and gold from raw payments and show the period's headline KPIs."""
-    return run_backfill(spark, source, lake)
+    return run_backfill(spark, source, lake, run_time)

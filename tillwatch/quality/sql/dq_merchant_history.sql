@@ -9,7 +9,8 @@ WITH versions AS (
 SELECT merchant_id, count(*) AS versions, count(*) FILTER (is_current) AS current_versions,
     count(*) FILTER (pause < 0) AS overlapping_versions,
     coalesce(sum(pause) FILTER (pause > 0), 0)::BIGINT AS uncovered_days,
-    (SELECT count(*) FROM fct_transactions f WHERE f.merchant_id = v.merchant_id) AS total_transactions
+    (SELECT count(*) FROM fct_transactions f WHERE f.merchant_id = v.merchant_id)
+        AS total_transactions
 FROM versions v
 GROUP BY merchant_id
 HAVING current_versions <> 1 OR overlapping_versions > 0 OR uncovered_days > 0

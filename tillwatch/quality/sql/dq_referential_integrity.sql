@@ -7,7 +7,8 @@ WITH resolved AS (
     SELECT 'payment_to_card_bin', prefix, prefix IN (SELECT bin_prefix FROM card_bins_reload)
     FROM (SELECT regexp_extract(card_token, '^tok_([0-9]{6})_', 1) AS prefix FROM fct_transactions)
     UNION ALL
-    SELECT 'payment_to_date', transaction_date::VARCHAR, year(transaction_date) BETWEEN 2020 AND 2030
+    SELECT 'payment_to_date', transaction_date::VARCHAR,
+        year(transaction_date) BETWEEN 2020 AND 2030
     FROM fct_transactions
     UNION ALL
     SELECT 'chargeback_to_payment', transaction_id,

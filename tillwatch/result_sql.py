@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def names() -> set[str]:
+    """The names of all statements: those of queries, and those of steps that several share."""
+    return set(_FILES)
+
+
 def statement(name: str) -> str:
     """The named statement, runnable on the input tables alone."""
     return standalone(_FILES[name].read_text(encoding="utf-8"))

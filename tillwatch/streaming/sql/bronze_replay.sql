@@ -1,2 +1,2 @@
--- Landing and replaying is a round trip. Only base64 with stray bits in its last letter would differ.
+-- Landing and replaying is a round trip. Only base64 with stray final bits would differ.
 SELECT * FROM stream_records

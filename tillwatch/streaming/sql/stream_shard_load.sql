@@ -7,7 +7,8 @@ WITH sized AS (
     SELECT shard_id, hour_start, sum(n)::BIGINT AS records, sum(size)::BIGINT AS bytes,
         max(n) AS peak_records_per_second, max(size)::BIGINT AS peak_bytes_per_second,
         greatest(max(n) / 1000, max(size) / 1048576) AS peak_utilization
-    FROM (SELECT shard_id, hour_start, count(*) AS n, sum(size) AS size FROM sized GROUP BY 1, 2, second)
+    FROM (SELECT shard_id, hour_start, count(*) AS n, sum(size) AS size
+          FROM sized GROUP BY 1, 2, second)
     GROUP BY 1, 2
 ), by_key AS (
     SELECT shard_id, hour_start, partition_key AS busiest_key, count(*) AS n

@@ -9,6 +9,16 @@ REJECT = schemas.schema_of(
     schemas.SILVER, column_name=schemas.STRING, reason=schemas.STRING, byte_length=schemas.INT
 )
 
+# The alert as the row of its review told it. It is stored with the review, so that another review
+# of the same instant that lands later can still be ranked against it.
+REVIEWED_AS = schemas.schema_of(
+    transaction_id=schemas.STRING,
+    alert_ts=schemas.TIMESTAMP,
+    fraud_score=schemas.SCORE,
+    alert_threshold=schemas.SCORE,
+)
+STORED_ALERT = schemas.schema_of(schemas.ALERT, reviewed_as=REVIEWED_AS, alert_month=schemas.DATE)
+
 _LAYOUTS = {
     # A date filter skips folders, and a merchant filter skips files and row groups. The id in
     # the sort key lets a merchant that fills much of a day spread over neighbouring files.
@@ -20,10 +30,7 @@ _LAYOUTS = {
     "fct_transactions_staging": {"schema": schemas.PAYMENT_FACT},
     "fct_transactions_rejects": {"schema": REJECT},
     "fct_chargebacks": {"schema": schemas.CHARGEBACK},
-    "fct_fraud_alerts": {
-        "schema": schemas.schema_of(schemas.ALERT, alert_month=schemas.DATE),
-        "partition_by": ["alert_month"],
-    },
+    "fct_fraud_alerts": {"schema": STORED_ALERT, "partition_by": ["alert_month"]},
     "dim_merchants": {"schema": schemas.MERCHANT_VERSION},
     "dim_card_bins": {"schema": schemas.CARD_BIN},
     "dim_date": {},

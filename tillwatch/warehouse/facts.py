@@ -16,14 +16,14 @@ from tillwatch.sources import schemas
 from tillwatch.sources.scratch import materialize, materialized
 from tillwatch.sources.table import Table
 from tillwatch.warehouse import staging
-from tillwatch.warehouse.catalog import Warehouse
+from tillwatch.warehouse.catalog import REVIEWED_AS, Warehouse
 
 log = logging.getLogger(__name__)
 
 # In load order: payments are flagged by the chargebacks loaded before them.
 FACT_TABLES = ("fct_chargebacks", "fct_transactions", "fct_fraud_alerts")
 
-REVIEW_COLUMNS = ("analyst_action", "review_ts", "resolution")
+_REVIEW_COLUMNS = ("analyst_action", "review_ts", "resolution", "reviewed_as")
 
 
 class Feeds(NamedTuple):
@@ -33,6 +33,13 @@ class Feeds(NamedTuple):
     chargebacks: DataFrame | None = None
     alerts: DataFrame | None = None
 
+    def of(self, table: str) -> DataFrame:
+        """The feed of a fact table, which must have been given."""
+        feed = dict(zip(FACT_TABLES, (self.chargebacks, self.silver, self.alerts)))[table]
+        if feed is None:
+            raise ValueError(f"no feed was given for {table}")
+        return feed
+
 
 def first_chargebacks(feed: DataFrame) -> DataFrame:
     """Each case as the bank first delivered it."""
@@ -41,14 +48,7 @@ def first_chargebacks(feed: DataFrame) -> DataFrame:
 
 def reviewed_alerts(feed: DataFrame) -> DataFrame:
     """Each alert as it was first raised, with its latest review, whenever that landed."""
-    raised = first_per_key(feed, ["alert_id"], ["ingestion_ts", *schemas.ALERT.names])
-    reviews = feed.where(F.col("review_ts").isNotNull())
-    latest = first_per_key(reviews, ["alert_id"], [F.desc("review_ts"), *schemas.ALERT.names])
-    return (
-        raised.drop(*REVIEW_COLUMNS)
-        .join(latest.select("alert_id", *REVIEW_COLUMNS), "alert_id", "left")
-        .select(feed.columns)
-    )
+    return _merge_alert_rows(_with_reviewed_as(feed)).drop("reviewed_as")
 
 
 def load(
@@ -66,13 +66,13 @@ def load(
     if unknown := set(tables) - set(FACT_TABLES):
         raise ValueError(f"not fact tables: {sorted(unknown)}")
     if dates is not None and feeds.silver is not None:
-        chosen = feeds.silver.where(F.col("transaction_date").isin(list(dates)))
-        feeds = feeds._replace(silver=chosen)
-    gained = {
-        name: (_count_new_rows if dry_run else _load_table)(warehouse, name, feeds)
-        for name in FACT_TABLES
-        if name in tables
-    }
+        is_wanted = F.col("transaction_date").isin(list(dates))
+        feeds = feeds._replace(silver=feeds.silver.where(is_wanted))
+    chosen = {name: feeds.of(name) for name in FACT_TABLES if name in tables}
+    if dry_run:
+        gained = {name: _count_new_rows(warehouse, name, feed) for name, feed in chosen.items()}
+    else:
+        gained = {name: _load_table(warehouse, name, feeds) for name in chosen}
     log.info("%s: %s", "Would add" if dry_run else "Added", gained)
     return gained
 
@@ -85,8 +85,8 @@ def load_chargebacks(warehouse: Warehouse, feed: DataFrame) -> None:
 
 def load_alerts(warehouse: Warehouse, feed: DataFrame) -> None:
     """Insert new alerts and bring the reviews of stored ones up to date."""
-    dated = feed.withColumn("alert_month", F.trunc(utc_date("alert_ts"), "month"))
-    upsert(warehouse.table("fct_fraud_alerts"), dated, ["alert_id"], reviewed_alerts)
+    rows = _with_reviewed_as(feed).withColumn("alert_month", F.trunc(utc_date("alert_ts"), "month"))
+    upsert(warehouse.table("fct_fraud_alerts"), rows, ["alert_id"], _merge_alert_rows)
 
 
 def load_payments(
@@ -150,6 +150,23 @@ def flag_chargebacks(warehouse: Warehouse, chargeback_feed: DataFrame) -> DataFr
     )
 
 
+def _with_reviewed_as(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("reviewed_as", F.struct(*REVIEWED_AS.names))
+
+
+def _merge_alert_rows(rows: DataFrame) -> DataFrame:
+    """One row per alert from feed rows, stored rows or both, alike however the feed was cut."""
+    raised = first_per_key(rows, ["alert_id"], ["ingestion_ts", *REVIEWED_AS.names])
+    ties = [*(f"reviewed_as.{name}" for name in REVIEWED_AS.names), "analyst_action", "resolution"]
+    reviews = rows.where(F.col("review_ts").isNotNull())
+    latest = first_per_key(reviews, ["alert_id"], [F.desc("review_ts"), *ties])
+    return (
+        raised.drop(*_REVIEW_COLUMNS)
+        .join(latest.select("alert_id", *_REVIEW_COLUMNS), "alert_id", "left")
+        .select(rows.columns)
+    )
+
+
 def _insert_and_flag(facts: Table, staged: DataFrame, disputed: DataFrame) -> None:
     """Add the new rows, and rewrite only the dates on which a stored flag changes.
 
@@ -183,15 +200,8 @@ def _flagged(payments: DataFrame, disputed: DataFrame) -> DataFrame:
     return payments.join(marks, "transaction_id", "left").withColumns(flags).drop("disputed")
 
 
-def _feed_of(name: str, feeds: Feeds) -> DataFrame:
-    feed = dict(zip(FACT_TABLES, (feeds.chargebacks, feeds.silver, feeds.alerts)))[name]
-    if feed is None:
-        raise ValueError(f"no feed was given for {name}")
-    return feed
-
-
 def _load_table(warehouse: Warehouse, name: str, feeds: Feeds) -> int:
-    feed, before = _feed_of(name, feeds), warehouse.read(name)
+    feed, before = feeds.of(name), warehouse.read(name)
     if name == "fct_transactions":
         load_payments(warehouse, feed, feeds.chargebacks)
     elif name == "fct_chargebacks":
@@ -201,8 +211,8 @@ def _load_table(warehouse: Warehouse, name: str, feeds: Feeds) -> int:
     return warehouse.read(name).count() - before.count()
 
 
-def _count_new_rows(warehouse: Warehouse, name: str, feeds: Feeds) -> int:
-    feed, stored = _feed_of(name, feeds), warehouse.read(name)
+def _count_new_rows(warehouse: Warehouse, name: str, feed: DataFrame) -> int:
+    stored = warehouse.read(name)
     rows = staging.stage(feed) if name == "fct_transactions" else feed
     key = stored.columns[:1]
     return new_rows(rows.select(key).distinct(), stored, key).count()

@@ -12,6 +12,7 @@ SELECT transaction_date, count(*) AS silver_rows, count(*) FILTER (rejected) AS
     count(*) FILTER (NOT rejected AND is_stored) AS loaded_rows,
     count(*) FILTER (NOT rejected AND differs) AS conflicting_rows,
     count(*) FILTER (NOT rejected AND NOT is_stored) AS pending_rows,
-    coalesce(sum(amount) FILTER (NOT rejected AND NOT is_stored), 0)::DECIMAL(22, 2) AS pending_volume
+    coalesce(sum(amount) FILTER (NOT rejected AND NOT is_stored), 0)::DECIMAL(22, 2)
+        AS pending_volume
 FROM judged
 GROUP BY 1
