@@ -21,6 +21,7 @@ COUNTRIES = ["US", "US", "DE", "NA", "us", "*", "", None]
 TIERS = ["low", "medium", "high", "critical", "High", None]
 CATEGORIES = ["Travel", 'Books, maps & "more"', "旅行", "a/b=c%" * 60, "", None]
 DECISIONS = ["approved", "held", "declined", "Held", None]
+RESOLUTIONS = ["confirmed_fraud", "false_positive", "inconclusive", None]
 TRUTHS = [True, False, False, None]
 
 AMOUNTS = [0.0, 1.005, 2.675, 19.99, 200.0, 200.01, 500.0, 2000.0, 2000.001, 99999.99, -5.0]
@@ -186,7 +187,7 @@ class _Source:
                 "alert_threshold": self.pick([Decimal("0.75"), None]),
                 "analyst_action": self.pick(["block_card", "release", None]),
                 "review_ts": self.pick(reviews),
-                "resolution": self.pick(["confirmed_fraud", "false_positive", "inconclusive", None]),
+                "resolution": self.pick(RESOLUTIONS),
                 "ingestion_ts": datetime(2024, 9, self.pick([1, 2]), tzinfo=UTC),
             }
 

@@ -4,7 +4,10 @@ import pytest
 
 from tests.awkward_data import write_awkward_tables
 from tests.support import local_session, write_parquet
+from tillwatch.dataset import Dataset
+from tillwatch.lake.layout import LakePaths
 from tillwatch.sources import schemas
+from tillwatch.warehouse.catalog import Warehouse
 
 
 def pytest_addoption(parser):
@@ -40,3 +43,18 @@ def data_folder(tmp_path_factory):
         return str(built[name])
 
     return locate
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, data_folder):
+    return Dataset(spark, data_folder("awkward"))
+
+
+@pytest.fixture
+def lake(tmp_path):
+    return LakePaths(f"{tmp_path}/lake")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, f"{tmp_path}/warehouse")

@@ -4,9 +4,11 @@ import base64
 import json
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
+from operator import itemgetter
 from pathlib import Path
 from unittest import mock
 
@@ -15,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillwatch import result_sql
 from tillwatch.session import build_session
 from tillwatch.sources import schemas
 from tillwatch.sources.table import Table
@@ -111,10 +114,11 @@ def write_parquet(path, rows, schema):
 
 
 def deliver(folder, rows, schema):
-    """Add a file to a landing folder, dated after those already there."""
+    """Let a whole file appear in a landing folder, dated after those already there."""
     count = len(list(Path(folder).glob("*.parquet")))
-    path = write_parquet(Path(folder) / f"{count:04}.parquet", rows, schema)
-    os.utime(path, (1e9 + count, 1e9 + count))
+    hidden = write_parquet(Path(folder) / "_landing", rows, schema)
+    os.utime(hidden, (1e9 + count, 1e9 + count))
+    os.rename(hidden, Path(folder) / f"{count:04}.parquet")
 
 
 def files_under(folder):
@@ -125,12 +129,37 @@ def dicts(rows):
     return rows.toArrow().to_pylist()
 
 
+def values(rows, column):
+    return sorted(row[column] for row in dicts(rows.select(column)))
+
+
 def by_key(rows, key, *columns):
     """Maps each key, which must be unique, to one column's value or a tuple of several."""
     found = dicts(rows)
-    values = {row[key]: tuple(row[name] for name in columns) for row in found}
-    assert len(values) == len(found), f"{key} repeats"
-    return {k: v[0] if len(columns) == 1 else v for k, v in values.items()}
+    picked = {row[key]: itemgetter(*columns)(row) for row in found}
+    assert len(picked) == len(found), f"{key} repeats"
+    return picked
+
+
+def plan_of(rows):
+    """The physical plan as text; after an action on ``rows``, as it finally ran."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark, **changes):
+    """Change ``spark.sql`` settings for one block; underscores in the names stand for dots."""
+    changes = {f"spark.sql.{name.replace('_', '.')}": value for name, value in changes.items()}
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_sql(folder, sql):
@@ -142,6 +171,14 @@ def run_sql(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def expected_rows(folder, name):
+    return run_sql(folder, result_sql.statement(name))
+
+
+def input_rows(folder, name):
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
 def assert_same_rows(actual, expected):
     """Both Arrow tables hold the same rows in ``expected``'s columns, up to float rounding."""
     names = sorted(expected.column_names, key=lambda n: pa.types.is_floating(expected[n].type))
