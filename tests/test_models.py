@@ -25,9 +25,11 @@ from tests.support import (
 )
 from tillwatch.scoring import features, feedback, models, queries, tuning
 from tillwatch.scoring.profiles import PROFILE
+from tillwatch.scoring.rules import decide
 from tillwatch.sources import schemas
 from tillwatch.sources.table import Table
 from tillwatch.streaming.queries import stream_model_scoring
+from tillwatch.streaming.records import decode, is_ok
 
 MAY, JUNE = date(2024, 5, 31), queries.HOLDOUT_FROM
 
@@ -115,6 +117,18 @@ def test_without_both_labels_the_fraud_share_is_predicted(
     assert store.load().base_rate == chance
 
 
+def test_a_stored_model_stands_in_for_the_rules_if_live_records_suffice(store, awkward):
+    models.train_live_model(awkward.payments, awkward.profiles, store)
+    events = decode(awkward.read("stream_records")).where(is_ok())
+    decided = decide(events, awkward.profiles, store.load().score)
+    scores = decided.groupBy("merchant_id", "channel", "amount_usd").agg(
+        F.count_distinct("fraud_score").alias("different")
+    )
+    assert set(values(scores, "different")) == {1}
+    with pytest.raises(ValueError, match="txn_count_1h"):
+        decide(events, awkward.profiles, models.FraudModel(features.FULL, 0.5).score)
+
+
 def test_area_under_roc_counts_ties_as_half(spark):
     pick = random.Random(5).choice
     rows = [

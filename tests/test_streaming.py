@@ -95,6 +95,16 @@ def checkpoint(tmp_path):
     return f"{tmp_path}/checkpoint"
 
 
+@pytest.fixture
+def profiles(spark, tmp_path):
+    return profile_table(spark, f"{tmp_path}/profiles")
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return DecisionStore(spark, f"{tmp_path}/decisions")
+
+
 @pytest.fixture
 def assert_output_is(spark, awkward, output):
     def check(name, rows=None):
@@ -159,13 +169,15 @@ def test_landing_and_replay(spark, live, output, checkpoint, assert_output_is):
     assert dicts(landing.replay(spark, output, day, day).orderBy("sequence_number")) == of_the_day
 
 
-def test_scoring_and_its_dead_letters(spark, awkward, live, tmp_path, checkpoint, assert_output_is):
-    profiles, store = profile_table(spark, f"{tmp_path}/p"), DecisionStore(spark, f"{tmp_path}/d")
+@pytest.mark.parametrize("failing_table", ["decisions", "queue"])
+def test_scoring_and_its_dead_letters(
+    spark, awkward, live, profiles, store, tmp_path, checkpoint, assert_output_is, failing_table
+):
     profiles.overwrite(awkward.profiles)
     store.import_items(awkward.read("fraud_decisions"))
     queue, failed, reports = f"{tmp_path}/queue", f"{tmp_path}/failed", []
     start = partial(scorer.start_scoring, live.stream, profiles, store, queue, checkpoint)
-    run_with_a_stop(partial(start, report=reports.append), store.table.path, live)
+    run_with_a_stop(partial(start, report=reports.append), failing_table, live)
     assert_output_is("stream_score_decisions", store.read())
     assert [batch.processed + batch.errors for batch in reports] == list(map(len, live.thirds))
 
@@ -174,8 +186,7 @@ def test_scoring_and_its_dead_letters(spark, awkward, live, tmp_path, checkpoint
     assert_output_is("dead_letter_drain", drained)
 
 
-def test_a_running_scorer_picks_up_new_profiles(spark, live, tmp_path, checkpoint):
-    profiles, store = profile_table(spark, f"{tmp_path}/p"), DecisionStore(spark, f"{tmp_path}/d")
+def test_a_running_scorer_picks_up_new_profiles(spark, live, profiles, store, tmp_path, checkpoint):
     queue = f"{tmp_path}/queue"
     query = scorer.start_scoring(live.stream, profiles, store, queue, checkpoint, "0 seconds")
     try:
@@ -265,11 +276,14 @@ def test_merchant_order_with_a_hot_merchant(live, output, checkpoint, assert_out
     assert_output_is("stream_merchant_order")
 
 
-def test_chargebacks_match_whichever_side_is_first(feed_of, output, checkpoint, assert_output_is):
+@pytest.mark.parametrize("failing_table", ["output", "history/chargebacks"])
+def test_chargebacks_match_whichever_side_lands_first(
+    feed_of, output, checkpoint, assert_output_is, failing_table
+):
     paid = feed_of("fct_transactions", "transaction_id")
     disputed = feed_of("chargeback_feed", "ingestion_ts")
     start = partial(chargebacks.start_matching, paid.stream, disputed.stream, output, checkpoint)
-    run_with_a_stop(start, "history/chargebacks", paid, disputed)
+    run_with_a_stop(start, failing_table, paid, disputed)
     assert_output_is("stream_chargeback_match")
 
 

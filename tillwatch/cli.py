@@ -29,8 +29,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, run in commands().items():
-        summary = inspect.getdoc(run)
-        subcommand = subcommands.add_parser(_dashed(name), help=summary, description=summary)
+        description = inspect.getdoc(run)
+        subcommand = subcommands.add_parser(
+            _dashed(name), help=description.splitlines()[0], description=description
+        )
         subcommand.set_defaults(run=run)
         _session, *parameters = inspect.signature(run).parameters.values()
         for parameter in parameters:

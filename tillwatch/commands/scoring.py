@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillwatch.scoring import features, feedback, rules
 from tillwatch.scoring.decisions import DecisionStore
-from tillwatch.scoring.models import ModelStore, train_live_model
+from tillwatch.scoring.models import ModelStore, retrain_boosted, retrain_logistic, train_live_model
 from tillwatch.scoring.profiles import PROFILE, profile_table, seed_profiles
 from tillwatch.sources import schemas
 from tillwatch.sources.table import read_stored
@@ -19,10 +19,22 @@ def seed_merchant_profiles(spark: SparkSession, source: str, table: str, dry_run
     return seed_profiles(feed, profile_table(spark, table), dry_run)
 
 
-def score(spark: SparkSession, warehouse: str, profiles: str, output: str):
-    """Write each loaded payment's rule score and its components to a new folder."""
-    payments = Warehouse(spark, warehouse).read("fct_transactions")
-    rules.explain_scores(payments, read_stored(spark, profiles, PROFILE)).write.parquet(output)
+def score(
+    spark: SparkSession, warehouse: str, profiles: str, output: str, models: str | None = None
+):
+    """Write each loaded payment's rule score to a new folder.
+
+    Beside it go its components or, given a model store, the prediction of the model in service.
+    """
+    tables, known = Warehouse(spark, warehouse), read_stored(spark, profiles, PROFILE)
+    payments = tables.read("fct_transactions")
+    if models:
+        inputs = features.with_context(payments, known, tables.read("dim_card_bins"))
+        predicted = ModelStore(spark, models).load().predict(inputs)
+        scores = predicted.select("transaction_id", "rule_score", "fraud_probability")
+    else:
+        scores = rules.explain_scores(payments, known)
+    scores.write.parquet(output)
 
 
 def expire_decisions(spark: SparkSession, decisions: str, now: datetime | None = None):
@@ -46,6 +58,23 @@ def train_model(spark: SparkSession, warehouse: str, profiles: str, models: str)
     return train_live_model(payments, known, ModelStore(spark, models))
 
 
+def train_batch_model(
+    spark: SparkSession,
+    warehouse: str,
+    profiles: str,
+    models: str,
+    holdout_from: date,
+    boosted: bool = False,
+):
+    """Train a logistic regression or boosted trees before a date, and judge them on the rest."""
+    tables, known = Warehouse(spark, warehouse), read_stored(spark, profiles, PROFILE)
+    payments, store = tables.read("fct_transactions"), ModelStore(spark, models)
+    if boosted:
+        retrain_boosted(payments, known, tables.read("dim_card_bins"), store, holdout_from)
+    else:
+        retrain_logistic(payments, known, store, holdout_from)
+
+
 def retrain_model(
     spark: SparkSession, warehouse: str, profiles: str, models: str, holdout_from: date
 ):

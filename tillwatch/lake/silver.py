@@ -93,12 +93,15 @@ def process_new_files(
     silver, quarantine = silver_table(spark, output_path), quarantine_table(spark, quarantine_path)
 
     def merge(delivery: DataFrame, mark: Mark) -> None:
-        quarantine.append(_quarantined(delivery), mark)
         copies = cleaning.normalize(cleaning.valid_copies(delivery), datetime.now(UTC))
-        upsert(silver, copies, ["transaction_id"], cleaning.first_copies, mark)
+        side_by_side(
+            spark,
+            lambda: upsert(silver, copies, ["transaction_id"], cleaning.first_copies, mark),
+            lambda: quarantine.append(_quarantined(delivery), mark),
+        )
 
     files = stream_files(spark, input_path, schemas.BRONZE, files_per_batch)
-    start_batches(files, merge, silver, checkpoint).awaitTermination()
+    start_batches(files, merge, [silver, quarantine], checkpoint).awaitTermination()
 
 
 def reprocess_window(

@@ -56,6 +56,8 @@ class FraudModel:
 
     def score(self, profiled: DataFrame) -> DataFrame:
         """The model as a ``Scorer``, to stand in for the rules in any scoring job."""
+        if unknown := set(self.feature_names) - set(features.TIMED):
+            raise ValueError(f"a live record does not tell {', '.join(sorted(unknown))}")
         return self.predict(profiled, "fraud_score")
 
 

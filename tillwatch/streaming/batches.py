@@ -1,6 +1,6 @@
 """Running a stream into stored tables so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,11 +31,11 @@ def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
 def start_batches(
     stream: DataFrame,
     write: Callable[[DataFrame, Mark], object],
-    last_table: Table,
+    tables: Collection[Table],
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch, with its mark, to ``write``, whose final write is to ``last_table``.
+    """Hand each micro-batch, with its mark, to ``write``, which writes to ``tables``.
 
     After a stop Spark replays the unfinished batch. Tables store the mark together with the rows,
     so those that already took the batch skip it. Marks name the query's id, so a stream with a
@@ -45,7 +45,7 @@ def start_batches(
     def handle(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         mark = Mark(query_id or checkpoint, number)
-        if last_table.has(mark):
+        if all(table.has(mark) for table in tables):
             # Operators upstream save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -59,7 +59,7 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a stream's rows to the table at ``output_path``."""
     table = Table(stream.sparkSession, output_path, schema_of(stream.schema)).create()
-    return start_batches(stream, table.append, table, checkpoint, every)
+    return start_batches(stream, table.append, [table], checkpoint, every)
 
 
 def upsert_windows(
@@ -77,4 +77,4 @@ def upsert_windows(
         with cached(updates):
             upsert(table, updates, ["window_date", "window_start", *key], mark=mark)
 
-    return start_batches(dated, write, table.create(), checkpoint, every)
+    return start_batches(dated, write, [table.create()], checkpoint, every)

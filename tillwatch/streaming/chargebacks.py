@@ -13,6 +13,7 @@ from tillwatch import policy
 from tillwatch.functions.risk import filed_in_time, filing_days
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.merge import new_rows
+from tillwatch.session import side_by_side
 from tillwatch.sources.schemas import AMOUNT, DATE, INT, STRING, schema_of
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.table import Mark, Table
@@ -56,15 +57,17 @@ def start_matching(
             found = first_per_key(pairs, _DISPUTE.names, MATCH.names)
             own_day = F.coalesce("transaction_date", "chargeback_date")
             fresh = new_rows(found, _read_near(matches, batch, own_day, -window, 0), _DISPUTE.names)
-
-            matches.append(_with_month(fresh, "transaction_date"), mark)
-            paid.append(_with_month(new_payments, "transaction_date"), mark)
-            disputed.append(_with_month(new_disputes, "chargeback_date"), mark)
+            side_by_side(
+                spark,
+                lambda: matches.append(_with_month(fresh, "transaction_date"), mark),
+                lambda: paid.append(_with_month(new_payments, "transaction_date"), mark),
+                lambda: disputed.append(_with_month(new_disputes, "chargeback_date"), mark),
+            )
 
     matches.create()
     both = payments.withColumnRenamed("amount_usd", "payment_amount").select(_PAYMENT.names)
     both = both.unionByName(chargebacks.select(_DISPUTE.names), allowMissingColumns=True)
-    return start_batches(both, write, disputed, checkpoint, every)
+    return start_batches(both, write, [matches, paid, disputed], checkpoint, every)
 
 
 def _match(disputes: DataFrame, payments: DataFrame) -> DataFrame:

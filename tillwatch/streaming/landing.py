@@ -1,6 +1,7 @@
 """Landing the raw stream in the bronze layer by time of arrival, uncleaned."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.payloads import text_base64
 from tillwatch.functions.times import utc_date, utc_hour
+from tillwatch.session import side_by_side
 from tillwatch.sources.schemas import BIGINT, INT, STREAM_RECORD, STRING, TIMESTAMP, schema_of
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.table import Mark, Table
@@ -46,7 +48,8 @@ def start_landing(
     records: DataFrame, bronze_path: str, checkpoint: str, every: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Land each record once: as its text if that is a JSON object, otherwise as it came."""
-    tables = {lane: lane_table(records.sparkSession, bronze_path, lane) for lane in _LANES}
+    spark = records.sparkSession
+    tables = {lane: lane_table(spark, bronze_path, lane) for lane in _LANES}
     is_object = F.isnotnull("document")
     routed = with_arrival_folders(with_payload(records)).withColumns(
         {
@@ -55,14 +58,16 @@ def start_landing(
         }
     )
 
+    def write_lane(lane: str, batch: DataFrame, mark: Mark) -> None:
+        rows = batch.where(F.col("lane") == lane).select(*_RECORD.names, *_LANES[lane])
+        tables[lane].append(rows, mark)
+
     def write(batch: DataFrame, mark: Mark) -> None:
         with cached(batch):
-            for lane, folders in _LANES.items():
-                rows = batch.where(F.col("lane") == lane).select(*_RECORD.names, *folders)
-                tables[lane].append(rows, mark)
+            side_by_side(spark, *(partial(write_lane, lane, batch, mark) for lane in _LANES))
 
     landed = routed.select("lane", *_RECORD.names, *HOUR_FOLDERS)
-    return start_batches(landed, write, tables["transactions"], checkpoint, every)
+    return start_batches(landed, write, tables.values(), checkpoint, every)
 
 
 def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:

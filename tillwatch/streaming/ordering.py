@@ -40,10 +40,11 @@ def start_numbering(
             before = progress.read()
             blocks = math.ceil(batch.count() / rows_per_task)
             output.append(_number(batch, before, blocks), mark)
+            # Only now, so that a replayed batch is numbered from the same progress.
             progress.overwrite(_advance(before, batch), mark)
 
     events = decode(records).where(F.isnotnull("transaction_ts")).select(_EVENT.names)
-    return start_batches(events, write, progress, checkpoint, every)
+    return start_batches(events, write, [output, progress], checkpoint, every)
 
 
 def _number(batch: DataFrame, progress: DataFrame, blocks: int) -> DataFrame:

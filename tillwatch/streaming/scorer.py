@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from tillwatch.scoring.decisions import DecisionStore
 from tillwatch.scoring.models import ModelStore
 from tillwatch.scoring.profiles import with_profile
 from tillwatch.scoring.rules import Scorer, by_rules, decide
+from tillwatch.session import side_by_side
 from tillwatch.sources import schemas
 from tillwatch.sources.files import Folder
 from tillwatch.sources.scratch import cached
@@ -53,25 +55,34 @@ def start_scoring(
 
     The profiles are read anew for each batch, so a merchant sync takes effect without a restart.
     """
-    queue = dead_letters.queue_table(records.sparkSession, dead_letter_path)
+    spark = records.sparkSession
+    queue = dead_letters.queue_table(spark, dead_letter_path)
     lifetime = int(timedelta(days=policy.DECISION_TTL_DAYS).total_seconds())
     times = {
         "scored_at": F.col("arrival_ts"),
         "expires_at": F.unix_seconds("arrival_ts") + lifetime,
     }
 
+    def store_decisions(batch: DataFrame, mark: Mark) -> None:
+        keyed = batch.where(F.col("transaction_id") != "")
+        decisions.upsert(decide(keyed, profiles.read(), scorer).withColumns(times), mark)
+
+    def queue_errors(batch: DataFrame, mark: Mark) -> BatchCounts:
+        processed, errors = batch.agg(F.count_if(is_ok()), F.count_if(~is_ok())).first()
+        if errors:
+            queue.append(dead_letters.rejected(batch).hint("rebalance"), mark)
+        return BatchCounts(mark.position, processed, errors)
+
     def write(batch: DataFrame, mark: Mark) -> None:
         with cached(batch):
-            processed, errors = batch.agg(F.count_if(is_ok()), F.count_if(~is_ok())).first()
-            if errors:
-                queue.append(dead_letters.rejected(batch).hint("rebalance"), mark)
-            keyed = batch.where(F.col("transaction_id") != "")
-            decisions.upsert(decide(keyed, profiles.read(), scorer).withColumns(times), mark)
-        report(BatchCounts(mark.position, processed, errors))
+            _, counts = side_by_side(
+                spark, partial(store_decisions, batch, mark), partial(queue_errors, batch, mark)
+            )
+        report(counts)
 
     # Only dead letters need their payload again, so the others stay out of the cache.
     events = decode(records).withColumn("payload_b64", F.when(~is_ok(), F.col("payload_b64")))
-    return start_batches(events, write, decisions.table, checkpoint, every)
+    return start_batches(events, write, [decisions.table, queue], checkpoint, every)
 
 
 def fraud_alerts(

@@ -1,5 +1,7 @@
 """Card velocity as it is known when a payment is scored, and its drift from the later truth."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,13 +42,14 @@ def start_velocity(
 
     def write(batch: DataFrame, mark: Mark) -> None:
         # A stateful stream's own session has adaptive execution off, so work on a copy outside it.
-        with materialized(spark, batch) as fresh:
-            history = _history(output, fresh).withColumn("is_fresh", F.lit(False))
-            known = fresh.withColumn("is_fresh", F.lit(True)).unionByName(history)
+        with materialized(spark, batch) as fresh, _history(output, fresh) as history:
+            known = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
+                history.withColumn("is_fresh", F.lit(False))
+            )
             counted = _as_known(known, rows_per_task).where("is_fresh").drop("is_fresh")
             output.append(counted.withColumn("transaction_date", utc_date("transaction_ts")), mark)
 
-    return start_batches(_card_payments(records), write, output, checkpoint, every)
+    return start_batches(_card_payments(records), write, [output], checkpoint, every)
 
 
 def feature_drift(records: DataFrame) -> DataFrame:
@@ -86,11 +89,11 @@ def _as_known(payments: DataFrame, rows_per_task: int) -> DataFrame:
     )
 
 
-def _history(output: Table, fresh: DataFrame) -> DataFrame:
-    """The earlier payments of the batch's cards on the dates that its windows reach."""
-    dates = output.partitions()
-    if dates:
-        reach = days_up_to(fresh, utc_date("transaction_ts"), VELOCITY_DAYS, "transaction_date")
-        dates = output.partitions_of(reach)
+def _history(output: Table, fresh: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A working copy of the earlier payments of the batch's cards, on the dates that it reaches."""
+    if not output.folders():
+        return nullcontext(fresh.limit(0))
+    reach = days_up_to(fresh, utc_date("transaction_ts"), VELOCITY_DAYS, "transaction_date")
+    earlier = output.read(output.partitions_of(reach)).select(_PAYMENT.names)
     cards = fresh.select("card_token").distinct()
-    return lookup(output.read(dates), cards, ["card_token"], "left_semi").select(_PAYMENT.names)
+    return materialized(output.spark, lookup(earlier, cards, ["card_token"], "left_semi"))

@@ -90,23 +90,30 @@ def load_alerts(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def load_payments(
-    warehouse: Warehouse, silver: DataFrame, chargeback_feed: DataFrame | None = None
+    warehouse: Warehouse,
+    silver: DataFrame,
+    chargeback_feed: DataFrame | None = None,
+    flag_history: bool = True,
 ) -> None:
     """Stage silver rows, insert the new ids and flag chargebacks, as one change to the facts.
 
-    Stored rows are never replaced. The staging table is emptied however the load ends.
+    Stored rows are never replaced. The staging table is emptied however the load ends. Without
+    ``flag_history`` only the staged payments are flagged, which keeps a small load small.
     """
     stage, facts = warehouse.table("fct_transactions_staging"), warehouse.table("fct_transactions")
     disputed = warehouse.read("fct_chargebacks").select("transaction_id")
     if chargeback_feed is not None:
         disputed = disputed.union(chargeback_feed.select("transaction_id"))
+    if not flag_history:
+        disputed = disputed.join(silver, "transaction_id", "left_semi")
     try:
         side_by_side(
             warehouse.spark,
             lambda: stage.overwrite(staging.stage(silver)),
             lambda: record_rejects(warehouse, silver),
         )
-        _insert_and_flag(facts, stage.read(), disputed.distinct())
+        with materialized(warehouse.spark, disputed.distinct()) as disputed_ids:
+            _insert_and_flag(facts, stage.read(), disputed_ids)
     finally:
         stage.clear()
 
