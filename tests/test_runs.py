@@ -24,13 +24,15 @@ from tests.support import (
     values,
     write_parquet,
 )
-from tillwatch.lake import gold
+from tillwatch.dataset import Dataset
+from tillwatch.lake import bronze, gold, silver
 from tillwatch.plans import intraday, nightly, queries
 from tillwatch.quality.suites import MIN_SILVER_ROWS
 from tillwatch.sources import schemas
 from tillwatch.sources.table import Table
 
 TODAY = NOON.date()
+FIRST_OF_AUGUST = "2024-08-01T08:00:00"
 
 
 @pytest.fixture
@@ -81,13 +83,27 @@ def test_a_run_that_failed_resumes_at_the_failed_task(run):
     assert values(flagged, "transaction_id") == ["t1"]
 
 
+def test_an_incremental_run_redoes_only_the_dates_that_new_files_touch(spark, run, tmp_path):
+    deliver(run.bronze_path, [bronze_row("old", transaction_ts=FIRST_OF_AUGUST)], schemas.BRONZE)
+    first_night = nightly.IncrementalRun(**vars(run), checkpoint=f"{tmp_path}/checkpoint")
+    nightly.require_success(first_night.execute())
+
+    deliver(run.bronze_path, [bronze_row("late", arrival_ts=NOON + timedelta(1))], schemas.BRONZE)
+    outcomes = replace(first_night, processing_date=TODAY + timedelta(1)).execute()
+    assert endings(outcomes) == [("success", count) for count in [1, 1000, 0, 5, 0, 1001, 1, 3]]
+    kpis = Table(spark, f"{run.lake.gold}/kpi_daily")
+    assert values(kpis.read(), "total_transactions") == [1, 1000]
+    for table in (kpis, Table(spark, run.lake.silver), run.warehouse.table("fct_transactions")):
+        assert table.changed_partitions(since=1) == {f"transaction_date={TODAY}"}
+
+
 def test_intraday_runs_redo_only_changed_dates_and_make_up_for_a_stop(lake, warehouse, tmp_path):
     def catch_up(*rows):
         if rows:
             deliver(lake.bronze, list(rows), schemas.BRONZE)
         return intraday.catch_up(lake.bronze, lake, warehouse, f"{tmp_path}/checkpoint", TODAY)
 
-    catch_up(bronze_row("old", transaction_ts="2024-08-01T08:00:00"), bronze_row("first"))
+    catch_up(bronze_row("old", transaction_ts=FIRST_OF_AUGUST), bronze_row("first"))
     with stop_before_publishing("mv_daily_kpis"), pytest.raises(SimulatedStop):
         catch_up(bronze_row("first"), bronze_row("second"))
     assert catch_up() == {f"transaction_date={TODAY}"}
@@ -99,14 +115,29 @@ def test_intraday_runs_redo_only_changed_dates_and_make_up_for_a_stop(lake, ware
         assert by_key(kpis, "transaction_date", "total_transactions") == expected
 
 
-def test_payments_sent_through_the_stream_end_as_the_same_silver_rows(spark, awkward, tmp_path):
+@pytest.fixture
+def streamed(spark, awkward, tmp_path):
+    """A data folder whose stream carries the awkward bronze rows."""
+
     def as_record(number, row):
         # JSON has no NaN or infinity; cleaning takes both as null anyway.
         fields = json.loads(json.dumps(row, default=str), parse_constant=lambda name: None)
         return raw_record(number, json.dumps(fields), arrival=row["arrival_ts"])
 
-    bronze = input_rows(awkward.folder, "bronze_transactions")
-    sent = [as_record(number, row) for number, row in enumerate(bronze)]
-    write_parquet(tmp_path / "stream_records.parquet", sent, schemas.STREAM_RECORD)
-    silver = queries.stream_to_silver(spark, str(tmp_path))
-    assert_same_rows(silver.toArrow(), expected_rows(awkward.folder, "bronze_to_silver"))
+    rows, data = input_rows(awkward.folder, "bronze_transactions"), Dataset(spark, str(tmp_path))
+    sent = [as_record(number, row) for number, row in enumerate(rows)]
+    write_parquet(data.path("stream_records"), sent, schemas.STREAM_RECORD)
+    return data
+
+
+def test_payments_landed_from_the_stream_end_as_the_same_silver_rows(spark, awkward, streamed):
+    cleaned = queries.stream_to_silver(spark, streamed.folder)
+    assert_same_rows(cleaned.toArrow(), expected_rows(awkward.folder, "bronze_to_silver"))
+
+
+def test_the_conformed_stream_feeds_the_incremental_job(spark, awkward, streamed, lake, tmp_path):
+    bronze.start_conforming(streamed.stream(), lake.bronze, f"{tmp_path}/typed").awaitTermination()
+    silver.process_new_files(spark, lake.bronze, lake.silver, lake.quarantine, f"{tmp_path}/seen")
+    expected = expected_rows(awkward.folder, "bronze_to_silver").drop_columns("ingestion_ts")
+    assert_same_rows(silver.read_silver(spark, lake.silver).toArrow(), expected)
+    assert bronze.read_bronze(spark, lake.bronze).count() == awkward.bronze.count()

@@ -30,11 +30,16 @@ def run_nightly(
     alerts: str,
     lake: str,
     warehouse: str,
+    checkpoint: str | None = None,
     run_id: str | None = None,
     retry_seconds: float = nightly.FIRST_RETRY_DELAY.total_seconds(),
 ):
-    """Run the nightly chain from bronze to refreshed views. Repeat a run id to resume that run."""
-    run = nightly.NightlyRun(
+    """Run the nightly chain from bronze to refreshed views.
+
+    With a checkpoint, only new files are read and changed dates redone. Repeat a run id to resume
+    that run.
+    """
+    inputs = (
         day,
         source,
         read_stored(spark, chargebacks, schemas.CHARGEBACK),
@@ -43,6 +48,10 @@ def run_nightly(
         Warehouse(spark, warehouse),
         timedelta(seconds=retry_seconds),
     )
+    if checkpoint:
+        run = nightly.IncrementalRun(*inputs, checkpoint=checkpoint)
+    else:
+        run = nightly.NightlyRun(*inputs)
     nightly.require_success(run.execute(run_id))
 
 

@@ -51,6 +51,13 @@ def stream_land(
     return landing.start_landing(_records(spark, stream), LakePaths(lake).bronze, checkpoint, every)
 
 
+def stream_conform(
+    spark: SparkSession, stream: str, output: str, checkpoint: str, every: str | None = None
+):
+    """Write the stream as typed bronze files, the source of the intraday and nightly runs."""
+    return bronze.start_conforming(_records(spark, stream), output, checkpoint, every)
+
+
 def stream_score(
     spark: SparkSession,
     stream: str,

@@ -22,7 +22,8 @@ from tillwatch.lake.layout import LakePaths
 from tillwatch.policy import NIGHTLY_RUN_HOUR
 from tillwatch.quality import suites
 from tillwatch.sources.files import Folder
-from tillwatch.sources.schemas import BIGINT, INT, STRING, schema_of
+from tillwatch.sources.schemas import BIGINT, INT, SILVER, STRING, schema_of
+from tillwatch.sources.table import Table
 from tillwatch.warehouse import facts, views
 from tillwatch.warehouse.catalog import Warehouse
 
@@ -178,3 +179,49 @@ class NightlyRun:
     def _midnight(self, days_later: int) -> datetime:
         day = self.processing_date + timedelta(days=days_later)
         return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
+@dataclass(frozen=True, kw_only=True)
+class IncrementalRun(NightlyRun):
+    """A nightly run whose work follows the new files instead of all history.
+
+    It checks, aggregates and loads the silver dates that have changed since the last earlier night
+    that succeeded. Intraday runs on the same lake must use the same ``checkpoint``.
+    """
+
+    checkpoint: str
+
+    def execute(self, run_id: str | None = None) -> list[Outcome]:
+        """Run the tasks and, if all succeed, note the version of silver that this night covers."""
+        outcomes, note = super().execute(run_id), f"{self.processing_date}.json"
+        if outcomes[-1].status == "success" and not self._nights().has(note):
+            self._nights().create_json(note, self._silver_table().version().number)
+        return outcomes
+
+    def bronze_to_silver(self) -> int:
+        """Merge the new bronze files, and count the silver rows of the changed dates."""
+        paths = self.bronze_path, self.lake.silver, self.lake.quarantine, f"{self.checkpoint}/files"
+        silver.process_new_files(self.warehouse.spark, *paths)
+        return self._silver().count()
+
+    def silver_to_gold(self) -> int:
+        """Redo the changed dates of the daily tables, and the profiles, which span all history."""
+        spark, gold_path = self.warehouse.spark, self.lake.gold
+        gold.refresh_dates(self._silver(), self._changed_dates(), gold_path)
+        gold.silver_to_gold(spark, self.lake.silver, gold_path, ["merchant_risk_profiles"])
+        return sum(gold.read_gold(spark, gold_path, name).count() for name in gold.CORE_TABLES)
+
+    def _silver(self) -> DataFrame:
+        return self._silver_table().read(self._changed_dates()).select(SILVER.names)
+
+    def _changed_dates(self) -> set[str]:
+        nights = self._nights()
+        earlier = [note for note in nights.glob("*.json") if note < f"{self.processing_date}.json"]
+        covered = nights.read_json(max(earlier)) if earlier else 0
+        return self._silver_table().changed_partitions(since=covered)
+
+    def _silver_table(self) -> Table:
+        return silver.silver_table(self.warehouse.spark, self.lake.silver)
+
+    def _nights(self) -> Folder:
+        return Folder(self.warehouse.spark, f"{self.checkpoint}/nights")
