@@ -1,6 +1,8 @@
 """The rules that turn raw payments into silver rows: validate, keep the first copy, normalise."""
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tillwatch.functions.choices import first_match
 from tillwatch.functions.numbers import finite
 from tillwatch.functions.times import instant, is_instant, parse_instant, utc_date
 from tillwatch.operators.dedup import first_per_key
+from tillwatch.operators.projection import with_settled_columns
 from tillwatch.sources import schemas
 
 DEFAULT_CURRENCY = "USD"
@@ -25,12 +28,14 @@ DELIVERED = schemas.schema_of(
 )
 STORED_SILVER = schemas.schema_of(schemas.SILVER, delivered=DELIVERED)
 
+# Of a payment's copies the first in this order is kept: by time, arrival and then raw values. The
+# order is total, so the choice is the same however the input is sorted or split.
+_RANKING = ("paid_at", "arrival_ts", *schemas.PAYMENT.names[1:])
+
 
 def rejection_reason() -> Column:
     """Why a bronze row is invalid, null if it is valid. Empty text is not missing."""
-    required = {name: F.col(name) for name in schemas.REQUIRED_COLUMNS}
-    required["amount_usd"] = finite("amount_usd")
-    missing = [(value.isNull(), f"missing_{name}") for name, value in required.items()]
+    missing = [(value.isNull(), f"missing_{name}") for name, value in _required_values().items()]
     unreadable = ~is_instant(F.col("transaction_ts"))
     return first_match([*missing, (unreadable, "bad_timestamp")])
 
@@ -41,40 +46,36 @@ def invalid_rows(bronze: DataFrame) -> DataFrame:
 
 
 def valid_copies(bronze: DataFrame) -> DataFrame:
-    """Every valid row, repeats included, with its time parsed."""
-    return bronze.where(rejection_reason().isNull()).select(
-        *(name for name in bronze.columns if name not in [*DELIVERED.names, "fraud_score"]),
-        parse_instant(F.col("transaction_ts")).alias("transaction_ts"),
-        finite("fraud_score").alias("fraud_score"),
-        F.struct(*DELIVERED.names).alias("delivered"),
-    )
+    """Every valid row, repeats included, with its time parsed into ``paid_at``."""
+    is_complete = reduce(and_, map(F.isnotnull, _required_values().values()))
+    complete = bronze.where(is_complete).withColumn("fraud_score", finite("fraud_score"))
+    timed = with_settled_columns(complete, paid_at=parse_instant(F.col("transaction_ts")))
+    return timed.where(F.isnotnull("paid_at"))
 
 
 def first_copies(copies: DataFrame) -> DataFrame:
-    """Per payment the copy with the earliest time, then arrival, then the smallest raw values.
+    """The valid copy that stands for each payment."""
+    return first_per_key(copies, ["transaction_id"], _RANKING)
+
 
-    The order is total, so the choice is the same however the input is ordered or split.
-    """
-    raw = [
-        f"delivered.{name}" if name in DELIVERED.names else name
-        for name in schemas.PAYMENT.names
-        if name != "transaction_id"
-    ]
-    order = ["transaction_ts", "delivered.arrival_ts", *raw]
-    return first_per_key(copies, ["transaction_id"], order)
+def first_normalized_copies(rows: DataFrame) -> DataFrame:
+    """The same choice as ``first_copies``, among rows in the stored silver schema."""
+    moved = {"paid_at": "transaction_ts"} | {name: f"delivered.{name}" for name in DELIVERED.names}
+    return first_per_key(rows, ["transaction_id"], [moved.get(name, name) for name in _RANKING])
 
 
 def normalize(copies: DataFrame, run_time: datetime) -> DataFrame:
     """Valid copies in the stored silver schema, with defaults filled in."""
-    raw = F.col("delivered")
     return copies.withColumns(
         {
-            "amount_usd": F.when(raw["amount_usd"] < 0, 0.0).otherwise(raw["amount_usd"]),
-            "currency_code": F.coalesce(raw["currency_code"], F.lit(DEFAULT_CURRENCY)),
-            "channel": F.lower(F.trim(raw["channel"])),
-            "processing_latency_ms": F.zeroifnull(raw["processing_latency_ms"]),
-            "transaction_date": utc_date("transaction_ts"),
+            "transaction_ts": F.col("paid_at"),
+            "amount_usd": F.greatest("amount_usd", F.lit(0.0)),
+            "currency_code": F.coalesce("currency_code", F.lit(DEFAULT_CURRENCY)),
+            "channel": F.lower(F.trim("channel")),
+            "processing_latency_ms": F.zeroifnull("processing_latency_ms"),
+            "transaction_date": utc_date("paid_at"),
             "ingestion_ts": instant(run_time),
+            "delivered": F.struct(*DELIVERED.names),
         }
     ).select(STORED_SILVER.names)
 
@@ -95,3 +96,8 @@ def run_counts(bronze: DataFrame) -> DataFrame:
         (valid - kept).alias("duplicates_removed"),
         kept.alias("silver_count"),
     )
+
+
+def _required_values() -> dict[str, Column]:
+    values = {name: F.col(name) for name in schemas.REQUIRED_COLUMNS}
+    return values | {"amount_usd": finite("amount_usd")}

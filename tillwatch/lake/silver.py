@@ -94,14 +94,17 @@ def process_new_files(
 
     def merge(delivery: DataFrame, mark: Mark) -> None:
         copies = cleaning.normalize(cleaning.valid_copies(delivery), datetime.now(UTC))
+        upsert(silver, copies, ["transaction_id"], cleaning.first_normalized_copies, mark)
+
+    def write(delivery: DataFrame, mark: Mark) -> None:
         side_by_side(
             spark,
-            lambda: upsert(silver, copies, ["transaction_id"], cleaning.first_copies, mark),
+            lambda: merge(delivery, mark),
             lambda: quarantine.append(_quarantined(delivery), mark),
         )
 
     files = stream_files(spark, input_path, schemas.BRONZE, files_per_batch)
-    start_batches(files, merge, [silver, quarantine], checkpoint).awaitTermination()
+    start_batches(files, write, [silver, quarantine], checkpoint).awaitTermination()
 
 
 def reprocess_window(
@@ -117,8 +120,8 @@ def reprocess_window(
     Returns per date the window's rows and the date's rows and volume after the rebuild.
     """
     copies = cleaning.valid_copies(read_bronze(spark, input_path))
-    copies = copies.withColumn("transaction_date", utc_date("transaction_ts"))
-    arrival = F.col("delivered.arrival_ts")
+    copies = copies.withColumn("transaction_date", utc_date("paid_at"))
+    arrival = F.col("arrival_ts")
     touched = materialize(
         copies.where((arrival >= instant(start)) & (arrival < instant(end)))
         .groupBy("transaction_date")
@@ -131,10 +134,10 @@ def reprocess_window(
     elsewhere = (
         copies.join(touched, "transaction_date", "left_anti")
         .groupBy("transaction_id")
-        .agg(F.min("transaction_ts").alias("rival_ts"))
+        .agg(F.min("paid_at").alias("rival_ts"))
     )
     winners = candidates.join(elsewhere, "transaction_id", "left").where(
-        F.col("rival_ts").isNull() | (F.col("transaction_ts") < F.col("rival_ts"))
+        F.col("rival_ts").isNull() | (F.col("paid_at") < F.col("rival_ts"))
     )
     silver = silver_table(spark, output_path)
     dates = silver.partitions_of(touched)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup
 
 # A key with more rows than this is cut into blocks.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 
 # Bounds the list of block edges. Beyond it blocks grow; no row is left out.
 MAX_BLOCKS = 20_000

@@ -50,12 +50,12 @@ def reconcile_decisions(decisions: DataFrame, facts: DataFrame, bronze: DataFram
 def landing_delays(bronze: DataFrame) -> DataFrame:
     """Per payment day, how long the copies that silver keeps took to land."""
     kept = cleaning.first_copies(cleaning.valid_copies(bronze))
-    delay = times.micros_between("transaction_ts", "delivered.arrival_ts")
+    delay = times.micros_between("paid_at", "arrival_ts")
     on_time = delay <= policy.LANDING_TARGET_MINUTES * times.MINUTE
-    next_midnight = (times.period_number("transaction_ts", times.DAY) + 1) * times.DAY
+    next_midnight = (times.period_number("paid_at", times.DAY) + 1) * times.DAY
     nightly_run = next_midnight + policy.NIGHTLY_RUN_HOUR * times.HOUR
-    missed = F.unix_micros("delivered.arrival_ts") > nightly_run
-    return kept.groupBy(times.utc_date("transaction_ts").alias("transaction_date")).agg(
+    missed = F.unix_micros("arrival_ts") > nightly_run
+    return kept.groupBy(times.utc_date("paid_at").alias("transaction_date")).agg(
         F.count("*").alias("total_transactions"),
         F.count_if(on_time).alias("on_time"),
         share(on_time).alias("on_time_share"),
