@@ -148,6 +148,15 @@ class TestCompaction:
         assert compaction.compact(table, target_bytes=35_000) == set()
         assert files_under(tmp_path) == stored
 
+    def test_files_that_are_large_enough_are_not_rewritten(self, spark, tmp_path):
+        table = self.scatter(spark, tmp_path)
+        compaction.compact(table, target_bytes=60_000)
+        (large,) = table.folders({"hour=0"})
+        self.scatter(spark, tmp_path)
+        compaction.compact(table, target_bytes=60_000)
+        assert large in table.folders() and table.read().count() == 2 * 540
+        assert by_key(compaction.file_inventory(table), "hour", "files") == {0: 2, 1: 1, 2: 1}
+
     def test_a_table_without_partitions(self, spark, tmp_path):
         table = self.scatter(spark, tmp_path, partition_by=())
         before = table.read().toArrow()

@@ -137,6 +137,15 @@ def test_a_rerun_replaces_only_the_dates_that_it_writes(spark, lake):
     assert changed == {"transaction_date=2024-08-15"}
 
 
+def test_payments_from_the_ends_of_the_calendar_are_stored_and_replaced(spark, lake):
+    days = ["0001-01-02", "1582-10-10", "1969-12-31", "9999-12-31"]
+    for run in ("first", "second"):
+        run_job(spark, lake, run, *(bronze_row(d, transaction_ts=f"{d} 23:59:59") for d in days))
+    assert stored_dates(spark, lake) == {day: date.fromisoformat(day) for day in days}
+    table = silver.silver_table(spark, lake.silver)
+    assert table.partitions_of(table.read()) == table.partitions()
+
+
 def test_incremental_runs_end_like_a_full_one_despite_a_stop(spark, lake, tmp_path, awkward):
     paths = lake.bronze, lake.silver, lake.quarantine, f"{tmp_path}/checkpoint"
     rows = input_rows(awkward.folder, "bronze_transactions")

@@ -1,4 +1,4 @@
-"""Nightly consolidation of the small files that a stream leaves behind."""
+"""Consolidation of the small files that a stream leaves behind."""
 
 import logging
 import math
@@ -17,7 +17,6 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _COMPACTED = "compacted-"
-_FILE_METADATA = "struct<file_path: string, file_size: bigint>"
 
 
 class CompactionError(RuntimeError):
@@ -25,28 +24,24 @@ class CompactionError(RuntimeError):
 
 
 def file_inventory(table: Table, folders: Collection[str] | None = None) -> DataFrame:
-    """Files, bytes and rows per partition, without reading any data column."""
-    folders = table.folders() if folders is None else folders
-    rows = table.read_folders(folders)
-    if not folders:
-        rows = rows.withColumn("_metadata", F.lit(None).cast(_FILE_METADATA))
-    files = rows.groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size").count()
+    """Files and bytes per partition, and whether all of its files came from one compaction."""
+    files = table.files(table.folders() if folders is None else folders)
+    first, last = F.min("folder"), F.max("folder")
     return files.groupBy(*table.partition_by).agg(
         F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
-        F.sum("count").alias("row_count"),
-        F.bool_and(F.col("file_path").contains(f"/commit={_COMPACTED}")).alias("compacted"),
+        F.sum("length").alias("bytes"),
+        ((first == last) & first.startswith(f"commit={_COMPACTED}")).alias("compacted"),
     )
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
-    """Rewrite the partitions that have more files than their size calls for, and name them.
+    """Merge each partition's small files into files of the target size, and name the partitions.
 
     The old files stay in force until each partition's row count has been verified. Files that a
     stream adds in the meantime are left for the next time. A table without partitions counts as
     a single one.
     """
-    keys, folders = table.partition_by, table.folders()
+    keys, folders = table.partition_by, _folders_of_small_files(table, target_bytes)
     wanted = F.greatest(F.floor(F.col("bytes") / target_bytes), F.lit(1))
     plan = materialize(
         file_inventory(table, folders)
@@ -58,17 +53,23 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
         return partitions
 
     folders = [folder for folder in folders if partition_of(folder) in partitions]
-    arranged = _one_task_per_file(table.read_folders(folders), plan, keys, target_bytes)
-    draft = table.draft(arranged, label=_COMPACTED)
+    old = table.read_folders(folders)
+    draft = table.draft(_one_task_per_file(old, plan, keys, target_bytes), label=_COMPACTED)
 
-    written = table.read_folders(draft.folders, draft.schema).groupBy(*keys).count()
-    if not plan.select(*keys, "row_count").subtract(written).isEmpty():
+    new = table.read_folders(draft.folders, draft.schema)
+    if not old.groupBy(*keys).count().subtract(new.groupBy(*keys).count()).isEmpty():
         raise CompactionError(f"row counts differ after compacting {table.path}")
     table.publish(draft, replacing=folders)
     log.info("Compacted %d partitions of %s", len(partitions), table.path)
     return partitions
 
 
+def _folders_of_small_files(table: Table, target_bytes: int) -> list[str]:
+    """Leaving the others alone means that a growing partition is not rewritten over and over."""
+    sizes = table.files(table.folders()).groupBy("folder").agg(F.avg("length").alias("mean_bytes"))
+    return [row.folder for row in sizes.where(F.col("mean_bytes") < target_bytes).collect()]
+
+
 def _one_task_per_file(
     rows: DataFrame, plan: DataFrame, keys: Sequence[str], target_bytes: int
 ) -> DataFrame:

@@ -5,11 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from tillwatch.functions.cards import BIN_DIGITS, card_digits
 from tillwatch.sources.readers import literal_rows
-from tillwatch.sources.schemas import schema_of
+from tillwatch.sources.schemas import BINARY, schema_of
 from tillwatch.sources.table import Table
 
 CARD_TOKEN_HEX_DIGITS = 12
@@ -71,7 +70,7 @@ def _signer(spark: SparkSession, secret: str) -> Callable[[Column], Column]:
     if len(key) > _BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
     padded = [bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0")) for pad in _PADS]
-    keys = literal_rows(spark, [padded], schema_of(inner=BinaryType(), outer=BinaryType()))
+    keys = literal_rows(spark, [padded], schema_of(inner=BINARY, outer=BINARY))
     inner, outer = keys.select("inner").scalar(), keys.select("outer").scalar()
 
     def sign(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 STRING = T.StringType()
+BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 BIGINT = T.LongType()

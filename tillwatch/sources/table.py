@@ -23,11 +23,14 @@ from pyspark.sql.types import StructType
 
 from tillwatch.sources.files import Folder, Journal
 from tillwatch.sources.readers import literal_rows, read_files
-from tillwatch.sources.schemas import STRING, schema_of
+from tillwatch.sources.schemas import BIGINT, BINARY, STRING, TIMESTAMP, schema_of
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The columns of Spark's binary file source. It opens a file only if ``content`` is selected.
+_LISTED_FILE = schema_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job replaced the same rows first. Nothing was published; run again."""
@@ -153,12 +156,15 @@ class Table:
 
     def read_folders(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
         """The rows of some data folders, such as those of a draft or of an earlier version."""
-        schema = schema or self.schema()
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema_of(schema, commit=STRING))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).select(schema.names)
+        return self._scan(folders, schema or self.schema(), "parquet").drop("commit")
+
+    def files(self, folders: Collection[str]) -> DataFrame:
+        """One row per data file, from a listing alone: its partition, ``folder`` and ``length``."""
+        keys = StructType([column for column in self.schema() if column.name in self.partition_by])
+        partition = F.nullif(self.partition_name(), F.lit(""))
+        folder = F.concat(F.lit("commit="), F.concat_ws("/", "commit", partition))
+        listed = self._scan(folders, schema_of(_LISTED_FILE, keys), "binaryFile")
+        return listed.select(*self.partition_by, folder.alias("folder"), "length")
 
     def create(self) -> Self:
         """Store the table without rows unless it exists, so that others can already open it."""
@@ -224,6 +230,14 @@ class Table:
                 return
         raise ConcurrentWriteError(f"{self.path} changed since it was read")
 
+    def _scan(self, folders: Collection[str], schema: StructType, file_format: str) -> DataFrame:
+        schema = schema_of(schema, commit=STRING)
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, file_format, schema, basePath=self.path)
+        return rows.select(schema.names)
+
     def _swap(self, folders: Collection[str], rows: DataFrame, mark: Mark | None) -> int:
         if self.has(mark):
             return 0
