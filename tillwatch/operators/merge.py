@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.joins import lookup
+from tillwatch.sources.scratch import materialized
 from tillwatch.sources.table import Mark, Table
 
 
@@ -25,23 +26,29 @@ def upsert(
     ``resolve`` reduces stored and incoming rows together to one row per key. Without it,
     ``incoming`` must have one row per key, which replaces the stored one. A row may move to
     another partition. Returns the number of rows written.
-    """
-
-    def merge(stored: DataFrame) -> DataFrame:
-        if resolve:
-            return resolve(stored.unionByName(incoming))
-        return new_rows(stored, incoming, key).unionByName(incoming)
 
+    The stored keys that come again are set aside first. While they are few, the other stored rows
+    are copied without being sorted or shuffled by key.
+    """
     if table.has(mark):
         return 0
-    return table.rewrite(_partitions_with_keys(table, incoming, key), merge, mark)
+    if not table.folders():
+        return table.append(resolve(incoming) if resolve else incoming, mark)
+
+    with materialized(table.spark, _repeated_keys(table, incoming, key)) as repeated:
+
+        def merge(stored: DataFrame) -> DataFrame:
+            rivals = lookup(stored, repeated.select(*key), key, "left_semi")
+            winners = resolve(rivals.unionByName(incoming)) if resolve else incoming
+            return new_rows(stored, repeated, key).unionByName(winners)
+
+        return table.rewrite(table.partitions_of(repeated), merge, mark)
 
 
-def _partitions_with_keys(table: Table, incoming: DataFrame, key: Sequence[str]) -> set[str]:
-    partitions = table.partitions()
-    if not partitions or not table.partition_by:
-        return partitions
-    if set(table.partition_by) <= set(key):
-        return table.partitions_of(incoming)
+def _repeated_keys(table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Key and partition of each stored row whose key is among the incoming ones."""
+    beyond_key = [name for name in table.partition_by if name not in key]
+    key_tells_partition = table.partition_by and not beyond_key
+    stored = table.read(table.partitions_of(incoming) if key_tells_partition else None)
     incoming_keys = incoming.select(*key).distinct()
-    return table.partitions_of(lookup(table.read(), incoming_keys, key, "left_semi"))
+    return lookup(stored.select(*key, *beyond_key), incoming_keys, key, "left_semi")
