@@ -1,6 +1,8 @@
 """The command line, run the way a scheduler would. The secret and the user are made up."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -11,14 +13,18 @@ from tests.support import (
     deliver,
     expected_rows,
     fact_row,
+    raw_record,
     values,
     write_parquet,
 )
 from tillwatch import cli
 from tillwatch.commands.lake import SECRET_VARIABLE
+from tillwatch.discovery import commands, named_queries
 from tillwatch.sources import schemas
 from tillwatch.sources.table import Table
 
+JOB_LIST = Path(__file__).parents[1] / "docs" / "jobs.md"
+
 
 @pytest.fixture
 def run(spark, awkward, tmp_path):
@@ -43,6 +49,11 @@ def test_help_lists_the_commands(capsys):
     assert "run-nightly" in capsys.readouterr().out
 
 
+def test_every_command_and_query_is_documented():
+    listed = re.findall(r"^\| `(.+?)`", JOB_LIST.read_text(encoding="utf-8"), re.MULTILINE)
+    assert listed == [*(name.replace("_", "-") for name in commands()), *named_queries()]
+
+
 def test_a_named_query_is_shown_or_written(spark, run, awkward, tmp_path, capsys):
     run("query --name silver_run_counts --data {data}")
     assert "duplicates_removed" in capsys.readouterr().out
@@ -119,12 +130,30 @@ def test_from_raw_files_to_dashboards(spark, run, stored, awkward, tmp_path, cap
     assert exported("mine/payments").isEmpty() and not exported("mine/chargebacks").isEmpty()
 
 
-def test_from_published_payments_through_the_streaming_jobs(run, stored, tmp_path):
+def test_models_are_trained_and_applied(spark, run, tmp_path, capsys):
+    run("import-table --warehouse {t}/w --name fct_transactions --source {fct_transactions}")
+    run("seed-merchant-profiles --source {merchant_feed} --table {t}/profiles")
+    for line in [
+        "train-model --models {t}/live",
+        "retrain-model --models {t}/live --holdout-from 2024-06-01",
+        "train-batch-model --models {t}/trees --holdout-from 2024-06-01 --boosted",
+        "score --output {t}/by-trees --models {t}/trees",
+        "score --output {t}/by-rules",
+    ]:
+        run(line + " --warehouse {t}/w --profiles {t}/profiles")
+    assert "challenger_auc" in capsys.readouterr().out
+    by_trees, by_rules = (spark.read.parquet(f"{tmp_path}/by-{way}") for way in ("trees", "rules"))
+    assert_same_rows(by_rules.toArrow(), by_trees.drop("fraud_probability").toArrow())
+    assert len(set(values(by_trees, "fraud_probability"))) > 1
+
+
+def test_from_published_payments_through_the_streaming_jobs(spark, run, stored, tmp_path):
     risky = bronze_row("risky", merchant_id="new", channel="phone", amount_usd=9000.0)
     deliver(tmp_path / "payments", [bronze_row(), bronze_row(), risky], schemas.BRONZE)
     deliver(tmp_path / "facts", [fact_row()], schemas.PAYMENT_FACT)
     deliver(tmp_path / "cases", [chargeback_row("c1", "t1")], schemas.CHARGEBACK)
     run("publish --source {t}/payments --stream {t}/stream")
+    deliver(tmp_path / "stream", [raw_record(0, "not JSON")], schemas.STREAM_RECORD)
     run("seed-merchant-profiles --source {merchant_feed} --table {t}/profiles")
 
     rows_written = {
@@ -143,6 +172,8 @@ def test_from_published_payments_through_the_streaming_jobs(run, stored, tmp_pat
         "--queue {t}/queue --checkpoint {t}/scoring"
     )
     run("expire-decisions --decisions {t}/decisions")
+    run("drain-dead-letters --queue {t}/queue --lake {t}/lake")
+    assert values(stored("lake/bronze/transactions_failed"), "reason") == ["bad_json"]
     assert values(stored("decisions"), "transaction_id") == ["risky", "t1"]
 
     run("stream-land --stream {t}/stream --lake {t}/lake --checkpoint {t}/landing --catch-up")
@@ -153,3 +184,7 @@ def test_from_published_payments_through_the_streaming_jobs(run, stored, tmp_pat
         "--quarantine {t}/quarantine"
     )
     assert values(stored("silver"), "transaction_id") == ["risky", "t1"]
+
+    run("replay --lake {t}/lake --output {t}/again --first-day 2024-01-01 --last-day 9999-12-31")
+    again, sent = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("again", "stream"))
+    assert_same_rows(again.toArrow(), sent.toArrow())
