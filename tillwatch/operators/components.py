@@ -3,39 +3,46 @@
 In each pass every node merges into whichever of itself and its neighbours has the lowest hash.
 A fresh hash per pass removes a constant share of the nodes in expectation, so a chain of n nodes
 takes about log n passes, and each pass is smaller than the last. Neighbours are reduced map-side
-and never listed, so a node may have any degree.
+and never listed, so a node may have any degree. Once a count shows that the contracted graph is
+no more than one task's share, that task replaces the remaining passes.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, working_copies
+
+EDGES_PER_TASK = 200_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for both ends of every two-column link.
 
     A node that is linked only to itself is left out.
     """
-    edges = _simplify(links.toDF("node", "other"))
-    merges = []
-    while not edges.isEmpty():
-        merges.append(_choose_merges(edges, seed=len(merges)))
-        edges = _simplify(_rename_and_turn(_rename_and_turn(edges, merges[-1]), merges[-1]))
+    with working_copies(links.sparkSession) as keep:
+        edges = keep(_simplify(links.toDF("node", "other")))
+        merges = []
+        while edges.count() > edges_per_task:
+            merges.append(merge := keep(_choose_merges(edges, seed=len(merges))))
+            edges = keep(_simplify(_rename_and_turn(_rename_and_turn(edges, merge), merge)))
 
-    # Follow the merges from the last and smallest pass back to the first.
-    components = edges.toDF("node", "component")
-    for merge in reversed(merges):
-        onward = lookup(merge, components.withColumnRenamed("node", "into"), ["into"])
-        components = onward.select("node", F.coalesce("component", "into").alias("component"))
-    return components
+        # Follow the merges from the last and smallest pass back to the first.
+        components = _merge_the_rest(edges)
+        for merge in reversed(merges):
+            onward = lookup(merge, components.withColumnRenamed("node", "into"), ["into"])
+            components = onward.select("node", F.coalesce("component", "into").alias("component"))
+        return materialize(components)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    """Drop loops and repeats, and cut the lineage."""
+    """Drop loops and repeats."""
     ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -46,9 +53,31 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select(
         F.explode(F.array("node", "other")).alias("node"), F.least(*ranked).alias("offer")
     )
-    return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("into")))
+    return offers.groupBy("node").agg(F.min("offer")["name"].alias("into"))
 
 
 def _rename_and_turn(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Rename one end of each edge and swap the ends, ready for the other to be renamed."""
     return lookup(edges, merge, ["node"]).select("other", "into").toDF("node", "other")
+
+
+def _merge_the_rest(edges: DataFrame) -> DataFrame:
+    """Union-find over a counted number of edges; the smallest node names its component."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for ends in zip(*batch.to_pydict().values()):
+                low, high = sorted(map(root, ends))
+                parent[high] = low
+        if parent:
+            yield pa.record_batch([list(parent), list(map(root, parent))], batch.schema)
+
+    return edges.coalesce(1).mapInArrow(merge, edges.schema).toDF("node", "component")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A stream's lookup table is broadcast up to this size, measured as JSON text.
+# A lookup table is broadcast up to this size, measured as JSON text.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A larger one is copied this many times, and each key's rows are spread over the copies.
+# For a stream, a larger one is copied this many times, and each key's rows spread over the copies.
 SALTS = 64
 
 
@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(per_key.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it fits; else its joins shuffle.
+
+    This pays where the other side is heavy, since adaptive execution would find out the size
+    only after it had begun to shuffle both.
+    """
+    return F.broadcast(stored) if _measured_bytes(stored) <= MAX_BROADCAST_BYTES else stored
+
+
 def stream_lookup(
     stream: DataFrame,
     per_key: DataFrame,
@@ -37,9 +46,13 @@ def stream_lookup(
     ``per_key`` is measured first and broadcast if it is small. Otherwise the join is salted by
     ``spread_by``, a column that differs from row to row.
     """
-    (size,) = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= max_broadcast_bytes:
+    if _measured_bytes(per_key) <= max_broadcast_bytes:
         return lookup(stream, F.broadcast(per_key), key)
     salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return lookup(salted, copies, [*key, "_salt"]).drop("_salt")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return size or 0

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.session import is_local
+from tillwatch.sources.files import locate
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,23 +30,41 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tillwatch/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_workspace`` that is removed when the block ends."""
+    folder = new_workspace(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder; the copy has no lineage and a known size."""
+    """Compute ``rows`` once into the shared folder; the copy has no lineage and a known size.
+
+    This is for rows that a returned DataFrame reads. The copy goes when the application ends.
+    """
     path = new_workspace(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    copy = _copy(rows.sparkSession, rows, path)
+    file_system, own_copy = locate(rows.sparkSession, path)
+    file_system.deleteOnExit(own_copy)
+    return copy
+
+
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like ``materialize``, whose copies are removed when the block ends."""
+    with workspace(spark, "work") as folder:
+        yield lambda rows: _copy(spark, rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """A copy of ``rows`` in ``spark`` that lasts for one block and is then removed."""
-    path = new_workspace(spark, "rows")
-    try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        own_copy = spark._jvm.org.apache.hadoop.fs.Path(path)
-        own_copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_copy, True)
+    with working_copies(spark) as keep:
+        yield keep(rows)
 
 
 @contextmanager
@@ -54,3 +75,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
