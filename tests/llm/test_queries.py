@@ -33,11 +33,11 @@ def test_query_matches_its_sql(spark, sample, query):
 
 
 def test_approximate_neighbours_reach_their_recall(spark, sample):
-    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in input_rows(sample, "embeddings")}
-    truth = set()
-    for own in (vec_id for vec_id in vectors if vec_id % 100 == 0):
-        ranked = sorted((np.linalg.norm(v - vectors[own]), n) for n, v in vectors.items() if n != own)
-        truth |= {(own, other) for _, other in ranked[:10]}
+    rows, truth = input_rows(sample, "embeddings"), set()
+    ids, vectors = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding"))
+    for own in np.flatnonzero(ids % 100 == 0):
+        ranked = np.lexsort((ids, np.linalg.norm(vectors - vectors[own], axis=1)))
+        truth |= {(ids[own], other) for other in ids[ranked[ranked != own][:10]]}
     found = queries.approximate_neighbours(spark, sample).collect()
     assert len(found) == len(truth)
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)

@@ -90,7 +90,8 @@ def test_small_payloads_need_not_be_revisited(spark, tmp_path):
 def test_a_cut_off_archive_is_reported_and_not_resolved(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(resource(b"whole") + resource(b"cut off")[:-20])
     records = warc.read_archives(spark, str(tmp_path))
-    assert [row.problem for row in records.collect()] == [None, "the file ends inside a gzip member"]
+    problems = [row.problem for row in records.collect()]
+    assert problems == [None, "the file ends inside a gzip member"]
     with pytest.raises(PySparkException, match="damaged record"):
         warc.resolve_revisits(records)
 

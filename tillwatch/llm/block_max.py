@@ -34,7 +34,8 @@ class BlockIndex:
         # The last block is filled up with its last document, which leaves its maxima as they are.
         slots = np.arange(len(ids) + -len(ids) % block_size).reshape(-1, block_size)
         documents = np.argsort(ids).take(slots, mode="clip")
-        self._filled, self._ids, self._forward = slots < len(ids), ids[documents], vectors[documents]
+        self._filled = slots < len(ids)
+        self._ids, self._forward = ids[documents], vectors[documents]
         maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
         self._maxima = maxima + _ROUNDING_MARGIN * np.abs(maxima)
         self.blocks_scored = 0
@@ -50,7 +51,8 @@ class BlockIndex:
             run = order[done : done + min(done + 1, 256)]
             blocks, done = run[bounds[run] >= kth], done + len(run)
             self.blocks_scored += len(blocks)
-            found, found_ids = np.einsum("bdt,t->bd", self._forward[blocks], query), self._ids[blocks]
+            found = np.einsum("bdt,t->bd", self._forward[blocks], query)
+            found_ids = self._ids[blocks]
             rivals = (found >= kth) & self._filled[blocks] & (found_ids != excluded_id)
             if rivals.any():
                 ids, scores = np.append(ids, found_ids[rivals]), np.append(scores, found[rivals])

@@ -36,10 +36,10 @@ _ENDED_BY = {
 
 # Words by which classes, ids and roles name furniture, and words that make a name mean otherwise.
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sidebar social sponsor "
-    "sponsored subscribe"
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies share sidebar social "
+    "sponsor sponsored subscribe"
 )
 _QUALIFIERS = _names("and category has no tag with without")
 
@@ -47,7 +47,8 @@ _QUALIFIERS = _names("and category has no tag with without")
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"
     r"|<(?P<raw>iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)"
+    r"""(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")

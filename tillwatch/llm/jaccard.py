@@ -196,7 +196,8 @@ def _rarest_cells(sets: DataFrame) -> DataFrame:
 
 def _neighbourhoods(offered: DataFrame) -> DataFrame:
     """Each ``node`` once per neighbourhood, of ``size`` nodes. No bucket is split between two."""
-    buckets = offered.groupBy("cell").agg(F.count("*").alias("sets"), F.min("nearby").alias("centre"))
+    centre = F.min("nearby").alias("centre")
+    buckets = offered.groupBy("cell").agg(F.count("*").alias("sets"), centre)
     placed = lookup(offered, buckets.where("sets > 1"), ["cell"], "inner")
     members = placed.select(*_NEIGHBOURHOOD, "node").distinct()
     sizes = members.groupBy(_NEIGHBOURHOOD).agg(F.count("node").alias("size"))

@@ -139,8 +139,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
     words_left = budget - F.zeroifnull(F.sum(limit).over(earlier))
     weight_left = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(earlier))
-    weighted = sources.withColumn("weight", _weight(recipe.weights))
-    marked = weighted.withColumn("full", (weight > 0) & (limit * weight_left <= words_left * weight))
+    reaches_limit = (weight > 0) & (limit * weight_left <= words_left * weight)
+    marked = sources.withColumn("weight", _weight(recipe.weights)).withColumn("full", reaches_limit)
 
     full = F.col("full")
     open_words = budget - F.sum(F.when(full, limit).otherwise(0)).over(everyone)

@@ -14,10 +14,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructType
 
 from tillwatch.llm.arrays import offsets_of, ranges, text_slices
 from tillwatch.llm.vocabularies import IdEncoder, shared_encoder
+from tillwatch.sources.schemas import BIGINT, schema_of
 
 # A shard holds at most about this many documents and this much of their text.
 DOCUMENTS_PER_SHARD = 100_000
@@ -87,7 +87,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             totals = np.diff(offsets) + 1
             per_document = -(-totals // capacity)
-            document, piece = np.repeat(np.arange(len(batch)), per_document), ranges(0, per_document)
+            document = np.repeat(np.arange(len(batch)), per_document)
+            piece = ranges(0, per_document)
             lengths = np.minimum(capacity, totals[document] - piece * capacity)
             buffers = map(pa.py_buffer, (offsets_of(lengths * ids.itemsize).astype(np.int32), ids))
             yield pa.record_batch(
@@ -118,7 +119,7 @@ def pack(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     number for each sequence that is not full.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    schema = schema_of(pieces.schema, sequence_id=BIGINT, offset=BIGINT)
     arrow_schema = to_arrow_schema(schema)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

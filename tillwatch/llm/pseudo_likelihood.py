@@ -95,7 +95,7 @@ class _Masked:
 def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedModel:
     """Learn from every token of every ``text``. Without any, all tokens are equally likely.
 
-    Reruns on the same partitions agree up to rounding. Other partitions give slightly other weights.
+    Reruns on the same partitions agree up to rounding; others give slightly other weights.
     """
     texts = docs.select("text")
     vocabulary, prior = _vocabulary(_count_tokens(texts, settings), settings)
@@ -127,11 +127,12 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         of_classes = [model.network.log_probabilities(*batch) for batch in batches]
         of_tokens = np.concatenate([[], *of_classes]) + masked.log_shares
         sums = np.bincount(masked.text, of_tokens, len(texts)).astype(np.float64)
-        return pa.record_batch({"n_tokens": masked.counts, "log_likelihood": sums}).to_struct_array()
+        return pa.StructArray.from_arrays([masked.counts, sums], ["n_tokens", "log_likelihood"])
 
     scores = per_text(score, "n_tokens long, log_likelihood double", "text")
     scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    mean = F.try_divide("log_likelihood", "n_tokens")
+    return scored.withColumn("pseudo_perplexity", F.exp(-mean))
 
 
 def _tokens(texts: pa.Array, settings: ModelSettings) -> tuple[np.ndarray, np.ndarray]:

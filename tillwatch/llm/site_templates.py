@@ -53,8 +53,9 @@ def find_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
     hashed = hosted.select("host", hashes.alias("page")).select("host", "page.*")
     # A null digest stands for the page itself, so that one count also gives the hosts' sizes.
     digests = F.posexplode(F.array_append(F.concat("prose", "frames"), F.lit(None).cast("long")))
-    found = hashed.select("host", "article", F.size("prose").alias("n"), digests.alias("at", "digest"))
-    sightings = found.select("host", "article", "digest", F.expr("at < n AS prose")).distinct()
+    in_prose = F.size("prose").alias("in_prose")
+    found = hashed.select("host", "article", in_prose, digests.alias("at", "digest"))
+    sightings = found.selectExpr("host", "article", "digest", "at < in_prose AS prose").distinct()
     counts = sightings.groupBy("host", "digest", "prose").agg(F.count("*").alias("pages"))
 
     with stored_steps(pages.sparkSession) as keep:

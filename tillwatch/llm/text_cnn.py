@@ -104,8 +104,9 @@ class TextCnn:
         texts = [self._rows(text) for text in texts]
         optimiser = Adam([self._filters, self._filter_bias, self._output, self._output_bias])
         steps = max(settings.min_steps, math.ceil(settings.epochs * len(texts) / size))
-        epochs = [self._random.permutation(len(texts)) for _ in range(steps * size // len(texts) + 1)]
-        for step, batch in enumerate(np.concatenate(epochs)[: steps * size].reshape(steps, size)):
+        epochs = math.ceil(steps * size / len(texts))
+        order = np.concatenate([self._random.permutation(len(texts)) for _ in range(epochs)])
+        for step, batch in enumerate(order[: steps * size].reshape(steps, size)):
             rate = settings.learning_rate * (1 - step / steps)
             optimiser.step(self._learn([texts[at] for at in batch], labels[batch], rate), rate)
 
@@ -185,7 +186,9 @@ class TextCnn:
         ]
 
 
-def _keep_strongest(responses: np.ndarray, first: int, best: np.ndarray, places: np.ndarray) -> None:
+def _keep_strongest(
+    responses: np.ndarray, first: int, best: np.ndarray, places: np.ndarray
+) -> None:
     """Merge the responses from word ``first`` on into each filter's ``best`` and their places."""
     filters, kept = np.arange(len(best)), best.shape[1]
     rivals, earlier = np.hstack([best, responses]), places.copy()
@@ -197,7 +200,9 @@ def _keep_strongest(responses: np.ndarray, first: int, best: np.ndarray, places:
     places[:] = np.where(places < kept, held, places - kept + first)
 
 
-def _count_buckets(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _count_buckets(
+    texts: Sequence[np.ndarray], labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The buckets to store, and by how much each raises the log-odds of label 1.
 
     There are three views of that: without one text of label 0, without one of label 1, and in full.

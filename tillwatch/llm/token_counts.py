@@ -125,7 +125,8 @@ def _attribute(
     # One pair for each crossing token and each section that it touches.
     touched = (last - first)[crosses] + 1
     token, section = np.repeat(np.flatnonzero(crosses), touched), ranges(first[crosses], touched)
-    overlap = np.minimum(ends[token], edges[section + 1]) - np.maximum(starts[token], edges[section])
+    low, high = edges[section], edges[section + 1]
+    overlap = np.minimum(ends[token], high) - np.maximum(starts[token], low)
     claim = {Crossing.FIRST: -section, Crossing.LAST: section, Crossing.MAJORITY: overlap}[rule]
     winners = section[np.lexsort((-claim, token))[offsets_of(touched)[:-1]]]
 

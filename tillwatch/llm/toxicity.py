@@ -42,8 +42,8 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """A text's score from 0 to 1. Null scores as an empty text does."""
-        classifier = self.classifier
-        return per_text(lambda texts: pa.array(classifier.scores(hash_words(texts))), "double", text)
+        scores = self.classifier.scores
+        return per_text(lambda texts: pa.array(scores(hash_words(texts))), "double", text)
 
     def threshold(self, lang: str = "lang") -> Column:
         """The score from which a text is toxic; the default for null and unknown languages."""
@@ -95,7 +95,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Repeated rows and null ids pass through, other columns than ``text`` and ``lang`` are ignored,
     and no rows give no rows.
     """
-    scored = docs.select("doc_id", model.score().alias("score"), model.threshold().alias("threshold"))
+    threshold = model.threshold().alias("threshold")
+    scored = docs.select("doc_id", model.score().alias("score"), threshold)
     return scored.withColumn("toxic", F.col("score") >= F.col("threshold"))
 
 

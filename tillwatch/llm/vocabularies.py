@@ -119,7 +119,8 @@ class IdEncoder:
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = []
         for part in slices(byte_lengths(texts), 1 << 15):
-            found = self._tokenizer.encode_batch_fast(texts[part].tolist(), add_special_tokens=False)
+            some = texts[part].tolist()
+            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32())))
         return pa.concat_arrays(parts)
 

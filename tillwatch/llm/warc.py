@@ -99,7 +99,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
             for archive in batch["path"].to_pylist():
                 yield from _read_file(archive, payloads)
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_ARCHIVES, recursiveFileLookup=True)
+    listing = spark.read.options(pathGlobFilter=_ARCHIVES, recursiveFileLookup=True)
+    files = listing.load(folder, "binaryFile")
     records = files.select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
