@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.steps import stored_steps
 from tillwatch.operators.joins import broadcast_if_small, lookup
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import Keep, materialize
 
 # Lower, null and NaN qualities count as this, so that every document can be drawn.
 LEAST_QUALITY = 0.05
@@ -91,23 +91,22 @@ def _with_copies(rows: DataFrame, measured: DataFrame, recipe: Recipe) -> DataFr
     """Add ``copies`` and the source's figures to rows whose measures are stored in ``measured``."""
     # Whatever the qualities, no unit interval expects more than 1/e of the keys' logarithms.
     key_range = F.floor(F.col("key") * math.ceil(math.sqrt(measured.count()) / 4))
-    plan = materialize(_plan(measured.withColumn("range", key_range), recipe))
+    with stored_steps(rows.sparkSession) as keep:
+        plan = materialize(_plan(measured.withColumn("range", key_range), recipe, keep))
     drawn = (key_range < F.col("last_range")) | (F.col("key") <= F.col("last_key"))
     copies = F.when(F.col("size") > 0, F.col("epochs") + F.when(drawn, 1).otherwise(0))
     planned = lookup(rows, broadcast_if_small(plan), ["source"])
     return planned.withColumn("copies", copies.otherwise(0).cast("int"))
 
 
-def _plan(measured: DataFrame, recipe: Recipe) -> DataFrame:
+def _plan(measured: DataFrame, recipe: Recipe, keep: Keep) -> DataFrame:
     """Per source: target, complete ``epochs``, and the ``last_range`` and ``last_key`` drawn."""
-    with stored_steps(measured.sparkSession) as keep:
-        ranges = keep(measured.groupBy("source", "range").agg(F.sum("size").alias("words")))
-        sources = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
-        targets = materialize(_targets(sources, recipe))
-        reaching = lookup(_with_words_before(ranges, "range"), targets, ["source"])
-        reaching = reaching.withColumn("wanted", F.col("remainder") - F.col("before"))
-        last = reaching.where("wanted >= 0 AND wanted < words").select("source", "range", "wanted")
-        last = materialize(last)
+    ranges = keep(measured.groupBy("source", "range").agg(F.sum("size").alias("words")))
+    sources = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = keep(_targets(sources, recipe))
+    reaching = lookup(_with_words_before(ranges, "range"), targets, ["source"])
+    reaching = reaching.withColumn("wanted", F.col("remainder") - F.col("before"))
+    last = keep(reaching.where("wanted >= 0 AND wanted < words")[["source", "range", "wanted"]])
 
     inside = lookup(measured, broadcast_if_small(last), ["source", "range"], "inner")
     keys = inside.groupBy("source", "range", "wanted", "key").agg(F.sum("size").alias("words"))
