@@ -88,18 +88,11 @@ def invalid_values(bronze: DataFrame) -> DataFrame:
 def key_uniqueness(rows: DataFrame, table_name: str, key: str) -> DataFrame:
     """One row: how many rows repeat a key, and how many keys have copies that disagree.
 
-    Copies are compared by a 64-bit fingerprint, so only keys and two numbers are shuffled.
+    Copies disagree if the least and the greatest of them differ, which each task works out first.
     """
-    content = [name for name in rows.columns if name not in (key, *DELIVERY_COLUMNS)]
-    # The hash skips nulls, so it is also told where they are.
-    fingerprint = F.xxhash64(*content, *map(F.isnull, content))
-    per_key = (
-        rows.select(key, fingerprint.alias("fingerprint"))
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("copies"),
-            (F.min("fingerprint") != F.max("fingerprint")).alias("conflicts"),
-        )
+    content = F.struct(*(name for name in rows.columns if name not in (key, *DELIVERY_COLUMNS)))
+    per_key = rows.groupBy(key).agg(
+        F.count("*").alias("copies"), (F.min(content) != F.max(content)).alias("conflicts")
     )
     duplicates = total("copies") - F.count("*")
     return per_key.agg(

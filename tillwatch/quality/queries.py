@@ -100,8 +100,10 @@ def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each relationship of the star schema, the rows that refer to nothing."""
     data = Dataset(spark, data_dir)
     payments, payment_ids = data.payments, data.payments.select("transaction_id")
+    current = data.merchants.where("is_current").select("merchant_id")
     relationships = [
         ("payment_to_merchant", payments, "merchant_id", data.merchants.select("merchant_id")),
+        ("payment_to_current_merchant", payments, "merchant_id", current),
         ("payment_to_card_bin", payments, token_bin("card_token"), data.card_bins[["bin_prefix"]]),
         ("payment_to_date", payments, "transaction_date", calendar(spark).select("date_key")),
         ("chargeback_to_payment", data.chargebacks, "transaction_id", payment_ids),

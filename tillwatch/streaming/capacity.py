@@ -19,7 +19,8 @@ _SHARD_HOUR = ["shard_id", "hour_start"]
 
 def shard_load(records: DataFrame) -> DataFrame:
     """Per shard and hour: its traffic, its busiest second and its busiest partition key."""
-    size = floor_div(F.octet_length("payload_b64") * 3, 4) + F.octet_length("partition_key")
+    unpadded = F.octet_length(F.rtrim("payload_b64", F.lit("=")))
+    size = floor_div(unpadded * 3, 4) + F.octet_length("partition_key")
     hourly = records.withColumn("hour_start", period_start("arrival_ts", HOUR))
     most_records, most_bytes = F.max("records"), F.max("bytes")
     utilization = F.greatest(most_records / SHARD_RECORDS, most_bytes / SHARD_BYTES)

@@ -1,7 +1,7 @@
 WITH sized AS (
     SELECT shard_id, partition_key, epoch_us(arrival_ts) // 1000000 AS second,
         timezone('UTC', date_trunc('hour', timezone('UTC', arrival_ts))) AS hour_start,
-        strlen(payload_b64) * 3 // 4 + strlen(partition_key) AS size
+        strlen(rtrim(payload_b64, '=')) * 3 // 4 + strlen(partition_key) AS size
     FROM stream_records
 ), by_second AS (
     SELECT shard_id, hour_start, sum(n)::BIGINT AS records, sum(size)::BIGINT AS bytes,
