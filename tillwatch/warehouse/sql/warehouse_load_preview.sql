@@ -5,7 +5,14 @@ WITH judged AS (
         f.transaction_id IS NOT NULL AS is_stored,
         try_cast(s.amount_usd::VARCHAR AS DECIMAL(12, 2)) AS amount,
         (s.transaction_ts <> f.transaction_ts OR s.merchant_id <> f.merchant_id
-            OR s.card_token <> f.card_token OR amount <> f.amount_usd) AS differs
+            OR s.card_token <> f.card_token OR amount <> f.amount_usd
+            OR s.transaction_date <> f.transaction_date
+            OR try_cast(s.fraud_score::VARCHAR AS DECIMAL(5, 4)) IS DISTINCT FROM f.fraud_score
+            OR s.processing_latency_ms IS DISTINCT FROM f.processing_latency_ms
+            OR [s.currency_code, s.transaction_type, s.channel, s.country_code, s.fraud_decision]
+                IS DISTINCT FROM
+                [f.currency_code, f.transaction_type, f.channel, f.country_code, f.fraud_decision]
+        ) AND is_stored AS differs
     FROM bronze_to_silver s LEFT JOIN fct_transactions f ON f.transaction_id = s.transaction_id
 )
 SELECT transaction_date, count(*) AS silver_rows, count(*) FILTER (rejected) AS rejected_rows,
