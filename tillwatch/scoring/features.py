@@ -57,6 +57,11 @@ _NIGHT_ENDS_AT = 6
 def with_context(payments: DataFrame, profiles: DataFrame, card_bins: DataFrame) -> DataFrame:
     """Add the card's velocity and ``issuing_country``, the merchant profile and the rule score."""
     counted = with_trailing_counts(payments, "card_token", "transaction_ts", policy.VELOCITY_HOURS)
+    return with_lookups(counted, profiles, card_bins)
+
+
+def with_lookups(counted: DataFrame, profiles: DataFrame, card_bins: DataFrame) -> DataFrame:
+    """The rest of ``with_context``, for payments that already have their card's velocity."""
     prefixed = counted.withColumn("bin_prefix", token_bin("card_token"))
     issued = lookup(prefixed, card_bins.select("bin_prefix", "issuing_country"), ["bin_prefix"])
     return rules.with_rule_score(with_profile(issued, profiles))

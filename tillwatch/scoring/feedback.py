@@ -11,8 +11,8 @@ from tillwatch.scoring import features
 from tillwatch.scoring.models import ModelStore, area_under_roc, logistic_regression
 from tillwatch.scoring.profiles import with_profile
 from tillwatch.sources.readers import literal_rows
-from tillwatch.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.schemas import BIGINT, BOOLEAN, CARD_BIN, DOUBLE, INT, schema_of
+from tillwatch.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -63,24 +63,36 @@ def retrain_with_feedback(
     profiles: DataFrame,
     store: ModelStore,
     holdout_from: date,
+    card_bins: DataFrame | None = None,
     min_gain: float = 0.0,
 ) -> DataFrame:
     """Challenge the live model with one trained on corrected labels; one row tells the outcome.
 
-    Both are judged on the corrected labels from ``holdout_from`` on, and the challenger goes into
-    service only if its area under the ROC curve is greater by more than ``min_gain``. An empty
-    store first gets a champion trained on the stored labels.
+    The challenger has the champion's kind and inputs. Both are judged on the corrected labels from
+    ``holdout_from`` on, but only on days after all that the champion has learnt from; the other
+    days train the challenger. It goes into service only if its area under the ROC curve is greater
+    by more than ``min_gain``. An empty store first gets a champion trained on the stored labels.
     """
-    rows = with_profile(corrected_labels(payments, alerts, chargebacks), profiles)
-    rows = materialize(rows.drop("transaction_id", "card_token", "fraud_score", "fraud_decision"))
-    label, is_later = F.col("is_fraudulent"), F.col("transaction_date") >= holdout_from
-    earlier = rows.where(~is_later)
+    spark, corrected = payments.sparkSession, corrected_labels(payments, alerts, chargebacks)
+    if store.current_version() and store.load().needs_context():
+        issuers = literal_rows(spark, [], CARD_BIN) if card_bins is None else card_bins
+        inputs = features.with_context(corrected, profiles, issuers)
+    else:
+        inputs = with_profile(corrected, profiles)
+    inputs = inputs.drop("transaction_id", "card_token", "fraud_score", "fraud_decision")
+    with materialized(spark, inputs) as rows:
+        return literal_rows(spark, [_contest(rows, store, holdout_from, min_gain)], OUTCOME)
+
 
+def _contest(rows: DataFrame, store: ModelStore, holdout_from: date, min_gain: float) -> tuple:
+    label, is_later = F.col("is_fraudulent"), F.col("transaction_date") >= holdout_from
     if not store.current_version():
-        uncorrected = earlier.withColumn("is_fraudulent", F.col("stored_label"))
+        uncorrected = rows.where(~is_later).withColumn("is_fraudulent", F.col("stored_label"))
         store.promote(store.train(uncorrected, features.LIVE, logistic_regression()))
     champion = store.load()
-    challenger = store.train(earlier, champion.feature_names, logistic_regression())
+    if champion.trained_through:
+        is_later &= F.col("transaction_date") > champion.trained_through
+    challenger = store.train(rows.where(~is_later), champion.feature_names, champion.same_kind())
 
     scored = challenger.predict(champion.predict(rows.where(is_later), "champion"), "challenger")
     quality = area_under_roc(scored, "champion", "challenger")
@@ -97,5 +109,4 @@ def retrain_with_feedback(
         F.count_if(changed & (F.col("label_source") == "chargeback")),
         F.count_if(changed & (F.col("label_source") == "analyst")),
     ).first()
-    outcome = (*counts, to_beat, reached, promoted, version)
-    return literal_rows(payments.sparkSession, [outcome], OUTCOME)
+    return *counts, to_beat, reached, promoted, version

@@ -1,6 +1,7 @@
 """Training fraud models with MLlib, measuring them, and storing them for scoring."""
 
 import logging
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,20 +15,18 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import ratio
+from tillwatch.operators.running import ROWS_PER_TASK, with_preceding
 from tillwatch.scoring import features
 from tillwatch.scoring.profiles import with_profile
 from tillwatch.sources.files import Journal
-from tillwatch.sources.scratch import cached, materialize
+from tillwatch.sources.scratch import cached, materialize, materialized
 
 log = logging.getLogger(__name__)
 
-# The ROC curve is traced in this many equal steps of the score.
-ROC_STEPS = 100_000
-
 _MODEL_CLASSES = {kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel)}
 
 
@@ -36,12 +35,23 @@ class FraudModel:
     """A classifier, the folder of its store that holds it, and the names of its inputs.
 
     If training lacked either label there is no classifier, and ``base_rate`` is the prediction.
+    ``trained_through`` is the last payment date that it has learnt from, in ISO form.
     """
 
     feature_names: Sequence[str]
     base_rate: float
     classifier: Model | None = None
     folder: str | None = None
+    trained_through: str | None = None
+
+    def needs_context(self) -> set[str]:
+        """The inputs that a payment and its merchant's profile do not tell."""
+        return set(self.feature_names) - set(features.TIMED)
+
+    def same_kind(self) -> Estimator:
+        """An estimator for another model of this kind."""
+        is_boosted = isinstance(self.classifier, GBTClassificationModel)
+        return boosted_trees() if is_boosted else logistic_regression()
 
     def predict(self, profiled: DataFrame, output: str = "fraud_probability") -> DataFrame:
         """Add the probability of fraud."""
@@ -56,7 +66,7 @@ class FraudModel:
 
     def score(self, profiled: DataFrame) -> DataFrame:
         """The model as a ``Scorer``, to stand in for the rules in any scoring job."""
-        if unknown := set(self.feature_names) - set(features.TIMED):
+        if unknown := self.needs_context():
             raise ValueError(f"a live record does not tell {', '.join(sorted(unknown))}")
         return self.predict(profiled, "fraud_score")
 
@@ -77,17 +87,19 @@ class ModelStore:
         examples = profiled.where(F.isnotnull("is_fraudulent")).select(
             features.feature_vector(names).alias("features"),
             F.col("is_fraudulent").cast("double").alias("label"),
+            "transaction_date",
         )
         with cached(examples):
-            base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
+            figures = F.zeroifnull(F.avg("label")), F.max("transaction_date").cast("string")
+            base_rate, last_day = examples.agg(*figures).first()
             if base_rate in (0, 1):
-                return FraudModel(names, base_rate)
+                return FraudModel(names, base_rate, trained_through=last_day)
             fitted = estimator.fit(examples)
         folder = f"model-{uuid.uuid4().hex}"
         fitted.save(f"{self.path}/{folder}")
         # Go on with the stored copy. It is the one that will be served, and it is free of the
         # training summary, which holds the session and cannot always be sent to executors.
-        return FraudModel(names, base_rate, fitted.load(f"{self.path}/{folder}"), folder)
+        return FraudModel(names, base_rate, fitted.load(f"{self.path}/{folder}"), folder, last_day)
 
     def promote(self, model: FraudModel, quality: Mapping[str, float | None] | None = None) -> int:
         """Put a model of this store in service, noting how well it did. Returns its version."""
@@ -96,6 +108,7 @@ class ModelStore:
             "folder": model.folder,
             "features": list(model.feature_names),
             "base_rate": model.base_rate,
+            "trained_through": model.trained_through,
             "quality": dict(quality or {}),
         }
         version = self.current_version() + 1
@@ -110,7 +123,8 @@ class ModelStore:
         record = self._journal.read(version)
         kind = _MODEL_CLASSES.get(record["kind"])
         classifier = kind.load(f"{self.path}/{record['folder']}") if kind else None
-        return FraudModel(record["features"], record["base_rate"], classifier, record["folder"])
+        stored = record["folder"], record.get("trained_through")
+        return FraudModel(record["features"], record["base_rate"], classifier, *stored)
 
 
 def logistic_regression() -> Estimator:
@@ -126,21 +140,22 @@ def boosted_trees() -> Estimator:
 def area_under_roc(scored: DataFrame, *scores: str) -> dict[str, float | None]:
     """For each score column, the chance that a fraud outranks a legitimate payment.
 
-    All columns are measured in one pass that counts labels per score step, with no sort of the
-    payments. The result is ``None`` unless both labels occur.
+    The exact scores are ranked, in blocks so that no task sorts them all, and a tie counts as
+    half. The result is ``None`` unless both labels occur.
     """
-    steps = [F.floor(F.col(name) * ROC_STEPS).cast("bigint").alias(name) for name in scores]
     fraud = F.col("is_fraudulent")
-    counts = (
-        scored.select(fraud, *steps)
-        .unpivot("is_fraudulent", list(scores), "score", "step")
-        .groupBy("score", "step")
+    per_value = (
+        scored.select(fraud, *(F.col(name).cast("double") for name in scores))
+        .unpivot("is_fraudulent", list(scores), "score", "value")
+        .groupBy("score", "value")
         .agg(F.count_if(fraud).cast("double").alias("bad"), F.count_if(~fraud).alias("good"))
     )
-    beaten = F.sum("good").over(Window.partitionBy("score").orderBy("step")) - F.col("good") / 2
-    area = ratio(F.sum(F.col("bad") * F.col("beaten")), F.sum("bad") * F.sum("good"))
-    areas = counts.withColumn("beaten", beaten).groupBy("score").agg(area)
-    return dict.fromkeys(scores) | dict(areas.collect())
+    beaten = F.col("good_below") + F.col("good") / 2
+    area = ratio(F.sum(F.col("bad") * beaten), F.sum("bad") * F.sum("good"))
+    with materialized(scored.sparkSession, per_value) as counts:
+        blocks = math.ceil(counts.count() / ROWS_PER_TASK)
+        ranked = with_preceding(counts, "score", ["value"], blocks, {"good_below": F.col("good")})
+        return dict.fromkeys(scores) | dict(ranked.groupBy("score").agg(area).collect())
 
 
 def train_live_model(payments: DataFrame, profiles: DataFrame, store: ModelStore) -> int:
@@ -149,6 +164,14 @@ def train_live_model(payments: DataFrame, profiles: DataFrame, store: ModelStore
     return store.promote(store.train(profiled, features.LIVE, logistic_regression()))
 
 
+def train_card_aware_model(
+    payments: DataFrame, profiles: DataFrame, card_bins: DataFrame, store: ModelStore
+) -> int:
+    """Train boosted trees on all history and all features, and put them in service."""
+    rows = features.with_context(payments, profiles, card_bins)
+    return store.promote(store.train(rows, features.FULL, boosted_trees()))
+
+
 def retrain_logistic(
     payments: DataFrame, profiles: DataFrame, store: ModelStore, holdout_from: date
 ) -> DataFrame:

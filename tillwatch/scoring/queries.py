@@ -30,7 +30,7 @@ def decision_expiry(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Sweep expired items from the decision store; returns what is left."""
-    store = DecisionStore(spark, new_workspace(spark, "decisions"))
+    store = DecisionStore(spark, f"{new_workspace(spark, 'store')}/decisions")
     store.import_items(Dataset(spark, data_dir).read("fraud_decisions"))
     store.expire(now)
     return store.read()

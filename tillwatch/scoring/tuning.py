@@ -114,6 +114,6 @@ def _fit_ridge_logistic(design: np.ndarray, trials: np.ndarray, frauds: np.ndarr
         step = np.linalg.solve(hessian, gradient)
         shift = np.abs(design @ step).max()
         weights -= step / max(shift, 1.0)
-        if shift < 1e-12:
-            break
-    return weights
+        if shift < 1e-10:
+            return weights
+    raise ArithmeticError(f"the weights did not converge in {_MAX_NEWTON_STEPS} steps")
