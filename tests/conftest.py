@@ -32,6 +32,8 @@ def data_folder(tmp_path_factory):
     def locate(name):
         kind, _, seed = name.partition("-")
         if kind not in ("awkward", "empty"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
             return f"{os.environ['TEST_DATA_DIR']}/{name}"
         if name not in built:
             built[name] = tmp_path_factory.mktemp(kind)

@@ -4,6 +4,7 @@ import base64
 import json
 import math
 import os
+import tempfile
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -19,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch import result_sql
 from tillwatch.session import build_session
-from tillwatch.sources import schemas
 from tillwatch.sources.table import Table
 
 NOON = datetime(2024, 8, 15, 12, tzinfo=UTC)
@@ -31,6 +31,7 @@ def local_session():
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tillwatch-catalog-"),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -164,10 +165,9 @@ def settings(spark, **changes):
 
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
-        for name in schemas.INPUTS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(name)
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -194,18 +194,45 @@ class SimulatedStop(RuntimeError):
 
 @contextmanager
 def stop_before_publishing(table_suffix):
-    """Let a job write the table's files, but die before they become part of it."""
-    publish = Table.publish
+    """Let a job write a draft if it needs one, but die before it touches the table."""
+    write = Table._write
 
-    def failing(table, draft, *args, **kwargs):
-        if table.path.endswith(table_suffix) and draft.folders:
-            raise SimulatedStop(table.path)
-        return publish(table, draft, *args, **kwargs)
+    def failing(table, rows, path, *args, **kwargs):
+        if not table.path.endswith(table_suffix):
+            return write(table, rows, path, *args, **kwargs)
+        if ".drafts/" in path:
+            write(table, rows, path, *args, **kwargs)
+        raise SimulatedStop(table.path)
 
-    with mock.patch.object(Table, "publish", failing):
+    with mock.patch.object(Table, "_write", failing):
         yield
 
 
+@contextmanager
+def stop_after_first(owner, method):
+    """Die as soon as a method has done its work once."""
+    work = getattr(owner, method)
+
+    def failing(*args, **kwargs):
+        work(*args, **kwargs)
+        raise SimulatedStop(method)
+
+    with mock.patch.object(owner, method, failing):
+        yield
+
+
+def shuffled_rows(rows):
+    """Compute ``rows`` without broadcasts, and count the rows of its largest shuffle."""
+    with settings(rows.sparkSession, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
+        rows.collect()
+    counts, nodes = [0], [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return max(counts)
+
+
 def _kind(arrow_type):
     return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
 

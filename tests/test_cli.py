@@ -64,12 +64,15 @@ def test_a_named_query_is_shown_or_written(spark, run, awkward, tmp_path, capsys
         run("query --name nothing --data {data}")
 
 
-def test_a_failed_run_ends_with_status_1(run):
+def test_a_failed_run_ends_with_status_1_and_raises_an_alarm(spark, run, tmp_path):
     run(
         "run-nightly --day 2020-01-01 --source {bronze_transactions} --alerts {alert_feed} "
-        "--chargebacks {chargeback_feed} --lake {t}/lake --warehouse {t}/w --retry-seconds 0",
+        "--chargebacks {chargeback_feed} --lake {t}/lake --warehouse {t}/w --retry-seconds 0 "
+        "--points {t}/points",
         status=1,
     )
+    run("check-alarms --points {t}/points --output {t}/alarms")
+    assert values(spark.read.parquet(f"{tmp_path}/alarms"), "metric_name") == ["failed_tasks"]
 
 
 def test_the_token_secret_comes_from_the_environment(run, stored, monkeypatch):
@@ -88,6 +91,8 @@ def test_from_raw_files_to_dashboards(spark, run, stored, awkward, tmp_path, cap
     run("check-quality --lake {t}/lake --day 2024-09-30")
     run("seed-merchant-profiles --source {merchant_feed} --table {t}/profiles")
     grants = [{"user_email": "finance@example.com", "user_role": "finance"}]
+    manager = {"user_role": "regional_manager", "country_code": "US"}
+    grants.append({"user_email": "us@example.com"} | manager)
     write_parquet(tmp_path / "grants.parquet", grants, schemas.REPORT_GRANT)
     for line in [
         "import-table --name fct_transactions --source {fct_transactions}",
@@ -99,6 +104,8 @@ def test_from_raw_files_to_dashboards(spark, run, stored, awkward, tmp_path, cap
         "refresh-views --as-of 2024-08-01",
         "export-dashboards --output {t}/dashboards --countries US",
         "export-for-user --grants {t}/grants.parquet --user finance@example.com --output {t}/mine",
+        "export-dashboards --grants {t}/grants.parquet --user us@example.com --as-of 2024-08-01 "
+        "--output {t}/us",
         "forecast-chargebacks --lake {t}/lake",
         "enrich --lake {t}/lake --profiles {t}/profiles",
         "apply-chargebacks --lake {t}/lake --landed-from 2024-09-16",
@@ -107,6 +114,7 @@ def test_from_raw_files_to_dashboards(spark, run, stored, awkward, tmp_path, cap
         "merge-merchants --source {merchant_feed}",
         "load --chargebacks {chargeback_feed} --payments " + silver,
         "sql --statement 'SELECT count(*) AS days FROM dim_date'",
+        "sql --statement 'SELECT * FROM dim_date' --output {t}/days",
     ]:
         run(line + on_warehouse)
     assert "|4018|" in capsys.readouterr().out
@@ -128,6 +136,11 @@ def test_from_raw_files_to_dashboards(spark, run, stored, awkward, tmp_path, cap
         assert_same_rows(rows.toArrow(), expected_rows(awkward.folder, name))
     assert values(exported("dashboards/finance/headline").dropna(), "country_code") == ["US"]
     assert exported("mine/payments").isEmpty() and not exported("mine/chargebacks").isEmpty()
+    assert exported("days").count() == 4018
+
+    in_the_us = awkward.payments.where("country_code = 'US' AND transaction_date >= '2024-05-03'")
+    assert values(exported("us/executive/headline"), "total_transactions") == [in_the_us.count()]
+    assert values(exported("us/finance/headline").dropna(), "country_code") == ["US"]
 
 
 def test_models_are_trained_and_applied(spark, run, tmp_path, capsys):
@@ -177,7 +190,7 @@ def test_from_published_payments_through_the_streaming_jobs(spark, run, stored,
     assert values(stored("decisions"), "transaction_id") == ["risky", "t1"]
 
     run("stream-land --stream {t}/stream --lake {t}/lake --checkpoint {t}/landing --catch-up")
-    run("compact --table {t}/lake/bronze/transactions")
+    run("compact --table {t}/lake/bronze/transactions --quiet-minutes 0")
     run("conform --lake {t}/lake")
     run(
         "bronze-to-silver --source {t}/lake/bronze/transactions_conformed --output {t}/silver "

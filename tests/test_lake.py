@@ -7,9 +7,8 @@ import hmac
 import json
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -105,6 +104,7 @@ class TestLateChargebacks:
         self.cases = frame(spark, cases, schemas.CHARGEBACK)
         inputs = self.silver, self.profiles, self.cases.limit(0)
         self.table = enrichment.write_enriched(*inputs, lake.enriched)
+        self.before = self.table.stamps()
 
     def test_reprocessing_leaves_older_dates_but_sees_their_cards(self):
         inputs = self.silver, self.profiles, self.cases
@@ -115,12 +115,12 @@ class TestLateChargebacks:
             "edge": (2, Decimal("10.00"), 2, "high"),
             "calm": (0, 0, 1, "high"),
         }
-        assert "transaction_date=2024-08-25" not in self.table.changed_partitions(since=1)
+        assert "transaction_date=2024-08-25" not in self.table.changed_partitions(since=self.before)
 
     def test_applying_them_rewrites_only_disputed_dates_and_equals_a_full_run(self):
         dates = enrichment.apply_new_chargebacks(self.cases, self.table.path, NOON)
         assert dates == {"transaction_date=2024-08-25", "transaction_date=2024-08-26"}
-        assert self.table.changed_partitions(since=1) == dates
+        assert self.table.changed_partitions(since=self.before) == dates
         expected = enrichment.enrich(self.silver, self.profiles, self.cases)
         assert_same_rows(self.table.read().toArrow(), expected.toArrow())
 
@@ -132,8 +132,9 @@ class TestCompaction:
         """A table of many small files in which hour 0 has about 100 KB and hours 1 and 2 little."""
         noise = random.Random(4).randbytes
         rows = [{"text": noise(100).hex(), "hour": max(n % 30 - 27, 0)} for n in range(540)]
-        table = Table(spark, str(path), self.ROW, partition_by)
-        table.publish(table.draft(frame(spark, rows, self.ROW).repartition(8)), replacing=[])
+        table = Table(spark, f"{path}/table", self.ROW, partition_by).create()
+        scattered = frame(spark, rows, self.ROW).repartition(8)
+        scattered.write.parquet(table.path, "append", table.partition_by)
         return table
 
     def test_files_follow_the_target_size_and_a_second_run_does_nothing(self, spark, tmp_path):
@@ -141,21 +142,18 @@ class TestCompaction:
         before = table.read().toArrow()
         compaction.compact(table, target_bytes=35_000)
         assert_same_rows(table.read().toArrow(), before)
-        files = Counter(Path(name).parent.name for name in table.read().inputFiles())
+        files = Counter(path.parent.name for path in tmp_path.rglob("*.parquet"))
         assert files == {"hour=0": 3, "hour=1": 1, "hour=2": 1}
 
         stored = files_under(tmp_path)
         assert compaction.compact(table, target_bytes=35_000) == set()
         assert files_under(tmp_path) == stored
 
-    def test_files_that_are_large_enough_are_not_rewritten(self, spark, tmp_path):
+    def test_partitions_of_large_files_or_with_a_writer_are_left_alone(self, spark, tmp_path):
         table = self.scatter(spark, tmp_path)
-        compaction.compact(table, target_bytes=60_000)
-        (large,) = table.folders({"hour=0"})
-        self.scatter(spark, tmp_path)
-        compaction.compact(table, target_bytes=60_000)
-        assert large in table.folders() and table.read().count() == 2 * 540
-        assert by_key(compaction.file_inventory(table), "hour", "files") == {0: 2, 1: 1, 2: 1}
+        assert compaction.compact(table, quiet_for=timedelta(minutes=5)) == set()
+        assert compaction.compact(table, target_bytes=10_000) == {"hour=1", "hour=2"}
+        assert by_key(compaction.file_inventory(table), "hour", "files") == {0: 8, 1: 1, 2: 1}
 
     def test_a_table_without_partitions(self, spark, tmp_path):
         table = self.scatter(spark, tmp_path, partition_by=())
@@ -166,13 +164,34 @@ class TestCompaction:
 
     def test_old_files_stay_in_force_after_a_stop_or_a_lost_row(self, spark, tmp_path):
         table = self.scatter(spark, tmp_path)
-        version, draft = table.version(), table.draft
+        before, drafted = table.stamps(), table._draft_rows
         with stop_before_publishing(table.path), pytest.raises(SimulatedStop):
             compaction.compact(table)
-        lossy = mock.patch.object(table, "draft", lambda rows, label: draft(rows.limit(539), label))
+        lossy = mock.patch.object(table, "_draft_rows", lambda draft: drafted(draft).limit(539))
         with lossy, pytest.raises(compaction.CompactionError):
             compaction.compact(table)
-        assert table.version() == version
+        assert table.stamps() == before
+
+
+def test_categories_that_look_alike_get_a_partition_each(spark, lake):
+    names = ["Travel", "TRAVEL", "旅行", "食品", "x" * 300 + "a", "x" * 300 + "b", None]
+    versions = [
+        {"merchant_id": str(at), "category_name": name, "is_current": True}
+        for at, name in enumerate(names)
+    ]
+    merchants = frame(spark, versions, schemas.MERCHANT_VERSION)
+    table = gold.write_profiles_by_category(merchants.select("merchant_id"), merchants, lake.gold)
+    assert len(table.partitions()) == len(names)
+
+
+def test_every_removed_field_is_reported(spark, lake, caplog):
+    fields = {f"field_{number}": 1 for number in range(31)}
+    for sent in (record(1, **fields), record(2)):
+        records = frame(spark, [sent], schemas.STREAM_RECORD)
+        schema_drift.discover_schema(records, lake.bronze_schema)
+    removed = spark.read.parquet(f"{lake.bronze_schema}_removed_fields")
+    assert values(removed, "field_name") == sorted(fields)
+    assert all(f"{name} is no longer sent" in caplog.text for name in fields)
 
 
 def test_the_stored_schema_gains_new_fields_and_keeps_removed_ones(spark, lake, caplog):
@@ -225,6 +244,22 @@ class TestTokens:
             tokenization.write_tokenized(payments, str(tmp_path), "made-up")
         assert not Table(spark, str(tmp_path)).exists()
 
+    def test_a_card_number_in_any_text_column_blocks_the_delivery(self, payments, tmp_path):
+        stray = payments.withColumn("merchant_id", F.lit(self.NUMBER))
+        with pytest.raises(tokenization.RawCardNumberError):
+            tokenization.write_tokenized(stray, f"{tmp_path}/tokens", "made-up")
+        assert not files_under(tmp_path)
+
+    def test_two_days_and_a_repeat_give_both_days_once(self, spark, tmp_path):
+        first = [{"transaction_id": "twice", "received_ts": NOON}] * 2
+        second = [{"transaction_id": "next", "received_ts": NOON + timedelta(days=1)}]
+        second.append({"transaction_id": "straggler", "received_ts": NOON})
+        for delivery in (first, second, first):
+            rows = frame(spark, delivery, schemas.GATEWAY_PAYMENT)
+            tokenization.write_tokenized(rows, f"{tmp_path}/tokens", "made-up")
+        stored = values(spark.read.parquet(f"{tmp_path}/tokens"), "transaction_id")
+        assert stored == ["next", "straggler", "twice", "twice"]
+
     def test_an_empty_secret_is_refused(self, payments):
         with pytest.raises(ValueError, match="secret"):
             tokenization.tokenize(payments, "")

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -28,7 +29,7 @@ from tillwatch.scoring.profiles import PROFILE
 from tillwatch.scoring.rules import decide
 from tillwatch.sources import schemas
 from tillwatch.sources.table import Table
-from tillwatch.streaming.queries import stream_model_scoring
+from tillwatch.streaming.queries import stream_card_aware_scoring, stream_model_scoring
 from tillwatch.streaming.records import decode, is_ok
 
 MAY, JUNE = date(2024, 5, 31), queries.HOLDOUT_FROM
@@ -67,10 +68,11 @@ def test_boosted_trees_beat_the_rules_on_later_payments(spark, data_folder):
     assert area_by_hand(scored, "fraud_probability") > max(area_by_hand(scored, "rule_score"), 0.65)
 
 
-def test_the_live_model_ranks_the_fraud_in_the_stream(spark, data_folder):
+@pytest.mark.parametrize("query", [stream_model_scoring, stream_card_aware_scoring])
+def test_the_live_models_rank_the_fraud_in_the_stream(spark, data_folder, query):
     records = input_rows(data_folder("sf0.1"), "stream_records")
     payloads = {row["sequence_number"]: row["payload_b64"] for row in records}
-    scored = dicts(stream_model_scoring(spark, data_folder("sf0.1")))
+    scored = dicts(query(spark, data_folder("sf0.1")))
     for row in scored:
         sent = json.loads(base64.b64decode(payloads[row["sequence_number"]]))
         row["is_fraudulent"] = sent.get("is_fraudulent")
@@ -129,10 +131,11 @@ def test_a_stored_model_stands_in_for_the_rules_if_live_records_suffice(store, a
         decide(events, awkward.profiles, models.FraudModel(features.FULL, 0.5).score)
 
 
-def test_area_under_roc_counts_ties_as_half(spark):
+def test_area_under_roc_tells_the_closest_scores_apart_and_counts_ties_as_half(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 5)
     pick = random.Random(5).choice
     rows = [
-        {"is_fraudulent": pick([True, False, None]), "score": pick(range(21)) / 20}
+        {"is_fraudulent": pick([True, False, None]), "score": pick(range(21)) / 1e9}
         for _ in range(400)
     ]
     schema = schemas.schema_of(is_fraudulent=schemas.BOOLEAN, score=schemas.DOUBLE)
@@ -243,3 +246,24 @@ def test_a_challenger_goes_into_service_only_if_it_is_better(spark, store, no_pr
     assert first.champion_auc <= 0.5 and first.challenger_auc == 1
     assert (first.promoted, first.version_in_service) == (True, 2)
     assert (second.promoted, second.version_in_service) == (False, 2)
+
+
+def test_a_boosted_champion_is_challenged_by_its_own_kind_on_days_it_has_not_seen(
+    spark, store, no_profiles, monkeypatch
+):
+    monkeypatch.setattr(models, "boosted_trees", lambda: GBTClassifier(maxIter=1, maxDepth=1))
+    rows = [
+        fact_row(f"{channel}-{day}", day, channel=channel, is_fraudulent=channel == "online")
+        for channel in ("online", "phone", "pos")
+        for day in (MAY, JUNE, JUNE + timedelta(1))
+    ]
+    payments = frame(spark, rows, schemas.PAYMENT_FACT)
+    seen = payments.where(F.col("transaction_date") <= JUNE)
+    models.train_card_aware_model(seen, no_profiles, frame(spark, [], schemas.CARD_BIN), store)
+
+    ids = [row["transaction_id"] for row in rows]
+    reviews = frame(spark, [review(name, "false_positive") for name in ids[:3]], schemas.ALERT)
+    cases = frame(spark, [chargeback_row(name, name) for name in ids[3:6]], schemas.CHARGEBACK)
+    outcome = feedback.retrain_with_feedback(payments, reviews, cases, no_profiles, store, JUNE)
+    assert by_key(outcome, "promoted", "training_rows", "holdout_rows") == {True: (6, 3)}
+    assert isinstance(store.load().classifier, GBTClassificationModel)

@@ -128,7 +128,8 @@ def test_serial_numbers_have_no_gaps_and_rise_within_a_key(spark, events):
     assert of_one_key == sorted(of_one_key)
 
 
-def test_components_of_a_long_chain_a_star_and_random_links(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 1000])
+def test_components_of_a_long_chain_a_star_and_random_links(spark, edges_per_task):
     draw = random.Random(2).randrange
     links = [(node, node + 1) for node in range(150)] + [(200, node) for node in range(201, 400)]
     links += [(draw(500, 700), draw(500, 700)) for _ in range(120)] + [(900, 900), (1, 0)]
@@ -138,7 +139,7 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
         groups |= dict.fromkeys(merged, merged)
 
     rows = frame(spark, [{"a": a, "b": b} for a, b in links], schema_of(a=BIGINT, b=BIGINT))
-    found = by_key(connected_components(rows), "node", "component")
+    found = by_key(connected_components(rows, edges_per_task), "node", "component")
     members = {node: {other for other in found if found[other] == found[node]} for node in found}
     assert members == {node: group for node, group in groups.items() if len(group) > 1}
 

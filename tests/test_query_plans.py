@@ -5,10 +5,13 @@ from datetime import date
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, shuffled_rows
 from tillwatch.discovery import named_queries
+from tillwatch.lake import silver
+from tillwatch.operators import merge
+from tillwatch.sources.table import Table
 from tillwatch.streaming.scorer import fraud_alerts
-from tillwatch.warehouse import views
+from tillwatch.warehouse import facts, views
 
 QUERIES = named_queries()
 
@@ -62,3 +65,18 @@ def test_a_view_reads_only_its_columns_and_dates(spark, awkward, warehouse):
 def test_a_payload_is_decoded_once_however_many_filters_follow(awkward):
     plan = plan_of(fraud_alerts(awkward.read("stream_records"), awkward.profiles))
     assert (plan.count("unbase64("), plan.count("parseJson(")) == (1, 1)
+
+
+def test_a_delivery_meets_history_without_shuffling_it(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/history", partition_by=["transaction_date"])
+    columns = "string(id) transaction_id", "current_date() transaction_date", "id paid_at"
+    table.append(spark.range(100_000).selectExpr(*columns, "false chargeback_flag"))
+    history = table.read()
+    delivery = history.where("paid_at % 1000 = 0")
+    ids = delivery.select("transaction_id")
+    for found in (
+        merge._repeated_keys(table, delivery, ["transaction_id"]),
+        facts._concerned(history, ids, ids.limit(0)),
+        silver._unbeaten(delivery, history),
+    ):
+        assert 100 <= shuffled_rows(found) < 1000 and found.count() == 100

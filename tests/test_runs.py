@@ -25,10 +25,11 @@ from tests.support import (
     write_parquet,
 )
 from tillwatch.dataset import Dataset
-from tillwatch.lake import bronze, gold, silver
-from tillwatch.plans import intraday, nightly, queries
+from tillwatch.lake import bronze, gold
+from tillwatch.plans import backfill, intraday, nightly, queries
 from tillwatch.quality.suites import MIN_SILVER_ROWS
 from tillwatch.sources import schemas
+from tillwatch.sources.readers import stream_files
 from tillwatch.sources.table import Table
 
 TODAY = NOON.date()
@@ -88,13 +89,40 @@ def test_an_incremental_run_redoes_only_the_dates_that_new_files_touch(spark, ru
     first_night = nightly.IncrementalRun(**vars(run), checkpoint=f"{tmp_path}/checkpoint")
     nightly.require_success(first_night.execute())
 
-    deliver(run.bronze_path, [bronze_row("late", arrival_ts=NOON + timedelta(1))], schemas.BRONZE)
-    outcomes = replace(first_night, processing_date=TODAY + timedelta(1)).execute()
-    assert endings(outcomes) == [("success", count) for count in [1, 1000, 0, 5, 0, 1001, 1, 3]]
     kpis = Table(spark, f"{run.lake.gold}/kpi_daily")
-    assert values(kpis.read(), "total_transactions") == [1, 1000]
-    for table in (kpis, Table(spark, run.lake.silver), run.warehouse.table("fct_transactions")):
-        assert table.changed_partitions(since=1) == {f"transaction_date={TODAY}"}
+    tables = kpis, Table(spark, run.lake.silver), run.warehouse.table("fct_transactions")
+    before = [table.stamps() for table in tables]
+    # The changed date has two rows, far fewer than the gate asks of the whole table.
+    late = bronze_row("late", transaction_ts=FIRST_OF_AUGUST, arrival_ts=NOON + timedelta(1))
+    deliver(run.bronze_path, [late], schemas.BRONZE)
+    outcomes = replace(first_night, processing_date=TODAY + timedelta(1)).execute()
+    assert endings(outcomes) == [("success", count) for count in [1, 2, 0, 5, 0, 1001, 1, 3]]
+    assert values(kpis.read(), "total_transactions") == [2, 999]
+    for table, stamps in zip(tables, before):
+        assert table.changed_partitions(since=stamps) == {"transaction_date=2024-08-01"}
+
+
+def test_the_full_chain_also_refreshes_dimensions_enrichment_and_forecast(spark, data_folder):
+    folder = data_folder("sf0.001")
+    found = by_key(queries.nightly_refresh(spark, folder), "task", "status", "row_count")
+    assert len(found) == 12 and {status for status, _ in found.values()} == {"success"}
+    for task in ("bronze_to_silver", "warehouse_load", "enrich_transactions", "fraud_scores_daily"):
+        assert found[task][1] == expected_rows(folder, task).num_rows
+    dimensions = ("merchant_scd2_merge", "card_bins_reload", "dim_date_seed")
+    assert found["dimensions_load"][1] == sum(len(expected_rows(folder, d)) for d in dimensions)
+    assert found["chargeback_forecast"][1] > 0
+
+
+def test_a_better_copy_of_a_loaded_payment_is_reported(lake, warehouse, tmp_path, caplog):
+    for row in (bronze_row(), bronze_row(transaction_ts=FIRST_OF_AUGUST)):
+        deliver(lake.bronze, [row], schemas.BRONZE)
+        intraday.catch_up(lake.bronze, lake, warehouse, f"{tmp_path}/checkpoint", TODAY)
+    assert "1 payments differ" in caplog.text
+    columns = "gold_transactions", "kpi_transactions", "conflicting_rows"
+    assert by_key(intraday.reconcile(lake, warehouse), "transaction_date", *columns) == {
+        date(2024, 8, 1): (1, None, 1),
+        TODAY: (None, 1, None),
+    }
 
 
 def test_intraday_runs_redo_only_changed_dates_and_make_up_for_a_stop(lake, warehouse, tmp_path):
@@ -135,9 +163,16 @@ def test_payments_landed_from_the_stream_end_as_the_same_silver_rows(spark, awkw
     assert_same_rows(cleaned.toArrow(), expected_rows(awkward.folder, "bronze_to_silver"))
 
 
-def test_the_conformed_stream_feeds_the_incremental_job(spark, awkward, streamed, lake, tmp_path):
-    bronze.start_conforming(streamed.stream(), lake.bronze, f"{tmp_path}/typed").awaitTermination()
-    silver.process_new_files(spark, lake.bronze, lake.silver, lake.quarantine, f"{tmp_path}/seen")
-    expected = expected_rows(awkward.folder, "bronze_to_silver").drop_columns("ingestion_ts")
-    assert_same_rows(silver.read_silver(spark, lake.silver).toArrow(), expected)
-    assert bronze.read_bronze(spark, lake.bronze).count() == awkward.bronze.count()
+def test_a_corrupt_record_is_quarantined_with_its_reason_and_identity(spark, lake, tmp_path):
+    # Both records are corrupted on purpose.
+    sent = [raw_record(7, b"{\xff}"), raw_record(8, '{"cut', arrival=NOON + timedelta(1))]
+    deliver(tmp_path / "stream", sent, schemas.STREAM_RECORD)
+    stream = stream_files(spark, f"{tmp_path}/stream", schemas.STREAM_RECORD)
+    backfill.silver_from_stream(stream, f"{tmp_path}/lake", f"{tmp_path}/checkpoint")
+    quarantined = spark.read.parquet(lake.quarantine)
+    assert by_key(quarantined, "sequence_number", "reason", "payload_b64") == {
+        7: ("bad_encoding", sent[0]["payload_b64"]),
+        8: ("bad_json", sent[1]["payload_b64"]),
+    }
+    assert bronze.read_bronze(spark, lake.streamed).count() == 2
+    assert bronze.count_arrivals(spark, lake.streamed, TODAY) == 1

@@ -24,7 +24,7 @@ from tests.support import (
 )
 from tillwatch.dataset import RUN_TIME
 from tillwatch.lake import cleaning, silver
-from tillwatch.lake.bronze import read_bronze
+from tillwatch.lake.bronze import TRACED, read_bronze
 from tillwatch.sources import schemas
 from tillwatch.sources.schemas import BIGINT, BRONZE, STRING, schema_of
 
@@ -41,7 +41,7 @@ def run_job(spark, lake, name, *rows):
 
 
 def stored_dates(spark, lake):
-    return by_key(silver.read_silver(spark, lake.silver), "transaction_id", "transaction_date")
+    return by_key(spark.read.parquet(lake.silver), "transaction_id", "transaction_date")
 
 
 def test_values_are_normalised_and_defaults_filled(spark):
@@ -108,7 +108,7 @@ def test_bronze_files_are_brought_to_the_registered_schema(spark, tmp_path, capl
     drifted = schema_of(transaction_id=STRING, processing_latency_ms=BIGINT, device_id=STRING)
     deliver(tmp_path, [bronze_row(device_id="d1")], drifted)
     assert dicts(read_bronze(spark, str(tmp_path))) == [
-        dict.fromkeys(BRONZE.names)
+        dict.fromkeys(TRACED.names)
         | {"transaction_id": "t1", "processing_latency_ms": 300}
         | {"arrival_ts": datetime.fromtimestamp(1e9, UTC)}
     ]
@@ -123,6 +123,32 @@ def test_json_lines_are_cleaned_like_parquet(spark, lake, tmp_path, caplog):
     assert silver.bronze_to_silver(spark, *paths, file_format="json") == (2, 1, 1, 1)
     assert values(silver.read_silver(spark, lake.silver), "amount_usd") == [12.5]
     assert "memo" in caplog.text
+    assert values(spark.read.parquet(f"{lake.quarantine}_dropped_fields"), "field_name") == [
+        "arrival_ts",
+        "memo",
+    ]
+    assert values(spark.read.parquet(lake.quarantine), "reason") == ["bad_json"]
+
+
+def test_full_and_incremental_jobs_agree_on_files_whose_types_drift(spark, lake, tmp_path, caplog):
+    narrow = schema_of(BRONZE, device_id=BIGINT)
+    wide = schema_of(BRONZE, processing_latency_ms=BIGINT, device_id=STRING, memo=STRING)
+    deliver(lake.bronze, [bronze_row("narrow", device_id=7)], narrow)
+    huge = bronze_row("huge", processing_latency_ms=2**40)
+    deliver(lake.bronze, [bronze_row("wide"), huge], wide)
+    silver.bronze_to_silver(spark, lake.bronze, f"{tmp_path}/full", lake.quarantine)
+    silver.process_new_files(spark, lake.bronze, lake.silver, lake.quarantine, f"{tmp_path}/seen")
+    for path in (f"{tmp_path}/full", lake.silver):
+        found = by_key(spark.read.parquet(path), "transaction_id", "processing_latency_ms")
+        assert found == {"narrow": 300, "wide": 300, "huge": 0}
+    assert "device_id, memo" in caplog.text
+
+
+def test_a_date_that_loses_its_only_payment_is_cleared(spark, lake):
+    for row in (bronze_row("moves"), bronze_row("moves", transaction_ts=DAY_BEFORE)):
+        deliver(lake.bronze, [row], BRONZE)
+        silver.bronze_to_silver(spark, lake.bronze, lake.silver, lake.quarantine)
+    assert stored_dates(spark, lake) == {"moves": date(2024, 8, 14)}
 
 
 def test_a_rerun_replaces_only_the_dates_that_it_writes(spark, lake):
@@ -130,10 +156,11 @@ def test_a_rerun_replaces_only_the_dates_that_it_writes(spark, lake):
     counts = run_job(spark, lake, "first", bronze_row("old", transaction_ts=DAY_BEFORE), *today)
     assert counts == silver.SilverCounts(bronze=5, valid=3, quarantined=2, silver=2)
 
+    before = silver.silver_table(spark, lake.silver).stamps()
     run_job(spark, lake, "second", bronze_row("b"), *today)
     assert set(stored_dates(spark, lake)) == {"old", "a", "b"}
     assert silver.quarantine_table(spark, lake.quarantine).read().count() == 2
-    changed = silver.silver_table(spark, lake.silver).changed_partitions(since=1)
+    changed = silver.silver_table(spark, lake.silver).changed_partitions(since=before)
     assert changed == {"transaction_date=2024-08-15"}
 
 
@@ -169,7 +196,7 @@ def test_incremental_runs_end_like_a_full_one_despite_a_stop(spark, lake, tmp_pa
 def test_reprocessing_a_window_rebuilds_its_dates_and_no_others(spark, lake):
     untouched = bronze_row("untouched", transaction_ts="2024-08-01T00:00:00")
     run_job(spark, lake, "first", untouched, bronze_row("early", transaction_ts=DAY_BEFORE))
-    start = NOON + timedelta(days=1)
+    start, before = NOON + timedelta(days=1), silver.silver_table(spark, lake.silver).stamps()
     window = [
         bronze_row("late", transaction_ts=DAY_BEFORE, arrival_ts=start),
         bronze_row("untouched", arrival_ts=start),
@@ -180,5 +207,5 @@ def test_reprocessing_a_window_rebuilds_its_dates_and_no_others(spark, lake):
     figures = by_key(report, "transaction_date", "window_rows", "silver_rows", "total_volume")
     assert figures == {date(2024, 8, 14): (1, 2, 80.0), date(2024, 8, 15): (1, 0, 0.0)}
     assert stored_dates(spark, lake)["untouched"] == date(2024, 8, 1)
-    changed = silver.silver_table(spark, lake.silver).changed_partitions(since=1)
+    changed = silver.silver_table(spark, lake.silver).changed_partitions(since=before)
     assert changed == {"transaction_date=2024-08-14"}

@@ -36,6 +36,7 @@ from tillwatch.sources.schemas import STREAM_RECORD
 from tillwatch.sources.table import Table
 from tillwatch.streaming import (
     alarms,
+    capacity,
     chargebacks,
     dead_letters,
     dedup,
@@ -46,6 +47,7 @@ from tillwatch.streaming import (
     scorer,
     velocity,
 )
+from tillwatch.streaming.points import MetricPoints
 
 
 class Feed:
@@ -219,11 +221,21 @@ def test_deduplication(live, output, checkpoint, assert_output_is):
     assert_output_is("stream_dedup")
 
 
-def test_deduplication_within_a_horizon_forgets_older_ids(spark, live, output, checkpoint):
-    for number, (name, days) in enumerate([("a", 0), ("a", 0.5), ("b", 5), ("b", 5), ("a", 5)]):
-        live.send([record(number, name) | {"arrival_ts": NOON + timedelta(days=days)}])
-    dedup.start_deduplication(live.stream, output, checkpoint, horizon="1 day").awaitTermination()
-    assert values(Table(spark, output).read(), "sequence_number") == [0, 2, 4]
+def test_errors_and_dead_letters_of_the_scorer_raise_alarms(spark, live, profiles, store, tmp_path):
+    points, queue = MetricPoints(spark, f"{tmp_path}/points"), f"{tmp_path}/queue"
+    live.send([record(0), *(raw_record(second, "not JSON") for second in range(5, 600, 5))])
+    inputs = live.stream, profiles, store, queue, f"{tmp_path}/checkpoint"
+    scorer.start_scoring(*inputs, points=points).awaitTermination()
+    dead_letters.drain(spark, queue, f"{tmp_path}/failed", points)
+    raised = by_key(alarms.alarms(points.table.read()), "metric_name", "peak_value")
+    assert raised == {"errors": 60, "dead_letter_depth": 119}
+    assert "duration_ms" in values(points.table.read(), "metric_name")
+
+
+def test_a_shard_is_charged_for_key_and_data_but_not_for_padding(spark):
+    sent = [raw_record(2 * size, "x" * size, key="key") for size in (1, 2, 3)]
+    (load,) = dicts(capacity.shard_load(frame(spark, sent, STREAM_RECORD)))
+    assert (load["bytes"], load["peak_bytes_per_second"]) == (15, 6)
 
 
 def test_alerts_and_their_ids(spark, awkward, live, output, checkpoint, assert_output_is):

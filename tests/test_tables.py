@@ -1,4 +1,4 @@
-"""Stored tables change all or nothing, and working copies live in the shared folder."""
+"""Stored tables are plain Parquet and survive stops; working copies lie in the shared folder."""
 
 from datetime import date
 from pathlib import Path
@@ -7,12 +7,20 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SimulatedStop, by_key, files_under, frame, stop_before_publishing, values
+from tests.support import (
+    SimulatedStop,
+    by_key,
+    files_under,
+    frame,
+    stop_after_first,
+    stop_before_publishing,
+    values,
+)
 from tillwatch.operators.merge import upsert
 from tillwatch.sources import scratch
-from tillwatch.sources.files import Journal
+from tillwatch.sources.files import Folder, Journal
 from tillwatch.sources.schemas import DATE, STRING, schema_of
-from tillwatch.sources.table import ConcurrentWriteError, Mark, Table, read_stored
+from tillwatch.sources.table import ConcurrentWriteError, Mark, Table
 
 ROW = schema_of(key=STRING, day=DATE)
 MONDAY, TUESDAY = date(2024, 8, 12), date(2024, 8, 13)
@@ -23,7 +31,10 @@ def rows(spark, **days):
 
 
 def content(table):
-    return by_key(table.read(), "key", "day")
+    """The table's rows, which any other reader of its path must find too."""
+    found = by_key(table.read(), "key", "day")
+    assert not found or by_key(table.spark.read.parquet(table.path), "key", "day") == found
+    return found
 
 
 @pytest.fixture
@@ -35,7 +46,6 @@ def table(spark, tmp_path):
 
 def test_a_path_alone_opens_a_stored_table(spark, table):
     assert content(Table(spark, table.path)) == {"a": MONDAY, "b": TUESDAY}
-    assert values(read_stored(spark, table.path, schema_of(key=STRING)), "key") == ["a", "b"]
     with pytest.raises(ValueError, match="partitioned by"):
         Table(spark, table.path, partition_by=["key"])
 
@@ -46,60 +56,80 @@ def test_a_table_that_was_never_written_needs_a_declared_schema(spark, tmp_path)
         Table(spark, f"{tmp_path}/new").read()
 
 
+def test_a_folder_with_other_content_is_never_written_to(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), ROW).overwrite(rows(spark, a=MONDAY))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_replacing_partitions_leaves_the_others_their_files(spark, table):
-    monday, version = table.folders({f"day={MONDAY}"}), table.version().number
-    replacement = rows(spark, c=TUESDAY, d=None)
+    before, replacement = table.stamps(), rows(spark, c=TUESDAY, d=None)
     assert table.overwrite_partitions(replacement) == 2
     assert content(table) == {"a": MONDAY, "c": TUESDAY, "d": None}
-    assert table.folders({f"day={MONDAY}"}) == monday
-    assert table.changed_partitions(since=version) == table.partitions_of(replacement)
+    assert table.changed_partitions(since=before) == table.partitions_of(replacement)
+    table.overwrite_partitions(rows(spark), including={f"day={TUESDAY}"})
+    assert content(table) == {"a": MONDAY, "d": None}
 
 
-def test_nothing_is_deleted_and_an_earlier_reader_keeps_its_rows(spark, table):
-    earlier, files, locations = table.read(), files_under(table.path), table.locations()
+def test_replaced_rows_and_drafts_leave_no_files(spark, table, tmp_path):
     table.overwrite(rows(spark, c=MONDAY))
-    assert values(earlier, "key") == ["a", "b"]
-    assert files.items() <= files_under(table.path).items()
-    assert table.unused_folders() == locations
-    assert values(spark.read.parquet(*table.locations()), "key") == ["c"]
+    assert content(table) == {"c": MONDAY}
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
 
 
 def test_a_write_that_stops_midway_changes_nothing(spark, table):
     with stop_before_publishing("table"), pytest.raises(SimulatedStop):
         table.overwrite(rows(spark, c=MONDAY))
+    failing = F.when(F.col("key") == "d", F.raise_error("lost")).otherwise(F.col("key"))
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite_partitions(rows(spark, c=MONDAY, d=TUESDAY).withColumn("key", failing))
     assert content(table) == {"a": MONDAY, "b": TUESDAY}
 
 
-def test_a_marked_batch_is_taken_once_per_source(spark, table):
-    batch = rows(spark, c=MONDAY)
-    marks = [Mark("one", 0), Mark("one", 0), Mark("other", 0)]
-    assert [table.append(batch, mark) for mark in marks] == [1, 0, 1]
+@pytest.mark.parametrize("step", [(Folder, "create_json"), (Table, "_replace"), (Folder, "move")])
+def test_a_rewrite_that_stops_after_its_draft_shows_whole_and_is_finished_later(spark, table, step):
+    with stop_after_first(*step), pytest.raises(SimulatedStop):
+        table.rewrite({f"day={MONDAY}"}, lambda old: rows(spark, c=MONDAY, d=TUESDAY, e=None))
+    reopened = Table(spark, table.path)
+    assert values(reopened.read(), "key") == ["b", "c", "d", "e"]
+    reopened.append(reopened.read({f"day={TUESDAY}"}).withColumn("key", F.upper("key")))
+    assert sorted(content(reopened)) == ["B", "D", "b", "c", "d", "e"]
 
 
-def test_a_rewrite_keeps_rows_appended_meanwhile(spark, table):
-    def change(stored):
-        Table(spark, table.path).append(rows(spark, late=MONDAY))
-        return stored.withColumn("key", F.upper("key"))
+def test_a_marked_batch_is_taken_once_per_source(spark, table):
+    batch = rows(spark, c=MONDAY, d=TUESDAY)
+    with stop_after_first(Folder, "move"), pytest.raises(SimulatedStop):
+        table.append(batch, Mark("one", 0))
+    for mark in (Mark("one", 0), Mark("one", 0), Mark("other", 0)):
+        table.append(batch, mark)
+    assert values(spark.read.parquet(table.path), "key") == ["a", "b", "c", "c", "d", "d"]
+
 
-    table.rewrite(None, change)
-    assert values(table.read(), "key") == ["A", "B", "late"]
+def test_what_a_stream_keeps_beside_its_table_does_not_grow(spark, table, tmp_path):
+    kept = []
+    for number in range(3):
+        table.append(rows(spark, c=MONDAY), Mark("stream", number))
+        kept.append(len(files_under(tmp_path)) - len(files_under(table.path)))
+    assert len(set(kept)) == 1
 
 
-def test_the_second_of_two_rewrites_of_the_same_rows_fails(spark, table):
+def test_a_rewrite_gives_way_to_rows_appended_meanwhile(spark, table):
     def change(stored):
-        Table(spark, table.path).overwrite(rows(spark, rival=MONDAY))
-        return stored
+        Table(spark, table.path).append(rows(spark, late=MONDAY))
+        return stored.withColumn("key", F.upper("key"))
 
     with pytest.raises(ConcurrentWriteError):
         table.rewrite(None, change)
-    assert content(table) == {"rival": MONDAY}
+    table.rewrite({f"day={TUESDAY}"}, change)
+    assert values(table.read(), "key") == ["B", "a", "late", "late"]
 
 
 def test_an_upsert_moves_a_row_and_rewrites_only_where_it_was(spark, table):
-    (tuesday,) = table.folders({f"day={TUESDAY}"})
+    tuesday = files_under(f"{table.path}/day={TUESDAY}")
     upsert(table, rows(spark, a=TUESDAY, c=TUESDAY), ["key"])
     assert content(table) == dict.fromkeys("abc", TUESDAY)
-    assert tuesday in table.folders()
+    assert tuesday.items() < files_under(table.path).items()
 
 
 def test_a_journal_finds_its_last_record_and_gives_out_no_number_twice(spark, tmp_path):

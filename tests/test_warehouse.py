@@ -76,17 +76,28 @@ LOADED = {
 }
 
 
-def test_a_load_inserts_new_ids_and_flags_chargebacks_once(stocked, feeds):
-    assert facts.load(stocked, feeds) == {"fct_transactions": 2}
+def test_a_load_inserts_new_ids_and_flags_chargebacks_once(spark, stocked, feeds):
     table = stocked.table("fct_transactions")
-    assert "transaction_date=2024-06-01" not in table.changed_partitions(since=1)
+    before = table.stamps()
+    assert facts.load(stocked, feeds) == {"fct_transactions": 2}
+    assert "transaction_date=2024-06-01" not in table.changed_partitions(since=before)
 
+    before = table.stamps()
     assert facts.load(stocked, feeds) == {"fct_transactions": 0}
-    assert table.changed_partitions(since=2) == set()
+    assert table.changed_partitions(since=before) == set()
     assert payments(stocked, "amount_usd", *FLAGS) == LOADED
     rejects = stocked.read("fct_transactions_rejects")
     assert by_key(rejects, "transaction_id", "currency_code") == {"too_wide": "€€"}
-    assert stocked.read("fct_transactions_staging").isEmpty()
+    assert spark.read.parquet(stocked.table("fct_transactions_staging").path).isEmpty()
+
+
+def test_the_preview_counts_any_difference_that_no_load_explains(spark):
+    changes = [{"fraud_score": 0.9}, {"channel": None}, {"fraud_decision": "held"}, {}]
+    silver = silver_of(spark, *(bronze_row(str(at), **row) for at, row in enumerate(changes)))
+    as_loaded = {"transaction_ts": NOON - timedelta(minutes=1)} | dict.fromkeys(FLAGS, True)
+    stored = frame(spark, [fact_row(str(at), **as_loaded) for at in range(4)], schemas.PAYMENT_FACT)
+    (day,) = dicts(staging.preview(silver, stored))
+    assert (day["loaded_rows"], day["conflicting_rows"]) == (4, 3)
 
 
 def test_loading_date_by_date_gives_the_same_table(stocked, feeds):
@@ -205,7 +216,7 @@ def test_views_are_read_by_name_and_drop_dates_that_leave_the_look_back(spark, s
     views.refresh_views(stocked, JULY)
     assert values(spark.table("mv_daily_kpis"), "transaction_date") == [date(2024, 6, 1), JULY]
     views.refresh_views(stocked, JULY + timedelta(days=90))
-    assert values(spark.table("mv_daily_kpis"), "transaction_date") == [JULY]
+    assert values(spark.newSession().table("mv_daily_kpis"), "transaction_date") == [JULY]
     assert files_under(stocked.table("fct_transactions").path) == files
 
 

@@ -18,6 +18,7 @@ from tillwatch.session import build_session
 
 log = logging.getLogger(__name__)
 
+# Without ``--output``, a command shows so many of its rows and says if there are more.
 ROWS_SHOWN = 50
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -34,16 +35,19 @@ def build_parser() -> argparse.ArgumentParser:
             _dashed(name), help=description.splitlines()[0], description=description
         )
         subcommand.set_defaults(run=run)
-        _session, *parameters = inspect.signature(run).parameters.values()
+        signature = inspect.signature(run)
+        _session, *parameters = signature.parameters.values()
         for parameter in parameters:
             subcommand.add_argument(f"--{_dashed(parameter.name)}", **_option(parameter))
+        if signature.return_annotation is DataFrame:
+            subcommand.add_argument("--output", dest="rows_to", help="a new folder for all rows")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if a quality gate or a task of a run failed."""
     options = vars(build_parser().parse_args(arguments))
-    run, master = options.pop("run"), options.pop("master")
+    run, master, rows_to = options.pop("run"), options.pop("master"), options.pop("rows_to", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     try:
@@ -53,6 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif rows_to:
+        result.write.parquet(rows_to)
     elif isinstance(result, DataFrame):
         result.show(ROWS_SHOWN, truncate=False)
     elif result is not None:

@@ -1,5 +1,5 @@
 """The jobs as a scheduler starts them: paths and plain values in, counts or a stream out.
 
-Every public function of a module here is a subcommand. An input path may hold plain Parquet or a
-table that another job stored.
+Every public function of a module here is a subcommand. Those that are declared to return a
+DataFrame get an ``--output`` option for it.
 """

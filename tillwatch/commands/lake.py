@@ -2,16 +2,17 @@
 
 import os
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.lake import bronze, compaction, enrichment, gold, schema_drift, silver, tokenization
 from tillwatch.lake.layout import LakePaths
 from tillwatch.quality import suites
 from tillwatch.scoring.profiles import PROFILE
 from tillwatch.sources import schemas
-from tillwatch.sources.table import Table, read_stored
+from tillwatch.sources.readers import read_files
+from tillwatch.sources.table import Table
 from tillwatch.streaming import landing
 from tillwatch.warehouse.catalog import Warehouse
 
@@ -23,13 +24,13 @@ def tokenize(spark: SparkSession, source: str, output: str):
     """Replace card numbers and names with tokens, keyed by $TILLWATCH_TOKEN_SECRET."""
     if not (secret := os.environ.get(SECRET_VARIABLE)):
         raise SystemExit(f"set {SECRET_VARIABLE}")
-    payments = read_stored(spark, source, schemas.GATEWAY_PAYMENT)
+    payments = read_files(spark, source, schemas.GATEWAY_PAYMENT)
     tokenization.write_tokenized(payments, output, secret)
 
 
-def discover_schema(spark: SparkSession, stream: str, lake: str):
+def discover_schema(spark: SparkSession, stream: str, lake: str) -> DataFrame:
     """Show how the fields that producers send drift, and extend the stored bronze schema."""
-    sent = read_stored(spark, stream, schemas.STREAM_RECORD)
+    sent = read_files(spark, stream, schemas.STREAM_RECORD)
     return schema_drift.discover_schema(sent, LakePaths(lake).bronze_schema)
 
 
@@ -63,9 +64,11 @@ def merge_new_files(
     silver.process_new_files(spark, source, output, quarantine, checkpoint, files_per_batch)
 
 
-def reprocess_window(spark: SparkSession, source: str, output: str, start: datetime, end: datetime):
+def reprocess_window(
+    spark: SparkSession, source: str, table: str, start: datetime, end: datetime
+) -> DataFrame:
     """Rebuild the silver dates that a window of bronze arrivals touches."""
-    return silver.reprocess_window(spark, source, output, start, end)
+    return silver.reprocess_window(spark, source, table, start, end)
 
 
 def enrich(
@@ -75,7 +78,7 @@ def enrich(
     paths = LakePaths(lake)
     enrichment.write_enriched(
         silver.read_silver(spark, paths.silver),
-        read_stored(spark, profiles, PROFILE),
+        read_files(spark, profiles, PROFILE),
         Warehouse(spark, warehouse).read("fct_chargebacks"),
         paths.enriched,
         since=enrichment.dispute_window_start(as_of) if as_of else None,
@@ -119,12 +122,11 @@ def check_quality(spark: SparkSession, lake: str, day: date):
     suites.enforce(suites.store_report(results, paths.quality_reports, day))
 
 
-def compact(spark: SparkSession, table: str, target_bytes: int = compaction.TARGET_FILE_BYTES):
-    """Rewrite the small files of a stored table as few large ones."""
-    compaction.compact(Table(spark, table), target_bytes)
-
-
-def list_folders(spark: SparkSession, table: str, unused: bool = False):
-    """List the Parquet folders that make up a stored table, or those that it no longer uses."""
-    stored = Table(spark, table)
-    return "\n".join(stored.unused_folders() if unused else stored.locations())
+def compact(
+    spark: SparkSession,
+    table: str,
+    target_bytes: int = compaction.TARGET_FILE_BYTES,
+    quiet_minutes: float = 30,
+):
+    """Rewrite a table's small files as large ones, in partitions that nobody is writing to."""
+    compaction.compact(Table(spark, table), target_bytes, timedelta(minutes=quiet_minutes))

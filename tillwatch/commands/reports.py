@@ -11,7 +11,8 @@ from tillwatch.lake.layout import LakePaths
 from tillwatch.reports import dashboards, finance
 from tillwatch.reports.slicers import Slicers
 from tillwatch.sources import schemas
-from tillwatch.sources.table import read_stored
+from tillwatch.sources.readers import read_files
+from tillwatch.sources.scratch import working_copies
 from tillwatch.warehouse.catalog import Warehouse
 
 
@@ -25,15 +26,28 @@ def export_dashboards(
     countries: Sequence[str] | None = None,
     reason_codes: Sequence[str] | None = None,
     risk_tiers: Sequence[str] | None = None,
+    user: str | None = None,
+    grants: str | None = None,
+    as_of: date | None = None,
 ):
-    """Write the figures of the three dashboards, from the stored views, to a new folder."""
+    """Write the figures of the three dashboards to a new folder: all, or what one user may see.
+
+    A user needs the grants, and the date as of which the views were refreshed.
+    """
     slicers = Slicers(first_date, last_date, channels, countries, reason_codes, risk_tiers)
-    dashboards.export(dashboards.visuals(Warehouse(spark, warehouse), slicers), output)
+    tables = Warehouse(spark, warehouse)
+    if user is None and grants is None:
+        return dashboards.export(dashboards.visuals(tables, slicers), output)
+    if not (user and grants and as_of):
+        raise SystemExit("give --user, --grants and --as-of together")
+    own = dashboards.views_for(tables, read_files(spark, grants, schemas.REPORT_GRANT), user, as_of)
+    with working_copies(spark) as keep:
+        return dashboards.export(dashboards.visuals_of(*map(keep, own), slicers), output)
 
 
 def export_for_user(spark: SparkSession, warehouse: str, grants: str, user: str, output: str):
     """Write the payments and chargebacks that one report user may see to a new folder."""
-    granted = read_stored(spark, grants, schemas.REPORT_GRANT)
+    granted = read_files(spark, grants, schemas.REPORT_GRANT)
     dashboards.export(dashboards.details_for(Warehouse(spark, warehouse), granted, user), output)
 
 

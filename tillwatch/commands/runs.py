@@ -2,24 +2,24 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.discovery import named_queries
 from tillwatch.lake.layout import LakePaths
 from tillwatch.plans import intraday, nightly
 from tillwatch.plans.backfill import run_backfill
 from tillwatch.sources import schemas
-from tillwatch.sources.table import read_stored
+from tillwatch.sources.readers import read_files
+from tillwatch.streaming.points import MetricPoints
 from tillwatch.warehouse.catalog import Warehouse
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None):
+def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run a named query on a data folder, and show its result or write it to a new folder."""
     queries = named_queries()
     if name not in queries:
         raise SystemExit(f"unknown query {name}; choose from {', '.join(queries)}")
-    result = queries[name](spark, data)
-    return result.write.parquet(output) if output else result
+    return queries[name](spark, data)
 
 
 def run_nightly(
@@ -33,26 +33,43 @@ def run_nightly(
     checkpoint: str | None = None,
     run_id: str | None = None,
     retry_seconds: float = nightly.FIRST_RETRY_DELAY.total_seconds(),
+    merchants: str | None = None,
+    card_bins: str | None = None,
+    profiles: str | None = None,
+    points: str | None = None,
 ):
     """Run the nightly chain from bronze to refreshed views.
 
-    With a checkpoint, only new files are read and changed dates redone. Repeat a run id to resume
-    that run.
+    With a checkpoint, only new files are read and changed dates redone. With merchants, card BINs
+    and profiles, it also refreshes the dimensions, enrichment, fraud scores and forecast. A failed
+    task is reported to the monitoring points. Repeat a run id to resume that run.
     """
+    reference = None
+    if merchants and card_bins and profiles:
+        syncs = read_files(spark, merchants, schemas.MERCHANT_SYNC)
+        prefixes = read_files(spark, card_bins, schemas.CARD_BIN)
+        reference = nightly.ReferenceFeeds(syncs, prefixes, profiles)
+    elif merchants or card_bins or profiles:
+        raise SystemExit("give --merchants, --card-bins and --profiles together")
     inputs = (
         day,
         source,
-        read_stored(spark, chargebacks, schemas.CHARGEBACK),
-        read_stored(spark, alerts, schemas.ALERT),
+        read_files(spark, chargebacks, schemas.CHARGEBACK),
+        read_files(spark, alerts, schemas.ALERT),
         LakePaths(lake),
         Warehouse(spark, warehouse),
         timedelta(seconds=retry_seconds),
+        reference,
     )
     if checkpoint:
         run = nightly.IncrementalRun(*inputs, checkpoint=checkpoint)
     else:
         run = nightly.NightlyRun(*inputs)
-    nightly.require_success(run.execute(run_id))
+    outcomes = run.execute(run_id)
+    if points:
+        failed = sum(outcome.status == "failed" for outcome in outcomes)
+        MetricPoints(spark, points).report("failed_tasks", failed)
+    nightly.require_success(outcomes)
 
 
 def run_intraday(spark: SparkSession, source: str, lake: str, warehouse: str, checkpoint: str):
@@ -60,6 +77,8 @@ def run_intraday(spark: SparkSession, source: str, lake: str, warehouse: str, ch
     intraday.catch_up(source, LakePaths(lake), Warehouse(spark, warehouse), checkpoint)
 
 
-def backfill(spark: SparkSession, source: str, lake: str, run_time: datetime | None = None):
+def backfill(
+    spark: SparkSession, source: str, lake: str, run_time: datetime | None = None
+) -> DataFrame:
     """Build silver and gold from raw payments and show the period's headline KPIs."""
     return run_backfill(spark, source, lake, run_time)

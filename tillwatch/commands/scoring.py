@@ -2,20 +2,20 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.scoring import features, feedback, rules
 from tillwatch.scoring.decisions import DecisionStore
 from tillwatch.scoring.models import ModelStore, retrain_boosted, retrain_logistic, train_live_model
 from tillwatch.scoring.profiles import PROFILE, profile_table, seed_profiles
 from tillwatch.sources import schemas
-from tillwatch.sources.table import read_stored
+from tillwatch.sources.readers import read_files
 from tillwatch.warehouse.catalog import Warehouse
 
 
 def seed_merchant_profiles(spark: SparkSession, source: str, table: str, dry_run: bool = False):
     """Load merchant syncs into the profile table that scoring looks up."""
-    feed = read_stored(spark, source, schemas.MERCHANT_SYNC)
+    feed = read_files(spark, source, schemas.MERCHANT_SYNC)
     return seed_profiles(feed, profile_table(spark, table), dry_run)
 
 
@@ -26,7 +26,7 @@ def score(
 
     Beside it go its components or, given a model store, the prediction of the model in service.
     """
-    tables, known = Warehouse(spark, warehouse), read_stored(spark, profiles, PROFILE)
+    tables, known = Warehouse(spark, warehouse), read_files(spark, profiles, PROFILE)
     payments = tables.read("fct_transactions")
     if models:
         inputs = features.with_context(payments, known, tables.read("dim_card_bins"))
@@ -46,7 +46,7 @@ def build_features(
     spark: SparkSession, warehouse: str, profiles: str, output: str, since: date | None = None
 ):
     """Store the model features of all loaded payments, or replace those from a date on."""
-    tables, known = Warehouse(spark, warehouse), read_stored(spark, profiles, PROFILE)
+    tables, known = Warehouse(spark, warehouse), read_files(spark, profiles, PROFILE)
     payments, card_bins = tables.read("fct_transactions"), tables.read("dim_card_bins")
     features.write_feature_table(payments, known, card_bins, output, since)
 
@@ -54,7 +54,7 @@ def build_features(
 def train_model(spark: SparkSession, warehouse: str, profiles: str, models: str):
     """Train the live fraud model on all labelled payments and put it in service."""
     payments = Warehouse(spark, warehouse).read("fct_transactions")
-    known = read_stored(spark, profiles, PROFILE)
+    known = read_files(spark, profiles, PROFILE)
     return train_live_model(payments, known, ModelStore(spark, models))
 
 
@@ -67,7 +67,7 @@ def train_batch_model(
     boosted: bool = False,
 ):
     """Train a logistic regression or boosted trees before a date, and judge them on the rest."""
-    tables, known = Warehouse(spark, warehouse), read_stored(spark, profiles, PROFILE)
+    tables, known = Warehouse(spark, warehouse), read_files(spark, profiles, PROFILE)
     payments, store = tables.read("fct_transactions"), ModelStore(spark, models)
     if boosted:
         retrain_boosted(payments, known, tables.read("dim_card_bins"), store, holdout_from)
@@ -77,8 +77,10 @@ def train_batch_model(
 
 def retrain_model(
     spark: SparkSession, warehouse: str, profiles: str, models: str, holdout_from: date
-):
+) -> DataFrame:
     """Retrain on labels corrected by reviews and chargebacks, and promote the model if better."""
+    tables = Warehouse(spark, warehouse)
     names = "fct_transactions", "fct_fraud_alerts", "fct_chargebacks"
-    inputs = *map(Warehouse(spark, warehouse).read, names), read_stored(spark, profiles, PROFILE)
-    return feedback.retrain_with_feedback(*inputs, ModelStore(spark, models), holdout_from)
+    inputs = *map(tables.read, names), read_files(spark, profiles, PROFILE)
+    store, card_bins = ModelStore(spark, models), tables.read("dim_card_bins")
+    return feedback.retrain_with_feedback(*inputs, store, holdout_from, card_bins)

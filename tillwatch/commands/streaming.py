@@ -1,7 +1,7 @@
 """Commands on the live stream.
 
 A ``stream_`` command runs at the interval ``every``, such as "2 seconds"; without one it catches
-up and stops.
+up and stops. Only ``stream_score`` follows changes of the profiles; the others work on a copy.
 """
 
 from datetime import date
@@ -17,8 +17,8 @@ from tillwatch.scoring.models import ModelStore
 from tillwatch.scoring.profiles import PROFILE, profile_table
 from tillwatch.scoring.rules import by_rules
 from tillwatch.sources import schemas
-from tillwatch.sources.readers import stream_files
-from tillwatch.sources.table import read_stored
+from tillwatch.sources.readers import read_files, stream_files
+from tillwatch.sources.scratch import materialize
 from tillwatch.streaming import (
     alarms,
     dead_letters,
@@ -31,6 +31,8 @@ from tillwatch.streaming import (
     velocity,
 )
 from tillwatch.streaming.chargebacks import start_matching
+from tillwatch.streaming.points import MetricPoints
+from tillwatch.warehouse.catalog import Warehouse
 
 
 def publish(spark: SparkSession, source: str, stream: str, shards: int = records.SHARDS):
@@ -67,16 +69,35 @@ def stream_score(
     checkpoint: str,
     every: str | None = None,
     models: str | None = None,
+    points: str | None = None,
 ):
     """Decide on live payments, by the rules or a stored model, and queue the unusable records."""
     stores = profile_table(spark, profiles), DecisionStore(spark, decisions)
     method = ModelStore(spark, models).load().score if models else by_rules
-    return scorer.start_scoring(_records(spark, stream), *stores, queue, checkpoint, every, method)
+    inputs = _records(spark, stream), *stores, queue, checkpoint, every, method
+    return scorer.start_scoring(*inputs, points=MetricPoints(spark, points) if points else None)
 
 
-def drain_dead_letters(spark: SparkSession, queue: str, lake: str):
+def stream_score_with_history(
+    spark: SparkSession,
+    stream: str,
+    profiles: str,
+    warehouse: str,
+    models: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+):
+    """Score each live payment with a stored model that also knows the card's recent payments."""
+    known = read_files(spark, profiles, PROFILE), Warehouse(spark, warehouse).read("dim_card_bins")
+    inputs = _records(spark, stream), *map(materialize, known), ModelStore(spark, models)
+    return scorer.start_card_aware_scoring(*inputs, output, checkpoint, every)
+
+
+def drain_dead_letters(spark: SparkSession, queue: str, lake: str, points: str | None = None):
     """Move newly queued dead letters to the lake's failed transactions."""
-    return dead_letters.drain(spark, queue, LakePaths(lake).failed_transactions)
+    reported = MetricPoints(spark, points) if points else None
+    return dead_letters.drain(spark, queue, LakePaths(lake).failed_transactions, reported)
 
 
 def stream_alerts(
@@ -89,20 +110,15 @@ def stream_alerts(
     threshold: Decimal = policy.ALERT_ABOVE,
 ):
     """Raise one alert for each live payment that scores above the threshold."""
-    inputs = _records(spark, stream), read_stored(spark, profiles, PROFILE)
+    inputs = _records(spark, stream), materialize(read_files(spark, profiles, PROFILE))
     return scorer.start_alerting(*inputs, output, checkpoint, every, threshold)
 
 
 def stream_dedup(
-    spark: SparkSession,
-    stream: str,
-    output: str,
-    checkpoint: str,
-    every: str | None = None,
-    horizon: str | None = None,
+    spark: SparkSession, stream: str, output: str, checkpoint: str, every: str | None = None
 ):
-    """Pass each live payment on once. Ids are remembered for good, or for a horizon of time."""
-    return dedup.start_deduplication(_records(spark, stream), output, checkpoint, every, horizon)
+    """Pass each live payment on once, however late it is repeated."""
+    return dedup.start_deduplication(_records(spark, stream), output, checkpoint, every)
 
 
 def stream_velocity(
@@ -140,11 +156,10 @@ def stream_scorer_metrics(
     output: str,
     checkpoint: str,
     every: str | None = None,
-    max_delay: str | None = None,
 ):
     """Keep the scorer's throughput, errors, decisions and lag in five-minute windows."""
-    inputs = _records(spark, stream), read_stored(spark, profiles, PROFILE)
-    return monitoring.start_scorer_metrics(*inputs, output, checkpoint, every, max_delay)
+    inputs = _records(spark, stream), materialize(read_files(spark, profiles, PROFILE))
+    return monitoring.start_scorer_metrics(*inputs, output, checkpoint, every)
 
 
 def stream_metrics(
@@ -153,16 +168,15 @@ def stream_metrics(
     output: str,
     checkpoint: str,
     every: str | None = None,
-    max_delay: str | None = None,
 ):
     """Roll monitoring points up into five-minute sums, maxima and percentiles."""
     measured = stream_files(spark, points, schemas.METRIC_POINT)
-    return monitoring.start_metric_windows(measured, output, checkpoint, every, max_delay)
+    return monitoring.start_metric_windows(measured, output, checkpoint, every)
 
 
-def check_alarms(spark: SparkSession, points: str):
+def check_alarms(spark: SparkSession, points: str) -> DataFrame:
     """Show the alarms that the monitoring points have raised, the latest first."""
-    raised = alarms.alarms(read_stored(spark, points, schemas.METRIC_POINT))
+    raised = alarms.alarms(read_files(spark, points, schemas.METRIC_POINT))
     return raised.orderBy("raised_at", ascending=False)
 
 

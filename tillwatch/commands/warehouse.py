@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources import schemas
-from tillwatch.sources.table import read_stored
+from tillwatch.sources.readers import read_files
 from tillwatch.warehouse import dimensions, facts, merchants, views
 from tillwatch.warehouse.catalog import Warehouse
 
@@ -14,7 +14,7 @@ from tillwatch.warehouse.catalog import Warehouse
 def import_table(spark: SparkSession, warehouse: str, name: str, source: str):
     """Fill a warehouse table with rows exported from another warehouse."""
     tables = Warehouse(spark, warehouse)
-    return tables.import_rows(name, read_stored(spark, source, tables.table(name).schema()))
+    return tables.import_rows(name, read_files(spark, source, tables.table(name).schema()))
 
 
 def load(
@@ -29,28 +29,28 @@ def load(
 ):
     """Load silver payments, chargebacks and alerts into the chosen fact tables."""
     feeds = facts.Feeds(
-        read_stored(spark, payments, schemas.SILVER) if payments else None,
-        read_stored(spark, chargebacks, schemas.CHARGEBACK) if chargebacks else None,
-        read_stored(spark, alerts, schemas.ALERT) if alerts else None,
+        read_files(spark, payments, schemas.SILVER) if payments else None,
+        read_files(spark, chargebacks, schemas.CHARGEBACK) if chargebacks else None,
+        read_files(spark, alerts, schemas.ALERT) if alerts else None,
     )
     return facts.load(Warehouse(spark, warehouse), feeds, dates, tables, dry_run)
 
 
-def flag_chargebacks(spark: SparkSession, warehouse: str, chargebacks: str):
+def flag_chargebacks(spark: SparkSession, warehouse: str, chargebacks: str) -> DataFrame:
     """Mark loaded payments that have been charged back since, and show what changed."""
-    feed = read_stored(spark, chargebacks, schemas.CHARGEBACK)
+    feed = read_files(spark, chargebacks, schemas.CHARGEBACK)
     return facts.flag_chargebacks(Warehouse(spark, warehouse), feed)
 
 
 def merge_merchants(spark: SparkSession, warehouse: str, source: str):
     """Merge merchant syncs into the versioned merchant dimension."""
-    feed = read_stored(spark, source, schemas.MERCHANT_SYNC)
+    feed = read_files(spark, source, schemas.MERCHANT_SYNC)
     return merchants.merge_syncs(Warehouse(spark, warehouse), feed)
 
 
 def reload_card_bins(spark: SparkSession, warehouse: str, source: str):
     """Replace the card BIN dimension with a delivered list."""
-    feed = read_stored(spark, source, schemas.CARD_BIN)
+    feed = read_files(spark, source, schemas.CARD_BIN)
     return dimensions.reload_card_bins(Warehouse(spark, warehouse), feed)
 
 
@@ -64,7 +64,7 @@ def refresh_views(spark: SparkSession, warehouse: str, as_of: date):
     return views.refresh_views(Warehouse(spark, warehouse), as_of)
 
 
-def sql(spark: SparkSession, warehouse: str, statement: str):
+def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Answer a SQL query over the warehouse's tables and views."""
     Warehouse(spark, warehouse).register()
     return spark.sql(statement)

@@ -2,72 +2,76 @@
 
 import logging
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import instant
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialize
-from tillwatch.sources.table import Table, partition_of
+from tillwatch.sources.scratch import materialized
+from tillwatch.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 # Compacted files hold between one and two times this much.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_COMPACTED = "compacted-"
+# A partition is left alone while its files average this share of the target, so that one small
+# file does not cause many large ones to be rewritten.
+GOOD_ENOUGH = 0.75
 
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold the same number of rows. The table is unchanged."""
 
 
-def file_inventory(table: Table, folders: Collection[str] | None = None) -> DataFrame:
-    """Files and bytes per partition, and whether all of its files came from one compaction."""
-    files = table.files(table.folders() if folders is None else folders)
-    first, last = F.min("folder"), F.max("folder")
-    return files.groupBy(*table.partition_by).agg(
-        F.count("*").alias("files"),
-        F.sum("length").alias("bytes"),
-        ((first == last) & first.startswith(f"commit={_COMPACTED}")).alias("compacted"),
-    )
+def file_inventory(table: Table) -> DataFrame:
+    """Files and bytes per partition, and when its newest file was written."""
+    figures = F.count("*").alias("files"), F.sum("length").alias("bytes")
+    newest = F.max("modificationTime").alias("last_written")
+    return table.files().groupBy(*table.partition_by).agg(*figures, newest)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str]:
-    """Merge each partition's small files into files of the target size, and name the partitions.
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, quiet_for: timedelta | None = None
+) -> set[str]:
+    """Rewrite the partitions of small files as files of the target size, and name them.
 
-    The old files stay in force until each partition's row count has been verified. Files that a
-    stream adds in the meantime are left for the next time. A table without partitions counts as
-    a single one.
+    The old files give way only after each partition's row count has been verified. A table without
+    partitions counts as a single one. Behind a running stream, give ``quiet_for`` to leave out
+    the partitions that it has written to within that time.
     """
-    keys, folders = table.partition_by, _folders_of_small_files(table, target_bytes)
+    is_due = F.lit(True)
+    if quiet_for:
+        is_due = F.col("last_written") < instant(datetime.now(UTC) - quiet_for)
+    is_small = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * GOOD_ENOUGH * target_bytes)
     wanted = F.greatest(F.floor(F.col("bytes") / target_bytes), F.lit(1))
-    plan = materialize(
-        file_inventory(table, folders)
-        .withColumn("wanted", wanted)
-        .where((F.col("files") > F.col("wanted")) & ~F.col("compacted"))
-    )
-    partitions = table.partitions_of(plan)
-    if not partitions:
-        return partitions
-
-    folders = [folder for folder in folders if partition_of(folder) in partitions]
-    old = table.read_folders(folders)
-    draft = table.draft(_one_task_per_file(old, plan, keys, target_bytes), label=_COMPACTED)
-
-    new = table.read_folders(draft.folders, draft.schema)
-    if not old.groupBy(*keys).count().subtract(new.groupBy(*keys).count()).isEmpty():
-        raise CompactionError(f"row counts differ after compacting {table.path}")
-    table.publish(draft, replacing=folders)
-    log.info("Compacted %d partitions of %s", len(partitions), table.path)
-    return partitions
-
-
-def _folders_of_small_files(table: Table, target_bytes: int) -> list[str]:
-    """Leaving the others alone means that a growing partition is not rewritten over and over."""
-    sizes = table.files(table.folders()).groupBy("folder").agg(F.avg("length").alias("mean_bytes"))
-    return [row.folder for row in sizes.where(F.col("mean_bytes") < target_bytes).collect()]
+    compacted = set()
+    # Tiny files are mostly overhead, so the first merge may come out smaller than it was planned.
+    while True:
+        inventory = file_inventory(table.create()).where(is_due & is_small)
+        with materialized(table.spark, inventory.withColumn("wanted", wanted)) as plan:
+            if not (partitions := table.partitions_of(plan)):
+                log.info("Compacted %d partitions of %s", len(compacted), table.path)
+                return compacted
+            _merge_files(table, partitions, plan, target_bytes)
+        compacted |= partitions
+        is_due = table.partition_name().isin(list(partitions))
+
+
+def _merge_files(table: Table, partitions: set[str], plan: DataFrame, target_bytes: int) -> None:
+    keys = table.partition_by
+
+    def verify(copy: DataFrame) -> None:
+        old, new = (rows.groupBy(*keys).count() for rows in (table.read(partitions), copy))
+        if not old.subtract(new).isEmpty():
+            raise CompactionError(f"row counts differ after compacting {table.path}")
+
+    distribute = partial(_one_task_per_file, plan=plan, keys=keys, target_bytes=target_bytes)
+    table.rewrite(partitions, lambda stored: stored, verify, distribute)
 
 
 def _one_task_per_file(

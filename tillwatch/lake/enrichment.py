@@ -41,11 +41,11 @@ def enrich(
     """Each silver row, or each from ``since`` on, with profile, chargebacks and card velocity."""
     if since:
         # The first days' velocity needs the week before them.
-        lead_in = timedelta(days=policy.VELOCITY_DAYS)
-        silver = silver.where(F.col("transaction_date") >= since - lead_in)
+        first = F.date_sub(F.lit(since.isoformat()), policy.VELOCITY_DAYS)
+        silver = silver.where(F.col("transaction_date") >= first)
     payments = with_trailing_counts(silver, "card_token", "transaction_ts", policy.VELOCITY_HOURS)
     if since:
-        payments = payments.where(F.col("transaction_date") >= since)
+        payments = payments.where(F.col("transaction_date") >= since.isoformat())
     profiled = lookup(payments, profiles.select("merchant_id", *PROFILE_COLUMNS), ["merchant_id"])
     return _with_totals(profiled, chargeback_totals(silver, chargebacks))
 

@@ -7,6 +7,7 @@ class LakePaths:
     def __init__(self, root: str):
         self.bronze = f"{root}/bronze"
         self.conformed = f"{root}/bronze/transactions_conformed"
+        self.streamed = f"{root}/bronze/transactions_streamed"
         self.failed_transactions = f"{root}/bronze/transactions_failed"
         self.silver = f"{root}/silver/transactions_clean"
         self.quarantine = f"{root}/silver/quarantine"

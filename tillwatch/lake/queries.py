@@ -8,7 +8,8 @@ from tillwatch import policy
 from tillwatch.dataset import RUN_TIME, Dataset
 from tillwatch.lake import bronze, cleaning, enrichment, gold, schema_drift, silver, tokenization
 from tillwatch.lake.layout import LakePaths
-from tillwatch.sources.scratch import materialize, new_workspace
+from tillwatch.sources.schemas import BRONZE
+from tillwatch.sources.scratch import materialized, new_workspace
 from tillwatch.streaming import landing
 
 # Public, so fit only for invented card numbers. The command line takes no default secret.
@@ -28,7 +29,7 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invalid bronze rows with their reasons; returns them as written."""
     lake = _new_lake(spark)
     silver.write_quarantine(Dataset(spark, data_dir).bronze, lake.quarantine)
-    return silver.quarantine_table(spark, lake.quarantine).read().drop("arrival_date")
+    return silver.quarantine_table(spark, lake.quarantine).read().select(*BRONZE.names, "reason")
 
 
 def silver_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +62,24 @@ def bronze_json_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = new_workspace(spark, "checkpoint")
     landing.start_landing(records, lake.bronze, checkpoint, every=None).awaitTermination()
     landed = landing.read_landed(spark, lake.bronze)
-    return bronze.conform_landed(landed, lake.conformed).read().drop("arrival_ts")
+    conformed = bronze.conform_landed(landed, lake.conformed).read()
+    return conformed.drop("arrival_ts", "decode_error", "payload_b64")
 
 
 def tokenize_cards(spark: SparkSession, data_dir: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """Store gateway payments with tokens for card numbers and names; returns them as written."""
     payments = Dataset(spark, data_dir).read("gateway_payments")
-    return tokenization.write_tokenized(payments, new_workspace(spark, "tokenized"), secret).read()
+    table = tokenization.write_tokenized(payments, f"{new_workspace(spark, 'lake')}/tokens", secret)
+    return table.read().drop("received_date")
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver with merchant profile, chargebacks and card velocity; returns the additions."""
     data = Dataset(spark, data_dir)
-    enriched = enrichment.write_enriched(
-        materialize(data.silver), data.profiles, data.chargebacks, _new_lake(spark).enriched
-    )
+    with materialized(spark, data.silver) as payments:
+        enriched = enrichment.write_enriched(
+            payments, data.profiles, data.chargebacks, _new_lake(spark).enriched
+        )
     return enriched.read().select(
         "transaction_id",
         "transaction_ts",

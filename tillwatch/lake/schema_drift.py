@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import payloads
 from tillwatch.functions.times import utc_date
-from tillwatch.lake.bronze import FIELDS_PER_WARNING
+from tillwatch.lake.bronze import report_fields
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.merge import new_rows
 from tillwatch.operators.projection import with_settled_columns
@@ -79,7 +79,8 @@ def drift_report(observed: DataFrame) -> DataFrame:
 def discover_schema(records: DataFrame, schema_path: str) -> DataFrame:
     """Report drift and add new fields, with their commonest type, to the stored schema.
 
-    Fields that are no longer sent are logged but stay, since older files still hold them.
+    Fields that are no longer sent stay, since older files still hold them. They are logged, and
+    listed in a table beside the schema whose name ends in ``_removed_fields``.
     """
     spark = records.sparkSession
     report = drift_report(materialize(observed_fields(records)))
@@ -92,7 +93,6 @@ def discover_schema(records: DataFrame, schema_path: str) -> DataFrame:
     log.info("Added %d fields to the stored bronze schema", new_count)
 
     still_sent = report.where(F.col("last_seen") == report.agg(F.max("last_seen")).scalar())
-    gone = new_rows(stored.read(), still_sent, ["field_name"]).orderBy("field_name")
-    for field in gone.take(FIELDS_PER_WARNING):
-        log.warning("Field %s is no longer sent; it stays in the stored schema", field.field_name)
+    gone = new_rows(stored.read(), still_sent, ["field_name"])
+    report_fields(gone, f"{stored.path}_removed_fields", "no longer sent")
     return report

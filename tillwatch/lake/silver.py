@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import instant, utc_date
 from tillwatch.lake import cleaning
-from tillwatch.lake.bronze import read_bronze
+from tillwatch.lake.bronze import TRACED, read_bronze, read_json_lines, stream_bronze
 from tillwatch.operators.merge import upsert
+from tillwatch.operators.sieve import maybe_among
 from tillwatch.session import side_by_side
 from tillwatch.sources import schemas
-from tillwatch.sources.readers import stream_files
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, materialized
 from tillwatch.sources.table import Mark, Table
 from tillwatch.streaming.batches import start_batches
 
@@ -42,7 +42,7 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
     """The invalid bronze rows with their ``reason``, partitioned by ``arrival_date``."""
-    schema = schemas.schema_of(schemas.BRONZE, reason=schemas.STRING, arrival_date=schemas.DATE)
+    schema = schemas.schema_of(TRACED, reason=schemas.STRING, arrival_date=schemas.DATE)
     return Table(spark, path, schema, partition_by=["arrival_date"])
 
 
@@ -62,16 +62,24 @@ def bronze_to_silver(
     """Clean all of the input and replace the silver dates that it covers.
 
     The input must hold every row of those dates. To add one delivery to dates that are already
-    stored, use ``process_new_files``.
+    stored, use ``process_new_files``. A payment that moves to another date leaves its old one,
+    even if nothing else is written there.
     """
-    bronze = read_bronze(spark, input_path, file_format)
+    if file_format == "json":
+        bronze = read_json_lines(spark, input_path, f"{quarantine_path.rstrip('/')}_dropped_fields")
+    else:
+        bronze = read_bronze(spark, input_path)
     cleaned = cleaning.clean(bronze, run_time or datetime.now(UTC))
+    silver = silver_table(spark, output_path)
+    before = silver.stamps()
     written, quarantined, landed = side_by_side(
         spark,
-        lambda: silver_table(spark, output_path).overwrite_partitions(cleaned),
+        lambda: silver.overwrite_partitions(cleaned),
         lambda: write_quarantine(bronze, quarantine_path),
         bronze.count,
     )
+    if before and (untouched := before.keys() - silver.changed_partitions(before)):
+        _remove_losing_copies(silver, untouched, bronze)
     counts = SilverCounts(landed, landed - quarantined, quarantined, written)
     log.info("Bronze to silver: %s", counts)
     return counts
@@ -84,6 +92,7 @@ def process_new_files(
     quarantine_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    run_time: datetime | None = None,
 ) -> None:
     """Merge the bronze files that earlier runs with this checkpoint have not seen, then stop.
 
@@ -92,19 +101,18 @@ def process_new_files(
     """
     silver, quarantine = silver_table(spark, output_path), quarantine_table(spark, quarantine_path)
 
-    def merge(delivery: DataFrame, mark: Mark) -> None:
-        copies = cleaning.normalize(cleaning.valid_copies(delivery), datetime.now(UTC))
-        upsert(silver, copies, ["transaction_id"], cleaning.first_normalized_copies, mark)
+    def merge(delivery: DataFrame) -> None:
+        copies = cleaning.normalize(cleaning.valid_copies(delivery), run_time or datetime.now(UTC))
+        upsert(silver, copies, ["transaction_id"], cleaning.first_normalized_copies)
 
     def write(delivery: DataFrame, mark: Mark) -> None:
         side_by_side(
-            spark,
-            lambda: merge(delivery, mark),
-            lambda: quarantine.append(_quarantined(delivery), mark),
+            spark, lambda: merge(delivery), lambda: quarantine.append(_quarantined(delivery), mark)
         )
 
-    files = stream_files(spark, input_path, schemas.BRONZE, files_per_batch)
-    start_batches(files, write, [silver, quarantine], checkpoint).awaitTermination()
+    silver.create()
+    files = stream_bronze(spark, input_path, files_per_batch)
+    start_batches(files, write, checkpoint).awaitTermination()
 
 
 def reprocess_window(
@@ -119,8 +127,7 @@ def reprocess_window(
 
     Returns per date the window's rows and the date's rows and volume after the rebuild.
     """
-    copies = cleaning.valid_copies(read_bronze(spark, input_path))
-    copies = copies.withColumn("transaction_date", utc_date("paid_at"))
+    copies = _dated_copies(read_bronze(spark, input_path))
     arrival = F.col("arrival_ts")
     touched = materialize(
         copies.where((arrival >= instant(start)) & (arrival < instant(end)))
@@ -128,20 +135,12 @@ def reprocess_window(
         .agg(F.count("*").alias("window_rows"))
     )
 
-    # Whole rows are shuffled for the touched dates only. From other dates, a payment's earliest
-    # time is enough to tell that its winning copy lies there.
-    candidates = cleaning.first_copies(copies.join(touched, "transaction_date", "left_semi"))
-    elsewhere = (
-        copies.join(touched, "transaction_date", "left_anti")
-        .groupBy("transaction_id")
-        .agg(F.min("paid_at").alias("rival_ts"))
-    )
-    winners = candidates.join(elsewhere, "transaction_id", "left").where(
-        F.col("rival_ts").isNull() | (F.col("paid_at") < F.col("rival_ts"))
-    )
     silver = silver_table(spark, output_path)
     dates = silver.partitions_of(touched)
-    silver.overwrite_partitions(cleaning.normalize(winners, run_time or datetime.now(UTC)), dates)
+    best_there = cleaning.first_copies(copies.where(silver.partition_name().isin(list(dates))))
+    with materialized(spark, best_there) as candidates:
+        winners = cleaning.normalize(_unbeaten(candidates, copies), run_time or datetime.now(UTC))
+        silver.overwrite_partitions(winners, dates)
 
     rebuilt = (
         silver.read(dates)
@@ -151,5 +150,29 @@ def reprocess_window(
     return touched.join(rebuilt, "transaction_date", "left").fillna(0)
 
 
+def _dated_copies(bronze: DataFrame) -> DataFrame:
+    return cleaning.valid_copies(bronze).withColumn("transaction_date", utc_date("paid_at"))
+
+
+def _unbeaten(candidates: DataFrame, copies: DataFrame) -> DataFrame:
+    """The candidates without an earlier copy. Other payments' copies are not shuffled."""
+    rivals = maybe_among(copies, candidates.select("transaction_id"))
+    earliest = rivals.groupBy("transaction_id").agg(F.min("paid_at").alias("paid_at"))
+    return candidates.join(earliest, ["transaction_id", "paid_at"], "left_semi")
+
+
+def _remove_losing_copies(silver: Table, untouched: set[str], bronze: DataFrame) -> None:
+    """Take the input's payments off the dates on which none of them has won."""
+    losers = _dated_copies(bronze).where(silver.partition_name().isin(list(untouched)))
+    key = ["transaction_id", "transaction_date"]
+    with materialized(silver.spark, losers.select(key).distinct()) as lost:
+        stale = silver.read(silver.partitions_of(lost)).join(lost, key, "left_semi")
+        if dates := silver.partitions_of(stale):
+            silver.rewrite(dates, lambda rows: rows.join(lost, key, "anti").select(rows.columns))
+
+
 def _quarantined(bronze: DataFrame) -> DataFrame:
-    return cleaning.invalid_rows(bronze).withColumn("arrival_date", utc_date("arrival_ts"))
+    """The invalid rows. A record that could not be decoded has that as its reason."""
+    invalid = cleaning.invalid_rows(bronze.to(TRACED))
+    reason = F.coalesce("decode_error", "reason")
+    return invalid.withColumns({"reason": reason, "arrival_date": utc_date("arrival_ts")})

@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.cards import BIN_DIGITS, card_digits
+from tillwatch.functions.cards import BIN_DIGITS, card_digits, is_card_number
+from tillwatch.functions.times import utc_date
+from tillwatch.operators.merge import upsert
 from tillwatch.sources.readers import literal_rows
 from tillwatch.sources.schemas import BINARY, schema_of
 from tillwatch.sources.table import Table
@@ -49,18 +51,24 @@ def tokenize(payments: DataFrame, secret: str) -> DataFrame:
 
 
 def assert_no_card_numbers(tokenized: DataFrame) -> None:
-    """Raise if anything derived from a card or name holds thirteen digits in a row."""
-    shown = F.translate(F.concat_ws("|", *_TOKEN_COLUMNS), " -", "")
-    if leaks := tokenized.where(shown.rlike("[0-9]{13}")).count():
+    """Raise if any text column is a card number, or a token holds thirteen digits in a row."""
+    texts = F.array(*(name for name, kind in tokenized.dtypes if kind == "string"))
+    tokens = F.translate(F.concat_ws("|", *_TOKEN_COLUMNS), " -", "")
+    shows_number = F.exists(texts, is_card_number) | tokens.rlike("[0-9]{13}")
+    if leaks := tokenized.where(shows_number).count():
         raise RawCardNumberError(f"{leaks} tokenised rows show a card number")
 
 
 def write_tokenized(payments: DataFrame, output_path: str, secret: str) -> Table:
-    """Store tokenised payments. The written files are checked before readers can see them."""
-    table = Table(payments.sparkSession, output_path)
-    draft = table.draft(tokenize(payments, secret))
-    assert_no_card_numbers(table.read_folders(draft.folders, draft.schema))
-    table.publish(draft, replacing=table.folders())
+    """Add a delivery to the tokenised payments, which are stored by ``received_date``.
+
+    Payments that come again, with the same id and time, replace their earlier rows; all others
+    stay. The delivery is checked first, so that a stray card number never reaches a file.
+    """
+    tokenized = tokenize(payments, secret).withColumn("received_date", utc_date("received_ts"))
+    assert_no_card_numbers(tokenized)
+    table = Table(payments.sparkSession, output_path, partition_by=["received_date"])
+    upsert(table, tokenized, ["received_date", "received_ts", "transaction_id"])
     return table
 
 

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.joins import lookup
-from tillwatch.sources.scratch import materialized
-from tillwatch.sources.table import Mark, Table
+from tillwatch.operators.sieve import maybe_among
+from tillwatch.sources.scratch import working_copies
+from tillwatch.sources.table import Table
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -19,36 +20,37 @@ def upsert(
     incoming: DataFrame,
     key: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame] | None = None,
-    mark: Mark | None = None,
 ) -> int:
     """Merge rows into a table, rewriting only the partitions that hold one of their keys.
 
-    ``resolve`` reduces stored and incoming rows together to one row per key. Without it,
-    ``incoming`` must have one row per key, which replaces the stored one. A row may move to
-    another partition. Returns the number of rows written.
+    ``resolve`` reduces stored and incoming rows together to one row per key. Without it, a key's
+    incoming rows replace its stored ones. A row may move to another partition, and repeating a
+    merge changes nothing. Returns the number of rows written.
 
-    The stored keys that come again are set aside first. While they are few, the other stored rows
-    are copied without being sorted or shuffled by key.
+    The stored keys that come again are set aside first, without a shuffle of all the others.
+    While they are few, the rest of their partitions is copied without being sorted by key.
     """
-    if table.has(mark):
-        return 0
-    if not table.folders():
-        return table.append(resolve(incoming) if resolve else incoming, mark)
+    if not table.is_written():
+        return table.append(resolve(incoming) if resolve else incoming)
 
-    with materialized(table.spark, _repeated_keys(table, incoming, key)) as repeated:
+    with working_copies(table.spark) as keep:
+        incoming = keep(incoming)
+        repeated = keep(_repeated_keys(table, incoming, key))
 
         def merge(stored: DataFrame) -> DataFrame:
             rivals = lookup(stored, repeated.select(*key), key, "left_semi")
             winners = resolve(rivals.unionByName(incoming)) if resolve else incoming
             return new_rows(stored, repeated, key).unionByName(winners)
 
-        return table.rewrite(table.partitions_of(repeated), merge, mark)
+        return table.rewrite(table.partitions_of(repeated), merge)
 
 
 def _repeated_keys(table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key and partition of each stored row whose key is among the incoming ones."""
     beyond_key = [name for name in table.partition_by if name not in key]
-    key_tells_partition = table.partition_by and not beyond_key
-    stored = table.read(table.partitions_of(incoming) if key_tells_partition else None)
+    if beyond_key:
+        stored = maybe_among(table.read(), incoming.select(*key))
+    else:
+        stored = table.read(table.partitions_of(incoming))
     incoming_keys = incoming.select(*key).distinct()
     return lookup(stored.select(*key, *beyond_key), incoming_keys, key, "left_semi")

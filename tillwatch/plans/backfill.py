@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.lake import bronze, gold, silver
 from tillwatch.lake.layout import LakePaths
-from tillwatch.streaming import landing
 
 
 def run_backfill(
@@ -21,12 +20,12 @@ def run_backfill(
 
 def silver_from_stream(
     records: DataFrame, lake_root: str, checkpoint: str, run_time: datetime | None = None
-) -> silver.SilverCounts:
-    """Land what the stream holds, type all landed payloads and clean them into silver.
+) -> None:
+    """Type the records that are new since the last call, and merge them into silver.
 
-    A corrupt record ends in quarantine, as a row that lacks every required value.
+    A corrupt record ends in quarantine with its sequence number, its payload and what is wrong.
     """
     spark, lake = records.sparkSession, LakePaths(lake_root)
-    landing.start_landing(records, lake.bronze, checkpoint, every=None).awaitTermination()
-    bronze.conform_landed(landing.read_landed(spark, lake.bronze), lake.conformed)
-    return silver.bronze_to_silver(spark, lake.conformed, lake.silver, lake.quarantine, run_time)
+    bronze.start_conforming(records, lake.streamed, f"{checkpoint}/typed").awaitTermination()
+    paths = lake.streamed, lake.silver, lake.quarantine, f"{checkpoint}/files"
+    silver.process_new_files(spark, *paths, run_time=run_time)

@@ -13,18 +13,18 @@ from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwatch.functions.times import instant
-from tillwatch.lake import gold, silver
-from tillwatch.lake.bronze import read_bronze
+from tillwatch.lake import enrichment, gold, silver
+from tillwatch.lake.bronze import count_arrivals
 from tillwatch.lake.layout import LakePaths
 from tillwatch.policy import NIGHTLY_RUN_HOUR
 from tillwatch.quality import suites
+from tillwatch.reports.finance import monthly_forecast
+from tillwatch.scoring.profiles import profile_table, seed_profiles
 from tillwatch.sources.files import Folder
 from tillwatch.sources.schemas import BIGINT, INT, SILVER, STRING, schema_of
 from tillwatch.sources.table import Table
-from tillwatch.warehouse import facts, views
+from tillwatch.warehouse import dimensions, facts, merchants, views
 from tillwatch.warehouse.catalog import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,14 @@ class Outcome(NamedTuple):
     row_count: int | None
 
 
+class ReferenceFeeds(NamedTuple):
+    """The merchant syncs and the card BIN list, and where the scorer's profiles are stored."""
+
+    merchants: DataFrame
+    card_bins: DataFrame
+    profiles_path: str
+
+
 def require_success(outcomes: Sequence[Outcome]) -> None:
     """Raise unless every task succeeded, so that a scheduler sees the failure."""
     for outcome in outcomes:
@@ -61,7 +69,11 @@ def require_success(outcomes: Sequence[Outcome]) -> None:
 
 @dataclass(frozen=True)
 class NightlyRun:
-    """The run for one processing date. Each task is a method that returns its row count."""
+    """The run for one processing date. Each task is a method that returns its row count.
+
+    Given ``reference`` feeds, it also refreshes the dimensions, the enriched payments, the daily
+    fraud scores and the chargeback forecast.
+    """
 
     processing_date: date
     bronze_path: str
@@ -70,6 +82,7 @@ class NightlyRun:
     lake: LakePaths
     warehouse: Warehouse
     retry_delay: timedelta = FIRST_RETRY_DELAY
+    reference: ReferenceFeeds | None = None
 
     def execute(self, run_id: str | None = None) -> list[Outcome]:
         """Run the tasks in order and skip those after a failure.
@@ -87,8 +100,11 @@ class NightlyRun:
             self.gold_quality_suite,
             self.warehouse_load,
             self.fraud_alerts_load,
+            *([self.dimensions_load] if self.reference else []),
             self.warehouse_refresh_views,
         ]
+        if self.reference:
+            tasks += [self.enrich_transactions, self.fraud_scores_daily, self.chargeback_forecast]
         outcomes, status = [], "success"
         for step, task in enumerate(tasks, start=1):
             receipt = f"{task.__name__}.json"
@@ -106,18 +122,14 @@ class NightlyRun:
 
     def check_bronze(self) -> int:
         """Count the rows that landed on the processing date; there must be some."""
-        arrival = F.col("arrival_ts")
-        start, end = instant(self._midnight(0)), instant(self._midnight(1))
-        bronze = read_bronze(self.warehouse.spark, self.bronze_path)
-        if landed := bronze.where((arrival >= start) & (arrival < end)).count():
+        if landed := count_arrivals(self.warehouse.spark, self.bronze_path, self.processing_date):
             return landed
         raise NoBronzeDataError(f"no bronze rows landed on {self.processing_date}")
 
     def bronze_to_silver(self) -> int:
         """Clean bronze, stamped with the run's scheduled time so that a rerun writes the same."""
-        run_time = self._midnight(1) + timedelta(hours=NIGHTLY_RUN_HOUR)
         paths = self.bronze_path, self.lake.silver, self.lake.quarantine
-        return silver.bronze_to_silver(self.warehouse.spark, *paths, run_time).silver
+        return silver.bronze_to_silver(self.warehouse.spark, *paths, self._run_time()).silver
 
     def silver_quality_suite(self) -> int:
         """Check silver and count the failed checks."""
@@ -149,10 +161,40 @@ class NightlyRun:
 
     def warehouse_refresh_views(self) -> int:
         """Refresh the dashboard views as of the morning after."""
-        return sum(views.refresh_views(self.warehouse, self._midnight(1).date()).values())
+        return sum(views.refresh_views(self.warehouse, self._run_time().date()).values())
+
+    def dimensions_load(self) -> int:
+        """Bring the scorer's profiles and the three dimensions up to date; count the latter."""
+        syncs, card_bins, profiles_path = self.reference
+        seed_profiles(syncs, profile_table(self.warehouse.spark, profiles_path))
+        versions = merchants.merge_syncs(self.warehouse, syncs)
+        prefixes = dimensions.reload_card_bins(self.warehouse, card_bins).loaded
+        return versions + prefixes + dimensions.seed_dates(self.warehouse)
+
+    def enrich_transactions(self) -> int:
+        """Enrich silver with profiles, chargebacks and velocity, and count the enriched rows."""
+        spark = self.warehouse.spark
+        enriched = enrichment.write_enriched(
+            silver.read_silver(spark, self.lake.silver),
+            profile_table(spark, self.reference.profiles_path).read(),
+            self.warehouse.read("fct_chargebacks"),
+            self.lake.enriched,
+            self._enrich_since(),
+        )
+        return enriched.read().count()
+
+    def fraud_scores_daily(self) -> int:
+        """Rebuild the fraud scores per day, merchant, card BIN and channel."""
+        scores = gold.fraud_scores_daily(self._silver())
+        return gold.write_gold(scores, self.lake.gold, "fraud_scores_daily")
+
+    def chargeback_forecast(self) -> int:
+        """Store the monthly chargeback forecast, from the refreshed views."""
+        forecast = monthly_forecast(self.warehouse.read("mv_chargeback_trends"))
+        return gold.write_gold(forecast, self.lake.gold, "chargeback_forecasts")
 
     def _attempt(self, task: Callable[[], int]) -> tuple[str, int | None]:
-        """Retry with doubling delays, but not a quality gate, whose verdict would only repeat."""
+        """Retry with doubling delays, in which someone may mend what went wrong."""
         for attempt in range(RETRIES + 1):
             if attempt:
                 time.sleep(self.retry_delay.total_seconds() * 2 ** (attempt - 1))
@@ -160,7 +202,7 @@ class NightlyRun:
                 return "success", task()
             except suites.QualityGateError as error:
                 log.error("%s: %s", task.__name__, error)
-                return "failed", len(error.failed)
+                row_count = len(error.failed)
             except NoBronzeDataError as error:
                 log.error("%s: %s", task.__name__, error)
                 row_count = 0
@@ -176,9 +218,12 @@ class NightlyRun:
     def _silver(self) -> DataFrame:
         return silver.read_silver(self.warehouse.spark, self.lake.silver)
 
-    def _midnight(self, days_later: int) -> datetime:
-        day = self.processing_date + timedelta(days=days_later)
-        return datetime(day.year, day.month, day.day, tzinfo=UTC)
+    def _enrich_since(self) -> date | None:
+        return None
+
+    def _run_time(self) -> datetime:
+        day = self.processing_date + timedelta(days=1)
+        return datetime(day.year, day.month, day.day, NIGHTLY_RUN_HOUR, tzinfo=UTC)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -192,18 +237,23 @@ class IncrementalRun(NightlyRun):
     checkpoint: str
 
     def execute(self, run_id: str | None = None) -> list[Outcome]:
-        """Run the tasks and, if all succeed, note the version of silver that this night covers."""
+        """Run the tasks and, if all succeed, note the state of silver that this night covers."""
         outcomes, note = super().execute(run_id), f"{self.processing_date}.json"
         if outcomes[-1].status == "success" and not self._nights().has(note):
-            self._nights().create_json(note, self._silver_table().version().number)
+            self._nights().create_json(note, self._silver_table().stamps())
         return outcomes
 
     def bronze_to_silver(self) -> int:
         """Merge the new bronze files, and count the silver rows of the changed dates."""
         paths = self.bronze_path, self.lake.silver, self.lake.quarantine, f"{self.checkpoint}/files"
-        silver.process_new_files(self.warehouse.spark, *paths)
+        silver.process_new_files(self.warehouse.spark, *paths, run_time=self._run_time())
         return self._silver().count()
 
+    def silver_quality_suite(self) -> int:
+        """Check the changed dates and the size of all silver, and count the failed checks."""
+        whole = silver.read_silver(self.warehouse.spark, self.lake.silver)
+        return self._gate({"silver": suites.silver_suite(whole, changed=self._silver())})
+
     def silver_to_gold(self) -> int:
         """Redo the changed dates of the daily tables, and the profiles, which span all history."""
         spark, gold_path = self.warehouse.spark, self.lake.gold
@@ -211,13 +261,25 @@ class IncrementalRun(NightlyRun):
         gold.silver_to_gold(spark, self.lake.silver, gold_path, ["merchant_risk_profiles"])
         return sum(gold.read_gold(spark, gold_path, name).count() for name in gold.CORE_TABLES)
 
+    def fraud_scores_daily(self) -> int:
+        """Count the daily fraud scores, whose changed dates were redone with the rest of gold."""
+        return gold.read_gold(self.warehouse.spark, self.lake.gold, "fraud_scores_daily").count()
+
+    def _enrich_since(self) -> date | None:
+        """The first date that has changed or can still be disputed."""
+        if not Table(self.warehouse.spark, self.lake.enriched).is_written():
+            return None
+        changed = (max(name.partition("=")[2], str(date.min)) for name in self._changed_dates())
+        disputable = enrichment.dispute_window_start(self.processing_date)
+        return min([disputable, *map(date.fromisoformat, changed)])
+
     def _silver(self) -> DataFrame:
         return self._silver_table().read(self._changed_dates()).select(SILVER.names)
 
     def _changed_dates(self) -> set[str]:
         nights = self._nights()
         earlier = [note for note in nights.glob("*.json") if note < f"{self.processing_date}.json"]
-        covered = nights.read_json(max(earlier)) if earlier else 0
+        covered = nights.read_json(max(earlier)) if earlier else {}
         return self._silver_table().changed_partitions(since=covered)
 
     def _silver_table(self) -> Table:

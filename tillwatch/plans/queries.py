@@ -21,7 +21,7 @@ def bronze_to_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the stream through landing, typing and cleaning; returns the silver table."""
+    """Carry the stream through typing and incremental cleaning; returns the silver table."""
     root, records = new_workspace(spark, "lake"), Dataset(spark, data_dir).stream()
     backfill.silver_from_stream(records, root, f"{root}/checkpoint", RUN_TIME)
     return read_silver(spark, LakePaths(root).silver)
@@ -31,19 +31,35 @@ def daily_run(
     spark: SparkSession, data_dir: str, processing_date: date = PROCESSING_DATE
 ) -> DataFrame:
     """Run the nightly chain on a copy of the warehouse; returns how each task ended."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, new_workspace(spark, "warehouse"))
+    run = _nightly_run(Dataset(spark, data_dir), processing_date)
+    return literal_rows(spark, run.execute(), nightly.OUTCOME)
+
+
+def nightly_refresh(
+    spark: SparkSession, data_dir: str, processing_date: date = PROCESSING_DATE
+) -> DataFrame:
+    """Run the incremental chain with dimensions, enrichment and forecast; returns its tasks."""
+    data, root = Dataset(spark, data_dir), new_workspace(spark, "nightly")
+    feeds = data.read("merchant_feed"), data.read("card_bin_feed")
+    inputs = vars(_nightly_run(data, processing_date))
+    inputs = inputs | {"reference": nightly.ReferenceFeeds(*feeds, f"{root}/profiles")}
+    run = nightly.IncrementalRun(**inputs, checkpoint=f"{root}/checkpoint")
+    return literal_rows(spark, run.execute(), nightly.OUTCOME)
+
+
+def _nightly_run(data: Dataset, processing_date: date) -> nightly.NightlyRun:
+    warehouse = Warehouse(data.spark, new_workspace(data.spark, "warehouse"))
     side_by_side(
-        spark,
+        data.spark,
         lambda: warehouse.import_rows("fct_transactions", data.payments),
         lambda: warehouse.import_rows("dim_merchants", data.merchants),
     )
-    run = nightly.NightlyRun(
+    return nightly.NightlyRun(
         processing_date,
         data.path("bronze_transactions"),
         data.read("chargeback_feed"),
         data.read("alert_feed"),
-        LakePaths(new_workspace(spark, "lake")),
+        LakePaths(new_workspace(data.spark, "lake")),
         warehouse,
         retry_delay=timedelta(0),
     )
-    return literal_rows(spark, run.execute(), nightly.OUTCOME)

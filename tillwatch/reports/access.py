@@ -22,8 +22,12 @@ def visible_chargebacks(
     chargebacks: DataFrame, payments: DataFrame, grants: DataFrame, user_email: str
 ) -> DataFrame:
     """The chargeback rows that one user may see. Of the payment only the country shows."""
-    own = _scopes(grants).where(F.col("user_email") == user_email)
-    return _with_country(chargebacks, payments).where(_within(own))
+    return visible_disputes(_with_country(chargebacks, payments), grants, user_email)
+
+
+def visible_disputes(by_country: DataFrame, grants: DataFrame, user_email: str) -> DataFrame:
+    """What one user may see of chargeback rows or figures that have a ``country_code``."""
+    return by_country.where(_within(_scopes(grants).where(F.col("user_email") == user_email)))
 
 
 def totals_per_user(grants: DataFrame, payments: DataFrame, chargebacks: DataFrame) -> DataFrame:

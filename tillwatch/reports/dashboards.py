@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillwatch.reports import access, executive, finance, operations
 from tillwatch.reports.slicers import EVERYTHING, Slicers
 from tillwatch.session import side_by_side
+from tillwatch.warehouse import views
 from tillwatch.warehouse.catalog import Warehouse
 
 
@@ -18,11 +20,33 @@ def visuals(warehouse: Warehouse, slicers: Slicers = EVERYTHING) -> dict[str, Da
     The dates apply to all three dashboards, channels and tiers to operations, and countries and
     reasons to finance.
     """
+    return visuals_of(*map(warehouse.read, views.VIEWS), slicers)
+
+
+def views_for(
+    warehouse: Warehouse, grants: DataFrame, user_email: str, as_of: date
+) -> list[DataFrame]:
+    """The three views as they would be if there were only the rows that one user may see.
+
+    Two of the stored views have no country, so they are computed again from the facts.
+    """
+    payments = access.visible_payments(warehouse.read("fct_transactions"), grants, user_email)
+    return [
+        views.fraud_overview(payments, warehouse.read("dim_merchants"), as_of),
+        access.visible_disputes(warehouse.read("mv_chargeback_trends"), grants, user_email),
+        views.daily_kpis(payments, as_of),
+    ]
+
+
+def visuals_of(
+    overview: DataFrame, trends: DataFrame, kpis: DataFrame, slicers: Slicers = EVERYTHING
+) -> dict[str, DataFrame]:
+    """The ``visuals`` of three given views."""
     for_operations = replace(slicers, countries=None, reason_codes=None)
     for_finance = replace(slicers, channels=None, risk_tiers=None)
-    overview = for_operations.apply(warehouse.read("mv_fraud_overview"))
-    trends = for_finance.apply(warehouse.read("mv_chargeback_trends"))
-    kpis = Slicers(slicers.first_date, slicers.last_date).apply(warehouse.read("mv_daily_kpis"))
+    overview = for_operations.apply(overview)
+    trends = for_finance.apply(trends)
+    kpis = Slicers(slicers.first_date, slicers.last_date).apply(kpis)
     return {
         "operations/headline": operations.headline_measures(overview),
         "operations/risk_matrix": operations.risk_matrix(overview),

@@ -1,5 +1,6 @@
 """Folder listings and small JSON records on whichever file system a path names."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -19,7 +20,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        self._fs, _ = locate(spark, self.path)
+        self._made: list[str] = []
 
     def _at(self, name: str):
         return self._path_of(f"{self.path}/{name}")
@@ -38,6 +42,34 @@ class Folder:
         found = self._fs.globStatus(self._at(pattern)) or []
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
+    def holds_data(self) -> bool:
+        """Whether the folder has anything in it that Spark's readers would not skip as hidden."""
+        return len(self._fs.globStatus(self._at("[^_.]*")) or []) > 0
+
+    def listing_digest(self, name: str) -> str:
+        """A digest of the paths of the data files in a subfolder."""
+        paths = self._paths_of(self._fs.globStatus(self._at(f"{name}/[^_.]*")))
+        return hashlib.sha256(self._as_text(paths).encode()).hexdigest()
+
+    def make(self, name: str) -> str:
+        """The path of a subfolder, which is created unless it exists."""
+        if not self.has(name):
+            self._fs.mkdirs(self._at(name))
+            self._made.append(name)
+        return f"{self.path}/{name}"
+
+    def remove_own(self) -> None:
+        """Remove the subfolders that ``make`` of this very object has created, and no others."""
+        while self._made:
+            self._fs.delete(self._at(self._made.pop()), True)
+
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Move a file to a free name in a folder on the same file system."""
+        destination = target._at(new_name)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._at(name), destination):
+            raise OSError(f"could not move {self.path}/{name}")
+
     def read_json(self, name: str) -> Any:
         """The record stored under ``name``."""
         stream = self._fs.open(self._at(name))
@@ -46,15 +78,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, record: Any) -> None:
-        """Store a record under a name that is still free. It appears whole or not at all."""
-        draft = self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_json(self, name: str, record: Any) -> None:
+        """Store a record under a name, in place of any earlier one."""
+        stream = self._fs.create(self._at(name), True)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._at(name)):
+
+    def create_json(self, name: str, record: Any) -> None:
+        """Store a record under a name that is still free. It appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_json(draft, record)
+        if self.has(name) or not self._fs.rename(self._at(draft), self._at(name)):
             failure = FileExistsError if self.has(name) else OSError
             raise failure(f"could not create {self.path}/{name}")
 

@@ -1,78 +1,61 @@
-"""Parquet tables that change all or nothing: write a new folder, then swap a pointer.
+"""Tables that are ordinary folders of Parquet, which any tool can read at their path.
 
-::
+Stored rows are only ever replaced by Spark's own overwrite. Two kinds of writes could not simply
+be repeated after a stop, and so go through a draft in the folder ``_<table>.drafts`` beside it:
 
-    <table>/commit=<id>/transaction_date=2024-08-01/part-*.parquet
-    <table>/_versions/<n>.json      the folders that make up version n
-
-Spark writes ordinary partitioned Parquet into a fresh ``commit=`` folder, and the change takes
-effect when the next version file appears. A job that stops earlier leaves the table as it was,
-a job may read the partitions that it is replacing, and partitions that it does not name keep
-their files. Nothing is deleted here; ``unused_folders`` lists what a retention rule may clear.
+- New rows that derive from those they replace. The draft is complete before the table is touched.
+  From then on it stands in for the old rows, and after a stop the next write applies it.
+- A stream's micro-batch. Its files are written once and then moved in, so a replay adds nothing.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.files import Folder, Journal
-from tillwatch.sources.readers import literal_rows, read_files
+from tillwatch.sources.files import Folder
+from tillwatch.sources.readers import literal_rows
 from tillwatch.sources.schemas import BIGINT, BINARY, STRING, TIMESTAMP, schema_of
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Holds the columns and partitioning, which the files of an empty table could not tell.
+_LAYOUT = "_table.json"
+
 # The columns of Spark's binary file source. It opens a file only if ``content`` is selected.
 _LISTED_FILE = schema_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job replaced the same rows first. Nothing was published; run again."""
+    """Another job changed the same partitions first. Nothing was replaced; run again."""
 
 
 class Mark(NamedTuple):
-    """How far a source has been written to a table, such as a stream and its batch number."""
+    """Names a micro-batch: its stream and its number."""
 
     source: str
     position: int
 
 
-class Draft(NamedTuple):
-    """Rows that are written but not yet part of the table."""
-
-    folders: list[str]
-    schema: StructType
-    row_count: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """The content of a version file. Number 0 stands for a table that was never written."""
-
-    number: int = 0
-    schema: dict | None = None
-    partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-    folders: Sequence[str] = ()
-    marks: dict[str, int] = field(default_factory=dict)
-
+class _Draft(NamedTuple):
+    """Written rows that are to take the place of some partitions, or with ``None`` of all."""
 
-def partition_of(folder: str) -> str:
-    """The ``column=value`` part of a data folder; empty if the table has no partitions."""
-    return folder.partition("/")[2]
+    name: str
+    partitions: list[str] | None
+    layout: dict
 
 
 class Table:
     """A stored table. The path alone opens one that exists; ``schema`` lets a new one be read.
 
-    Run one loader per table at a time. Compaction and expiry may run behind a stream that
-    appends, since they replace only the folders that they have read.
+    Only one job at a time may write a partition. A folder that holds anything but such a table is
+    never written to.
     """
 
     def __init__(
@@ -86,56 +69,43 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._journal = Journal(spark, f"{self.path}/_versions")
+        parent, slash, name = self.path.rpartition("/")
+        self._drafts = Folder(spark, f"{parent}{slash}_{name}.drafts")
         self._declared_schema = schema
-        stored = self.version()
-        self.partition_by = list(stored.partition_by if stored.number else partition_by)
-        self.sort_by = list(stored.sort_by if stored.number else sort_by)
+        layout = self._layout() or {"partition_by": partition_by, "sort_by": sort_by}
+        self.partition_by, self.sort_by = list(layout["partition_by"]), list(layout["sort_by"])
         if partition_by and list(partition_by) != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {self.partition_by}")
 
-    def version(self, number: int | None = None) -> Version:
-        """The version with that number, by default the current one."""
-        number = self._journal.last_number() if number is None else number
-        return Version(**self._journal.read(number)) if number else Version()
-
     def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return self._journal.last_number() > 0
+        """Whether the table has been created."""
+        return self._layout() is not None
+
+    def is_written(self) -> bool:
+        """Whether any write has left files, be they without rows."""
+        return self._folder.holds_data() or self._pending() is not None
 
     def schema(self) -> StructType:
         """The columns as last written, or as declared before the first write."""
-        if stored := self.version().schema:
-            return StructType.fromJson(stored)
+        if layout := self._layout():
+            return StructType.fromJson(layout["schema"])
         if self._declared_schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return self._declared_schema
 
-    def has(self, mark: Mark | None) -> bool:
-        """Whether the table already holds the source's rows up to this mark."""
-        return mark is not None and self.version().marks.get(mark.source, -1) >= mark.position
-
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The current data folders, of all partitions or the named ones."""
-        current = self.version().folders
-        return [name for name in current if partitions is None or partition_of(name) in partitions]
-
-    def locations(self) -> list[str]:
-        """Where the current rows lie as plain Parquet, for readers outside this library."""
-        return sorted(f"{self.path}/{folder}" for folder in self.folders())
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that were replaced, or that a stopped or running job has not published."""
-        unused = set(self._folder.glob(self._data_pattern("*"))) - set(self.folders())
-        return sorted(f"{self.path}/{folder}" for folder in unused)
-
     def partitions(self) -> set[str]:
-        """The names of the stored partitions."""
-        return set(map(partition_of, self.folders()))
+        """The names of the partition folders. A table without partitions has the one named ""."""
+        if not self.partition_by:
+            return {""} if self._folder.has() else set()
+        return set(self._folder.glob("/".join(f"{name}=*" for name in self.partition_by)))
 
-    def changed_partitions(self, since: int) -> set[str]:
-        """The partitions that have gained or lost files after the version with that number."""
-        return set(map(partition_of, set(self.version(since).folders) ^ set(self.folders())))
+    def stamps(self, partitions: Collection[str] | None = None) -> dict[str, str]:
+        """For all partitions or the named ones, a digest that changes whenever their files do."""
+        return {name: self._folder.listing_digest(name) for name in self._stored(partitions)}
+
+    def changed_partitions(self, since: Mapping[str, str]) -> set[str]:
+        """The partitions that have gained or lost files since these ``stamps`` were taken."""
+        return {name for name, _ in self.stamps().items() ^ since.items()}
 
     def partition_name(self) -> Column:
         """The name of the partition in which a row falls, for partitions by date or number."""
@@ -151,111 +121,187 @@ class Table:
         return {name for (name,) in values.select(self.partition_name()).collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or the named ones. Later writes do not show."""
-        return self.read_folders(self.folders(partitions))
-
-    def read_folders(self, folders: Collection[str], schema: StructType | None = None) -> DataFrame:
-        """The rows of some data folders, such as those of a draft or of an earlier version."""
-        return self._scan(folders, schema or self.schema(), "parquet").drop("commit")
-
-    def files(self, folders: Collection[str]) -> DataFrame:
-        """One row per data file, from a listing alone: its partition, ``folder`` and ``length``."""
+        """The rows of all partitions or the named ones. Read again after replacing any."""
+        schema, draft = self.schema(), self._pending()
+        if draft is None:
+            return self._scan(partitions, schema, "parquet")
+        drafted = self._draft_rows(draft)
+        if partitions is not None:
+            drafted = drafted.where(self.partition_name().isin(list(partitions)))
+        untouched = self._stored(partitions) - self._stored(draft.partitions)
+        kept = self._scan(untouched, schema, "parquet")
+        return kept.where(~F.input_file_name().contains(draft.name)).union(drafted)
+
+    def files(self) -> DataFrame:
+        """From a listing alone, each data file's partition, ``length`` and ``modificationTime``."""
         keys = StructType([column for column in self.schema() if column.name in self.partition_by])
-        partition = F.nullif(self.partition_name(), F.lit(""))
-        folder = F.concat(F.lit("commit="), F.concat_ws("/", "commit", partition))
-        listed = self._scan(folders, schema_of(_LISTED_FILE, keys), "binaryFile")
-        return listed.select(*self.partition_by, folder.alias("folder"), "length")
+        listed = self._scan(None, schema_of(_LISTED_FILE, keys), "binaryFile")
+        return listed.select(*self.partition_by, "length", "modificationTime")
 
     def create(self) -> Self:
         """Store the table without rows unless it exists, so that others can already open it."""
-        if not self.exists():
-            self.clear()
+        self._prepare(self.schema())
         return self
 
-    def clear(self) -> None:
-        """Leave the table without rows."""
-        self.publish(Draft([], self.schema(), 0), self.folders())
-
     def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
-        """Add rows, unless ``mark`` shows that they are there. Returns the number written."""
-        return self._swap([], rows, mark)
-
-    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> int:
+        """Add rows; given a ``mark``, only once however often that is tried. Counts them."""
+        self._prepare(rows.schema)
+        if mark is None:
+            return self._write(self._distribute(rows), self.path, "append")["rows"]
+        draft = f"{mark.source}-{mark.position}"
+        if not self._drafts.has(draft):
+            # Spark replays only a stream's latest batch, so earlier drafts have done their job.
+            self._drafts.remove_own()
+        return self._append_once(rows, draft)
+
+    def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole content. Returns the number of rows written."""
-        return self._swap(self.folders(), rows, mark)
+        return self.rewrite(None, lambda stored: rows) if self.is_written() else self.append(rows)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.overwrite(literal_rows(self.spark, [], self.schema()))
 
     def overwrite_partitions(self, rows: DataFrame, including: Collection[str] = ()) -> int:
-        """Replace the partitions in which ``rows`` fall, and the named ones even if none do."""
-        draft = self.draft(self._distribute(rows))
-        self.publish(draft, self.folders({*map(partition_of, draft.folders), *including}))
-        return draft.row_count
+        """Replace the partitions in which ``rows`` fall, and the named ones even if none do.
+
+        This is for rows that a rerun can compute again. They must not come from the table itself.
+        """
+        self._prepare(rows.schema)
+        return self._replace(self._distribute(rows), including)
 
     def rewrite(
         self,
         partitions: Collection[str] | None,
-        change: Callable[[DataFrame], DataFrame],
-        mark: Mark | None = None,
+        change: Transform,
+        verify: Callable[[DataFrame], None] | None = None,
+        distribute: Transform | None = None,
     ) -> int:
-        """Replace the rows of the named partitions (``None`` is all) by ``change`` of them."""
-        folders = self.folders(partitions)
-        return self._swap(folders, change(self.read_folders(folders)), mark)
-
-    def draft(self, rows: DataFrame, label: str = "") -> Draft:
-        """Write rows, distributed as they are, to a new folder that readers do not see yet."""
-        commit = label + uuid.uuid4().hex
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        if self.sort_by:
-            counted = counted.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        counted.write.parquet(f"{self.path}/commit={commit}", partitionBy=self.partition_by)
-        row_count = written.get["rows"]
-        folders = self._folder.glob(self._data_pattern(commit)) if row_count else []
-        return Draft(folders, schema_of(rows.schema), row_count)
-
-    def publish(self, draft: Draft, replacing: Collection[str], mark: Mark | None = None) -> None:
-        """Make a draft visible in place of some folders, all of which must still be current."""
-        replaced = set(replacing)
-        while replaced <= set((latest := self.version()).folders):
-            version = Version(
-                number=latest.number + 1,
-                schema=draft.schema.jsonValue(),
-                partition_by=self.partition_by,
-                sort_by=self.sort_by,
-                folders=[name for name in latest.folders if name not in replaced] + draft.folders,
-                marks=latest.marks | dict([mark] if mark else []),
-            )
-            # If another job has just taken the number, build on its version instead.
-            with suppress(FileExistsError):
-                self._journal.write(version.number, asdict(version))
-                return
-        raise ConcurrentWriteError(f"{self.path} changed since it was read")
-
-    def _scan(self, folders: Collection[str], schema: StructType, file_format: str) -> DataFrame:
-        schema = schema_of(schema, commit=STRING)
+        """Replace the named partitions (``None`` is all) by ``change`` of them, all or nothing.
+
+        Rows that fall in other partitions are added to those. ``verify`` may raise on seeing the
+        draft, and ``distribute`` may deal its rows out to the tasks that write the files.
+        """
+        self._finish_pending()
+        stamps, rows = self.stamps(partitions), change(self.read(partitions))
+        self._prepare(self.schema())
+        replaced = None if partitions is None else sorted(partitions)
+        draft = _Draft(uuid.uuid4().hex, replaced, self._layout_of(rows.schema))
+        path = f"{self._drafts.make(draft.name)}/rows"
+        try:
+            count = self._write(rows, path, laid_out=False)["rows"]
+            if verify:
+                verify(self._draft_rows(draft))
+            if self.stamps(partitions) != stamps:
+                raise ConcurrentWriteError(f"{self.path} changed since it was read")
+            self._drafts.create_json(f"{draft.name}/pending.json", draft)
+            self._apply(draft, distribute or self._distribute)
+        finally:
+            if self._pending() is None:
+                self._drafts.remove_own()
+        return count
+
+    def _layout(self) -> dict | None:
+        if draft := self._pending():
+            return draft.layout
+        return self._folder.read_json(_LAYOUT) if self._folder.has(_LAYOUT) else None
+
+    def _layout_of(self, schema: StructType) -> dict:
+        columns = schema_of(schema).jsonValue()
+        return {"schema": columns, "partition_by": self.partition_by, "sort_by": self.sort_by}
+
+    def _prepare(self, schema: StructType) -> None:
+        self._finish_pending()
+        layout = self._layout()
+        if layout is None and self._folder.holds_data():
+            raise FileExistsError(f"{self.path} holds something other than a table")
+        if layout != self._layout_of(schema):
+            self._folder.write_json(_LAYOUT, self._layout_of(schema))
+
+    def _stored(self, partitions: Collection[str] | None) -> set[str]:
+        if partitions is None:
+            return self.partitions()
+        return set(filter(self._folder.has, partitions))
+
+    def _scan(
+        self, partitions: Collection[str] | None, schema: StructType, file_format: str
+    ) -> DataFrame:
+        folders = self._stored([""] if partitions is None else partitions)
         if not folders:
             return literal_rows(self.spark, [], schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         rows = self.spark.read.load(paths, file_format, schema, basePath=self.path)
         return rows.select(schema.names)
 
-    def _swap(self, folders: Collection[str], rows: DataFrame, mark: Mark | None) -> int:
-        if self.has(mark):
-            return 0
-        draft = self.draft(self._distribute(rows))
-        self.publish(draft, folders, mark)
-        return draft.row_count
+    def _pending(self) -> _Draft | None:
+        notes = self._drafts.glob("*/pending.json")
+        return _Draft(*self._drafts.read_json(notes[0])) if notes else None
+
+    def _finish_pending(self) -> None:
+        if draft := self._pending():
+            self._apply(draft, self._distribute)
+
+    def _draft_rows(self, draft: _Draft) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(draft.layout["schema"]))
+        return reader.parquet(f"{self._drafts.path}/{draft.name}/rows")
+
+    def _apply(self, draft: _Draft, distribute: Transform) -> None:
+        """Every step here can be repeated."""
+        rows = self._draft_rows(draft)
+        if draft.partitions in (None, [""]):
+            self._write(distribute(rows), self.path, "overwrite")
+        else:
+            is_replaced = self.partition_name().isin(draft.partitions)
+            if draft.partitions:
+                self._replace(distribute(rows.where(is_replaced)), draft.partitions)
+            self._append_once(rows.where(~is_replaced), draft.name)
+        self._folder.write_json(_LAYOUT, draft.layout)
+        self._drafts.move(f"{draft.name}/pending.json", self._drafts, f"{draft.name}/applied.json")
+
+    def _replace(self, rows: DataFrame, including: Collection[str]) -> int:
+        written = self._write(rows, self.path, "overwrite", dynamic=True)
+        nothing = literal_rows(self.spark, [], rows.drop(*self.partition_by).schema)
+        for name in self._stored(set(including) - set(written["partitions"].split("|"))):
+            self._write(nothing, f"{self.path}/{name}", "overwrite", laid_out=False)
+        return written["rows"]
+
+    def _append_once(self, rows: DataFrame, draft: str) -> int:
+        receipt = f"{draft}/written.json"
+        if self._drafts.has(receipt):
+            # A stream's operators save their state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            path = f"{self._drafts.make(draft)}/added"
+            written = self._write(self._distribute(rows), path, "overwrite")
+            self._drafts.create_json(receipt, written)
+        levels = [f"{name}=*" for name in self.partition_by]
+        for file in self._drafts.glob("/".join([draft, "added", *levels, "part-*"])):
+            _, _, *partition, name = file.split("/")
+            self._drafts.move(file, self._folder, "/".join([*partition, f"{draft}-{name}"]))
+        return self._drafts.read_json(receipt)["rows"]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        path: str,
+        mode: str = "error",
+        laid_out: bool = True,
+        dynamic: bool = False,
+    ) -> dict:
+        """Write as Parquet, and tell the number of ``rows`` and, if dynamic, the ``partitions``."""
+        written, figures = Observation(), [F.count("*").alias("rows")]
+        if dynamic:
+            names = F.collect_set(self.partition_name())
+            figures.append(F.array_join(names, "|").alias("partitions"))
+        rows = rows.observe(written, *figures)
+        if laid_out and self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        writer.parquet(path, mode, self.partition_by if laid_out else None)
+        return written.get
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         """Give small partitions one file each and spread large ones over many tasks."""
         if self.sort_by:
             return rows.repartitionByRange(*self.partition_by, *self.sort_by)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _data_pattern(self, commit: str) -> str:
-        return "/".join([f"commit={commit}", *(f"{name}=*" for name in self.partition_by)])
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of whatever lies at a path: a stored table or plain Parquet."""
-    table = Table(spark, path)
-    return table.read().select(schema.names) if table.exists() else read_files(spark, path, schema)

@@ -1,15 +1,15 @@
 """Running a stream into stored tables so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Collection, Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.merge import upsert
-from tillwatch.session import set_defaults
+from tillwatch.session import scoped_settings
 from tillwatch.sources.schemas import schema_of
-from tillwatch.sources.scratch import cached
 from tillwatch.sources.table import Mark, Table
 
 # State that grows with the number of payments belongs on disk, not on the executors' heaps.
@@ -21,37 +21,35 @@ STATE_STORE = {
 }
 
 
-def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs at an interval such as "2 seconds", or else catches up and stops."""
-    set_defaults(stream.sparkSession, STATE_STORE)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def start_stream(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Run at an interval such as "2 seconds", or else catch up and stop."""
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # A query copies the session's settings as it starts, so other streams are not affected.
+    with scoped_settings(spark, STATE_STORE):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def start_batches(
     stream: DataFrame,
     write: Callable[[DataFrame, Mark], object],
-    tables: Collection[Table],
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch, with its mark, to ``write``, which writes to ``tables``.
+    """Hand each micro-batch, with its mark, to ``write``.
 
-    After a stop Spark replays the unfinished batch. Tables store the mark together with the rows,
-    so those that already took the batch skip it. Marks name the query's id, so a stream with a
-    new checkpoint is not mistaken for a replay.
+    After a stop Spark replays the unfinished batch, so ``write`` must append with the mark or do
+    what can be repeated. Marks name the query's id, so a stream with a new checkpoint is not
+    mistaken for a replay.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark = Mark(query_id or checkpoint, number)
-        if all(table.has(mark) for table in tables):
-            # Operators upstream save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write(batch, mark)
+        write(batch, Mark(query_id or hashlib.sha256(checkpoint.encode()).hexdigest(), number))
 
-    return triggered(stream, checkpoint, every).outputMode("update").foreachBatch(handle).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return start_stream(stream.sparkSession, writer, checkpoint, every)
 
 
 def append_stream(
@@ -59,7 +57,7 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a stream's rows to the table at ``output_path``."""
     table = Table(stream.sparkSession, output_path, schema_of(stream.schema)).create()
-    return start_batches(stream, table.append, [table], checkpoint, every)
+    return start_batches(stream, table.append, checkpoint, every)
 
 
 def upsert_windows(
@@ -74,7 +72,7 @@ def upsert_windows(
     table = Table(windows.sparkSession, output_path, schema_of(dated.schema), ["window_date"])
 
     def write(updates: DataFrame, mark: Mark) -> None:
-        with cached(updates):
-            upsert(table, updates, ["window_date", "window_start", *key], mark=mark)
+        upsert(table, updates, ["window_date", "window_start", *key])
 
-    return start_batches(dated, write, [table.create()], checkpoint, every)
+    table.create()
+    return start_batches(dated, write, checkpoint, every)

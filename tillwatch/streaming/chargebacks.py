@@ -2,7 +2,8 @@
 
 Either side may land any time after the other, so a stream-stream join could never release its
 state and would end up holding every payment. Both histories are kept as Parquet by month instead,
-and a micro-batch reads only the months in which its rows can find a partner.
+and a micro-batch reads only the months in which its rows can find a partner, and of those
+shuffles little more than the partners.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tillwatch import policy
 from tillwatch.functions.risk import filed_in_time, filing_days
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.merge import new_rows
+from tillwatch.operators.sieve import maybe_among
 from tillwatch.session import side_by_side
 from tillwatch.sources.schemas import AMOUNT, DATE, INT, STRING, schema_of
 from tillwatch.sources.scratch import cached
@@ -67,7 +69,7 @@ def start_matching(
     matches.create()
     both = payments.withColumnRenamed("amount_usd", "payment_amount").select(_PAYMENT.names)
     both = both.unionByName(chargebacks.select(_DISPUTE.names), allowMissingColumns=True)
-    return start_batches(both, write, [matches, paid, disputed], checkpoint, every)
+    return start_batches(both, write, checkpoint, every)
 
 
 def _match(disputes: DataFrame, payments: DataFrame) -> DataFrame:
@@ -80,11 +82,11 @@ def _with_month(rows: DataFrame, day: str) -> DataFrame:
 
 
 def _read_near(table: Table, rows: DataFrame, day: Column, first: int, last: int) -> DataFrame:
-    """The stored months that reach into ``first`` to ``last`` days after any of the rows' days."""
-    months = table.partitions()
-    if months:
-        start = F.trunc(F.date_add("day", first), "month")
-        reach = F.sequence(start, F.date_add("day", last), F.make_ym_interval(months=F.lit(1)))
-        days = rows.select(day.alias("day")).distinct()
-        months = table.partitions_of(days.select(F.explode(reach).alias("month")))
-    return table.read(months).drop("month")
+    """The rows' possible partners in the months ``first`` to ``last`` days after their days."""
+    if not table.is_written():
+        return table.read(()).drop("month")
+    start = F.trunc(F.date_add("day", first), "month")
+    reach = F.sequence(start, F.date_add("day", last), F.make_ym_interval(months=F.lit(1)))
+    days = rows.select(day.alias("day")).distinct()
+    months = table.partitions_of(days.select(F.explode(reach).alias("month")))
+    return maybe_among(table.read(months).drop("month"), rows.select("transaction_id"))

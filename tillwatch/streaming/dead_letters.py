@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.times import MINUTE, period_number, utc_date
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.merge import new_rows
+from tillwatch.sources.readers import stream_files
 from tillwatch.sources.schemas import DATE, STREAM_RECORD, STRING, TIMESTAMP, schema_of
 from tillwatch.sources.table import Mark, Table
-from tillwatch.streaming.batches import append_stream
+from tillwatch.streaming.batches import append_stream, start_batches
+from tillwatch.streaming.points import MetricPoints
 from tillwatch.streaming.records import decode, is_ok
 
 DRAIN_MINUTES = 15
@@ -41,26 +43,32 @@ def start_collecting(
     return append_stream(rejected(decode(records)), queue_path, checkpoint, every)
 
 
-def drain(spark: SparkSession, queue_path: str, failed_path: str) -> int:
+def drain(
+    spark: SparkSession, queue_path: str, failed_path: str, points: MetricPoints | None = None
+) -> int:
     """Move what was queued since the last drain to the failed table, and count it.
 
     Schedule this every 15 minutes. A record belongs to the first drain after its arrival. It is
-    written once, even if the drain is repeated or the record was queued again by a replay.
+    written once, even if the drain is repeated or the record was queued again by a replay. The
+    depth that the queue had reached goes to ``points``.
     """
-    queue, failed = queue_table(spark, queue_path), failed_table(spark, failed_path)
-    queued = queue.version()
-    mark = Mark("dead-letter queue", queued.number)
-    drained = queue.version(failed.version().marks.get(mark.source, 0))
-    interval = DRAIN_MINUTES * MINUTE
+    queue = queue_table(spark, queue_path).create()
+    failed = failed_table(spark, failed_path).create()
+    interval, counts = DRAIN_MINUTES * MINUTE, []
     due = F.timestamp_micros((period_number("arrival_ts", interval) + 1) * interval)
-    letters = (
-        queue.read_folders(set(queued.folders) - set(drained.folders))
-        .distinct()
-        .withColumns({"drain_ts": due, "drain_date": utc_date(due)})
-    )
-    if failed.exists():
-        letters = new_rows(letters, failed.read(failed.partitions_of(letters)), ["sequence_number"])
-    return failed.append(letters, mark)
+
+    def write(queued: DataFrame, mark: Mark) -> None:
+        letters = queued.distinct().withColumns({"drain_ts": due, "drain_date": utc_date(due)})
+        dates = failed.partitions_of(letters)
+        undrained = new_rows(letters, failed.read(dates), ["sequence_number"])
+        counts.append(failed.append(undrained, mark))
+        if points:
+            waiting = failed.read(dates).join(letters.select("drain_ts").distinct(), "drain_ts")
+            points.report_depth(waiting, F.col("drain_ts"), mark)
+
+    files = stream_files(spark, queue.path, DEAD_LETTER)
+    start_batches(files, write, f"{failed.path}/_checkpoint").awaitTermination()
+    return sum(counts)
 
 
 def with_queue_depth(failed: DataFrame) -> DataFrame:

@@ -34,26 +34,18 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
-def unique_payments(records: DataFrame, horizon: str | None = None) -> DataFrame:
+def unique_payments(records: DataFrame, *details: str) -> DataFrame:
     """The first usable record of each payment, decoded. A bad record never blocks its retry.
 
-    Where retries are known to arrive within a ``horizon``, such as "7 days", a stream can forget
-    older ids. Its state then stops growing, but of copies in one micro-batch any may be kept.
+    Naming the ``details`` that are needed keeps the others out of a stream's state.
     """
-    key, *details = EVENT.names
     usable = decode(records).where(is_identified())
-    events = usable.select(key, "sequence_number", "arrival_ts", *details)
-    if horizon:
-        return events.withWatermark("arrival_ts", horizon).dropDuplicatesWithinWatermark([key])
-    return first_deliveries(events)
+    columns = "transaction_id", "sequence_number", *(details or ["arrival_ts", *EVENT.names[1:]])
+    return first_deliveries(usable.select(*columns))
 
 
 def start_deduplication(
-    records: DataFrame,
-    output_path: str,
-    checkpoint: str,
-    every: str | None = None,
-    horizon: str | None = None,
+    records: DataFrame, output_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each payment's first delivery to a table."""
-    return append_stream(unique_payments(records, horizon), output_path, checkpoint, every)
+    return append_stream(unique_payments(records), output_path, checkpoint, every)

@@ -67,7 +67,7 @@ def start_landing(
             side_by_side(spark, *(partial(write_lane, lane, batch, mark) for lane in _LANES))
 
     landed = routed.select("lane", *_RECORD.names, *HOUR_FOLDERS)
-    return start_batches(landed, write, tables.values(), checkpoint, every)
+    return start_batches(landed, write, checkpoint, every)
 
 
 def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Five-minute health figures of the scorer and the platform.
 
-By default a point counts however late it comes, so every window stays in the state store. Give
-``max_delay``, such as "2 days", to let Spark forget older windows and ignore later points.
+A point counts however late it comes, so every window stays in the state store.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +19,7 @@ WINDOW = "5 minutes"
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def scorer_metrics(
-    records: DataFrame, profiles: DataFrame, max_delay: str | None = None, scorer: Scorer = by_rules
-) -> DataFrame:
+def scorer_metrics(records: DataFrame, profiles: DataFrame, scorer: Scorer = by_rules) -> DataFrame:
     """Throughput, errors, decisions and the greatest lag per shard and window of arrival."""
     lag, outcome = F.max(micros_between("transaction_ts", "arrival_ts")), F.col("decision")
     figures = [
@@ -33,10 +30,10 @@ def scorer_metrics(
         floor_div(lag, MILLISECOND).alias("max_lag_ms"),
     ]
     scored = decide(decode(records), profiles, scorer)
-    return _per_window(scored, ["shard_id"], "arrival_ts", figures, max_delay)
+    return _per_window(scored, ["shard_id"], "arrival_ts", figures)
 
 
-def metric_windows(points: DataFrame, max_delay: str | None = None) -> DataFrame:
+def metric_windows(points: DataFrame) -> DataFrame:
     """Sum, maximum and approximate percentiles of the finite points per series and window."""
     quantiles = F.percentile_approx("metric_value", list(QUANTILES.values()))
     figures = [
@@ -46,7 +43,7 @@ def metric_windows(points: DataFrame, max_delay: str | None = None) -> DataFrame
         *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
     ]
     usable = points.where(finite("metric_value").isNotNull())
-    return _per_window(usable, ["deployment", "metric_name"], "metric_ts", figures, max_delay)
+    return _per_window(usable, ["deployment", "metric_name"], "metric_ts", figures)
 
 
 def start_scorer_metrics(
@@ -55,10 +52,9 @@ def start_scorer_metrics(
     output_path: str,
     checkpoint: str,
     every: str | None = None,
-    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Keep ``scorer_metrics`` up to date in a table."""
-    windows = scorer_metrics(records, profiles, max_delay)
+    windows = scorer_metrics(records, profiles)
     return upsert_windows(windows, ["shard_id"], output_path, checkpoint, every)
 
 
@@ -67,19 +63,15 @@ def start_metric_windows(
     output_path: str,
     checkpoint: str,
     every: str | None = None,
-    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Keep ``metric_windows`` up to date in a table."""
-    windows = metric_windows(points, max_delay)
+    windows = metric_windows(points)
     return upsert_windows(windows, ["deployment", "metric_name"], output_path, checkpoint, every)
 
 
-def _per_window(
-    rows: DataFrame, key: list[str], time: str, figures: list[Column], max_delay: str | None
-) -> DataFrame:
-    timed = rows.withWatermark(time, max_delay) if max_delay else rows
+def _per_window(rows: DataFrame, key: list[str], time: str, figures: list[Column]) -> DataFrame:
     return (
-        timed.groupBy(*key, F.window(time, WINDOW))
+        rows.groupBy(*key, F.window(time, WINDOW))
         .agg(*figures)
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")

@@ -14,6 +14,8 @@ from tillwatch.sources.table import Mark, Table
 from tillwatch.streaming.batches import start_batches
 from tillwatch.streaming.records import decode
 
+_TURNS = ("even-batches", "odd-batches")
+
 _EVENT = schema_of(sequence_number=BIGINT, partition_key=STRING, transaction_ts=TIMESTAMP)
 _PROGRESS = schema_of(partition_key=STRING, records_so_far=BIGINT, latest_so_far=TIMESTAMP)
 NUMBERED = schema_of(_EVENT, key_position=BIGINT, latest_before=TIMESTAMP, out_of_order=BOOLEAN)
@@ -33,18 +35,18 @@ def start_numbering(
     """
     spark = records.sparkSession
     output = Table(spark, output_path, NUMBERED).create()
-    progress = Table(spark, f"{checkpoint}/key-progress", _PROGRESS)
+    # A batch reads one of these and writes the other, so a replay starts from the same progress.
+    progress = [Table(spark, f"{checkpoint}/{turn}/key-progress", _PROGRESS) for turn in _TURNS]
 
     def write(batch: DataFrame, mark: Mark) -> None:
         with cached(batch):
-            before = progress.read()
+            before = progress[(mark.position - 1) % 2].read()
             blocks = math.ceil(batch.count() / rows_per_task)
             output.append(_number(batch, before, blocks), mark)
-            # Only now, so that a replayed batch is numbered from the same progress.
-            progress.overwrite(_advance(before, batch), mark)
+            progress[mark.position % 2].overwrite(_advance(before, batch))
 
     events = decode(records).where(F.isnotnull("transaction_ts")).select(_EVENT.names)
-    return start_batches(events, write, [output, progress], checkpoint, every)
+    return start_batches(events, write, checkpoint, every)
 
 
 def _number(batch: DataFrame, progress: DataFrame, blocks: int) -> DataFrame:

@@ -13,12 +13,12 @@ from tillwatch.dataset import Dataset
 from tillwatch.functions.payloads import with_text
 from tillwatch.lake.layout import LakePaths
 from tillwatch.scoring.decisions import DecisionStore
-from tillwatch.scoring.models import ModelStore, train_live_model
+from tillwatch.scoring.models import ModelStore, train_card_aware_model, train_live_model
 from tillwatch.scoring.profiles import profile_table
 from tillwatch.session import side_by_side
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_files
-from tillwatch.sources.scratch import new_workspace
+from tillwatch.sources.scratch import new_workspace, working_copies
 from tillwatch.sources.table import Table
 from tillwatch.streaming import (
     alarms,
@@ -33,6 +33,9 @@ from tillwatch.streaming import (
     scorer,
     velocity,
 )
+from tillwatch.streaming.points import MetricPoints
+from tillwatch.warehouse.catalog import Warehouse
+from tillwatch.warehouse.facts import load_alerts
 
 
 def publish_transactions(
@@ -102,7 +105,20 @@ def stream_fraud_alerts(
 ) -> DataFrame:
     """One alert for each live payment that scores above the threshold."""
     data = Dataset(spark, data_dir)
-    return _catch_up(scorer.start_alerting, data.stream(), data.profiles, threshold=threshold)
+    alerts = _catch_up(scorer.start_alerting, data.stream(), data.profiles, threshold=threshold)
+    return alerts.drop("ingestion_ts")
+
+
+def live_alerts_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the alert feed and then the alerts that the stream raises; returns the fact table."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, new_workspace(spark, "warehouse"))
+    raised, _ = side_by_side(
+        spark,
+        lambda: _catch_up(scorer.start_alerting, data.stream(), data.profiles),
+        lambda: load_alerts(warehouse, data.read("alert_feed")),
+    )
+    load_alerts(warehouse, raised.select(schemas.ALERT.names))
+    return warehouse.read("fct_fraud_alerts").select(schemas.ALERT.names)
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +128,27 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(scorer.start_model_scoring, data.stream(), data.profiles, models)
 
 
+def stream_card_aware_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train boosted trees that know the card, then score the stream with its live velocity."""
+    data, models = Dataset(spark, data_dir), ModelStore(spark, new_workspace(spark, "models"))
+    with working_copies(spark) as keep:
+        known = keep(data.profiles), keep(data.card_bins), models
+        train_card_aware_model(data.payments, *known)
+        scored = _catch_up(scorer.start_card_aware_scoring, data.stream(), *known)
+    return scored.drop("transaction_date")
+
+
+def scorer_alarms(spark: SparkSession, data_dir: str, tolerated_errors: int = 0) -> DataFrame:
+    """Score the stream, and raise alarms where the scorer reports too many errors in a period."""
+    root, data = new_workspace(spark, "stream"), Dataset(spark, data_dir)
+    profiles = profile_table(spark, f"{root}/profiles")
+    profiles.overwrite(data.profiles)
+    store, points = DecisionStore(spark, f"{root}/decisions"), MetricPoints(spark, f"{root}/points")
+    paths = f"{root}/dead-letters", f"{root}/checkpoint"
+    scorer.start_scoring(data.stream(), profiles, store, *paths, points=points).awaitTermination()
+    return alarms.alarms(points.table.read(), {"errors": alarms.Rule("sum", tolerated_errors, 1)})
+
+
 def stream_scorer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's throughput, errors, decisions and lag per shard and five minutes."""
     data = Dataset(spark, data_dir)

@@ -16,7 +16,7 @@ from tillwatch.operators.projection import with_settled_columns
 from tillwatch.sources import schemas
 from tillwatch.sources.files import Folder
 from tillwatch.sources.readers import read_files
-from tillwatch.streaming.batches import triggered
+from tillwatch.streaming.batches import start_stream
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +147,8 @@ def start_decoding(
 ) -> StreamingQuery:
     """Write every record, decoded and classified, as Parquet that further streams can read."""
     events = decode(records).select(DECODED.names)
-    return triggered(events, checkpoint, every).format("parquet").start(output_path)
+    writer = events.writeStream.format("parquet").option("path", output_path)
+    return start_stream(records.sparkSession, writer, checkpoint, every)
 
 
 def _field(

@@ -1,6 +1,7 @@
 """Scoring the live stream: decisions, alerts, and the predictions of a trained model."""
 
 import logging
+import time
 from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
@@ -13,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import policy
 from tillwatch.functions.risk import decision
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.projection import with_settled_columns
 from tillwatch.scoring.decisions import DecisionStore
-from tillwatch.scoring.models import ModelStore
+from tillwatch.scoring.features import with_lookups
+from tillwatch.scoring.models import FraudModel, ModelStore
 from tillwatch.scoring.profiles import with_profile
 from tillwatch.scoring.rules import Scorer, by_rules, decide
 from tillwatch.session import side_by_side
@@ -25,8 +28,10 @@ from tillwatch.sources.scratch import cached
 from tillwatch.sources.table import Mark, Table
 from tillwatch.streaming import dead_letters
 from tillwatch.streaming.batches import append_stream, start_batches
-from tillwatch.streaming.dedup import first_deliveries
+from tillwatch.streaming.dedup import first_deliveries, unique_payments
+from tillwatch.streaming.points import MetricPoints
 from tillwatch.streaming.records import decode, is_identified, is_ok
+from tillwatch.streaming.velocity import start_counting
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +55,12 @@ def start_scoring(
     every: str | None = None,
     scorer: Scorer = by_rules,
     report: Callable[[BatchCounts], object] = log.info,
+    points: MetricPoints | None = None,
 ) -> StreamingQuery:
     """Upsert one decision per payment, and queue the records that cannot be scored.
 
     The profiles are read anew for each batch, so a merchant sync takes effect without a restart.
+    Each batch's records, errors and time go to ``points``.
     """
     spark = records.sparkSession
     queue = dead_letters.queue_table(spark, dead_letter_path)
@@ -74,15 +81,18 @@ def start_scoring(
         return BatchCounts(mark.position, processed, errors)
 
     def write(batch: DataFrame, mark: Mark) -> None:
+        started = time.monotonic()
         with cached(batch):
             _, counts = side_by_side(
                 spark, partial(store_decisions, batch, mark), partial(queue_errors, batch, mark)
             )
+            if points:
+                points.report_batch(batch, 1000 * (time.monotonic() - started), mark)
         report(counts)
 
     # Only dead letters need their payload again, so the others stay out of the cache.
     events = decode(records).withColumn("payload_b64", F.when(~is_ok(), F.col("payload_b64")))
-    return start_batches(events, write, [decisions.table, queue], checkpoint, every)
+    return start_batches(events, write, checkpoint, every)
 
 
 def fraud_alerts(
@@ -110,6 +120,7 @@ def fraud_alerts(
         F.col("score").alias("fraud_score"),
         limit.alias("alert_threshold"),
         *(F.lit(None).cast(schemas.ALERT[name].dataType).alias(name) for name in unreviewed),
+        F.col("arrival_ts").alias("ingestion_ts"),
     )
 
 
@@ -122,7 +133,7 @@ def start_alerting(
     threshold: Decimal = policy.ALERT_ABOVE,
     scorer: Scorer = by_rules,
 ) -> StreamingQuery:
-    """Append alerts to a table as they are raised."""
+    """Append alerts to a table as they are raised. The warehouse can load it as an alert feed."""
     alerts = fraud_alerts(records, profiles, threshold, scorer)
     return append_stream(alerts, output_path, checkpoint, every)
 
@@ -139,12 +150,7 @@ def start_model_scoring(
 
     The checkpoint pins the model's version, so a restart after a promotion does not mix models.
     """
-    pins = Folder(records.sparkSession, checkpoint)
-    pinned = pins.has(_MODEL_PIN)
-    version = pins.read_json(_MODEL_PIN) if pinned else models.current_version()
-    model = models.load(version)
-    if not pinned:
-        pins.create_json(_MODEL_PIN, version)
+    model = _pinned_model(models, Folder(records.sparkSession, checkpoint))
     scored = model.predict(with_profile(decode(records).where(is_ok()), profiles)).select(
         "sequence_number",
         "transaction_id",
@@ -152,3 +158,38 @@ def start_model_scoring(
         decision(F.col("fraud_probability")).alias("decision"),
     )
     return append_stream(scored, output_path, checkpoint, every)
+
+
+def start_card_aware_scoring(
+    records: DataFrame,
+    profiles: DataFrame,
+    card_bins: DataFrame,
+    models: ModelStore,
+    output_path: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Score each payment once with a model that may use its card's issuer and recent payments.
+
+    The counts are those known on arrival; a payment without card or time is scored without them.
+    The checkpoint pins the model's version.
+    """
+    model = _pinned_model(models, Folder(records.sparkSession, checkpoint))
+    countries = profiles.select("merchant_id", F.col("country").alias("country_code"))
+
+    def score(counted: DataFrame) -> DataFrame:
+        known = with_lookups(lookup(counted, countries, ["merchant_id"]), profiles, card_bins)
+        decided = decision(F.col("fraud_probability")).alias("decision")
+        return model.predict(known).select(*counted.columns, "fraud_probability", decided)
+
+    payments = unique_payments(records)
+    return start_counting(payments, output_path, checkpoint, every, annotate=score)
+
+
+def _pinned_model(models: ModelStore, pins: Folder) -> FraudModel:
+    pinned = pins.has(_MODEL_PIN)
+    version = pins.read_json(_MODEL_PIN) if pinned else models.current_version()
+    model = models.load(version)
+    if not pinned:
+        pins.create_json(_MODEL_PIN, version)
+    return model

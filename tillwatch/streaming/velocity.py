@@ -1,7 +1,5 @@
 """Card velocity as it is known when a payment is scored, and its drift from the later truth."""
 
-from contextlib import AbstractContextManager, nullcontext
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,19 +9,16 @@ from tillwatch.functions.times import utc_date
 from tillwatch.operators.calendar import days_up_to
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.running import ROWS_PER_TASK
+from tillwatch.operators.sieve import maybe_among
 from tillwatch.operators.velocity import with_counts_as_known, with_trailing_counts
 from tillwatch.policy import VELOCITY_DAYS, VELOCITY_HOURS
-from tillwatch.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
-from tillwatch.sources.scratch import materialize, materialized
-from tillwatch.sources.table import Mark, Table
+from tillwatch.sources.readers import literal_rows
+from tillwatch.sources.schemas import BIGINT, DATE, schema_of
+from tillwatch.sources.scratch import materialize, working_copies
+from tillwatch.sources.table import Mark, Table, Transform
 from tillwatch.streaming.batches import start_batches
 from tillwatch.streaming.dedup import unique_payments
 
-_PAYMENT = schema_of(
-    transaction_id=STRING, sequence_number=BIGINT, card_token=STRING, transaction_ts=TIMESTAMP
-)
-COUNTED = schema_of(_PAYMENT, **dict.fromkeys(VELOCITY_HOURS, BIGINT), transaction_date=DATE)
-
 
 def start_velocity(
     records: DataFrame,
@@ -32,24 +27,43 @@ def start_velocity(
     every: str | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> StreamingQuery:
-    """Append each payment once, with its card's counts over the payments that came before it.
+    """Append each payment that has a card and a time once, with its card's recent counts."""
+    return start_counting(_card_payments(records), output_path, checkpoint, every, rows_per_task)
+
+
+def start_counting(
+    payments: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    every: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+    annotate: Transform = lambda counted: counted,
+) -> StreamingQuery:
+    """Append unique payments with their card's counts over those before, and ``annotate`` them.
 
     The output, partitioned by payment date, doubles as the cards' history. A batch reads the week
     before each of its dates, so a payment may be late by any time and no state grows with a card.
+    A payment without card or time has null counts.
     """
-    spark = records.sparkSession
-    output = Table(spark, output_path, COUNTED, partition_by=["transaction_date"]).create()
+    spark = payments.sparkSession
+    counts = dict.fromkeys(VELOCITY_HOURS, BIGINT)
+    shape = literal_rows(spark, [], schema_of(payments.schema, **counts, transaction_date=DATE))
+    output = Table(spark, output_path, annotate(shape).schema, ["transaction_date"]).create()
+    countable = F.isnotnull("card_token") & F.isnotnull("transaction_ts")
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        # A stateful stream's own session has adaptive execution off, so work on a copy outside it.
-        with materialized(spark, batch) as fresh, _history(output, fresh) as history:
-            known = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
-                history.withColumn("is_fresh", F.lit(False))
-            )
-            counted = _as_known(known, rows_per_task).where("is_fresh").drop("is_fresh")
-            output.append(counted.withColumn("transaction_date", utc_date("transaction_ts")), mark)
+        with working_copies(spark) as keep:
+            # A stateful stream's own session has adaptive execution off, so work outside it.
+            fresh = keep(batch)
+            known = fresh.where(countable).withColumn("is_fresh", F.lit(True))
+            if output.is_written():
+                known = known.unionByName(keep(_history(output, known)), allowMissingColumns=True)
+            counted = _as_known(known, rows_per_task).where("is_fresh")
+            rows = counted.unionByName(fresh.where(~countable), allowMissingColumns=True)
+            dated = rows.withColumn("transaction_date", utc_date("transaction_ts"))
+            output.append(annotate(dated.select(shape.columns)), mark)
 
-    return start_batches(_card_payments(records), write, [output], checkpoint, every)
+    return start_batches(payments, write, checkpoint, every)
 
 
 def feature_drift(records: DataFrame) -> DataFrame:
@@ -80,7 +94,7 @@ def feature_drift(records: DataFrame) -> DataFrame:
 
 
 def _card_payments(records: DataFrame) -> DataFrame:
-    return unique_payments(records).select(_PAYMENT.names).dropna()
+    return unique_payments(records, "card_token", "transaction_ts").dropna()
 
 
 def _as_known(payments: DataFrame, rows_per_task: int) -> DataFrame:
@@ -89,11 +103,10 @@ def _as_known(payments: DataFrame, rows_per_task: int) -> DataFrame:
     )
 
 
-def _history(output: Table, fresh: DataFrame) -> AbstractContextManager[DataFrame]:
-    """A working copy of the earlier payments of the batch's cards, on the dates that it reaches."""
-    if not output.folders():
-        return nullcontext(fresh.limit(0))
+def _history(output: Table, fresh: DataFrame) -> DataFrame:
+    """The earlier payments of the batch's cards, on the dates that it reaches."""
     reach = days_up_to(fresh, utc_date("transaction_ts"), VELOCITY_DAYS, "transaction_date")
-    earlier = output.read(output.partitions_of(reach)).select(_PAYMENT.names)
-    cards = fresh.select("card_token").distinct()
-    return materialized(output.spark, lookup(earlier, cards, ["card_token"], "left_semi"))
+    cards = fresh.select("card_token")
+    earlier = maybe_among(output.read(output.partitions_of(reach)), cards)
+    earlier = earlier.select("sequence_number", "card_token", "transaction_ts")
+    return lookup(earlier, cards.distinct(), ["card_token"], "left_semi")

@@ -1,5 +1,7 @@
 """The warehouse's tables by name, each with its schema and physical layout."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources import schemas
@@ -39,6 +41,9 @@ _LAYOUTS = {
     "mv_daily_kpis": {},
 }
 
+# The catalog replaces an entry in two steps, between which another thread must not create it.
+_REGISTERING = threading.Lock()
+
 
 class Warehouse:
     """The star schema stored under one root folder."""
@@ -60,8 +65,23 @@ class Warehouse:
         return self.table(name).overwrite(rows)
 
     def register(self, *names: str) -> None:
-        """Let ``spark.sql`` read the named tables, or all that are stored, as they are now."""
+        """Enter the named tables, or all that are stored, in the catalog for every session.
+
+        An entry is a view of the table's path, so it shows later writes without a refresh.
+        """
         for name in names or _LAYOUTS:
             table = self.table(name)
             if table.exists():
-                table.read().createOrReplaceTempView(name)
+                with _REGISTERING:
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select_all(table)}")
+
+
+def _select_all(table: Table) -> str:
+    """SQL for a table's columns. Spark cannot query a path that has no files yet."""
+    written = table.is_written()
+    columns = (
+        f"CAST({field.name if written else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
+        for field in table.schema()
+    )
+    source = f"FROM parquet.`{table.path.replace('`', '``')}`" if written else "LIMIT 0"
+    return f"SELECT {', '.join(columns)} {source}"

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.dedup import first_per_key
 from tillwatch.operators.merge import new_rows, upsert
+from tillwatch.operators.sieve import maybe_among
 from tillwatch.session import side_by_side
 from tillwatch.sources import schemas
-from tillwatch.sources.scratch import materialize, materialized
+from tillwatch.sources.scratch import materialize, working_copies
 from tillwatch.sources.table import Table
 from tillwatch.warehouse import staging
 from tillwatch.warehouse.catalog import REVIEWED_AS, Warehouse
@@ -97,23 +98,22 @@ def load_payments(
 ) -> None:
     """Stage silver rows, insert the new ids and flag chargebacks, as one change to the facts.
 
-    Stored rows are never replaced. The staging table is emptied however the load ends. Without
-    ``flag_history`` only the staged payments are flagged, which keeps a small load small.
+    Stored rows are never replaced. The staging table is emptied however the load ends. New rows
+    are held against every known chargeback. Stored ones are held against those of the feed, or
+    without a feed against all that are loaded, and without ``flag_history`` against none.
     """
     stage, facts = warehouse.table("fct_transactions_staging"), warehouse.table("fct_transactions")
-    disputed = warehouse.read("fct_chargebacks").select("transaction_id")
+    disputed = landed = warehouse.read("fct_chargebacks").select("transaction_id")
     if chargeback_feed is not None:
-        disputed = disputed.union(chargeback_feed.select("transaction_id"))
-    if not flag_history:
-        disputed = disputed.join(silver, "transaction_id", "left_semi")
+        landed = chargeback_feed.select("transaction_id")
+        disputed = disputed.union(landed)
     try:
         side_by_side(
             warehouse.spark,
             lambda: stage.overwrite(staging.stage(silver)),
             lambda: record_rejects(warehouse, silver),
         )
-        with materialized(warehouse.spark, disputed.distinct()) as disputed_ids:
-            _insert_and_flag(facts, stage.read(), disputed_ids)
+        _insert_and_flag(facts, stage.read(), disputed, landed if flag_history else landed.limit(0))
     finally:
         stage.clear()
 
@@ -174,26 +174,32 @@ def _merge_alert_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _insert_and_flag(facts: Table, staged: DataFrame, disputed: DataFrame) -> None:
-    """Add the new rows, and rewrite only the dates on which a stored flag changes.
+def _insert_and_flag(
+    facts: Table, staged: DataFrame, disputed: DataFrame, landed: DataFrame
+) -> None:
+    """Add the new rows, and rewrite only the dates on which a ``landed`` dispute changes a flag."""
+    with working_copies(facts.spark) as keep:
+        known = keep(_concerned(facts.read(), staged, landed))
+        inserts = staged.join(known.where("is_staged"), "transaction_id", "left_anti")
+        inserts = _flagged(inserts, disputed.distinct())
+        due = known.where(~F.col("is_staged"))
+        facts.rewrite(facts.partitions_of(due), lambda old: _flagged(old, due).unionByName(inserts))
+
+
+def _concerned(history: DataFrame, staged: DataFrame, landed: DataFrame) -> DataFrame:
+    """The stored payments that are staged again or newly disputed.
 
-    The ids of all history are scanned once, for the few stored rows that the load concerns. The
-    scan needs no shuffle if the load is small, and the staged rows then meet only those few.
+    The ids of all history are scanned once, but hardly any others than these are shuffled.
     """
-    named = staged.select("transaction_id", F.lit(True).alias("is_staged")).union(
-        disputed.select("transaction_id", F.lit(False))
-    )
-    is_due = ~F.col("is_staged") & ~F.col("chargeback_flag")
-    concerned = (
-        facts.read()
+    staged_ids = staged.select("transaction_id")
+    named = staged_ids.withColumn("is_staged", F.lit(True))
+    named = named.union(landed.distinct().withColumn("is_staged", F.lit(False)))
+    return (
+        maybe_among(history, staged_ids.union(landed))
         .join(named, "transaction_id")
-        .where(F.col("is_staged") | is_due)
+        .where(F.col("is_staged") | ~F.col("chargeback_flag"))
         .select("transaction_id", "transaction_date", "is_staged")
     )
-    with materialized(facts.spark, concerned) as known:
-        inserts = staged.join(known.where("is_staged"), "transaction_id", "left_anti")
-        dates = facts.partitions_of(known.where(~F.col("is_staged")))
-        facts.rewrite(dates, lambda stored: _flagged(stored.unionByName(inserts), disputed))
 
 
 def _flagged(payments: DataFrame, disputed: DataFrame) -> DataFrame:
@@ -208,14 +214,14 @@ def _flagged(payments: DataFrame, disputed: DataFrame) -> DataFrame:
 
 
 def _load_table(warehouse: Warehouse, name: str, feeds: Feeds) -> int:
-    feed, before = feeds.of(name), warehouse.read(name)
+    feed, before = feeds.of(name), warehouse.read(name).count()
     if name == "fct_transactions":
         load_payments(warehouse, feed, feeds.chargebacks)
     elif name == "fct_chargebacks":
         load_chargebacks(warehouse, feed)
     else:
         load_alerts(warehouse, feed)
-    return warehouse.read(name).count() - before.count()
+    return warehouse.read(name).count() - before
 
 
 def _count_new_rows(warehouse: Warehouse, name: str, feed: DataFrame) -> int:

@@ -10,7 +10,7 @@ from tillwatch.functions.numbers import money_total
 from tillwatch.lake.compaction import file_inventory
 from tillwatch.session import side_by_side
 from tillwatch.sources import schemas
-from tillwatch.sources.scratch import materialize, new_workspace
+from tillwatch.sources.scratch import Keep, new_workspace, working_copies
 from tillwatch.warehouse import dimensions, facts, merchants, staging, views
 from tillwatch.warehouse.catalog import Warehouse
 
@@ -18,7 +18,8 @@ from tillwatch.warehouse.catalog import Warehouse
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all silver dates into the payment facts and flag chargebacks; returns the facts."""
     warehouse = _new_warehouse(spark)
-    facts.load(warehouse, _prepare_load(Dataset(spark, data_dir), warehouse))
+    with working_copies(spark) as keep:
+        facts.load(warehouse, _prepare_load(Dataset(spark, data_dir), warehouse, keep))
     return warehouse.read("fct_transactions")
 
 
@@ -148,26 +149,27 @@ def warehouse_refresh_changed_dates(
 ) -> DataFrame:
     """Load silver, refresh the stored views for the changed dates alone, and describe them."""
     data, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    feeds, *_ = side_by_side(
-        spark,
-        lambda: _prepare_load(data, warehouse),
-        lambda: warehouse.import_rows("dim_merchants", data.merchants),
-        lambda: warehouse.import_rows("fct_chargebacks", data.chargebacks),
-    )
-    views.refresh_views(warehouse, WAREHOUSE_DATE)
-
-    payments = warehouse.table("fct_transactions")
-    refreshed_at = payments.version().number
-    facts.load_payments(warehouse, feeds.silver, feeds.chargebacks)
+    with working_copies(spark) as keep:
+        feeds, *_ = side_by_side(
+            spark,
+            lambda: _prepare_load(data, warehouse, keep),
+            lambda: warehouse.import_rows("dim_merchants", data.merchants),
+            lambda: warehouse.import_rows("fct_chargebacks", data.chargebacks),
+        )
+        views.refresh_views(warehouse, WAREHOUSE_DATE)
+
+        payments = warehouse.table("fct_transactions")
+        refreshed_at = payments.stamps()
+        facts.load_payments(warehouse, feeds.silver, feeds.chargebacks)
     views.refresh_dates(warehouse, payments.changed_partitions(since=refreshed_at), as_of)
     return views.describe_views(warehouse)
 
 
-def _prepare_load(data: Dataset, warehouse: Warehouse) -> facts.Feeds:
+def _prepare_load(data: Dataset, warehouse: Warehouse, keep: Keep) -> facts.Feeds:
     """Copy the payment facts into the warehouse while silver is computed."""
     silver, _ = side_by_side(
         data.spark,
-        lambda: materialize(data.silver),
+        lambda: keep(data.silver),
         lambda: warehouse.import_rows("fct_transactions", data.payments),
     )
     return facts.Feeds(silver, data.read("chargeback_feed"))

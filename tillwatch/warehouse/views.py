@@ -129,7 +129,7 @@ def refresh_dates(warehouse: Warehouse, partitions: Collection[str], as_of: date
     That is enough after a load of payments. Changed merchants, new chargebacks or an earlier
     ``as_of`` than last time need ``refresh_views``, as do views that were never stored.
     """
-    if not all(warehouse.table(name).exists() for name in VIEWS):
+    if not all(warehouse.table(name).is_written() for name in VIEWS):
         return refresh_views(warehouse, as_of)
     facts = warehouse.table("fct_transactions")
     merchants, chargebacks = warehouse.read("dim_merchants"), warehouse.read("fct_chargebacks")
