@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.dedup import first_per_key
-from tillwatch.streaming.batches import append_stream
+from tillwatch.sources.scratch import cached
+from tillwatch.sources.table import Mark, Table
+from tillwatch.streaming.batches import start_batches
 from tillwatch.streaming.records import EVENT, decode, is_identified
 
 
@@ -47,5 +49,20 @@ def unique_payments(records: DataFrame, *details: str) -> DataFrame:
 def start_deduplication(
     records: DataFrame, output_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each payment's first delivery to a table."""
-    return append_stream(unique_payments(records), output_path, checkpoint, every)
+    """Append each payment's first delivery to a table.
+
+    The state holds ids and no payments: it only names the sequence numbers that are first
+    deliveries, and those records are then picked from the same micro-batch.
+    """
+    table = Table(records.sparkSession, output_path, unique_payments(records).schema).create()
+    ids = decode(records).where(is_identified()).select("transaction_id", "sequence_number")
+    firsts = first_deliveries(ids).select(F.col("sequence_number").alias("first"))
+
+    def write(batch: DataFrame, mark: Mark) -> None:
+        with cached(batch):
+            wanted = batch.select("first").dropna().toDF("sequence_number")
+            picked = batch.join(wanted, "sequence_number", "left_semi")
+            table.append(unique_payments(picked), mark)
+
+    both = records.unionByName(firsts, allowMissingColumns=True)
+    return start_batches(both, write, checkpoint, every)
