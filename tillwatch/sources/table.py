@@ -227,7 +227,7 @@ class Table:
         self, partitions: Collection[str] | None, schema: StructType, file_format: str
     ) -> DataFrame:
         folders = self._stored([""] if partitions is None else partitions)
-        if not folders:
+        if not folders or not self._folder.holds_data():
             return literal_rows(self.spark, [], schema)
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
         rows = self.spark.read.load(paths, file_format, schema, basePath=self.path)
