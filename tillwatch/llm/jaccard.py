@@ -4,9 +4,9 @@ Linked sets differ in at most their *allowance* of sketch cells. By the pigeonho
 allowance + 1 cells of a set therefore include one that each of its partners has too.
 
 1. Screen. All cells are grouped by value within a size band. A text with more cells of its own
-   than its allowance has no partner. Most texts end here, and exact copies count as one text.
-2. Join. The others are sketched more finely and offer their allowance + 1 rarest cells, which
-   keeps the cells of widespread passages out of the join unless a text has little else.
+   than its allowance has no partner. Most texts end here.
+2. Join. The others, once per distinct text, are sketched more finely and offer their allowance + 1
+   rarest cells. That keeps widespread passages out of the join unless a text has little else.
 3. Gather. Overlapping buckets of equal cells are merged into neighbourhoods, so that a set is
    sent once to meet all its candidates and not once per cell.
 4. Verify. Tiles of bounded size filter by Hamming distance and then compare the sets themselves.
@@ -39,6 +39,7 @@ JOIN_FINENESS = 3.0
 SETS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 1 << 21
 
+_SCREEN_CELL_BITS = 48
 _NEIGHBOURHOOD = ["band", "centre"]
 _LINK = pa.schema(dict.fromkeys(["node", "other", "n_shared", "n_union"], pa.int64()))
 
@@ -152,8 +153,8 @@ def _candidates(
     docs: DataFrame, rows: DataFrame, similarity: Similarity, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered sets of the texts that may have a partner, and their neighbourhoods."""
+    suspects = broadcast_if_small(keep(_screen(docs, rows, similarity)))
     texts = docs.select(_text_key(), "text")
-    suspects = broadcast_if_small(keep(_screen(texts, rows, similarity)))
     distinct = texts.join(suspects, "text_key", "semi").dropDuplicates(["text_key"])
     sketched = distinct.select("text_key", _sketch(similarity, JOIN_FINENESS, with_shingles=True))
     # The numbers are stored before anything reads them, so a retried task cannot change them.
@@ -161,21 +162,24 @@ def _candidates(
     return sets, keep(_neighbourhoods(keep(_rarest_cells(sets))))
 
 
-def _screen(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The keys of the texts that, in some band, have too few cells to themselves to be alone."""
-    owner = F.xxhash64("text_key", "band").alias("owner")
-    sketches = texts.select("text_key", F.inline(_sketch(similarity, SCREEN_FINENESS)["bands"]))
-    sketches = sketches.select(owner, "allowance", "cells")
-    cells = sketches.select("owner", "allowance", F.explode("cells").alias("cell"))
-    holders = cells.groupBy("cell").agg(
-        F.min("owner").alias("owner"),
-        F.max("owner").alias("last_owner"),
-        F.min("allowance").alias("allowance"),
-    )
-    own_cells = holders.where("owner = last_owner").groupBy("owner", "allowance").count()
-    entries = rows.select("text_key", F.inline("bands")).select("text_key", owner, "allowance")
-    alone = own_cells.where("count > allowance")
-    return entries.distinct().join(alone, ["owner", "allowance"], "anti").select("text_key")
+def _screen(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The keys of the texts that, in some band, have too few cells to themselves to be alone.
+
+    This is the one large shuffle, so it carries only ids and shortened cells. Cells that then
+    agree by chance, and rows whose id is null or repeated, merely pass on to the join.
+    """
+    entry = ["doc_id", "band"]
+    sketches = docs.select("doc_id", F.inline(_sketch(similarity, SCREEN_FINENESS)["bands"]))
+    cells = sketches.select(*entry, F.explode("cells").alias("cell"))
+    holders = cells.groupBy(F.col("cell").bitwiseAND(2**_SCREEN_CELL_BITS - 1), "band")
+    holders = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    own_cells = holders.where("holders = 1").groupBy(entry).count()
+
+    entries = rows.select("doc_id", "text_key", F.inline("bands"))
+    allowance = F.max("allowance").alias("allowance")
+    named_once = entries.groupBy(entry).agg(F.count("*").alias("rows"), allowance).where("rows = 1")
+    alone = named_once.join(own_cells, entry).where("count > allowance").select(entry)
+    return lookup(entries, alone, entry, "left_anti").select("text_key").distinct()
 
 
 def _rarest_cells(sets: DataFrame) -> DataFrame:
