@@ -116,9 +116,10 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     The likelihood is in nats and sums over the whole text; the perplexity is the exponential of
-    its negated mean, so lower is more fluent. A null or wordless text has no tokens, likelihood 0
-    and a null perplexity. Unseen words are unlikely but possible. Repeated rows and null ids pass
-    through, other columns are ignored, and no rows give no rows.
+    its negated mean. Garbled text has a high one and repetitive text a very low one, so a filter
+    should cut both tails. A null or wordless text has no tokens, likelihood 0 and a null
+    perplexity. Unseen words are unlikely but possible. Repeated rows and null ids pass through,
+    other columns are ignored, and no rows give no rows.
     """
 
     def score(texts: pa.Array) -> pa.Array:
