@@ -8,7 +8,7 @@ one stray word counts for less than several, however long the text.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -74,7 +74,7 @@ class TextCnn:
     again, so that the network meets it as it would meet a new text.
     """
 
-    def __init__(self, texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettings):
+    def __init__(self, texts: Iterable[np.ndarray], labels: np.ndarray, settings: CnnSettings):
         self._settings = settings
         self._random = random = np.random.default_rng(settings.seed)
         self._buckets, self._log_odds = _count_buckets(texts, labels)
@@ -95,13 +95,12 @@ class TextCnn:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_rows_of_buckets": None}
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
+    def fit(self, texts: Iterable[np.ndarray], labels: np.ndarray) -> None:
         """Lower the cross-entropy on some of the texts that the classifier was made with."""
-        settings = self._settings
+        settings, texts = self._settings, [self._rows(text) for text in texts]
         size = min(settings.batch_size, len(texts))
         if not size:
             return
-        texts = [self._rows(text) for text in texts]
         optimiser = Adam([self._filters, self._filter_bias, self._output, self._output_bias])
         steps = max(settings.min_steps, math.ceil(settings.epochs * len(texts) / size))
         epochs = math.ceil(steps * size / len(texts))
@@ -201,19 +200,18 @@ def _keep_strongest(
 
 
 def _count_buckets(
-    texts: Sequence[np.ndarray], labels: np.ndarray
+    texts: Iterable[np.ndarray], labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets to store, and by how much each raises the log-odds of label 1.
 
     There are three views of that: without one text of label 0, without one of label 1, and in full.
     """
-    held = [np.unique_counts(text).values for text in texts]
-    owners = np.repeat(labels.astype(bool), [len(buckets) for buckets in held])
-    held = np.concatenate([np.empty(0, np.int32), *held])
-    buckets, seen = np.unique_counts(held)
-    in_positives, counts = np.unique_counts(held[owners])
-    positive = np.zeros_like(seen)
-    positive[buckets.searchsorted(in_positives)] = counts
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.min_scalar_type(len(labels)))
+    for text, label in zip(texts, labels, strict=True):
+        # An indexed addition counts a bucket once, however often the text holds it.
+        counts[label, text] += 1
+    buckets = np.flatnonzero(counts.any(axis=0))
+    seen, positive = counts[:, buckets].sum(axis=0, dtype=int), counts[1, buckets].astype(int)
 
     share = _positive_share(labels)
     surprise = np.abs(positive - share * seen) / np.sqrt(seen + PRIOR_TEXTS)

@@ -5,6 +5,7 @@ then one pass over all texts without a shuffle. A score depends on the text alon
 only decides which threshold it is held against.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import per_text
+from tillwatch.llm.arrays import byte_lengths, per_text, slices
 from tillwatch.llm.steps import stored_steps
 from tillwatch.llm.text_cnn import CnnSettings, TextCnn, hash_words
 
@@ -63,15 +64,15 @@ def train(
     id, teach nothing. Equal texts count once, and where their labels conflict, 1 wins. Without any
     labels every text scores 0.5. Reruns draw the same sample and learn the same weights.
     """
-    sample = _sample(docs, labels, bounds).sort_by("content")
-    width = hash_words(pa.array([""]))[0].shape[1]
-    texts = [np.frombuffer(row.as_buffer(), np.int32).reshape(-1, width) for row in sample["words"]]
+    sample = _sample(docs, labels, bounds)
     toxic, languages = sample["toxic"].to_numpy(), sample["lang"].to_numpy()
-    kept_back = np.arange(len(texts)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
+    order = np.argsort(sample["content"].to_numpy())
+    is_kept_back = np.arange(len(order)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
+    training, kept_back = order[~is_kept_back], order[is_kept_back]
 
-    classifier = TextCnn(texts, toxic, settings)
-    classifier.fit([texts[at] for at in np.flatnonzero(~kept_back)], toxic[~kept_back])
-    scores = classifier.scores([texts[at] for at in np.flatnonzero(kept_back)], toxic[kept_back])
+    classifier = TextCnn(_hashed(sample["text"], order), toxic[order], settings)
+    classifier.fit(_hashed(sample["text"], training), toxic[training])
+    scores = classifier.scores(list(_hashed(sample["text"], kept_back)), toxic[kept_back])
     return ToxicityModel(classifier, calibrate(scores, toxic[kept_back], languages[kept_back]))
 
 
@@ -105,8 +106,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score() < model.threshold())
 
 
+def _hashed(texts: pa.ChunkedArray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """``hash_words`` of some rows, a slice at a time, since hashes take more room than texts."""
+    for part in slices(byte_lengths(texts)[rows]):
+        yield from hash_words(pa.array([texts[row] for row in rows[part]], texts.type))
+
+
 def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Table:
-    """The hashed ``words``, ``toxic`` and ``lang`` of distinct texts, within both bounds."""
+    """Distinct texts within both bounds, with ``toxic``, ``lang`` and their hash ``content``."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     known = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
@@ -117,14 +124,10 @@ def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Tabl
     distinct = rows.join(F.broadcast(chosen), "doc_id").groupBy("content")
     distinct = distinct.agg(*(F.max(name).alias(name) for name in ("text", "toxic", "lang")))
 
-    def as_bytes(texts: pa.Array) -> pa.Array:
-        return pa.array([words.tobytes() for words in hash_words(texts)], pa.binary())
-
-    size, words = F.octet_length("text").alias("size"), per_text(as_bytes, "binary", "text")
     with stored_steps(docs.sparkSession) as keep:
-        hashed = keep(distinct.select("content", "toxic", "lang", size, words.alias("words")))
-        fitting = hashed.select("content", "size").where(F.col("size") <= bounds.text_bytes)
+        texts = keep(distinct.withColumn("size", F.octet_length("text")))
+        fitting = texts.select("content", "size").where(F.col("size") <= bounds.text_bytes)
         first = fitting.orderBy("content").limit(bounds.documents)
         first = first.select("content", F.sum("size").over(Window.orderBy("content")).alias("sum"))
         within = F.broadcast(first.where(F.col("sum") <= bounds.text_bytes))
-        return hashed.join(within, "content", "semi").toArrow()
+        return texts.join(within, "content", "semi").toArrow()
