@@ -44,11 +44,11 @@ def run_nightly(
     and profiles, it also refreshes the dimensions, enrichment, fraud scores and forecast. A failed
     task is reported to the monitoring points. Repeat a run id to resume that run.
     """
-    reference = None
+    dimension_feeds = None
     if merchants and card_bins and profiles:
         syncs = read_files(spark, merchants, schemas.MERCHANT_SYNC)
         prefixes = read_files(spark, card_bins, schemas.CARD_BIN)
-        reference = nightly.ReferenceFeeds(syncs, prefixes, profiles)
+        dimension_feeds = nightly.DimensionFeeds(syncs, prefixes, profiles)
     elif merchants or card_bins or profiles:
         raise SystemExit("give --merchants, --card-bins and --profiles together")
     inputs = (
@@ -59,7 +59,7 @@ def run_nightly(
         LakePaths(lake),
         Warehouse(spark, warehouse),
         timedelta(seconds=retry_seconds),
-        reference,
+        dimension_feeds,
     )
     if checkpoint:
         run = nightly.IncrementalRun(*inputs, checkpoint=checkpoint)

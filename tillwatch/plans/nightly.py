@@ -52,7 +52,7 @@ class Outcome(NamedTuple):
     row_count: int | None
 
 
-class ReferenceFeeds(NamedTuple):
+class DimensionFeeds(NamedTuple):
     """The merchant syncs and the card BIN list, and where the scorer's profiles are stored."""
 
     merchants: DataFrame
@@ -71,7 +71,7 @@ def require_success(outcomes: Sequence[Outcome]) -> None:
 class NightlyRun:
     """The run for one processing date. Each task is a method that returns its row count.
 
-    Given ``reference`` feeds, it also refreshes the dimensions, the enriched payments, the daily
+    Given ``dimension_feeds``, it also refreshes the dimensions, the enriched payments, the daily
     fraud scores and the chargeback forecast.
     """
 
@@ -82,7 +82,7 @@ class NightlyRun:
     lake: LakePaths
     warehouse: Warehouse
     retry_delay: timedelta = FIRST_RETRY_DELAY
-    reference: ReferenceFeeds | None = None
+    dimension_feeds: DimensionFeeds | None = None
 
     def execute(self, run_id: str | None = None) -> list[Outcome]:
         """Run the tasks in order and skip those after a failure.
@@ -100,10 +100,10 @@ class NightlyRun:
             self.gold_quality_suite,
             self.warehouse_load,
             self.fraud_alerts_load,
-            *([self.dimensions_load] if self.reference else []),
+            *([self.dimensions_load] if self.dimension_feeds else []),
             self.warehouse_refresh_views,
         ]
-        if self.reference:
+        if self.dimension_feeds:
             tasks += [self.enrich_transactions, self.fraud_scores_daily, self.chargeback_forecast]
         outcomes, status = [], "success"
         for step, task in enumerate(tasks, start=1):
@@ -165,7 +165,7 @@ class NightlyRun:
 
     def dimensions_load(self) -> int:
         """Bring the scorer's profiles and the three dimensions up to date; count the latter."""
-        syncs, card_bins, profiles_path = self.reference
+        syncs, card_bins, profiles_path = self.dimension_feeds
         seed_profiles(syncs, profile_table(self.warehouse.spark, profiles_path))
         versions = merchants.merge_syncs(self.warehouse, syncs)
         prefixes = dimensions.reload_card_bins(self.warehouse, card_bins).loaded
@@ -176,7 +176,7 @@ class NightlyRun:
         spark = self.warehouse.spark
         enriched = enrichment.write_enriched(
             silver.read_silver(spark, self.lake.silver),
-            profile_table(spark, self.reference.profiles_path).read(),
+            profile_table(spark, self.dimension_feeds.profiles_path).read(),
             self.warehouse.read("fct_chargebacks"),
             self.lake.enriched,
             self._enrich_since(),

@@ -42,7 +42,7 @@ def nightly_refresh(
     data, root = Dataset(spark, data_dir), new_workspace(spark, "nightly")
     feeds = data.read("merchant_feed"), data.read("card_bin_feed")
     inputs = vars(_nightly_run(data, processing_date))
-    inputs = inputs | {"reference": nightly.ReferenceFeeds(*feeds, f"{root}/profiles")}
+    inputs = inputs | {"dimension_feeds": nightly.DimensionFeeds(*feeds, f"{root}/profiles")}
     run = nightly.IncrementalRun(**inputs, checkpoint=f"{root}/checkpoint")
     return literal_rows(spark, run.execute(), nightly.OUTCOME)
 
