@@ -30,6 +30,7 @@ from tillwatch.lake.compaction import compact
 from tillwatch.scoring.decisions import DecisionStore
 from tillwatch.scoring.models import FraudModel, ModelStore
 from tillwatch.scoring.profiles import profile_table, seed_profiles
+from tillwatch.scoring.rules import by_rules
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_files, stream_files
 from tillwatch.sources.schemas import STREAM_RECORD
@@ -204,6 +205,25 @@ def test_a_running_scorer_picks_up_new_profiles(spark, live, profiles, store, tm
     assert by_key(store.read(), "transaction_id", "decision") == expected
 
 
+def test_a_batch_survives_a_sync_of_the_profiles_under_it(spark, live, profiles, store, tmp_path):
+    low, high = (
+        frame(spark, [sync_row(number, risk_tier=tier)], schemas.MERCHANT_SYNC)
+        for number, tier in enumerate(["low", "high"])
+    )
+    seed_profiles(low, profiles)
+    syncs = [high]
+
+    def interrupted(profiled):
+        if syncs:
+            seed_profiles(syncs.pop(), profiles)
+        return by_rules(profiled)
+
+    live.send([record(1)])
+    inputs = live.stream, profiles, store, f"{tmp_path}/queue", f"{tmp_path}/checkpoint"
+    scorer.start_scoring(*inputs, scorer=interrupted).awaitTermination()
+    assert values(store.read(), "decision") == ["held"]
+
+
 def test_a_dead_letter_is_drained_once_even_after_a_replay(spark, live, tmp_path, output):
     queue, drained = f"{tmp_path}/queue", []
     for number, checkpoint in enumerate(["first", "first", "replay"]):

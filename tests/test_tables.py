@@ -93,8 +93,9 @@ def test_a_rewrite_that_stops_after_its_draft_shows_whole_and_is_finished_later(
         table.rewrite({f"day={MONDAY}"}, lambda old: rows(spark, c=MONDAY, d=TUESDAY, e=None))
     reopened = Table(spark, table.path)
     assert values(reopened.read(), "key") == ["b", "c", "d", "e"]
-    reopened.append(reopened.read({f"day={TUESDAY}"}).withColumn("key", F.upper("key")))
-    assert sorted(content(reopened)) == ["B", "D", "b", "c", "d", "e"]
+    for day in (TUESDAY, MONDAY):
+        reopened.append(reopened.read({f"day={day}"}).withColumn("key", F.upper("key")))
+    assert sorted(content(reopened)) == ["B", "C", "D", "b", "c", "d", "e"]
 
 
 def test_a_marked_batch_is_taken_once_per_source(spark, table):

@@ -49,10 +49,11 @@ def compact(
         is_due = F.col("last_written") < instant(datetime.now(UTC) - quiet_for)
     is_small = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * GOOD_ENOUGH * target_bytes)
     wanted = F.greatest(F.floor(F.col("bytes") / target_bytes), F.lit(1))
+    table.finish_pending()
     compacted = set()
     # Tiny files are mostly overhead, so the first merge may come out smaller than it was planned.
     while True:
-        inventory = file_inventory(table.create()).where(is_due & is_small)
+        inventory = file_inventory(table).where(is_due & is_small)
         with materialized(table.spark, inventory.withColumn("wanted", wanted)) as plan:
             if not (partitions := table.partitions_of(plan)):
                 log.info("Compacted %d partitions of %s", len(compacted), table.path)

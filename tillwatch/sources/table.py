@@ -4,7 +4,7 @@ Stored rows are only ever replaced by Spark's own overwrite. Two kinds of writes
 be repeated after a stop, and so go through a draft in the folder ``_<table>.drafts`` beside it:
 
 - New rows that derive from those they replace. The draft is complete before the table is touched.
-  From then on it stands in for the old rows, and after a stop the next write applies it.
+  From then on it stands in for the old rows, and after a stop the next job applies it.
 - A stream's micro-batch. Its files are written once and then moved in, so a replay adds nothing.
 """
 
@@ -145,9 +145,13 @@ class Table:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
         """Add rows; given a ``mark``, only once however often that is tried. Counts them."""
+        # A draft for other partitions may belong to a job that is still running.
+        pending = self._pending()
+        if pending and (not pending.partitions or self.partitions_of(rows) & {*pending.partitions}):
+            self.finish_pending()
         self._prepare(rows.schema)
         if mark is None:
-            return self._write(self._distribute(rows), self.path, "append")["rows"]
+            return self._write(self._distribute(rows), self.path, "append")
         draft = f"{mark.source}-{mark.position}"
         if not self._drafts.has(draft):
             # Spark replays only a stream's latest batch, so earlier drafts have done their job.
@@ -167,6 +171,7 @@ class Table:
 
         This is for rows that a rerun can compute again. They must not come from the table itself.
         """
+        self.finish_pending()
         self._prepare(rows.schema)
         return self._replace(self._distribute(rows), including)
 
@@ -182,14 +187,14 @@ class Table:
         Rows that fall in other partitions are added to those. ``verify`` may raise on seeing the
         draft, and ``distribute`` may deal its rows out to the tasks that write the files.
         """
-        self._finish_pending()
+        self.finish_pending()
         stamps, rows = self.stamps(partitions), change(self.read(partitions))
         self._prepare(self.schema())
         replaced = None if partitions is None else sorted(partitions)
         draft = _Draft(uuid.uuid4().hex, replaced, self._layout_of(rows.schema))
         path = f"{self._drafts.make(draft.name)}/rows"
         try:
-            count = self._write(rows, path, laid_out=False)["rows"]
+            count = self._write(rows, path, laid_out=False)
             if verify:
                 verify(self._draft_rows(draft))
             if self.stamps(partitions) != stamps:
@@ -201,6 +206,11 @@ class Table:
                 self._drafts.remove_own()
         return count
 
+    def finish_pending(self) -> None:
+        """Apply the draft of a rewrite that was stopped, if there is one."""
+        if draft := self._pending():
+            self._apply(draft, self._distribute)
+
     def _layout(self) -> dict | None:
         if draft := self._pending():
             return draft.layout
@@ -211,7 +221,6 @@ class Table:
         return {"schema": columns, "partition_by": self.partition_by, "sort_by": self.sort_by}
 
     def _prepare(self, schema: StructType) -> None:
-        self._finish_pending()
         layout = self._layout()
         if layout is None and self._folder.holds_data():
             raise FileExistsError(f"{self.path} holds something other than a table")
@@ -237,10 +246,6 @@ class Table:
         notes = self._drafts.glob("*/pending.json")
         return _Draft(*self._drafts.read_json(notes[0])) if notes else None
 
-    def _finish_pending(self) -> None:
-        if draft := self._pending():
-            self._apply(draft, self._distribute)
-
     def _draft_rows(self, draft: _Draft) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(draft.layout["schema"]))
         return reader.parquet(f"{self._drafts.path}/{draft.name}/rows")
@@ -259,11 +264,12 @@ class Table:
         self._drafts.move(f"{draft.name}/pending.json", self._drafts, f"{draft.name}/applied.json")
 
     def _replace(self, rows: DataFrame, including: Collection[str]) -> int:
-        written = self._write(rows, self.path, "overwrite", dynamic=True)
+        before = self.stamps(including)
+        count = self._write(rows, self.path, "overwrite", dynamic=True)
         nothing = literal_rows(self.spark, [], rows.drop(*self.partition_by).schema)
-        for name in self._stored(set(including) - set(written["partitions"].split("|"))):
-            self._write(nothing, f"{self.path}/{name}", "overwrite", laid_out=False)
-        return written["rows"]
+        for unwritten, _ in before.items() & self.stamps(including).items():
+            self._write(nothing, f"{self.path}/{unwritten}", "overwrite", laid_out=False)
+        return count
 
     def _append_once(self, rows: DataFrame, draft: str) -> int:
         receipt = f"{draft}/written.json"
@@ -272,13 +278,13 @@ class Table:
             rows.write.format("noop").mode("append").save()
         else:
             path = f"{self._drafts.make(draft)}/added"
-            written = self._write(self._distribute(rows), path, "overwrite")
-            self._drafts.create_json(receipt, written)
+            count = self._write(self._distribute(rows), path, "overwrite")
+            self._drafts.create_json(receipt, count)
         levels = [f"{name}=*" for name in self.partition_by]
         for file in self._drafts.glob("/".join([draft, "added", *levels, "part-*"])):
             _, _, *partition, name = file.split("/")
             self._drafts.move(file, self._folder, "/".join([*partition, f"{draft}-{name}"]))
-        return self._drafts.read_json(receipt)["rows"]
+        return self._drafts.read_json(receipt)
 
     def _write(
         self,
@@ -287,18 +293,14 @@ class Table:
         mode: str = "error",
         laid_out: bool = True,
         dynamic: bool = False,
-    ) -> dict:
-        """Write as Parquet, and tell the number of ``rows`` and, if dynamic, the ``partitions``."""
-        written, figures = Observation(), [F.count("*").alias("rows")]
-        if dynamic:
-            names = F.collect_set(self.partition_name())
-            figures.append(F.array_join(names, "|").alias("partitions"))
-        rows = rows.observe(written, *figures)
+    ) -> int:
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
         if laid_out and self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         writer.parquet(path, mode, self.partition_by if laid_out else None)
-        return written.get
+        return written.get["rows"]
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         """Give small partitions one file each and spread large ones over many tasks."""

@@ -8,6 +8,8 @@ from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,9 @@ from tillwatch.streaming.velocity import start_counting
 
 log = logging.getLogger(__name__)
 
+# A merchant sync may replace the profiles' files while a batch is reading them.
+_ATTEMPTS = 3
+
 _MODEL_PIN = "model-version.json"
 
 
@@ -72,7 +77,14 @@ def start_scoring(
 
     def store_decisions(batch: DataFrame, mark: Mark) -> None:
         keyed = batch.where(F.col("transaction_id") != "")
-        decisions.upsert(decide(keyed, profiles.read(), scorer).withColumns(times), mark)
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                decisions.upsert(decide(keyed, profiles.read(), scorer).withColumns(times), mark)
+                return
+            except (Py4JJavaError, PySparkException):
+                if not attempts_left:
+                    raise
+                log.exception("Batch %d failed and is tried again", mark.position)
 
     def queue_errors(batch: DataFrame, mark: Mark) -> BatchCounts:
         processed, errors = batch.agg(F.count_if(is_ok()), F.count_if(~is_ok())).first()
