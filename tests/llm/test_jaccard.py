@@ -69,7 +69,8 @@ def test_classes_equal_brute_force_when_crowds_are_tiled(spark, monkeypatch, sim
     found = jaccard.similarity_classes(table(spark, enumerate(texts)), similarity).collect()
     sizes = [len(shingles_of(text, similarity.shingle_words)) for text in texts]
     members = [component.count(name) for name in component]
-    assert sorted(map(tuple, found)) == list(zip(range(len(texts)), sizes, component, members))
+    expected = zip(range(len(texts)), sizes, component, members, map(texts.index, texts))
+    assert sorted(map(tuple, found)) == list(expected)
 
 
 def test_pairs_are_all_links_between_different_texts(spark, monkeypatch):

@@ -4,9 +4,9 @@ Linked sets differ in at most their *allowance* of sketch cells. By the pigeonho
 allowance + 1 cells of a set therefore include one that each of its partners has too.
 
 1. Screen. All cells are grouped by value within a size band. A text with more cells of its own
-   than its allowance has no partner. Most texts end here.
-2. Join. The others, once per distinct text, are sketched more finely and offer their allowance + 1
-   rarest cells. That keeps widespread passages out of the join unless a text has little else.
+   than its allowance has no partner. Most texts end here, and exact copies count as one text.
+2. Join. The others are sketched more finely and offer their allowance + 1 rarest cells, which
+   keeps the cells of widespread passages out of the join unless a text has little else.
 3. Gather. Overlapping buckets of equal cells are merged into neighbourhoods, so that a set is
    sent once to meet all its candidates and not once per cell.
 4. Verify. Tiles of bounded size filter by Hamming distance and then compare the sets themselves.
@@ -15,7 +15,8 @@ Shingles are compared by 64-bit hashes and whole texts by 128 bits of SHA-256.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ from tillwatch.sources.scratch import Keep, materialize
 SCREEN_FINENESS = 1.25
 JOIN_FINENESS = 3.0
 
+# Bands do not depend on each other. Their cells are shuffled in this many turns, so that only a
+# part of them is on disk at any time.
+TURNS = 2
+
 # A tile compares two blocks, each of about this many sets or shingles at most.
 SETS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 1 << 21
@@ -47,8 +52,10 @@ _LINK = pa.schema(dict.fromkeys(["node", "other", "n_shared", "n_union"], pa.int
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
-    The component is all rows that links lead to; its id is their smallest ``doc_id``. Only
-    ``doc_id`` and ``text`` are read, and texts are taken whole. A null or wordless text has no
+    The component is all rows that links lead to; its id is their smallest ``doc_id``. A further
+    column, ``text_id``, is the smallest among exact copies, which ``similar_pairs`` goes by.
+
+    Only ``doc_id`` and ``text`` are read, and texts are taken whole. A null or wordless text has no
     shingles and no links, not even to its like. Every row is judged by its own text, so repeated
     rows and ids come back as often as they went in. A null id names no component, unless all its
     ids are null. No rows give no rows.
@@ -59,6 +66,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
+        F.coalesce("text_id", "doc_id").alias("text_id"),
     )
 
 
@@ -99,19 +107,19 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def _shared_classes(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """``class``, ``component_id`` and ``component_size`` of the texts whose rows are not alone."""
+    """The ``class``, its id and size, and the ``text_id`` of the texts whose rows are not alone."""
     with stored_steps(docs.sparkSession) as keep:
         sets, members = _candidates(docs, rows, similarity, keep)
         linked = sets.join(_components(sets, members, similarity, keep), "node")
         copies = rows.where("n_shingles > 0").groupBy("text_key")
-        texts = copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+        texts = copies.agg(F.min("doc_id").alias("text_id"), F.count("*").alias("rows"))
         texts = texts.join(linked.select("text_key", "component"), "text_key", "left")
         name = F.coalesce(F.col("component").cast("string"), F.hex("text_key"))
         texts = texts.where("rows > 1 OR component IS NOT NULL").withColumn("class", name)
         classes = texts.groupBy("class").agg(
-            F.min("doc_id").alias("component_id"), F.sum("rows").alias("component_size")
+            F.min("text_id").alias("component_id"), F.sum("rows").alias("component_size")
         )
-        return materialize(lookup(texts.select("text_key", "class"), classes, ["class"]))
+        return materialize(lookup(texts.select("text_key", "text_id", "class"), classes, ["class"]))
 
 
 def _text_key() -> Column:
@@ -124,12 +132,16 @@ def _measure(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return sketched.select("doc_id", "text_key", "set.n_shingles", "set.bands")
 
 
-def _sketch(similarity: Similarity, fineness: float, with_shingles: bool = False) -> Column:
-    """The column ``set``: a text's size, its cells in each band and, on request, its shingles."""
+def _sketch(
+    similarity: Similarity, fineness: float, turn: int | None = None, with_shingles: bool = False
+) -> Column:
+    """The column ``set``: a text's size, its cells in each band or a turn's, and its shingles."""
 
     def cells_of(shingles: np.ndarray, band: int, allowance: int) -> np.ndarray | None:
+        if not fineness or turn not in (None, band % TURNS):
+            return None
         cells = math.ceil(fineness * (similarity.allowance(2**band - 1) + 1))
-        return parity.join_keys(shingles, band, allowance, cells) if cells else None
+        return parity.join_keys(shingles, band, allowance, cells)
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = list(parity.shingle_sets(texts, similarity.shingle_words))
@@ -153,42 +165,48 @@ def _candidates(
     docs: DataFrame, rows: DataFrame, similarity: Similarity, keep: Keep
 ) -> tuple[DataFrame, DataFrame]:
     """The numbered sets of the texts that may have a partner, and their neighbourhoods."""
-    suspects = broadcast_if_small(keep(_screen(docs, rows, similarity)))
+    suspects = broadcast_if_small(_in_turns(partial(_screen, docs, rows, similarity), keep))
     texts = docs.select(_text_key(), "text")
     distinct = texts.join(suspects, "text_key", "semi").dropDuplicates(["text_key"])
     sketched = distinct.select("text_key", _sketch(similarity, JOIN_FINENESS, with_shingles=True))
     # The numbers are stored before anything reads them, so a retried task cannot change them.
     sets = keep(sketched.select(F.monotonically_increasing_id().alias("node"), "text_key", "set.*"))
-    return sets, keep(_neighbourhoods(keep(_rarest_cells(sets))))
+    return sets, keep(_neighbourhoods(_in_turns(partial(_rarest_cells, sets), keep)))
+
+
+def _in_turns(step: Callable[[int], DataFrame], keep: Keep) -> DataFrame:
+    return reduce(DataFrame.union, (keep(step(turn)) for turn in range(TURNS)))
 
 
-def _screen(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _screen(docs: DataFrame, rows: DataFrame, similarity: Similarity, turn: int) -> DataFrame:
     """The keys of the texts that, in some band, have too few cells to themselves to be alone.
 
-    This is the one large shuffle, so it carries only ids and shortened cells. Cells that then
-    agree by chance, and rows whose id is null or repeated, merely pass on to the join.
+    This is the one large shuffle, so it carries only ids and shortened cells. A cell is a text's
+    own if it has the text's first id and no more holders than the text has copies. Cells that agree
+    by chance, and texts that share their first id, merely pass on to the join.
     """
     entry = ["doc_id", "band"]
-    sketches = docs.select("doc_id", F.inline(_sketch(similarity, SCREEN_FINENESS)["bands"]))
+    held = F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
+    sketches = docs.select("doc_id", F.inline(_sketch(similarity, SCREEN_FINENESS, turn)["bands"]))
     cells = sketches.select(*entry, F.explode("cells").alias("cell"))
-    holders = cells.groupBy(F.col("cell").bitwiseAND(2**_SCREEN_CELL_BITS - 1), "band")
-    holders = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    own_cells = holders.where("holders = 1").groupBy(entry).count()
+    holders = cells.groupBy(F.col("cell").bitwiseAND(2**_SCREEN_CELL_BITS - 1), "band").agg(*held)
+    tally = holders.groupBy(*entry, "holders").agg(F.count("*").alias("own_cells"))
 
-    entries = rows.select("doc_id", "text_key", F.inline("bands"))
-    allowance = F.max("allowance").alias("allowance")
-    named_once = entries.groupBy(entry).agg(F.count("*").alias("rows"), allowance).where("rows = 1")
-    alone = named_once.join(own_cells, entry).where("count > allowance").select(entry)
-    return lookup(entries, alone, entry, "left_anti").select("text_key").distinct()
+    entries = rows.select("doc_id", "text_key", F.inline("bands")).where(f"band % {TURNS} = {turn}")
+    texts = entries.groupBy("text_key", "band", "allowance").agg(*held)
+    figures = (F.max(name).alias(name) for name in ("allowance", "holders"))
+    named = texts.groupBy(entry).agg(F.count("*").alias("texts"), *figures).where("texts = 1")
+    alone = named.join(tally, [*entry, "holders"]).where("own_cells > allowance").select(entry)
+    return lookup(texts, alone, entry, "left_anti").select("text_key")
 
 
-def _rarest_cells(sets: DataFrame) -> DataFrame:
+def _rarest_cells(sets: DataFrame, turn: int) -> DataFrame:
     """Those of each set's allowance + 1 rarest cells that another set has too.
 
     All sets rank cells alike, so both ends of a link offer the first cell that they have in
     common. ``nearby`` is the lowest node that has any of the cells that a set offers.
     """
-    sketches = sets.select("node", F.inline("bands"))
+    sketches = sets.select("node", F.inline("bands")).where(f"band % {TURNS} = {turn}")
     cells = sketches.select("node", "band", "allowance", F.explode("cells").alias("cell"))
     holders = cells.groupBy("cell").agg(F.count("*").alias("holders"), F.min("node").alias("low"))
     own = Window.partitionBy("node", "band")
