@@ -48,12 +48,19 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. It would keep that for as long as the process lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``."""
     for batch in batches:
-        yield from (batch[part] for part in slices(byte_lengths(batch["text"]), limit))
+        for part in slices(byte_lengths(batch["text"]), limit):
+            release_memory()
+            yield batch[part]
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:

@@ -13,17 +13,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch.llm.arrays import offsets_of, ranges, text_slices
 from tillwatch.llm.vocabularies import IdEncoder, shared_encoder
-from tillwatch.sources.schemas import BIGINT, schema_of
 
 # A shard holds at most about this many documents and this much of their text.
 DOCUMENTS_PER_SHARD = 100_000
 TEXT_BYTES_PER_SHARD = 32 << 20
 
 _ENCODED_AT_ONCE = 4 << 20
+_PLACE = ["sequence_id", "offset"]
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -115,22 +114,25 @@ def pack(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
 
     Offsets leave no gaps. Columns of those two names are replaced and all others carried along.
     Pieces are dealt in turn and not by a key, so repeated rows cannot crowd a shard; equally long
-    ones are placed in the order of their ids. They stream through a task, which holds only a
-    number for each sequence that is not full.
+    ones are placed in the order of their ids. Only their lengths reach Python, which holds no more
+    than a number for each sequence that is not full.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = schema_of(pieces.schema, sequence_id=BIGINT, offset=BIGINT)
-    arrow_schema = to_arrow_schema(schema)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shard, sequences = TaskContext.get().partitionId(), OpenSequences(capacity)
-        for batch in batches:
-            places = [sequences.place(length) for length in batch["length"].to_pylist()]
+        for lengths in batches:
+            places = [sequences.place(length) for length in lengths.to_pylist()]
             numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            yield pa.record_batch([*batch.columns, numbers * shards + shard, offsets], arrow_schema)
-
-    dealt = pieces.repartition(shards).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-    return dealt.mapInArrow(place, schema)
+            yield pa.StructArray.from_arrays([numbers * shards + shard, offsets], _PLACE)
+
+    dealt = pieces.drop(*_PLACE).repartition(shards)
+    # The hash orders pieces whose ids repeat. It also keeps every column in the deal, which is
+    # therefore the same whichever of them are read later.
+    in_order = dealt.sortWithinPartitions(F.desc("length"), "doc_id", F.hash(*dealt.columns))
+    # A place depends on the rows before it, so no filter may be moved in front of this.
+    placed = in_order.withColumn("_place", place.asNondeterministic()("length"))
+    return placed.select("*", "_place.*").drop("_place")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import byte_lengths, per_text, slices
+from tillwatch.llm.arrays import byte_lengths, per_text, release_memory, slices
 from tillwatch.llm.steps import stored_steps
 from tillwatch.llm.text_cnn import CnnSettings, TextCnn, hash_words
 
@@ -73,6 +73,8 @@ def train(
     classifier = TextCnn(_hashed(sample["text"], order), toxic[order], settings)
     classifier.fit(_hashed(sample["text"], training), toxic[training])
     scores = classifier.scores(list(_hashed(sample["text"], kept_back)), toxic[kept_back])
+    del sample
+    release_memory()
     return ToxicityModel(classifier, calibrate(scores, toxic[kept_back], languages[kept_back]))
 
 

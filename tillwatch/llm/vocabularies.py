@@ -102,19 +102,18 @@ class IdEncoder:
         return ids.flatten().to_numpy(), offsets_of(ids.value_lengths())[first_parts]
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+        if self._memory.nbytes > REMEMBERED_BYTES:
             self._forget()
         coded = words.dictionary_encode()
-        # The batch has fewer distinct words than the memory, so the memory is looked up in it.
-        wanted_as = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(coded.dictionary), -1)
-        places[wanted_as[known]] = known
-        new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
-        return self._ids.take(places).take(coded.indices)
+        distinct = coded.dictionary
+        known = self._memory.filter(pc.is_in(self._memory["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        learnt = pa.table({"word": new, "ids": self._encode_each(new)})
+        # The memory grows by a chunk and is never copied.
+        self._memory = pa.concat_tables([self._memory, learnt])
+        needed = pa.concat_tables([known, learnt])
+        places = pc.index_in(distinct, needed["word"])
+        return needed["ids"].combine_chunks().take(places.take(coded.indices))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = []
@@ -125,5 +124,4 @@ class IdEncoder:
         return pa.concat_arrays(parts)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
