@@ -4,7 +4,7 @@ Analysts see everything, a regional manager sees one country, and finance sees t
 all countries but no payments. Grants add up. Anything else grants nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import money, money_total
@@ -40,8 +40,7 @@ def totals_per_user(grants: DataFrame, payments: DataFrame, chargebacks: DataFra
         .groupBy("country_code")
         .agg(F.count("*").alias("cases"), F.sum("amount_usd").alias("amount"))
     )
-    scope = F.explode(F.array_compact(F.array(F.lit(_EVERYWHERE), _country_scope())))
-    figures = paid.unionByName(disputed, allowMissingColumns=True).withColumn("scope", scope)
+    figures = _in_each_scope(paid.unionByName(disputed, allowMissingColumns=True))
     sees_payments = F.bool_or("sees_payments")
     # Overlapping grants repeat a country's figures, so they are picked, not summed.
     return (
@@ -57,6 +56,31 @@ def totals_per_user(grants: DataFrame, payments: DataFrame, chargebacks: DataFra
     )
 
 
+def payment_figures_per_user(by_country: DataFrame, grants: DataFrame) -> DataFrame:
+    """Payment figures that have a ``country_code``, once for each ``user_email`` that sees them.
+
+    A grant that finds no figures leaves a row of nulls.
+    """
+    return _per_user(by_country, _scopes(grants).where("sees_payments"))
+
+
+def dispute_figures_per_user(by_country: DataFrame, grants: DataFrame) -> DataFrame:
+    """Like ``payment_figures_per_user``, for figures of chargebacks."""
+    return _per_user(by_country, _scopes(grants))
+
+
+def _per_user(by_country: DataFrame, scopes: DataFrame) -> DataFrame:
+    sees_all = F.bool_or(F.col("scope") == _EVERYWHERE).over(Window.partitionBy("user_email"))
+    widest = F.when(sees_all, _EVERYWHERE).otherwise(F.col("scope")).alias("scope")
+    disjoint = scopes.select("user_email", widest).distinct()
+    return disjoint.join(_in_each_scope(by_country), "scope", "left").drop("scope")
+
+
+def _in_each_scope(by_country: DataFrame) -> DataFrame:
+    scopes = F.array_compact(F.array(F.lit(_EVERYWHERE), _country_scope()))
+    return by_country.withColumn("scope", F.explode(scopes))
+
+
 def _country_scope() -> Column:
     return F.concat(F.lit("country:"), "country_code")
 

@@ -1,6 +1,6 @@
 """The executive dashboard: platform rates against their targets, trends and latency."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import policy
@@ -15,14 +15,11 @@ LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 def headline_measures(kpis: DataFrame, slicers: Slicers = EVERYTHING) -> DataFrame:
     """One row of rates over the daily KPI view, and gaps in which positive beats the target."""
-    fraud_rate = ratio_or_zero(F.sum("fraud_count"), F.sum("total_transactions"))
     measures = slicers.apply(kpis).agg(
         total("total_transactions").alias("total_transactions"),
         money_total("total_volume").alias("total_volume"),
         total("fraud_count").alias("fraud_count"),
-        fraud_rate.alias("platform_fraud_rate"),
-        weighted_mean("detection_rate", "fraud_count").alias("detection_rate"),
-        weighted_mean("avg_latency_ms", "total_transactions").alias("avg_latency_ms"),
+        *key_measures(),
     )
     return measures.withColumns(
         {
@@ -33,6 +30,16 @@ def headline_measures(kpis: DataFrame, slicers: Slicers = EVERYTHING) -> DataFra
     )
 
 
+def key_measures() -> list[Column]:
+    """The fraud rate, detection rate and latency of any group of the daily KPI view's rows."""
+    fraud_rate = ratio_or_zero(F.sum("fraud_count"), F.sum("total_transactions"))
+    return [
+        fraud_rate.alias("platform_fraud_rate"),
+        weighted_mean("detection_rate", "fraud_count").alias("detection_rate"),
+        weighted_mean("avg_latency_ms", "total_transactions").alias("avg_latency_ms"),
+    ]
+
+
 def daily_series(kpis: DataFrame) -> DataFrame:
     """The KPIs of every day, days without payments included, and their 30-day means."""
     daily = kpis.withColumnRenamed("transaction_date", "date_key").drop("fraud_count")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import policy
@@ -30,12 +30,16 @@ FORECAST_BASE_MONTHS = 3
 
 def headline_measures(trends: DataFrame, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Chargeback count, amount and filing delay, overall and per country."""
-    measures = [
+    return overall_and_by(slicers.apply(trends), "country", "country_code", key_measures())
+
+
+def key_measures() -> list[Column]:
+    """The count, amount and filing delay of any group of the chargeback view's rows."""
+    return [
         total("chargeback_count").alias("total_chargebacks"),
         money_total("chargeback_amount").alias("chargeback_amount"),
         weighted_mean("avg_days_to_file", "chargeback_count").alias("avg_days_to_file"),
     ]
-    return overall_and_by(slicers.apply(trends), "country", "country_code", measures)
 
 
 def by_reason_and_month(trends: DataFrame) -> DataFrame:

@@ -38,6 +38,12 @@ def headline_measures(overview: DataFrame, slicers: Slicers = EVERYTHING) -> Dat
     return overall_and_by(slicers.apply(overview), "channel", "channel", measures)
 
 
+def key_measures() -> list[Column]:
+    """The size, high-risk rate and chargeback rate of any group of the overview's rows."""
+    payments, volume, _, high_risk_rate = _volume_measures()
+    return [payments, volume, high_risk_rate, _chargeback_rate().alias("chargeback_rate")]
+
+
 def sliced_overview(
     overview: DataFrame, merchants: DataFrame, slicers: Slicers = EVERYTHING
 ) -> DataFrame:

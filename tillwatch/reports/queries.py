@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.dataset import WAREHOUSE_DATE, Dataset
 from tillwatch.lake import gold
-from tillwatch.reports import access, disputes, executive, finance, operations, periods
+from tillwatch.reports import access, disputes, executive, finance, operations, periods, secured
 from tillwatch.reports.slicers import EVERYTHING, Slicers
 from tillwatch.sources.scratch import new_workspace
 from tillwatch.warehouse.dimensions import calendar
@@ -67,6 +67,15 @@ def row_level_security(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.totals_per_user(data.read("report_users"), data.payments, data.chargebacks)
 
 
+def secured_dashboards(
+    spark: SparkSession, data_dir: str, as_of: date = WAREHOUSE_DATE
+) -> DataFrame:
+    """Each report user's headline figures of the three dashboards, from their own rows alone."""
+    data = Dataset(spark, data_dir)
+    facts = data.payments, data.merchants, data.chargebacks
+    return secured.headlines_per_user(data.read("report_users"), *facts, as_of)
+
+
 def chargeback_measures(
     spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
 ) -> DataFrame:

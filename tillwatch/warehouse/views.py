@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import MONEY_TOTAL, money_total, ratio, share, total
+from tillwatch.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from tillwatch.functions.risk import is_high_risk
 from tillwatch.session import side_by_side
 from tillwatch.warehouse.catalog import Warehouse
@@ -19,6 +19,15 @@ log = logging.getLogger(__name__)
 PAYMENT_LOOK_BACK_DAYS = 90
 DISPUTE_LOOK_BACK_DAYS = 180
 
+DAILY_SUMS = (
+    "total_transactions",
+    "total_volume",
+    "fraud_count",
+    "stopped",
+    "latency_sum",
+    "timed",
+)
+
 
 class View(NamedTuple):
     """How far a view looks back, and its columns that count and that sum money."""
@@ -35,8 +44,10 @@ VIEWS = {
 }
 
 
-def fraud_overview(payments: DataFrame, merchants: DataFrame, as_of: date) -> DataFrame:
-    """Recent payments by day, merchant category, tier and channel.
+def fraud_overview(
+    payments: DataFrame, merchants: DataFrame, as_of: date, *also_by: str
+) -> DataFrame:
+    """Recent payments by day, merchant category, tier, channel and any more of their own columns.
 
     A payment counts once for each current row of its merchant, so not at all without one.
     Payments are summed per merchant before the join, which then sees no hot merchant.
@@ -44,7 +55,7 @@ def fraud_overview(payments: DataFrame, merchants: DataFrame, as_of: date) -> Da
     flagged = F.col("chargeback_flag")
     per_merchant = (
         _recent(payments, as_of, PAYMENT_LOOK_BACK_DAYS)
-        .groupBy("transaction_date", "merchant_id", "channel")
+        .groupBy("transaction_date", "merchant_id", "channel", *also_by)
         .agg(
             F.count("*").alias("payments"),
             F.sum("amount_usd").alias("volume"),
@@ -56,8 +67,8 @@ def fraud_overview(payments: DataFrame, merchants: DataFrame, as_of: date) -> Da
         )
     )
     return (
-        per_merchant.join(merchants.where("is_current"), "merchant_id")
-        .groupBy("transaction_date", "category_name", "risk_tier", "channel")
+        per_merchant.join(merchants.where("is_current").drop(*also_by), "merchant_id")
+        .groupBy("transaction_date", "category_name", "risk_tier", "channel", *also_by)
         .agg(
             F.sum("payments").alias("total_transactions"),
             money_total("volume").alias("total_volume"),
@@ -90,22 +101,37 @@ def chargeback_trends(payments: DataFrame, chargebacks: DataFrame, as_of: date)
 
 def daily_kpis(payments: DataFrame, as_of: date) -> DataFrame:
     """Recent daily volume, fraud and latency. Fraud is detected if it was held or declined."""
-    fraud = F.col("is_fraudulent")
+    return kpis_of(daily_sums(payments, as_of))
+
+
+def daily_sums(payments: DataFrame, as_of: date, *also_by: str) -> DataFrame:
+    """The ``DAILY_SUMS`` of each recent day. Unlike the KPIs, they can be added up further."""
+    fraud, latency = F.col("is_fraudulent"), F.col("processing_latency_ms")
     stopped = fraud & F.col("fraud_decision").isin("held", "declined")
     return (
         _recent(payments, as_of, PAYMENT_LOOK_BACK_DAYS)
-        .groupBy("transaction_date")
+        .groupBy("transaction_date", *also_by)
         .agg(
             F.count("*").alias("total_transactions"),
             money_total("amount_usd").alias("total_volume"),
             F.count_if(fraud).alias("fraud_count"),
-            share(fraud).alias("fraud_rate"),
-            ratio(F.count_if(stopped), F.count_if(fraud)).alias("detection_rate"),
-            F.avg("processing_latency_ms").alias("avg_latency_ms"),
+            F.count_if(stopped).alias("stopped"),
+            F.sum(latency).alias("latency_sum"),
+            F.count(latency).alias("timed"),
         )
     )
 
 
+def kpis_of(sums: DataFrame) -> DataFrame:
+    """Turn ``daily_sums`` into the columns of the daily KPI view."""
+    rates = {
+        "fraud_rate": ratio("fraud_count", "total_transactions"),
+        "detection_rate": ratio("stopped", "fraud_count"),
+        "avg_latency_ms": ratio("latency_sum", "timed"),
+    }
+    return sums.withColumns(rates).drop("stopped", "latency_sum", "timed")
+
+
 def store_views(
     warehouse: Warehouse,
     payments: DataFrame,
