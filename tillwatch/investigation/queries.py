@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.dataset import Dataset
-from tillwatch.investigation import alerts, cases, rings
+from tillwatch.investigation import alerts, cases, patterns, rings
 from tillwatch.sources.scratch import new_workspace
 
 
@@ -23,6 +23,18 @@ def fraud_ring_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.fraud_rings(Dataset(spark, data_dir).payments)
 
 
+def fraud_pattern_mining(
+    spark: SparkSession,
+    data_dir: str,
+    min_frauds: int = patterns.MIN_FRAUDS,
+    min_lift: float = patterns.MIN_LIFT,
+) -> DataFrame:
+    """The combinations of payment, merchant and card attributes in which fraud concentrates."""
+    data = Dataset(spark, data_dir)
+    described = patterns.with_attributes(data.payments, data.merchants, data.card_bins)
+    return patterns.mine_patterns(described, min_frauds, min_lift)
+
+
 def suspicious_activity_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the case files; returns each payment of a case together with the case's cover sheet."""
     data = Dataset(spark, data_dir)

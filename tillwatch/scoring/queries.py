@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.dataset import Dataset
 from tillwatch.scoring import features, feedback, models, profiles, rules, thresholds, tuning
 from tillwatch.scoring.decisions import DecisionStore
+from tillwatch.scoring.merchant_history import first_evidence, write_known_fraud_rates
 from tillwatch.sources.scratch import new_workspace
 
 # Models learn from the payments before this day and are judged on the rest.
@@ -69,6 +70,14 @@ def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.write_feature_table(data.payments, data.profiles, data.card_bins, path).read()
 
 
+def merchant_fraud_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each payment's merchant fraud rate from the evidence landed by then; returns them."""
+    data = Dataset(spark, data_dir)
+    evidence = first_evidence(data.read("chargeback_feed"), data.read("alert_feed"))
+    table = write_known_fraud_rates(data.payments, evidence, new_workspace(spark, "features"))
+    return table.read().drop("transaction_date")
+
+
 def fraud_model_logistic(
     spark: SparkSession, data_dir: str, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
