@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.lake import bronze, compaction, enrichment, gold, schema_drift, silver, tokenization
+from tillwatch.lake.evolution import SchemaVersions, VersionedPayments
 from tillwatch.lake.layout import LakePaths
 from tillwatch.quality import suites
 from tillwatch.scoring.profiles import PROFILE
@@ -28,6 +30,23 @@ def tokenize(spark: SparkSession, source: str, output: str):
     tokenization.write_tokenized(payments, output, secret)
 
 
+def evolve_schema(spark: SparkSession, lake: str, admit: str | None = None):
+    """Store newly landed payments under the newest schema version, after admitting any new fields.
+
+    Name the fields as in "device_id string, step_up struct<passed: boolean>". They are filled into
+    the stored payments from bronze.
+    """
+    paths = LakePaths(lake)
+    versions = SchemaVersions(spark, paths.schema_versions)
+    payments = VersionedPayments(spark, paths.versioned, versions)
+    landed = landing.read_landed(spark, paths.bronze)
+    if admit:
+        fields = {field.name: field for field in [*versions.schema(), *StructType.fromDDL(admit)]}
+        versions.register(StructType(list(fields.values())))
+        payments.backfill(landed)
+    return payments.add(landed)
+
+
 def discover_schema(spark: SparkSession, stream: str, lake: str) -> DataFrame:
     """Show how the fields that producers send drift, and extend the stored bronze schema."""
     sent = read_files(spark, stream, schemas.STREAM_RECORD)

@@ -3,18 +3,26 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch import policy
 from tillwatch.dataset import RUN_TIME, Dataset
 from tillwatch.lake import bronze, cleaning, enrichment, gold, schema_drift, silver, tokenization
+from tillwatch.lake.evolution import SchemaVersions, VersionedPayments
 from tillwatch.lake.layout import LakePaths
-from tillwatch.sources.schemas import BRONZE
+from tillwatch.sources.schemas import BOOLEAN, BRONZE, PAYMENT, STRING, schema_of
 from tillwatch.sources.scratch import materialized, new_workspace
 from tillwatch.streaming import landing
 
 # Public, so fit only for invented card numbers. The command line takes no default secret.
 SAMPLE_SECRET = "sample-data-only"
 
+# The payment schema with two fields that producers have begun to send.
+WITH_DEVICE_AND_STEP_UP = schema_of(
+    PAYMENT, device_id=STRING, step_up=schema_of(channel=STRING, passed=BOOLEAN)
+)
+
 
 def bronze_to_silver(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
@@ -58,14 +66,30 @@ def bronze_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_json_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream as JSON texts and read them into the registered, typed columns."""
-    lake, records = _new_lake(spark), Dataset(spark, data_dir).stream()
-    checkpoint = new_workspace(spark, "checkpoint")
-    landing.start_landing(records, lake.bronze, checkpoint, every=None).awaitTermination()
-    landed = landing.read_landed(spark, lake.bronze)
-    conformed = bronze.conform_landed(landed, lake.conformed).read()
+    lake = _new_lake(spark)
+    conformed = bronze.conform_landed(_land(Dataset(spark, data_dir), lake), lake.conformed).read()
     return conformed.drop("arrival_ts", "decode_error", "payload_b64")
 
 
+def schema_evolution_backfill(
+    spark: SparkSession, data_dir: str, new_schema: StructType = WITH_DEVICE_AND_STEP_UP
+) -> DataFrame:
+    """Store typed payments, admit new fields and fill them in from bronze; returns the table."""
+    lake = _new_lake(spark)
+    landed = _land(Dataset(spark, data_dir), lake)
+    payments = VersionedPayments(spark, lake.versioned, SchemaVersions(spark, lake.schema_versions))
+    payments.add(landed)
+    payments.versions.register(new_schema)
+    payments.backfill(landed)
+
+    shown = ["sequence_number", "arrival_date", "transaction_id", "channel", "amount_usd"]
+    for field in payments.versions.admitted():
+        members = field.dataType.names if isinstance(field.dataType, StructType) else []
+        flat = [F.col(field.name)[name].alias(f"{field.name}_{name}") for name in members]
+        shown += flat or [field.name]
+    return payments.with_backfilled().select(*shown, "backfilled")
+
+
 def tokenize_cards(spark: SparkSession, data_dir: str, secret: str = SAMPLE_SECRET) -> DataFrame:
     """Store gateway payments with tokens for card numbers and names; returns them as written."""
     payments = Dataset(spark, data_dir).read("gateway_payments")
@@ -150,6 +174,12 @@ def _new_lake(spark: SparkSession) -> LakePaths:
     return LakePaths(new_workspace(spark, "lake"))
 
 
+def _land(data: Dataset, lake: LakePaths) -> DataFrame:
+    checkpoint = new_workspace(data.spark, "checkpoint")
+    landing.start_landing(data.stream(), lake.bronze, checkpoint, every=None).awaitTermination()
+    return landing.read_landed(data.spark, lake.bronze)
+
+
 def _stored_gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lake = _new_lake(spark)
     gold.write_gold(gold.BUILDERS[name](Dataset(spark, data_dir).silver), lake.gold, name)
