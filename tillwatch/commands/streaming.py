@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch import policy
 from tillwatch.lake import bronze
 from tillwatch.lake.layout import LakePaths
+from tillwatch.lake.silver import read_silver
 from tillwatch.scoring.decisions import DecisionStore
 from tillwatch.scoring.models import ModelStore
 from tillwatch.scoring.profiles import PROFILE, profile_table
@@ -21,6 +22,8 @@ from tillwatch.sources.readers import read_files, stream_files
 from tillwatch.sources.scratch import materialize
 from tillwatch.streaming import (
     alarms,
+    alert_facts,
+    card_history,
     dead_letters,
     dedup,
     landing,
@@ -87,11 +90,21 @@ def stream_score_with_history(
     output: str,
     checkpoint: str,
     every: str | None = None,
+    lake: str | None = None,
+    queue: str | None = None,
 ):
-    """Score each live payment with a stored model that also knows the card's recent payments."""
+    """Score each live payment with a stored model that also knows the card's recent payments.
+
+    With a lake and a queue, the cards' history starts as silver and unusable records are queued.
+    """
+    if bool(lake) != bool(queue):
+        raise SystemExit("give --lake and --queue together")
     known = read_files(spark, profiles, PROFILE), Warehouse(spark, warehouse).read("dim_card_bins")
-    inputs = _records(spark, stream), *map(materialize, known), ModelStore(spark, models)
-    return scorer.start_card_aware_scoring(*inputs, output, checkpoint, every)
+    live, inputs = _records(spark, stream), (*map(materialize, known), ModelStore(spark, models))
+    if not lake:
+        return scorer.start_card_aware_scoring(live, *inputs, output, checkpoint, every)
+    inputs = read_silver(spark, LakePaths(lake).silver), *inputs, queue
+    return card_history.start_history_scoring(live, *inputs, output, checkpoint, every)
 
 
 def drain_dead_letters(spark: SparkSession, queue: str, lake: str, points: str | None = None):
@@ -114,6 +127,21 @@ def stream_alerts(
     return scorer.start_alerting(*inputs, output, checkpoint, every, threshold)
 
 
+def stream_load_alerts(
+    spark: SparkSession,
+    stream: str,
+    profiles: str,
+    warehouse: str,
+    checkpoint: str,
+    every: str | None = None,
+    threshold: Decimal = policy.ALERT_ABOVE,
+):
+    """Add live alerts to the warehouse's alert facts as they are raised."""
+    known = materialize(read_files(spark, profiles, PROFILE))
+    inputs = _records(spark, stream), known, Warehouse(spark, warehouse)
+    return alert_facts.start_alert_loading(*inputs, checkpoint, every, threshold)
+
+
 def stream_dedup(
     spark: SparkSession, stream: str, output: str, checkpoint: str, every: str | None = None
 ):
@@ -174,9 +202,16 @@ def stream_metrics(
     return monitoring.start_metric_windows(measured, output, checkpoint, every)
 
 
-def check_alarms(spark: SparkSession, points: str) -> DataFrame:
-    """Show the alarms that the monitoring points have raised, the latest first."""
-    raised = alarms.alarms(read_files(spark, points, schemas.METRIC_POINT))
+def check_alarms(spark: SparkSession, points: str, lake: str | None = None) -> DataFrame:
+    """Show the alarms that the monitoring points have raised, the latest first.
+
+    Given a lake, they are also stored there.
+    """
+    measured = read_files(spark, points, schemas.METRIC_POINT)
+    if lake:
+        raised = alarms.store_alarms(measured, LakePaths(lake).alarms).read()
+    else:
+        raised = alarms.alarms(measured)
     return raised.orderBy("raised_at", ascending=False)
 
 

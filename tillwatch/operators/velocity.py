@@ -33,16 +33,20 @@ def with_trailing_counts(
     time: str,
     hours: Mapping[str, int],
     rows_per_task: int = ROWS_PER_TASK,
+    among: Column | None = None,
 ) -> DataFrame:
-    """Add one count per entry of ``hours``. The row itself and rows of equal time count."""
+    """Add one count per entry of ``hours``. The row itself and rows of equal time count.
+
+    Given a condition ``among``, all rows get counts but only those that meet it are counted.
+    """
     hot = _find_hot_rows(rows, key, rows_per_task)
-    timed = rows.withColumn("_at", F.unix_micros(time))
+    timed = _weighed(rows, time, among)
     lags = _lags(hours)
 
-    by_time = Window.partitionBy(key).orderBy("_at")
+    by_time, counting = Window.partitionBy(key).orderBy("_at"), F.count_if(F.col("_weight") == 1)
     counted = timed.where(~hot.condition).withColumns(
         {
-            name: F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, -lag))
+            name: counting.over(by_time.rangeBetween(Window.unboundedPreceding, -lag))
             for name, lag in lags.items()
         }
     )
@@ -60,10 +64,11 @@ def with_counts_as_known(
     sequence: str,
     hours: Mapping[str, int],
     rows_per_task: int = ROWS_PER_TASK,
+    among: Column | None = None,
 ) -> DataFrame:
     """Like ``with_trailing_counts``, but a row sees only rows up to its own unique ``sequence``."""
     hot = _find_hot_rows(rows, key, rows_per_task)
-    timed = rows.withColumns({"_at": F.unix_micros(time), "_weight": F.lit(1)})
+    timed = _weighed(rows, time, among)
     lags = _lags(hours)
 
     counted = with_dominated_weight(
@@ -75,6 +80,11 @@ def with_counts_as_known(
     return _differences(counted, rows.columns, hours)
 
 
+def _weighed(rows: DataFrame, time: str, among: Column | None) -> DataFrame:
+    weight = F.lit(1) if among is None else F.when(among, 1).otherwise(0)
+    return rows.withColumns({"_at": F.unix_micros(time), "_weight": weight})
+
+
 def _lags(hours: Mapping[str, int]) -> dict[str, int]:
     """How far before a row each cumulative count ends: at the row, or just before a window."""
     return {"_so_far": 0} | {f"_before_{name}": span * HOUR + 1 for name, span in hours.items()}
@@ -105,7 +115,7 @@ def _per_lag(count: Column, lags: Mapping[str, int]) -> list[Column]:
 
 def _count_in_blocks(timed: DataFrame, key: str, lags: Mapping[str, int], blocks: int) -> DataFrame:
     """Cumulative counts of hot keys: one running sum over their instants and window starts."""
-    probes = _with_probes(timed.groupBy(key, "_at").count(), lags)
+    probes = _with_probes(timed.groupBy(key, "_at").agg(F.sum("_weight").alias("count")), lags)
     weight = F.when(F.col("_lag") == 0, F.col("count")).otherwise(0)
     running = with_preceding(probes, key, ["_until", "_lag"], blocks, {"_earlier": weight})
     counts = running.groupBy(key, "_at").agg(*_per_lag(F.col("_earlier") + weight, lags))
@@ -136,7 +146,7 @@ def _count_in_grid(
     )
 
     # A row weighs on the runs after its own; a probe weighs nothing and only asks.
-    instants = in_runs.groupBy(key, "_run", "_at").count()
+    instants = in_runs.groupBy(key, "_run", "_at").agg(F.sum("_weight").alias("count"))
     probes = _with_probes(instants, lags).drop("count")
     asking = probes.select(key, "_run", "_until", F.lit(0).alias("_weight"))
     weighing = instants.select(key, F.col("_run") + 1, "_at", "count")

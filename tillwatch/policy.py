@@ -32,6 +32,9 @@ LANDING_TARGET_MINUTES = 15
 # The UTC hour at which the nightly run processes the day before.
 NIGHTLY_RUN_HOUR = 2
 
+# The dead-letter queue is drained at every multiple of this many minutes.
+DRAIN_MINUTES = 15
+
 # Days in which a payment can be disputed, and days for which a decision is kept.
 CHARGEBACK_WINDOW_DAYS = 45
 DECISION_TTL_DAYS = 90

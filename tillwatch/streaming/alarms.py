@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.choices import mapped
 from tillwatch.functions.numbers import finite
 from tillwatch.functions.times import MINUTE, period_number
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.quantiles import clamp_around_quantile
+from tillwatch.sources.table import Table
 
 
 class Rule(NamedTuple):
@@ -41,35 +43,74 @@ def alarms(points: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     A period without values does not breach. Within a run, a period's number minus its rank among
     the breaches is constant, so no calendar of empty periods is needed.
     """
-
-    def setting(name: str) -> Column:
-        by_metric = {metric: getattr(rule, name) for metric, rule in rules.items()}
-        return mapped(F.col("metric_name"), by_metric)
-
-    def start_of(period: Column) -> Column:
-        return F.timestamp_micros(period * setting("period_minutes") * MINUTE)
-
-    period = F.floor(period_number("metric_ts", MINUTE) / setting("period_minutes"))
-    usable = points.where(finite("metric_value").isNotNull()).withColumn("period", period)
-    breaches = _statistics(usable, rules).where(F.col("statistic") > setting("threshold"))
-    rank = F.row_number().over(Window.partitionBy(*_SERIES).orderBy("period"))
+    needed = _setting(rules, "periods")
     return (
-        breaches.withColumn("run", F.col("period") - rank)
+        _with_runs(_statistics(_with_period(points, rules), rules).where(_is_breach(rules)))
         .groupBy(*_SERIES, "run")
         .agg(
-            start_of(F.min("period") + setting("periods")).alias("raised_at"),
-            start_of(F.max("period") + 2).alias("cleared_at"),
+            _start_of(F.min("period") + needed, rules).alias("raised_at"),
+            _start_of(F.max("period") + 2, rules).alias("cleared_at"),
             F.count("*").alias("breaching_periods"),
             F.max("statistic").alias("peak_value"),
         )
-        .where(F.col("breaching_periods") >= setting("periods"))
+        .where(F.col("breaching_periods") >= needed)
         .drop("run")
     )
 
 
-def _statistics(points: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """The statistic that its rule names, for each series and period."""
+def store_alarms(points: DataFrame, path: str, rules: Mapping[str, Rule] = RULES) -> Table:
+    """Replace the table of ``alarms``, since a late point may raise, extend or join earlier ones."""
+    table = Table(points.sparkSession, path)
+    table.overwrite(alarms(points, rules))
+    return table
+
+
+def alarm_states(points: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
+    """Each period that has points: its rule's statistic, whether that breaches, and the alarm.
+
+    The statistic is null if no point has a value. A period is in alarm if it ends a run of
+    breaches that is long enough for its rule.
+    """
     key = [*_SERIES, "period"]
+    watched = _with_period(points, rules).where(F.col("metric_name").isin(list(rules)))
+    periods = lookup(watched.select(key).distinct(), _statistics(watched, rules), key)
+    judged = periods.withColumn("breaching", _is_breach(rules).eqNullSafe(True))
+    length = F.row_number().over(Window.partitionBy(*_SERIES, "breaching", "run").orderBy("period"))
+    return _with_runs(judged, "breaching").select(
+        *_SERIES,
+        _start_of(F.col("period"), rules).alias("window_start"),
+        F.col("statistic").alias("metric_value"),
+        "breaching",
+        (F.col("breaching") & (length >= _setting(rules, "periods"))).alias("in_alarm"),
+    )
+
+
+def _setting(rules: Mapping[str, Rule], name: str) -> Column:
+    by_metric = {metric: getattr(rule, name) for metric, rule in rules.items()}
+    return mapped(F.col("metric_name"), by_metric)
+
+
+def _is_breach(rules: Mapping[str, Rule]) -> Column:
+    return F.col("statistic") > _setting(rules, "threshold")
+
+
+def _with_period(points: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    minute = period_number("metric_ts", MINUTE)
+    return points.withColumn("period", F.floor(minute / _setting(rules, "period_minutes")))
+
+
+def _start_of(period: Column, rules: Mapping[str, Rule]) -> Column:
+    return F.timestamp_micros(period * _setting(rules, "period_minutes") * MINUTE)
+
+
+def _with_runs(periods: DataFrame, *alike: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*_SERIES, *alike).orderBy("period"))
+    return periods.withColumn("run", F.col("period") - rank)
+
+
+def _statistics(points: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """The statistic that its rule names, for each series and period that has values."""
+    key, points = [*_SERIES, "period"], points.where(finite("metric_value").isNotNull())
 
     def uses(*statistics: str) -> Column:
         metrics = [metric for metric, rule in rules.items() if rule.statistic in statistics]

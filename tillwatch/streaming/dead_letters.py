@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.times import MINUTE, period_number, utc_date
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.merge import new_rows
+from tillwatch.policy import DRAIN_MINUTES
 from tillwatch.sources.readers import stream_files
 from tillwatch.sources.schemas import DATE, STREAM_RECORD, STRING, TIMESTAMP, schema_of
 from tillwatch.sources.table import Mark, Table
@@ -14,7 +15,6 @@ from tillwatch.streaming.batches import append_stream, start_batches
 from tillwatch.streaming.points import MetricPoints
 from tillwatch.streaming.records import decode, is_ok
 
-DRAIN_MINUTES = 15
 ALARM_ABOVE_DEPTH = 100
 
 DEAD_LETTER = schema_of(STREAM_RECORD, reason=STRING)

@@ -2,20 +2,32 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import MINUTE, period_start
-from tillwatch.sources.schemas import METRIC_POINT
+from tillwatch.functions.numbers import floor_div
+from tillwatch.functions.times import (
+    MILLISECOND,
+    MINUTE,
+    micros_between,
+    period_number,
+    period_start,
+    utc_date,
+    utc_hour,
+)
+from tillwatch.policy import DRAIN_MINUTES
+from tillwatch.sources.schemas import DATE, INT, METRIC_POINT, schema_of
 from tillwatch.sources.table import Mark, Table
 from tillwatch.streaming.records import is_ok
 
+_STORED_POINT = schema_of(METRIC_POINT, metric_date=DATE, metric_hour=INT)
+
 
 class MetricPoints:
-    """A table of one deployment's points, which several jobs may append to."""
+    """A table of one deployment's points by hour, which several jobs may append to."""
 
     def __init__(self, spark: SparkSession, path: str, deployment: str = "tillwatch"):
-        self.table = Table(spark, path, METRIC_POINT).create()
+        self.table = Table(spark, path, _STORED_POINT, ["metric_date", "metric_hour"]).create()
         self._deployment = deployment
 
     def report(self, metric: str, value: float) -> None:
@@ -23,10 +35,18 @@ class MetricPoints:
         self._append(self._now(metric, value), Mark(uuid.uuid4().hex, 0))
 
     def report_batch(self, decoded: DataFrame, duration_ms: float, mark: Mark) -> None:
-        """Add a scored micro-batch: its time, and its records and errors by minute of arrival."""
-        counts = F.count("*").alias("incoming_records"), F.count_if(~is_ok()).alias("errors")
-        minutes = decoded.groupBy(period_start("arrival_ts", MINUTE).alias("metric_ts"))
-        points = minutes.agg(*counts).unpivot("metric_ts", None, "metric_name", "metric_value")
+        """Add a scored micro-batch: its time, and the scorer's health by minute of arrival.
+
+        The lag of a minute is null if none of its records tells when it was paid.
+        """
+        lag = F.max(micros_between("transaction_ts", "arrival_ts"))
+        minutes = decoded.groupBy(period_start("arrival_ts", MINUTE).alias("metric_ts")).agg(
+            F.count("*").alias("incoming_records"),
+            F.count_if(~is_ok()).alias("errors"),
+            floor_div(lag, MILLISECOND).alias("iterator_age_ms"),
+        )
+        points = minutes.unpivot("metric_ts", None, "metric_name", "metric_value")
+        points = points.unionByName(self._depths(minutes.select("metric_ts", "errors")))
         self._append(points.unionByName(self._now("duration_ms", duration_ms)), mark)
 
     def report_depth(self, waiting: DataFrame, until: Column, mark: Mark) -> None:
@@ -34,6 +54,26 @@ class MetricPoints:
         depths = waiting.groupBy(until.alias("metric_ts")).agg(F.count("*").alias("metric_value"))
         self._append(depths.withColumn("metric_name", F.lit("dead_letter_depth")), mark)
 
+    def _depths(self, errors: DataFrame) -> DataFrame:
+        """The dead letters since the last drain, at the end of each minute that a batch affects.
+
+        A depth only grows, so a minute's greatest point is its true one however often it is
+        reported, and a record that comes out of turn corrects the minutes after its own.
+        """
+        stored = self.table.read(self.table.partitions_of(_with_hour(errors))).where(
+            (F.col("deployment") == self._deployment) & (F.col("metric_name") == "errors")
+        )
+        earlier = stored.select("metric_ts", "metric_value", F.lit(False))
+        drain = period_number("metric_ts", DRAIN_MINUTES * MINUTE)
+        so_far = Window.partitionBy(drain).orderBy("metric_ts")
+        depths = errors.withColumn("is_new", F.lit(True)).union(earlier).select(
+            "metric_ts",
+            F.lit("dead_letter_depth").alias("metric_name"),
+            F.sum("errors").over(so_far).alias("metric_value"),
+            F.max("is_new").over(so_far).alias("affected"),
+        )
+        return depths.where("affected").drop("affected").distinct()
+
     def _now(self, metric: str, value: float) -> DataFrame:
         point = F.current_timestamp(), F.lit(metric), F.lit(float(value))
         one_row = self.table.spark.range(1, numPartitions=1).select(*point)
@@ -41,4 +81,9 @@ class MetricPoints:
 
     def _append(self, points: DataFrame, mark: Mark) -> None:
         source = {"deployment": F.lit(self._deployment), "arrival_ts": F.current_timestamp()}
-        self.table.append(points.withColumns(source).to(METRIC_POINT).hint("rebalance"), mark)
+        self.table.append(_with_hour(points.withColumns(source)).to(_STORED_POINT), mark)
+
+
+def _with_hour(points: DataFrame) -> DataFrame:
+    folders = {"metric_date": utc_date("metric_ts"), "metric_hour": utc_hour("metric_ts")}
+    return points.withColumns(folders)

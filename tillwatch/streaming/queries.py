@@ -12,6 +12,7 @@ from tillwatch import policy
 from tillwatch.dataset import Dataset
 from tillwatch.functions.payloads import with_text
 from tillwatch.lake.layout import LakePaths
+from tillwatch.operators.joins import lookup
 from tillwatch.scoring.decisions import DecisionStore
 from tillwatch.scoring.models import ModelStore, train_card_aware_model, train_live_model
 from tillwatch.scoring.profiles import profile_table
@@ -22,7 +23,9 @@ from tillwatch.sources.scratch import new_workspace, working_copies
 from tillwatch.sources.table import Table
 from tillwatch.streaming import (
     alarms,
+    alert_facts,
     capacity,
+    card_history,
     chargebacks,
     dead_letters,
     dedup,
@@ -121,6 +124,21 @@ def live_alerts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fct_fraud_alerts").select(schemas.ALERT.names)
 
 
+def stream_alerts_to_warehouse(
+    spark: SparkSession, data_dir: str, load_time: datetime = datetime(2024, 10, 11, tzinfo=UTC)
+) -> DataFrame:
+    """Add live alerts to the loaded alert facts as they are raised; returns all with their source."""
+    root, data = new_workspace(spark, "stream"), Dataset(spark, data_dir)
+    warehouse, feed = Warehouse(spark, f"{root}/warehouse"), data.read("alert_feed")
+    load_alerts(warehouse, feed)
+    alert_facts.start_alert_loading(
+        data.stream(), data.profiles, warehouse, f"{root}/checkpoint", load_time=load_time
+    ).awaitTermination()
+    fed = feed.select("alert_id").distinct().withColumn("source", F.lit("feed"))
+    stored = warehouse.read("fct_fraud_alerts").select(schemas.ALERT.names)
+    return lookup(stored, fed, ["alert_id"]).fillna("stream", ["source"])
+
+
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model on the warehouse's history, then score the stream with it."""
     data, models = Dataset(spark, data_dir), ModelStore(spark, new_workspace(spark, "models"))
@@ -138,15 +156,31 @@ def stream_card_aware_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.drop("transaction_date")
 
 
+def stream_score_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train boosted trees, then score the stream with each card's history in lake and stream."""
+    root, data = new_workspace(spark, "scoring"), Dataset(spark, data_dir)
+    with working_copies(spark) as keep:
+        known = keep(data.profiles), keep(data.card_bins), ModelStore(spark, f"{root}/models")
+        train_card_aware_model(data.payments, *known)
+        inputs = data.stream(), data.silver, *known, f"{root}/dead-letters"
+        scored = _catch_up(card_history.start_history_scoring, *inputs)
+    return scored.select(
+        "transaction_id", "sequence_number", *policy.VELOCITY_HOURS, "fraud_probability", "decision"
+    )
+
+
+def scorer_health_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stream and store its alarms; returns errors, dead letters and lag per window."""
+    points = _scorer_points(Dataset(spark, data_dir))
+    alarms.store_alarms(points, new_workspace(spark, "alarms"))
+    shown = points.where(F.col("metric_name").isin("errors", "dead_letter_depth", "iterator_age_ms"))
+    return alarms.alarm_states(shown).drop("deployment")
+
+
 def scorer_alarms(spark: SparkSession, data_dir: str, tolerated_errors: int = 0) -> DataFrame:
     """Score the stream, and raise alarms where the scorer reports too many errors in a period."""
-    root, data = new_workspace(spark, "stream"), Dataset(spark, data_dir)
-    profiles = profile_table(spark, f"{root}/profiles")
-    profiles.overwrite(data.profiles)
-    store, points = DecisionStore(spark, f"{root}/decisions"), MetricPoints(spark, f"{root}/points")
-    paths = f"{root}/dead-letters", f"{root}/checkpoint"
-    scorer.start_scoring(data.stream(), profiles, store, *paths, points=points).awaitTermination()
-    return alarms.alarms(points.table.read(), {"errors": alarms.Rule("sum", tolerated_errors, 1)})
+    points = _scorer_points(Dataset(spark, data_dir))
+    return alarms.alarms(points, {"errors": alarms.Rule("sum", tolerated_errors, 1)})
 
 
 def stream_scorer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +229,17 @@ def stream_merchant_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(ordering.start_numbering, Dataset(spark, data_dir).stream())
 
 
+def _scorer_points(data: Dataset) -> DataFrame:
+    """Score a stream until it is used up, and read the points that the scorer has stored."""
+    spark, root = data.spark, new_workspace(data.spark, "stream")
+    profiles = profile_table(spark, f"{root}/profiles")
+    profiles.overwrite(data.profiles)
+    store, points = DecisionStore(spark, f"{root}/decisions"), MetricPoints(spark, f"{root}/points")
+    paths = f"{root}/dead-letters", f"{root}/checkpoint"
+    scorer.start_scoring(data.stream(), profiles, store, *paths, points=points).awaitTermination()
+    return points.table.read()
+
+
 def _land(stream: DataFrame) -> str:
     """Land a stream in a fresh lake until it is used up, and return the bronze path."""
     root = new_workspace(stream.sparkSession, "lake")

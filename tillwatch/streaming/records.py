@@ -101,12 +101,14 @@ def with_payload(records: DataFrame) -> DataFrame:
     return payloads.with_document(payloads.with_text(records, "payload_b64"), "text")
 
 
-def decode(records: DataFrame) -> DataFrame:
+def decode(records: DataFrame, *more_texts: str) -> DataFrame:
     """Add ``status`` and the ``EVENT`` fields, which are null unless the status is "ok".
 
     The other statuses are "bad_encoding", "bad_json" and "bad_amount". No input raises. An
-    absent field takes a default, whereas a null or mistyped one stays null.
+    absent field takes a default, whereas a null or mistyped one stays null. ``more_texts`` names
+    further text fields to decode.
     """
+    names = [*EVENT.names, *more_texts]
     status = (
         F.when(F.isnull("text"), "bad_encoding")
         .when(F.isnull("document"), "bad_json")
@@ -115,7 +117,7 @@ def decode(records: DataFrame) -> DataFrame:
     )
     parsed = (
         with_payload(records)
-        .withColumn("sent", payloads.members(EVENT.names))
+        .withColumn("sent", payloads.members(names))
         .withColumn("amount", _field("sent", "amount_usd", payloads.as_double))
     )
     judged = with_settled_columns(
@@ -124,11 +126,11 @@ def decode(records: DataFrame) -> DataFrame:
         amount_usd=F.col("amount"),
         usable=F.when(F.isnotnull("amount"), F.col("sent")),
     )
-    texts = {name: _field("usable", name) for name in EVENT.names if name != "amount_usd"}
+    texts = {name: _field("usable", name) for name in names if name != "amount_usd"}
     return (
         judged.withColumns(texts)
         .withColumn("transaction_ts", parse_instant(F.col("transaction_ts")))
-        .select(*records.columns, "status", *EVENT.names)
+        .select(*records.columns, "status", *names)
     )
 
 

@@ -65,7 +65,7 @@ def start_scoring(
     """Upsert one decision per payment, and queue the records that cannot be scored.
 
     The profiles are read anew for each batch, so a merchant sync takes effect without a restart.
-    Each batch's records, errors and time go to ``points``.
+    Each batch's records, errors, lag, dead letters and time go to ``points``.
     """
     spark = records.sparkSession
     queue = dead_letters.queue_table(spark, dead_letter_path)
@@ -162,7 +162,7 @@ def start_model_scoring(
 
     The checkpoint pins the model's version, so a restart after a promotion does not mix models.
     """
-    model = _pinned_model(models, Folder(records.sparkSession, checkpoint))
+    model = pinned_model(models, Folder(records.sparkSession, checkpoint))
     scored = model.predict(with_profile(decode(records).where(is_ok()), profiles)).select(
         "sequence_number",
         "transaction_id",
@@ -186,7 +186,7 @@ def start_card_aware_scoring(
     The counts are those known on arrival; a payment without card or time is scored without them.
     The checkpoint pins the model's version.
     """
-    model = _pinned_model(models, Folder(records.sparkSession, checkpoint))
+    model = pinned_model(models, Folder(records.sparkSession, checkpoint))
     countries = profiles.select("merchant_id", F.col("country").alias("country_code"))
 
     def score(counted: DataFrame) -> DataFrame:
@@ -198,7 +198,8 @@ def start_card_aware_scoring(
     return start_counting(payments, output_path, checkpoint, every, annotate=score)
 
 
-def _pinned_model(models: ModelStore, pins: Folder) -> FraudModel:
+def pinned_model(models: ModelStore, pins: Folder) -> FraudModel:
+    """The model that a stream first started with; on that start, the one in service."""
     pinned = pins.has(_MODEL_PIN)
     version = pins.read_json(_MODEL_PIN) if pinned else models.current_version()
     model = models.load(version)

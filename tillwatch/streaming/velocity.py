@@ -57,7 +57,9 @@ def start_counting(
             fresh = keep(batch)
             known = fresh.where(countable).withColumn("is_fresh", F.lit(True))
             if output.is_written():
-                known = known.unionByName(keep(_history(output, known)), allowMissingColumns=True)
+                earlier = earlier_payments(output, known)
+                earlier = keep(earlier.select("sequence_number", "card_token", "transaction_ts"))
+                known = known.unionByName(earlier, allowMissingColumns=True)
             counted = _as_known(known, rows_per_task).where("is_fresh")
             rows = counted.unionByName(fresh.where(~countable), allowMissingColumns=True)
             dated = rows.withColumn("transaction_date", utc_date("transaction_ts"))
@@ -66,6 +68,14 @@ def start_counting(
     return start_batches(payments, write, checkpoint, every)
 
 
+def earlier_payments(history: Table, fresh: DataFrame) -> DataFrame:
+    """The stored payments of a batch's cards, on the dates that its counts reach."""
+    reach = days_up_to(fresh, utc_date("transaction_ts"), VELOCITY_DAYS, "transaction_date")
+    cards = fresh.select("card_token")
+    earlier = maybe_among(history.read(history.partitions_of(reach)), cards)
+    return lookup(earlier, cards.distinct(), ["card_token"], "left_semi")
+
+
 def feature_drift(records: DataFrame) -> DataFrame:
     """Per day and feature, how far the counts at scoring time fell short of the final ones."""
     payments = materialize(_card_payments(records).drop("transaction_id"))
@@ -101,12 +111,3 @@ def _as_known(payments: DataFrame, rows_per_task: int) -> DataFrame:
     return with_counts_as_known(
         payments, "card_token", "transaction_ts", "sequence_number", VELOCITY_HOURS, rows_per_task
     )
-
-
-def _history(output: Table, fresh: DataFrame) -> DataFrame:
-    """The earlier payments of the batch's cards, on the dates that it reaches."""
-    reach = days_up_to(fresh, utc_date("transaction_ts"), VELOCITY_DAYS, "transaction_date")
-    cards = fresh.select("card_token")
-    earlier = maybe_among(output.read(output.partitions_of(reach)), cards)
-    earlier = earlier.select("sequence_number", "card_token", "transaction_ts")
-    return lookup(earlier, cards.distinct(), ["card_token"], "left_semi")

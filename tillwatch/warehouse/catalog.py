@@ -33,6 +33,7 @@ _LAYOUTS = {
     "fct_transactions_rejects": {"schema": REJECT},
     "fct_chargebacks": {"schema": schemas.CHARGEBACK},
     "fct_fraud_alerts": {"schema": STORED_ALERT, "partition_by": ["alert_month"]},
+    "fct_fraud_alerts_rejects": {"schema": schemas.ALERT},
     "dim_merchants": {"schema": schemas.MERCHANT_VERSION},
     "dim_card_bins": {"schema": schemas.CARD_BIN},
     "dim_date": {},

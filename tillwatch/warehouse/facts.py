@@ -15,7 +15,7 @@ from tillwatch.operators.sieve import maybe_among
 from tillwatch.session import side_by_side
 from tillwatch.sources import schemas
 from tillwatch.sources.scratch import materialize, working_copies
-from tillwatch.sources.table import Table
+from tillwatch.sources.table import Mark, Table
 from tillwatch.warehouse import staging
 from tillwatch.warehouse.catalog import REVIEWED_AS, Warehouse
 
@@ -86,8 +86,13 @@ def load_chargebacks(warehouse: Warehouse, feed: DataFrame) -> None:
 
 def load_alerts(warehouse: Warehouse, feed: DataFrame) -> None:
     """Insert new alerts and bring the reviews of stored ones up to date."""
-    rows = _with_reviewed_as(feed).withColumn("alert_month", F.trunc(utc_date("alert_ts"), "month"))
-    upsert(warehouse.table("fct_fraud_alerts"), rows, ["alert_id"], _merge_alert_rows)
+    upsert(warehouse.table("fct_fraud_alerts"), _as_stored(feed), ["alert_id"], _merge_alert_rows)
+
+
+def insert_alerts(table: Table, alerts: DataFrame, mark: Mark) -> int:
+    """Add those of a micro-batch's distinct alerts that the alert facts lack, and count them."""
+    stored = maybe_among(table.read(), alerts.select("alert_id"))
+    return table.append(_as_stored(new_rows(alerts, stored, ["alert_id"])), mark)
 
 
 def load_payments(
@@ -161,6 +166,11 @@ def _with_reviewed_as(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reviewed_as", F.struct(*REVIEWED_AS.names))
 
 
+def _as_stored(alerts: DataFrame) -> DataFrame:
+    month = F.trunc(utc_date("alert_ts"), "month")
+    return _with_reviewed_as(alerts).withColumn("alert_month", month)
+
+
 def _merge_alert_rows(rows: DataFrame) -> DataFrame:
     """One row per alert from feed rows, stored rows or both, alike however the feed was cut."""
     raised = first_per_key(rows, ["alert_id"], ["ingestion_ts", *REVIEWED_AS.names])
