@@ -105,9 +105,11 @@ def test_an_incremental_run_redoes_only_the_dates_that_new_files_touch(spark, ru
 def test_the_full_chain_also_refreshes_dimensions_enrichment_and_forecast(spark, data_folder):
     folder = data_folder("sf0.001")
     found = by_key(queries.nightly_refresh(spark, folder), "task", "status", "row_count")
-    assert len(found) == 12 and {status for status, _ in found.values()} == {"success"}
+    assert len(found) == 14 and {status for status, _ in found.values()} == {"success"}
     for task in ("bronze_to_silver", "warehouse_load", "enrich_transactions", "fraud_scores_daily"):
         assert found[task][1] == expected_rows(folder, task).num_rows
+    for task in ("chargebacks_matched", "merchant_risk_30d"):
+        assert found[task][1] == expected_rows(folder, task).num_rows
     dimensions = ("merchant_scd2_merge", "card_bins_reload", "dim_date_seed")
     assert found["dimensions_load"][1] == sum(len(expected_rows(folder, d)) for d in dimensions)
     assert found["chargeback_forecast"][1] > 0

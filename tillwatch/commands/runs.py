@@ -8,6 +8,7 @@ from tillwatch.discovery import named_queries
 from tillwatch.lake.layout import LakePaths
 from tillwatch.plans import intraday, nightly
 from tillwatch.plans.backfill import run_backfill
+from tillwatch.plans.batch_path import run_watched
 from tillwatch.sources import schemas
 from tillwatch.sources.readers import read_files
 from tillwatch.streaming.points import MetricPoints
@@ -41,8 +42,9 @@ def run_nightly(
     """Run the nightly chain from bronze to refreshed views.
 
     With a checkpoint, only new files are read and changed dates redone. With merchants, card BINs
-    and profiles, it also refreshes the dimensions, enrichment, fraud scores and forecast. A failed
-    task is reported to the monitoring points. Repeat a run id to resume that run.
+    and profiles, it also refreshes the dimensions, enrichment, matched chargebacks, all gold and
+    the forecast. A failed task is reported to the monitoring points, by default the lake's, and
+    raises an alarm in the lake. Repeat a run id to resume that run.
     """
     dimension_feeds = None
     if merchants and card_bins and profiles:
@@ -65,11 +67,8 @@ def run_nightly(
         run = nightly.IncrementalRun(*inputs, checkpoint=checkpoint)
     else:
         run = nightly.NightlyRun(*inputs)
-    outcomes = run.execute(run_id)
-    if points:
-        failed = sum(outcome.status == "failed" for outcome in outcomes)
-        MetricPoints(spark, points).report("failed_tasks", failed)
-    nightly.require_success(outcomes)
+    reported = MetricPoints(spark, points or run.lake.points)
+    nightly.require_success(run_watched(run, reported, run_id))
 
 
 def run_intraday(spark: SparkSession, source: str, lake: str, warehouse: str, checkpoint: str):

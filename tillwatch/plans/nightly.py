@@ -71,8 +71,8 @@ def require_success(outcomes: Sequence[Outcome]) -> None:
 class NightlyRun:
     """The run for one processing date. Each task is a method that returns its row count.
 
-    Given ``dimension_feeds``, it also refreshes the dimensions, the enriched payments, the daily
-    fraud scores and the chargeback forecast.
+    Given ``dimension_feeds``, it also refreshes the dimensions, the enriched payments, the matched
+    chargebacks, the remaining gold tables and the chargeback forecast.
     """
 
     processing_date: date
@@ -104,7 +104,13 @@ class NightlyRun:
             self.warehouse_refresh_views,
         ]
         if self.dimension_feeds:
-            tasks += [self.enrich_transactions, self.fraud_scores_daily, self.chargeback_forecast]
+            tasks += [
+                self.enrich_transactions,
+                self.chargebacks_matched,
+                self.fraud_scores_daily,
+                self.merchant_risk_30d,
+                self.chargeback_forecast,
+            ]
         outcomes, status = [], "success"
         for step, task in enumerate(tasks, start=1):
             receipt = f"{task.__name__}.json"
@@ -183,6 +189,18 @@ class NightlyRun:
         )
         return enriched.read().count()
 
+    def chargebacks_matched(self) -> int:
+        """Link the loaded chargebacks to their payments, and count them."""
+        loaded = map(self.warehouse.read, ["fct_chargebacks", "fct_transactions"])
+        cleaned = silver.read_silver(self.warehouse.spark, self.lake.silver)
+        path = self.lake.chargebacks_matched
+        return enrichment.write_matched_chargebacks(*loaded, cleaned, path).read().count()
+
+    def merchant_risk_30d(self) -> int:
+        """Rebuild the merchants' rolling risk, and count its rows."""
+        paths, name = (self.lake.silver, self.lake.gold), "merchant_risk_30d"
+        return gold.silver_to_gold(self.warehouse.spark, *paths, [name])[name]
+
     def fraud_scores_daily(self) -> int:
         """Rebuild the fraud scores per day, merchant, card BIN and channel."""
         scores = gold.fraud_scores_daily(self._silver())

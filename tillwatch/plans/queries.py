@@ -1,5 +1,6 @@
 """The end-to-end runs, on a data folder."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.dataset import PROCESSING_DATE, RUN_TIME, Dataset
 from tillwatch.lake.layout import LakePaths
 from tillwatch.lake.silver import read_silver
-from tillwatch.plans import backfill, nightly
+from tillwatch.plans import backfill, batch_path, nightly
 from tillwatch.session import side_by_side
 from tillwatch.sources.readers import literal_rows
 from tillwatch.sources.scratch import new_workspace
+from tillwatch.streaming.points import MetricPoints
 from tillwatch.warehouse.catalog import Warehouse
 
 
@@ -39,14 +41,27 @@ def nightly_refresh(
     spark: SparkSession, data_dir: str, processing_date: date = PROCESSING_DATE
 ) -> DataFrame:
     """Run the incremental chain with dimensions, enrichment and forecast; returns its tasks."""
-    data, root = Dataset(spark, data_dir), new_workspace(spark, "nightly")
-    feeds = data.read("merchant_feed"), data.read("card_bin_feed")
-    inputs = vars(_nightly_run(data, processing_date))
-    inputs = inputs | {"dimension_feeds": nightly.DimensionFeeds(*feeds, f"{root}/profiles")}
-    run = nightly.IncrementalRun(**inputs, checkpoint=f"{root}/checkpoint")
+    inputs = vars(_whole_run(Dataset(spark, data_dir), processing_date))
+    run = nightly.IncrementalRun(**inputs, checkpoint=new_workspace(spark, "checkpoint"))
     return literal_rows(spark, run.execute(), nightly.OUTCOME)
 
 
+def nightly_batch_path(
+    spark: SparkSession, data_dir: str, processing_date: date = PROCESSING_DATE
+) -> DataFrame:
+    """Bring every lake and warehouse table up to date; returns each one's rows and control sum."""
+    run = _whole_run(Dataset(spark, data_dir), processing_date)
+    outcomes = batch_path.run_watched(run, MetricPoints(spark, run.lake.points))
+    return batch_path.control_totals(run, outcomes)
+
+
+def _whole_run(data: Dataset, processing_date: date) -> nightly.NightlyRun:
+    feeds = nightly.DimensionFeeds(
+        data.read("merchant_feed"), data.read("card_bin_feed"), new_workspace(data.spark, "profiles")
+    )
+    return replace(_nightly_run(data, processing_date), dimension_feeds=feeds)
+
+
 def _nightly_run(data: Dataset, processing_date: date) -> nightly.NightlyRun:
     warehouse = Warehouse(data.spark, new_workspace(data.spark, "warehouse"))
     side_by_side(
