@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,21 @@ def reshared_targets(sizes, weights, limit=3):
         full |= over
 
 
+def fractional_epoch(in_order, wanted):
+    def words(documents):
+        return sum(size for *_, size in documents)
+
+    def split(documents, budget):
+        fitting = sum(total <= budget for total in accumulate(size for *_, size in documents))
+        return documents[:fitting], documents[fitting : fitting + 1], documents[fitting + 1 :]
+
+    first, too_long, later = split(in_order, wanted)
+    gap = wanted - words(first)
+    fillers, one_more, _ = split([one for one in later if words([one]) <= gap], gap)
+    endings = fillers, fillers + one_more, too_long
+    return first + min(endings, key=lambda ending: abs(words(ending) - gap))
+
+
 def test_the_mix_equals_a_full_sort_of_each_source(spark):
     # "B" reaches its limit at once, and "a" only with what "B" leaves over.
     rows = documents({"B": 20, "a": 100, "b": 1500, "é": 400, None: 160})
@@ -41,15 +57,23 @@ def test_the_mix_equals_a_full_sort_of_each_source(spark):
 
     for source, own in by_source.items():
         epochs, wanted = divmod(targets[source], sizes[source])
-        for _, doc_id, size in sorted(own):
+        drawn = {doc_id for _, doc_id, _ in fractional_epoch(sorted(own), wanted)}
+        for _, doc_id, size in own:
             row = found.pop(doc_id)
             assert (row.size, row.source_size) == (size, sizes[source])
             assert row.target == pytest.approx(targets[source])
-            assert row.taken == size * (epochs + (size / 2 < wanted)) <= 3 * size
-            wanted -= size
+            assert row.taken == size * (epochs + (doc_id in drawn)) <= 3 * size
     assert not found
 
 
+def test_a_book_that_does_not_fit_gives_way_to_short_documents(spark):
+    rows = [(at, "three short words", "en", "web") for at in range(1, 301)]
+    docs = table(spark, [(0, "book " * 1100, "en", "web"), *rows])
+    book_first = F.when(F.col("doc_id") == 0, 1e12).otherwise(1)
+    report = mixing.mix_report(docs, Recipe({"web": 1}, share=0.3, quality=book_first)).collect()
+    assert sum(row.taken for row in report) == report[0].target == 600
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = table(spark, [(at, "word", "en", "only") for at in range(20_000)])
     recipe = Recipe({"only": 1}, share=0.05, quality=F.col("doc_id") % 2 * 3000 + 1000)

@@ -2,11 +2,13 @@
 
 Each source has a target in words. It first gives as many complete epochs as fit. For the rest,
 every document draws an exponential key scaled by its quality, and documents are taken in the
-order of their keys until the running sum of their sizes is nearest to what is still wanted.
+order of their keys while the running sum of their sizes stays within what is still wanted. The
+first that does not fit may be a whole book. So the gap is filled in the same way from the later
+documents that are no longer than it, unless taking that one comes nearer to the target.
 
-No source is sorted whole. Its keys are summed in about sqrt(n) ranges, and only the range in
-which the target is reached is sorted. That leaves one cut-off per source, so the texts themselves
-are never shuffled.
+No source is sorted whole. Its keys are summed in about sqrt(n) ranges, and only a range in which
+a sum is reached is sorted. That leaves two cut-offs per source, so the texts themselves are never
+shuffled.
 """
 
 import math
@@ -23,6 +25,8 @@ from tillwatch.sources.scratch import Keep, materialize
 # Lower, null and NaN qualities count as this, so that every document can be drawn.
 LEAST_QUALITY = 0.05
 
+_ENDLESS = 2**62
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 # Runs of the ASCII symbols that prose hardly uses, and repeated exclamation marks.
@@ -93,30 +97,61 @@ def _with_copies(rows: DataFrame, measured: DataFrame, recipe: Recipe) -> DataFr
     key_range = F.floor(F.col("key") * math.ceil(math.sqrt(measured.count()) / 4))
     with stored_steps(rows.sparkSession) as keep:
         plan = materialize(_plan(measured.withColumn("range", key_range), recipe, keep))
-    drawn = (key_range < F.col("last_range")) | (F.col("key") <= F.col("last_key"))
-    copies = F.when(F.col("size") > 0, F.col("epochs") + F.when(drawn, 1).otherwise(0))
+    copies = F.when(F.col("size") > 0, F.col("epochs") + F.when(_is_drawn(), 1).otherwise(0))
     planned = lookup(rows, broadcast_if_small(plan), ["source"])
     return planned.withColumn("copies", copies.otherwise(0).cast("int"))
 
 
 def _plan(measured: DataFrame, recipe: Recipe, keep: Keep) -> DataFrame:
-    """Per source: target, complete ``epochs``, and the ``last_range`` and ``last_key`` drawn."""
-    ranges = keep(measured.groupBy("source", "range").agg(F.sum("size").alias("words")))
-    sources = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
+    """Per source: its target, its complete ``epochs``, and the cut-offs ``main`` and ``fill``."""
+    sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = keep(_targets(sources, recipe))
-    reaching = lookup(_with_words_before(ranges, "range"), targets, ["source"])
-    reaching = reaching.withColumn("wanted", F.col("remainder") - F.col("before"))
-    last = keep(reaching.where("wanted >= 0 AND wanted < words")[["source", "range", "wanted"]])
-
-    inside = lookup(measured, broadcast_if_small(last), ["source", "range"], "inner")
-    keys = inside.groupBy("source", "range", "wanted", "key").agg(F.sum("size").alias("words"))
-    comes_nearer = F.col("before") + F.col("words") / 2 < F.col("wanted")
-    cut_offs = _with_words_before(keys, "key").groupBy("source")
-    cut_offs = cut_offs.agg(
-        F.max("range").alias("last_range"),
-        F.max(F.when(comes_nearer, F.col("key"))).alias("last_key"),
-    )
-    return lookup(targets, cut_offs, ["source"])
+    planned = keep(_with_cut_off(targets, measured, "remainder", "main", keep))
+    fillers = lookup(measured, broadcast_if_small(planned), ["source"]).where(_can_fill())
+    return _with_cut_off(planned, fillers.select(measured.columns), "main.short", "fill", keep)
+
+
+def _with_cut_off(
+    sources: DataFrame, measured: DataFrame, budget: str, name: str, keep: Keep
+) -> DataFrame:
+    """Add the ``key`` at which a source's running sum of sizes first passes its budget.
+
+    The sum is ``short`` of the budget without the documents of that key and ``over`` it with them.
+    """
+    # After its last key each source gets an endless document, so that every budget is passed.
+    endless = F.lit(_ENDLESS).alias("range"), F.lit(math.inf).alias("key"), F.lit(_ENDLESS)
+    rows = measured.select("source", "range", "key", "size")
+    rows = rows.union(sources.select("source", *endless))
+    words = F.sum("size").alias("words")
+
+    ranges = _with_words_before(rows.groupBy("source", "range").agg(words), "range")
+    ranges = lookup(ranges, sources.select("source", F.col(budget).alias("wanted")), ["source"])
+    last = keep(_passing(ranges).select("source", "range", "wanted"))
+
+    inside = lookup(rows, broadcast_if_small(last), ["source", "range"], "inner")
+    keys = _with_words_before(inside.groupBy("source", "wanted", "key").agg(words), "key")
+    misses = F.col("wanted").alias("short"), (F.col("words") - F.col("wanted")).alias("over")
+    cut_offs = _passing(keys).select("source", F.struct("key", *misses).alias(name))
+    return lookup(sources, cut_offs, ["source"])
+
+
+def _passing(totals: DataFrame) -> DataFrame:
+    """The one row per source in which the words ``wanted`` run out, with how many are left."""
+    left = totals.withColumn("wanted", F.col("wanted") - F.col("before"))
+    return left.where("wanted >= 0 AND wanted < words")
+
+
+def _can_fill() -> Column:
+    return (F.col("key") > F.col("main.key")) & (F.col("size") <= F.col("main.short"))
+
+
+def _is_drawn() -> Column:
+    """Whether a planned row is in the fractional epoch, ended in the way that misses least."""
+    key, main, fill = F.col("key"), F.col("main"), F.col("fill")
+    fills = (key < fill["key"]) | (key == fill["key"]) & (fill["over"] < fill["short"])
+    overshoots = main["over"] < F.least(fill["short"], fill["over"])
+    closes_gap = F.when(overshoots, key == main["key"]).otherwise(_can_fill() & fills)
+    return (key < main["key"]) | closes_gap
 
 
 def _with_words_before(totals: DataFrame, order: str) -> DataFrame:
