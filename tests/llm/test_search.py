@@ -108,3 +108,11 @@ def test_an_empty_table_gives_no_hits(spark):
     none, some = table(spark, [], EMBEDDINGS), table(spark, ODD_ROWS, EMBEDDINGS)
     assert top_inner_products(none, some, 10, 1).collect() == []
     assert nearest_neighbours(none, none, 10).collect() == []
+
+
+def test_a_floor_from_another_shard_skips_weaker_blocks_but_keeps_ties():
+    ids, query = np.arange(800), np.array([1, 1])
+    index = BlockIndex(ids, np.stack([ids // 2, np.zeros_like(ids)], axis=1))
+    assert len(index.top(query, 10, -1, floor=400)[0]) == index.blocks_scored == 0
+    assert index.top(query, 10, -1, floor=399)[0].tolist() == [798, 799]
+    assert index.blocks_scored == 1

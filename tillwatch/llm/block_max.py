@@ -5,6 +5,9 @@ the maximum of every term. A dimension is two terms, itself and its negation, so
 either sign. A query's weights times a block's maxima bound all scores in the block. Blocks are
 scored in falling order of their bounds until a bound is below the k-th best score.
 
+A query first searches the shard of its own id. It takes the k-th score found there to all other
+shards, so that one with nothing better to offer scores no block at all.
+
 How much is skipped depends on how alike neighbouring documents are; the result does not.
 """
 
@@ -24,6 +27,8 @@ IDS_PER_RUN = 128
 # Bounds are summed in doubles, and raised by this share of their terms to cover the rounding.
 _ROUNDING_MARGIN = 1e-12
 
+_NO_FLOOR = -(2**63)
+
 _HITS = ("query_id", "vec_id", "score")
 
 
@@ -40,12 +45,14 @@ class BlockIndex:
         self._maxima = maxima + _ROUNDING_MARGIN * np.abs(maxima)
         self.blocks_scored = 0
 
-    def top(self, query: np.ndarray, k: int, excluded_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best documents; ties go to the smaller id."""
+    def top(
+        self, query: np.ndarray, k: int, excluded_id: int, floor: int = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the ``k`` best that reach ``floor``; ties go to the smaller id."""
         bounds = self._maxima @ np.concatenate([query, -query]).clip(min=0)
         order = np.argsort(-bounds)
         ids = scores = np.empty(0, np.int64)
-        kth, done = np.iinfo(np.int64).min, 0
+        kth, done = floor, 0
         # Blocks are scored in growing runs, since each step has a fixed cost besides the scoring.
         while done < len(order) and bounds[order[done]] >= kth:
             run = order[done : done + min(done + 1, 256)]
@@ -77,20 +84,30 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int, scale: int)
         if len(documents):
             vectors, weights = tile_matrices(documents, visitors)
             index = BlockIndex(documents["vec_id"].to_numpy(), vectors)
-            for query_id, query in zip(visitors["query_id"].to_pylist(), weights):
-                ids, scores = index.top(query, k, query_id)
+            query_ids, floors = (visitors[name].to_pylist() for name in ("query_id", "floor"))
+            for query_id, floor, query in zip(query_ids, floors, weights):
+                ids, scores = index.top(query, k, query_id, floor)
                 hits.append(np.stack([np.full_like(ids, query_id), ids, scores]))
         return pa.table(dict(zip(_HITS, np.hstack(hits))))
 
     documents = materialize(_quantized(rows, scale))
     shards = shard_count(rows.sparkSession, documents.count())
-    run = F.expr(f"vec_id DIV {IDS_PER_RUN}")
-    sharded = documents.withColumn("shard", F.pmod(F.hash(run), F.lit(shards)))
-    visits = materialize(_quantized(queries, scale).withColumnRenamed("vec_id", "query_id"))
-    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    schema = ", ".join(f"{name} long" for name in _HITS)
-    hits = search_tiles(sharded, visits, search_tile, schema)
-    return best_hits(hits, k, F.desc("score"))
+    own_shard = F.pmod(F.hash(F.expr(f"vec_id DIV {IDS_PER_RUN}")), F.lit(shards)).alias("shard")
+
+    def search(visits: DataFrame) -> DataFrame:
+        schema = ", ".join(f"{name} long" for name in _HITS)
+        return search_tiles(documents.select("*", own_shard), visits, search_tile, schema)
+
+    asking = _quantized(queries, scale).select("*", own_shard)
+    asking = materialize(asking.withColumnRenamed("vec_id", "query_id"))
+    nearby = materialize(search(asking.withColumn("floor", F.lit(_NO_FLOOR))))
+
+    kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    informed = asking.join(nearby.groupBy("query_id").agg(kth), "query_id", "left")
+    informed = informed.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
+    other_shards = F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)), F.col("shard"))
+    elsewhere = search(informed.withColumn("shard", F.explode(other_shards)))
+    return best_hits(nearby.union(elsewhere), k, F.desc("score"))
 
 
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
