@@ -28,8 +28,8 @@ _COUNTS = ("total_transactions", "fraud_count", "missed_frauds")
 
 def with_attributes(payments: DataFrame, merchants: DataFrame, card_bins: DataFrame) -> DataFrame:
     """Add the ``ATTRIBUTES``; those of the merchant are as they were on the payment's date."""
-    dated = with_version_as_of(payments, merchants).withColumn("bin_prefix", token_bin("card_token"))
-    return lookup(dated, card_bins, ["bin_prefix"]).withColumns(
+    prefixed = payments.withColumn("bin_prefix", token_bin("card_token"))
+    return lookup(with_version_as_of(prefixed, merchants), card_bins, ["bin_prefix"]).withColumns(
         {
             "amount_band": factor_levels()["amount_band"],
             "foreign_card": F.col("issuing_country") != F.col("country_code"),

@@ -100,9 +100,9 @@ class VersionedPayments:
             sent = keep(sent.select(*_RECORD.names, values.alias("_sent")))
 
             def fill(stored: DataFrame) -> DataFrame:
-                filled = F.coalesce("_sent", values)
+                filled = {name: F.coalesce("_sent", values)[name] for name in admitted.names}
                 joined = stored.to(schema).join(sent, _RECORD.names, "left")
-                return joined.withColumns({name: filled[name] for name in admitted.names}).to(schema)
+                return joined.withColumns(filled).to(schema)
 
             reached = self.table.read(self.table.partitions_of(sent)).to(schema)
             gaining = reached.join(sent, _RECORD.names).where(values != F.col("_sent"))

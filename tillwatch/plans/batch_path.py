@@ -1,4 +1,4 @@
-"""The whole nightly batch path as one job, with an alarm if it fails and totals of what it wrote."""
+"""The nightly batch path as one job, with an alarm if it fails and totals of what it wrote."""
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce

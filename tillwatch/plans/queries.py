@@ -56,9 +56,8 @@ def nightly_batch_path(
 
 
 def _whole_run(data: Dataset, processing_date: date) -> nightly.NightlyRun:
-    feeds = nightly.DimensionFeeds(
-        data.read("merchant_feed"), data.read("card_bin_feed"), new_workspace(data.spark, "profiles")
-    )
+    syncs, card_bins = data.read("merchant_feed"), data.read("card_bin_feed")
+    feeds = nightly.DimensionFeeds(syncs, card_bins, new_workspace(data.spark, "profiles"))
     return replace(_nightly_run(data, processing_date), dimension_feeds=feeds)
 
 

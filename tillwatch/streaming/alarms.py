@@ -59,7 +59,7 @@ def alarms(points: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
 
 
 def store_alarms(points: DataFrame, path: str, rules: Mapping[str, Rule] = RULES) -> Table:
-    """Replace the table of ``alarms``, since a late point may raise, extend or join earlier ones."""
+    """Replace the table of ``alarms``, since a late point may extend or join earlier ones."""
     table = Table(points.sparkSession, path)
     table.overwrite(alarms(points, rules))
     return table

@@ -64,7 +64,8 @@ def drain(
         counts.append(failed.append(undrained, mark))
         if points:
             waiting = failed.read(dates).join(letters.select("drain_ts").distinct(), "drain_ts")
-            points.report_depth(waiting, F.col("drain_ts"), mark)
+            # The depth belongs to the period that the drain ends, not to the one that it opens.
+            points.report_depth(waiting, F.timestamp_micros(F.unix_micros("drain_ts") - 1), mark)
 
     files = stream_files(spark, queue.path, DEAD_LETTER)
     start_batches(files, write, f"{failed.path}/_checkpoint").awaitTermination()

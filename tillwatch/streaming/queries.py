@@ -127,7 +127,7 @@ def live_alerts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts_to_warehouse(
     spark: SparkSession, data_dir: str, load_time: datetime = datetime(2024, 10, 11, tzinfo=UTC)
 ) -> DataFrame:
-    """Add live alerts to the loaded alert facts as they are raised; returns all with their source."""
+    """Add live alerts to the alert facts as they are raised; returns all with their source."""
     root, data = new_workspace(spark, "stream"), Dataset(spark, data_dir)
     warehouse, feed = Warehouse(spark, f"{root}/warehouse"), data.read("alert_feed")
     load_alerts(warehouse, feed)
@@ -173,8 +173,8 @@ def scorer_health_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream and store its alarms; returns errors, dead letters and lag per window."""
     points = _scorer_points(Dataset(spark, data_dir))
     alarms.store_alarms(points, new_workspace(spark, "alarms"))
-    shown = points.where(F.col("metric_name").isin("errors", "dead_letter_depth", "iterator_age_ms"))
-    return alarms.alarm_states(shown).drop("deployment")
+    is_shown = F.col("metric_name").isin("errors", "dead_letter_depth", "iterator_age_ms")
+    return alarms.alarm_states(points.where(is_shown)).drop("deployment")
 
 
 def scorer_alarms(spark: SparkSession, data_dir: str, tolerated_errors: int = 0) -> DataFrame:
