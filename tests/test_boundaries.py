@@ -224,3 +224,70 @@ def test_detection_counts_the_first_alert_and_the_backlog_ends_at_midnight(given
     assert found == {3: (2, 1, 5)}
     queue = ask("alert_review_outcomes", "alerts", "reviewed", "confirmed_share", "open_backlog")
     assert queue == {3: (2, 0.5, 2)}
+
+
+def test_daily_profiles_allow_their_bounds_and_tell_nan_and_empty_text_from_null(given):
+    odd = [
+        bronze_row(fraud_score=None, amount_usd=99999.99, channel=""),
+        bronze_row(fraud_score=float("nan"), amount_usd=0.0, channel=None),
+        bronze_row(fraud_score=float("inf"), processing_latency_ms=-1, channel="POS"),
+        bronze_row(fraud_score=1.0, channel="POS", arrival_ts=NOON + TICK),
+    ]
+    ask = given(bronze_transactions=odd + [bronze_row()] * 16)
+    nulls = ask("dq_null_rates", "column_name", "null_count", "passed", "severity")
+    assert nulls["fraud_score"] == (1, True, "warning")
+    assert nulls["channel"] == (1, False, "critical")
+    assert ask("dq_value_ranges", "column_name", "below_count", "above_count", "passed") == {
+        "amount_usd": (0, 0, True),
+        "fraud_score": (0, 1, False),
+        "processing_latency_ms": (1, 0, False),
+    }
+    invalid = ask("dq_valid_values", "invalid_value", "row_count", "last_arrival")
+    assert invalid == {"": (1, NOON), "POS": (2, NOON + TICK)}
+
+
+def test_a_table_is_fresh_for_two_utc_days_and_an_empty_one_is_critical(given):
+    just_fresh = datetime(2024, 9, 29, tzinfo=UTC)
+    ask = given(
+        bronze_transactions=[bronze_row(arrival_ts=just_fresh)],
+        alert_feed=[alert("a1", raised=just_fresh - TICK)],
+    )
+    found = ask("dq_freshness", "table_name", "age_days", "passed", "severity")
+    assert found["bronze_transactions"] == (2, True, "warning")
+    assert found["alert_feed"] == (3, False, "warning")
+    assert found["merchant_feed"] == (None, False, "critical")
+
+
+def test_secured_headlines_go_by_the_payments_country_and_overlaps_multiply_nothing(given):
+    grants = {
+        "both": [("regional_manager", "DE"), ("regional_manager", "FR")] * 2,
+        "analyst": [("fraud_analyst", None), ("regional_manager", "DE")],
+        "mixed": [("finance", None), ("regional_manager", "DE")],
+        "finance": [("finance", "DE")],
+        "quiet": [("regional_manager", "IT")],
+        "nobody": [("regional_manager", None)],
+        None: [("fraud_analyst", None)],
+    }
+    ask = given(
+        report_users=[
+            {"user_email": user, "user_role": role, "country_code": country}
+            for user, own in grants.items()
+            for role, country in own
+        ],
+        dim_merchants=[version(1, country_code="IT")],
+        fct_transactions=[
+            fact_row("t1", MONDAY, processing_latency_ms=100),
+            fact_row("t2", MONDAY, processing_latency_ms=None),
+            fact_row("t3", MONDAY, processing_latency_ms=400, country_code="FR"),
+        ],
+        chargeback_feed=[chargeback_row("c1", "t3")],
+    )
+    figures = "total_transactions", "avg_latency_ms", "total_chargebacks"
+    assert ask("secured_dashboards", "user_email", *figures) == {
+        "both": (3, 250, 1),
+        "analyst": (3, 250, 1),
+        "mixed": (2, 100, 1),
+        "finance": (None, None, 1),
+        "quiet": (0, 0, 0),
+        "nobody": (None, None, None),
+    }

@@ -73,6 +73,10 @@ def test_a_failed_run_ends_with_status_1_and_raises_an_alarm(spark, run, tmp_pat
     )
     run("check-alarms --points {t}/points --output {t}/alarms")
     assert values(spark.read.parquet(f"{tmp_path}/alarms"), "metric_name") == ["failed_tasks"]
+    run("check-alarms --points {t}/points --lake {t}/other")
+    for lake in ("lake", "other"):
+        kept = spark.read.parquet(f"{tmp_path}/{lake}/metadata/alarms")
+        assert values(kept, "metric_name") == ["failed_tasks"]
 
 
 def test_the_token_secret_comes_from_the_environment(run, stored, monkeypatch):
@@ -184,6 +188,11 @@ def test_from_published_payments_through_the_streaming_jobs(spark, run, stored,
         "stream-score --stream {t}/stream --profiles {t}/profiles --decisions {t}/decisions "
         "--queue {t}/queue --checkpoint {t}/scoring"
     )
+    run(
+        "stream-load-alerts --stream {t}/stream --profiles {t}/profiles --warehouse {t}/warehouse "
+        "--checkpoint {t}/alerting --threshold 0.1"
+    )
+    assert values(stored("warehouse/fct_fraud_alerts"), "transaction_id") == ["risky", "t1"]
     run("expire-decisions --decisions {t}/decisions")
     run("drain-dead-letters --queue {t}/queue --lake {t}/lake")
     assert values(stored("lake/bronze/transactions_failed"), "reason") == ["bad_json"]
@@ -191,6 +200,9 @@ def test_from_published_payments_through_the_streaming_jobs(spark, run, stored,
 
     run("stream-land --stream {t}/stream --lake {t}/lake --checkpoint {t}/landing --catch-up")
     run("compact --table {t}/lake/bronze/transactions --quiet-minutes 0")
+    run("evolve-schema --lake {t}/lake")
+    run("evolve-schema --lake {t}/lake --admit ingestion_ts:string")
+    assert all(values(stored("lake/bronze/transactions_versioned"), "ingestion_ts"))
     run("conform --lake {t}/lake")
     run(
         "bronze-to-silver --source {t}/lake/bronze/transactions_conformed --output {t}/silver "

@@ -39,13 +39,13 @@ def events():
     ]
 
 
-def count_by_hand(events, as_known):
+def count_by_hand(events, as_known, among=None):
     def count(row, hours):
         return sum(
             other["key"] == row["key"]
             and row["time"] - timedelta(hours=hours) <= other["time"] <= row["time"]
             and (other["number"] <= row["number"] or not as_known)
-            for other in events
+            for other in among or events
         )
 
     return {row["number"]: tuple(count(row, hours) for hours in HOURS.values()) for row in events}
@@ -189,3 +189,14 @@ def test_calendar_fills_gaps_and_counts_them_in_windows(spark):
     assert by_key(filled, "day", "value", "sum") == expected
     reach = days_up_to(daily, "day", 1, "reach")
     assert values(reach, "reach") == [date(2024, 2, 27), first, middle, last]
+
+
+@pytest.mark.parametrize("as_known", [False, True])
+def test_rows_outside_the_condition_get_counts_but_are_not_counted(spark, events, as_known):
+    rows, is_even = frame(spark, events, EVENT), F.col("number") % 2 == 0
+    if as_known:
+        counted = velocity.with_counts_as_known(rows, "key", "time", "number", HOURS, 100, is_even)
+    else:
+        counted = velocity.with_trailing_counts(rows, "key", "time", HOURS, 100, is_even)
+    even = [event for event in events if event["number"] % 2 == 0]
+    assert by_key(counted, "number", *HOURS) == count_by_hand(events, as_known, among=even)
