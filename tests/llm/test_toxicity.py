@@ -76,6 +76,38 @@ def test_each_language_with_enough_labels_gets_its_own_threshold():
     assert toxicity.calibrate(scores, toxic, languages) == {"shy": 0.3, "loud": 0.8}
 
 
+def test_thresholds_cover_the_labelled_documents_outside_the_sample(spark):
+    rows = [(seed, comment(seed), "rare" if seed < 100 else "en") for seed in range(900)]
+    labels = table(spark, [(seed, int(seed % 5 == 0)) for seed in range(900)], LABELS)
+    model = toxicity.train(table(spark, rows), labels, toxicity.SampleBounds(documents=150))
+    # The rare language has exactly as many toxic documents as it needs, so none may be missed.
+    assert model.thresholds.keys() == {"en", "rare"}
+
+
+def test_every_labelled_row_is_counted_and_sampled_texts_are_scored_out_of_fold(spark):
+    class Constant:
+        def __init__(self, score):
+            self.score = score
+
+        def scores(self, texts, labels=None):
+            return np.full(len(texts), 0.99 if labels is None else self.score)
+
+    docs = table(spark, [(at, f"text {at % 30}", "en") for at in range(70)])
+    labels = table(spark, [(at, 0) for at in range(60)], LABELS)
+    sample = toxicity._sample(docs, labels.where("doc_id < 10"), toxicity.SampleBounds())
+    classifiers = [Constant(score) for score in (0.04, 0.15, 0.34, 0.35, 0.7)]
+    counts = toxicity._count_steps(docs, labels, classifiers, sample.sort_by("content"))
+    found = {row["step"]: row["count"] for row in counts.to_pylist()}
+    assert found == {0: 4, 0.15: 4, 0.3: 4, 0.35: 4, 0.7: 4, 0.95: 40}
+
+
+def test_counted_scores_calibrate_as_single_ones_do():
+    entries = np.array([0.1, 0.3, 0.4, 0.9]), np.array([0, 1, 0, 1]), np.array(["en"] * 4)
+    for counts, threshold in (([50, 30, 2, 20], 0.3), ([50, 2, 30, 20], 0.7)):
+        single = toxicity.calibrate(*(np.repeat(column, counts) for column in entries))
+        assert toxicity.calibrate(*entries, np.array(counts)) == single == {"en": threshold}
+
+
 def test_the_sample_keeps_within_both_bounds(spark):
     docs = table(spark, [(at, f"text {at:05}") for at in range(200)])
     labels = table(spark, [(at, at % 2) for at in range(400)], LABELS)

@@ -8,10 +8,11 @@ one stray word counts for less than several, however long the text.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,17 @@ class TextCnn:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_rows_of_buckets": None}
 
+    def to_bytes(self) -> bytes:
+        """All but the settings, so that a task can hand back what it has fitted."""
+        return pickle.dumps(self.__getstate__() | {"_settings": None})
+
+    @classmethod
+    def from_bytes(cls, state: bytes, settings: CnnSettings) -> Self:
+        """The classifier whose ``to_bytes`` gave ``state``."""
+        classifier = cls.__new__(cls)
+        vars(classifier).update(pickle.loads(state), _settings=settings)
+        return classifier
+
     def fit(self, texts: Iterable[np.ndarray], labels: np.ndarray) -> None:
         """Lower the cross-entropy on some of the texts that the classifier was made with."""
         settings, texts = self._settings, [self._rows(text) for text in texts]

@@ -1,8 +1,9 @@
 """Finding toxic documents with a convolutional classifier and a threshold for each language.
 
-The classifier (see ``text_cnn``) learns from a bounded sample of labelled documents. Scoring is
-then one pass over all texts without a shuffle. A score depends on the text alone; the language
-only decides which threshold it is held against.
+The classifier (see ``text_cnn``) learns from a bounded sample of labelled documents. The
+thresholds come from all labelled documents, which Spark scores and counts. Scoring is then one
+pass over all texts without a shuffle. A score depends on the text alone; the language only decides
+which threshold it is held against.
 """
 
 from collections.abc import Iterator
@@ -10,21 +11,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import byte_lengths, per_text, release_memory, slices
+from tillwatch.llm.arrays import byte_lengths, per_text, release_memory, slices, text_slices
 from tillwatch.llm.steps import stored_steps
 from tillwatch.llm.text_cnn import CnnSettings, TextCnn, hash_words
+from tillwatch.operators.joins import broadcast_if_small
 
 DEFAULT_THRESHOLD = 0.7
 
-# One sampled text in so many is kept from training, to calibrate the thresholds on.
-CALIBRATION_STRIDE = 5
+# The sample is dealt into so many folds, each scored by a network that was fitted on the others.
+FOLDS = 5
 
-# A language keeps the default unless it has this many such texts with each label.
+# A language keeps the default unless it has this many documents with each label.
 MIN_CALIBRATION_TEXTS = 20
 
+_THRESHOLD_PERCENTS = range(5, 100, 5)
+
 
 @dataclass(frozen=True)
 class SampleBounds:
@@ -58,35 +62,41 @@ def train(
     bounds: SampleBounds = SampleBounds(),
     settings: CnnSettings = CnnSettings(),
 ) -> ToxicityModel:
-    """Learn from the whole texts of a random sample of the documents that ``labels`` covers.
+    """Fit on a random sample of the documents that ``labels`` covers, and calibrate on them all.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null in either, or with an unknown
-    id, teach nothing. Equal texts count once, and where their labels conflict, 1 wins. Without any
-    labels every text scores 0.5. Reruns draw the same sample and learn the same weights.
+    id, teach nothing, and where labels conflict, 1 wins. Equal texts count once in the fit, while
+    every labelled row counts for its language's threshold. Without any labels every text scores
+    0.5. Reruns draw the same sample and learn the same weights.
     """
     sample = _sample(docs, labels, bounds)
-    toxic, languages = sample["toxic"].to_numpy(), sample["lang"].to_numpy()
-    order = np.argsort(sample["content"].to_numpy())
-    is_kept_back = np.arange(len(order)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
-    training, kept_back = order[~is_kept_back], order[is_kept_back]
-
-    classifier = TextCnn(_hashed(sample["text"], order), toxic[order], settings)
-    classifier.fit(_hashed(sample["text"], training), toxic[training])
-    scores = classifier.scores(list(_hashed(sample["text"], kept_back)), toxic[kept_back])
+    classifiers = _fit_folds(docs.sparkSession, sample, settings)
+    sampled = sample.select(["content", "toxic"]).sort_by("content")
     del sample
     release_memory()
-    return ToxicityModel(classifier, calibrate(scores, toxic[kept_back], languages[kept_back]))
+    counts = _count_steps(docs, labels, classifiers, sampled)
+    columns = (counts[name].to_numpy() for name in ("step", "toxic", "lang", "count"))
+    return ToxicityModel(classifiers[-1], calibrate(*columns))
+
 
+def calibrate(
+    scores: np.ndarray, toxic: np.ndarray, languages: np.ndarray, counts: np.ndarray | None = None
+) -> dict[str, float]:
+    """For each language the threshold with the best F1; of equals, that nearest the default.
 
-def calibrate(scores: np.ndarray, toxic: np.ndarray, languages: np.ndarray) -> dict[str, float]:
-    """For each language the threshold with the best F1; of equals, that nearest the default."""
-    candidates = np.array(sorted(range(5, 100, 5), key=lambda c: abs(c - 100 * DEFAULT_THRESHOLD)))
+    ``counts`` says how many documents each entry stands for; by default one.
+    """
+    candidates = np.array(
+        sorted(_THRESHOLD_PERCENTS, key=lambda c: abs(c - 100 * DEFAULT_THRESHOLD))
+    )
+    counts = np.ones(len(scores), int) if counts is None else counts
     thresholds = {}
     for language in sorted(set(languages) - {None}):
-        truth = toxic[languages == language] == 1
-        if min(truth.sum(), (~truth).sum()) >= MIN_CALIBRATION_TEXTS:
-            flagged = scores[languages == language] >= candidates[:, None] / 100
-            f1 = 2 * (flagged & truth).sum(axis=1) / (flagged.sum(axis=1) + truth.sum())
+        own = languages == language
+        documents, positives = counts[own], counts[own] * (toxic[own] == 1)
+        if min(positives.sum(), (documents - positives).sum()) >= MIN_CALIBRATION_TEXTS:
+            flagged = scores[own] >= candidates[:, None] / 100
+            f1 = 2 * (flagged @ positives) / (flagged @ documents + positives.sum())
             thresholds[language] = int(candidates[f1.argmax()]) / 100
     return thresholds
 
@@ -114,17 +124,81 @@ def _hashed(texts: pa.ChunkedArray, rows: np.ndarray) -> Iterator[np.ndarray]:
         yield from hash_words(pa.array([texts[row] for row in rows[part]], texts.type))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Table:
-    """Distinct texts within both bounds, with ``toxic``, ``lang`` and their hash ``content``."""
+def _fit_folds(spark: SparkSession, sample: pa.Table, settings: CnnSettings) -> list[TextCnn]:
+    """For each fold a classifier fitted on the others. Texts are dealt in order of ``content``."""
+    shared = spark.sparkContext.broadcast(sample)
+
+    def fit_without(fold: int) -> TextCnn:
+        texts, toxic = shared.value["text"], shared.value["toxic"].to_numpy()
+        order = np.argsort(shared.value["content"].to_numpy())
+        training = order[np.arange(len(order)) % FOLDS != fold]
+        classifier = TextCnn(_hashed(texts, order), toxic[order], settings)
+        classifier.fit(_hashed(texts, training), toxic[training])
+        return classifier
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fitted = [fit_without(fold).to_bytes() for fold in batch["id"].to_pylist()]
+            release_memory()
+            yield batch.append_column("classifier", pa.array(fitted, pa.binary()))
+
+    try:
+        folds = spark.range(FOLDS, numPartitions=FOLDS)
+        rows = folds.mapInArrow(fit, "id long, classifier binary").collect()
+    finally:
+        shared.destroy()
+    return [TextCnn.from_bytes(row.classifier, settings) for row in sorted(rows)]
+
+
+def _count_steps(
+    docs: DataFrame, labels: DataFrame, classifiers: list[TextCnn], sampled: pa.Table
+) -> pa.Table:
+    """The ``count`` of labelled rows by ``lang``, ``toxic`` and highest threshold ``step`` reached.
+
+    A sampled text, under whichever id, is scored by its fold's classifier with its label taken out
+    of the log-odds. All others are scored by the last classifier, which is the model's.
+    """
+    contents, taught = sampled["content"].to_pylist(), sampled["toxic"].to_numpy()
+    places = {content: place for place, content in enumerate(contents)}
+    steps = np.array([0, *_THRESHOLD_PERCENTS]) / 100
+
+    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts, scores = hash_words(batch["text"]), np.zeros(len(batch))
+            place = np.array([places.get(key, -1) for key in batch["content"].to_pylist()], int)
+            new = np.flatnonzero(place < 0)
+            scores[new] = classifiers[-1].scores([texts[row] for row in new])
+            for fold, classifier in enumerate(classifiers):
+                own = np.flatnonzero((place >= 0) & (place % FOLDS == fold))
+                scores[own] = classifier.scores([texts[row] for row in own], taught[place[own]])
+            reached = steps[steps.searchsorted(scores, "right") - 1]
+            yield batch.select(["lang", "toxic"]).append_column("step", pa.array(reached))
+
+    with stored_steps(docs.sparkSession) as keep:
+        known = broadcast_if_small(keep(_known(labels)))
+        labelled = _texts(docs).where(F.col("lang").isNotNull()).join(known, "doc_id")
+        graded = labelled.mapInArrow(grade, "lang string, toxic int, step double")
+        return graded.groupBy("lang", "toxic", "step").count().toArrow()
+
+
+def _known(labels: DataFrame) -> DataFrame:
+    """One label, 0 or 1, for each ``doc_id`` that has any."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
-    known = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bounds.documents)
+    return known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
 
+def _texts(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", "lang", text.alias("text"), F.xxhash64(text).alias("content"))
-    distinct = rows.join(F.broadcast(chosen), "doc_id").groupBy("content")
-    distinct = distinct.agg(*(F.max(name).alias(name) for name in ("text", "toxic", "lang")))
+    return docs.select("doc_id", "lang", text.alias("text"), F.xxhash64(text).alias("content"))
+
+
+def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Table:
+    """Distinct texts within both bounds, with ``toxic`` and their hash ``content``."""
+    present = _known(labels).join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bounds.documents)
+
+    distinct = _texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("content")
+    distinct = distinct.agg(*(F.max(name).alias(name) for name in ("text", "toxic")))
 
     with stored_steps(docs.sparkSession) as keep:
         texts = keep(distinct.withColumn("size", F.octet_length("text")))
