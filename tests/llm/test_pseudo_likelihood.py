@@ -1,17 +1,18 @@
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import table
+from tests.llm.corpus import prose, table
 from tests.support import by_key
 from tillwatch.llm import pseudo_likelihood
 from tillwatch.llm.pseudo_likelihood import ModelSettings, Vocabulary, score_documents
 from tillwatch.llm.window_network import WindowNetwork
 
-SETTINGS = ModelSettings(slots_per_group=512, own_embeddings=64, batch_size=64, learning_rate=0.02)
+SETTINGS = ModelSettings(unseen_per_group=512, own_embeddings=64, batch_size=64, learning_rate=0.02)
 
 
 def paired_words(seed, pairs=40):
@@ -53,7 +54,8 @@ def test_held_out_words_are_predicted_from_both_sides(spark, model):
 def test_a_score_sums_true_probabilities_of_single_masked_words(spark, model):
     vocabulary = Vocabulary(*model.vocabulary.value)
     text = " ".join(paired_words(7, pairs=3) + ["unseen"])
-    tokens, _ = pseudo_likelihood._tokens(pa.array([text]), SETTINGS)
+    words, groups, _ = pseudo_likelihood._words(pa.array([text]), SETTINGS)
+    tokens = pseudo_likelihood._tokens(words, groups, vocabulary, SETTINGS)
     line, total = np.pad(vocabulary.embedding[tokens], SETTINGS.window), 0
     for at, token in enumerate(tokens):
         context = np.delete(line[at : at + 2 * SETTINGS.window + 1], SETTINGS.window)
@@ -66,6 +68,31 @@ def test_a_score_sums_true_probabilities_of_single_masked_words(spark, model):
     assert found[1] == pytest.approx(total, rel=1e-4)
 
 
+def test_no_word_takes_the_counts_of_another(spark):
+    # Made-up words with one ending, so all in one group, and more than the head holds.
+    words = [f"w{number}ing" for number in range(300_000)]
+    rows = [(at, " ".join(words[at::100] + words[:40])) for at in range(100)]
+    model = pseudo_likelihood.train(table(spark, [*rows, (100, " ".join(words[100:200] * 2))]))
+
+    probes = words[1000::1000] + words[100:200] + [f"unseen{number}ing" for number in range(100)]
+    scored = score_documents(table(spark, enumerate(probes)), model).orderBy("doc_id").collect()
+    once, thrice, unseen = np.split(np.array([row.log_likelihood for row in scored]), [-200, -100])
+    assert once == pytest.approx(once[0], abs=1e-4)
+    assert thrice == pytest.approx(once[0] + math.log(3), abs=1e-4)
+    assert unseen.max() < once.min()
+
+
+def test_scores_do_not_depend_on_the_size_of_the_head(spark):
+    rows = [(at % 50 or None, " ".join(prose(at % 70, 200, vocabulary=900))) for at in range(80)]
+    corpus, docs = table(spark, rows), table(spark, [*rows, (1, "w1 unseen unseen w2"), (2, None)])
+    found = []
+    for head_words in (64, 1000):
+        model = pseudo_likelihood.train(corpus, replace(SETTINGS, head_words=head_words))
+        scored = score_documents(docs, model).orderBy("doc_id", "log_likelihood").collect()
+        found.append([row.log_likelihood for row in scored])
+    assert len(found[0]) == 82 and found[0] == pytest.approx(found[1], rel=1e-6)
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     long = " ".join(paired_words(0, pairs=100_000))
     rows = [(1, None), (2, " \n"), (3, long), (None, "open1"), (4, "open1"), (4, "open1")]
@@ -79,4 +106,4 @@ def test_an_empty_corpus_gives_a_uniform_model(spark):
     model = pseudo_likelihood.train(table(spark, []), SETTINGS)
     assert score_documents(table(spark, []), model).collect() == []
     (row,) = score_documents(table(spark, [(1, "any words")]), model).collect()
-    assert row.pseudo_perplexity == pytest.approx(SETTINGS.groups * SETTINGS.slots_per_group, 1e-4)
+    assert row.pseudo_perplexity == pytest.approx(SETTINGS.groups * SETTINGS.unseen_per_group, 1e-4)

@@ -1,15 +1,17 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., ACL 2020).
 
 Each token is masked in turn and predicted from both sides, and a document's score is the sum of
-those conditional log-probabilities. A token is a word hashed into a slot of the group that its
-ending belongs to. The most frequent tokens are classes of their own and the others are classed by
-their group, so that
+those conditional log-probabilities. A token is a word, known by its 64-bit hash. The most frequent
+words are classes of their own and the others are classed by the group of their ending, so that
 
     P(token | neighbours) = P(class | neighbours) * P(token | class).
 
 A window network gives the first factor, and counts give the second. Both come from the whole
 corpus: Spark counts every token, and in each training pass all tasks improve the current weights
 on their own documents, after which Spark averages them (McDonald, Hall and Mann, 2010).
+
+The counts are a table with a row for every distinct word. Its frequent head is broadcast, and each
+document's other words are joined to it, so the size of the head does not affect any score.
 """
 
 from collections.abc import Iterator
@@ -18,15 +20,18 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.adam import Adam
-from tillwatch.llm.arrays import per_text, text_slices
+from tillwatch.llm.arrays import SLICE_BYTES, offsets_of, per_text, text_slices
+from tillwatch.llm.steps import stored_steps
 from tillwatch.llm.window_network import WindowNetwork
 from tillwatch.llm.words import spaced_words
+from tillwatch.sources.scratch import materialize
 
 ENDING_BYTES = 2
 
@@ -35,14 +40,19 @@ ENDING_BYTES = 2
 _PASS_EDGES = (0, 1, 6, 16)
 
 _SPARSE = "at int, value double"
+_HEAD_SCORES = "n_tokens long, log_likelihood double, tail array<struct<word: long, times: long>>"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The model's shape. ``groups * slots_per_group`` bounds what is collected and broadcast."""
+    """The model's shape. ``head_words`` bounds what is collected and broadcast.
+
+    A group is taken to have ``unseen_per_group`` more unseen words than it has seen ones.
+    """
 
     groups: int = 32
-    slots_per_group: int = 1 << 16
+    head_words: int = 1 << 18
+    unseen_per_group: int = 1 << 16
     own_classes: int = 32
     own_embeddings: int = 2048
     window: int = 2
@@ -55,8 +65,12 @@ class ModelSettings:
 
 
 class Vocabulary(NamedTuple):
-    """For each token: its ``embedding`` (0 is a text's edge), its class, and its share of that."""
+    """For each token: its ``embedding`` (0 is a text's edge), its class, and its share of that.
 
+    The first tokens stand for an unseen word of each group. The words of the ``head`` follow.
+    """
+
+    head: pd.Index
     embedding: np.ndarray
     token_class: np.ndarray
     log_share: np.ndarray
@@ -64,19 +78,25 @@ class Vocabulary(NamedTuple):
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. ``vocabulary`` holds the arrays of a ``Vocabulary``."""
+    """A trained model. ``vocabulary`` holds the arrays of a ``Vocabulary``.
+
+    ``gains`` has every ``word`` seen, and the ``gain`` of its log-share over an unseen word's.
+    """
 
     settings: ModelSettings
     vocabulary: Broadcast
     network: WindowNetwork
+    gains: DataFrame
 
 
 class _Masked:
     """The tokens of some texts, each of which can be seen without itself."""
 
-    def __init__(self, texts: pa.Array, model: MaskedModel):
-        vocabulary, window = Vocabulary(*model.vocabulary.value), model.settings.window
-        tokens, self.counts = _tokens(texts, model.settings)
+    def __init__(self, texts: pa.Array, shared: Broadcast, settings: ModelSettings):
+        vocabulary, window = Vocabulary(*shared.value), settings.window
+        self._words, groups, self.counts = _words(texts, settings)
+        tokens = _tokens(self._words, groups, vocabulary, settings)
+        self._in_tail = tokens < settings.groups
         self.text = np.repeat(np.arange(len(texts)), self.counts)
         self.log_shares = vocabulary.log_share.take(tokens)
         self._classes = vocabulary.token_class.take(tokens)
@@ -91,6 +111,15 @@ class _Masked:
             some = order[start : start + size]
             yield self._line.take(self._places[some, None] + self._around), self._classes[some]
 
+    def tails(self) -> pa.Array:
+        """For each text, its distinct words outside the head and how many ``times`` each occurs."""
+        codes, words = pd.factorize(self._words[self._in_tail])
+        pairs, times = np.unique(self.text[self._in_tail] * len(words) + codes, return_counts=True)
+        text, code = np.divmod(pairs, len(words))
+        entries = pa.StructArray.from_arrays([words[code], times], ["word", "times"])
+        offsets = offsets_of(np.bincount(text, minlength=len(self.counts)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+
 
 def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedModel:
     """Learn from every token of every ``text``. Without any, all tokens are equally likely.
@@ -98,7 +127,7 @@ def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedM
     Reruns on the same partitions agree up to rounding; others give slightly other weights.
     """
     texts = docs.select("text")
-    vocabulary, prior = _vocabulary(_count_tokens(texts, settings), settings)
+    vocabulary, prior, gains = _vocabulary(_count_words(texts, settings), settings)
     inputs = 1 + settings.groups + settings.own_embeddings
     network = WindowNetwork.untrained(
         inputs, 2 * settings.window, settings.channels, settings.units, prior, settings.seed
@@ -107,9 +136,9 @@ def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> MaskedM
     for epoch in range(settings.epochs):
         lot = F.pmod(F.xxhash64("text", F.lit(epoch)), F.lit(_PASS_EDGES[-1]))
         for first, end in pairwise(_PASS_EDGES):
-            model = MaskedModel(settings, shared, network)
+            model = MaskedModel(settings, shared, network, gains)
             network = _train_and_average(texts.where(lot.between(first, end - 1)), model)
-    return MaskedModel(settings, shared, network)
+    return MaskedModel(settings, shared, network, gains)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -121,69 +150,101 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     perplexity. Unseen words are unlikely but possible. Repeated rows and null ids pass through,
     other columns are ignored, and no rows give no rows.
     """
+    settings, shared, network = model.settings, model.vocabulary, model.network
 
     def score(texts: pa.Array) -> pa.Array:
-        masked = _Masked(texts, model)
-        batches = masked.batches(np.arange(len(masked.text)), model.settings.batch_size)
-        of_classes = [model.network.log_probabilities(*batch) for batch in batches]
+        """Words outside the head count as unseen here, until the join adds their gains."""
+        masked = _Masked(texts, shared, settings)
+        batches = masked.batches(np.arange(len(masked.text)), settings.batch_size)
+        of_classes = [network.log_probabilities(*batch) for batch in batches]
         of_tokens = np.concatenate([[], *of_classes]) + masked.log_shares
         sums = np.bincount(masked.text, of_tokens, len(texts)).astype(np.float64)
-        return pa.StructArray.from_arrays([masked.counts, sums], ["n_tokens", "log_likelihood"])
-
-    scores = per_text(score, "n_tokens long, log_likelihood double", "text")
-    scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+        names = ["n_tokens", "log_likelihood", "tail"]
+        return pa.StructArray.from_arrays([masked.counts, sums, masked.tails()], names)
+
+    scores = docs.select("doc_id", per_text(score, _HEAD_SCORES, "text").alias("scores"))
+    with stored_steps(docs.sparkSession) as keep:
+        # Ids may repeat or be null, so rows get numbers, which storing them makes stable.
+        rows = keep(scores.selectExpr("monotonically_increasing_id() AS row", "doc_id", "scores.*"))
+        seen = rows.select("row", F.inline("tail")).join(model.gains, "word")
+        gains = seen.groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
+        whole = (F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+        scored = materialize(rows.join(gains, "row", "left").select("doc_id", "n_tokens", whole))
     mean = F.try_divide("log_likelihood", "n_tokens")
     return scored.withColumn("pseudo_perplexity", F.exp(-mean))
 
 
-def _tokens(texts: pa.Array, settings: ModelSettings) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens end to end, and how many each text has."""
+def _words(texts: pa.Array, settings: ModelSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and the groups of all words end to end, and how many each text has."""
     words = spaced_words(texts)
-    group = words.endings(ENDING_BYTES) % settings.groups
-    tokens = group * settings.slots_per_group + words.hashes() % settings.slots_per_group
-    return tokens.view(np.int64), words.counts
+    groups = words.endings(ENDING_BYTES) % settings.groups
+    return words.hashes().view(np.int64), groups.view(np.int64), words.counts
 
 
-def _count_tokens(texts: DataFrame, settings: ModelSettings) -> np.ndarray:
-    size = settings.groups * settings.slots_per_group
+def _tokens(
+    words: np.ndarray, groups: np.ndarray, vocabulary: Vocabulary, settings: ModelSettings
+) -> np.ndarray:
+    """Each word's place in the vocabulary's arrays; outside the head, that of its group."""
+    ranks = vocabulary.head.get_indexer(words)
+    return np.where(ranks < 0, groups, settings.groups + ranks)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size)
-        for batch in text_slices(batches):
-            np.add.at(counts, _tokens(batch["text"], settings)[0], 1.0)
-        yield _sparse(counts)
 
-    return _sum_vectors(texts.mapInArrow(count, _SPARSE), size)
+def _count_words(texts: DataFrame, settings: ModelSettings) -> DataFrame:
+    """A stored table of every distinct ``word`` with its ``group`` and its count, ``times``."""
 
-
-def _vocabulary(counts: np.ndarray, settings: ModelSettings) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary that the counts give, and each class's share of all tokens."""
-    frequent = np.argsort(-counts, kind="stable")
-    group = np.repeat(np.arange(settings.groups, dtype=np.uint16), settings.slots_per_group)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 4 * SLICE_BYTES):
+            words, groups, _ = _words(batch["text"], settings)
+            codes, distinct = pd.factorize(words)
+            group = np.zeros(len(distinct), np.int32)
+            group[codes] = groups
+            yield pa.record_batch({"word": distinct, "group": group, "times": np.bincount(codes)})
+
+    counts = texts.mapInArrow(count, "word long, group int, times long").groupBy("word")
+    return materialize(counts.agg(F.min("group").alias("group"), F.sum("times").alias("times")))
+
+
+def _vocabulary(
+    counts: DataFrame, settings: ModelSettings
+) -> tuple[Vocabulary, np.ndarray, DataFrame]:
+    """The vocabulary that the counts give, each class's share of all tokens, and the gains."""
+    sums = np.zeros((settings.groups, 3))
+    measures = F.sum("times"), F.count("*"), F.count_if(F.col("times") == 1)
+    for number, *values in counts.groupBy("group").agg(*measures).collect():
+        sums[number] = values
+    tokens, distinct, seen_once = sums.T
+    # A group's unseen words together get as much as those seen once, as Good and Turing advise.
+    reserved = np.maximum(seen_once, 1 / settings.groups)
+    unseen = reserved / (distinct + settings.unseen_per_group)
+
+    size = max(settings.head_words, settings.own_classes, settings.own_embeddings)
+    head = counts.orderBy(F.desc("times"), "word").limit(size).toArrow()
+    words, group, times = (head[name].to_numpy() for name in ("word", "group", "times"))
 
     def with_own_numbers(count: int) -> np.ndarray:
-        numbers = group.copy()
-        numbers[frequent[:count]] = settings.groups + np.arange(count)
-        return numbers
+        own = np.arange(settings.groups + min(count, len(words)), dtype=np.int32)
+        return np.concatenate([own, group[count:]])
+
+    classes, own = with_own_numbers(settings.own_classes), slice(settings.own_classes)
+    grouped = tokens + reserved - np.bincount(group[own], times[own], settings.groups)
+    totals = np.concatenate([grouped, times[own]])
+    log_shares = np.log(np.concatenate([unseen, times]) / totals[classes])
+    embeddings = with_own_numbers(settings.own_embeddings) + 1
+    vocabulary = Vocabulary(pd.Index(words), embeddings, classes, log_shares)
 
-    # All slots together get as much more as the tokens seen once have, as Good and Turing advise.
-    smoothed = counts + max(1, np.count_nonzero(counts == 1)) / len(counts)
-    classes = with_own_numbers(settings.own_classes)
-    totals = np.bincount(classes, smoothed)
-    log_shares = np.log(smoothed / totals[classes]).astype(np.float32)
-    vocabulary = Vocabulary(with_own_numbers(settings.own_embeddings) + 1, classes, log_shares)
-    return vocabulary, totals / totals.sum()
+    gain = F.log(F.col("times") / F.lit(unseen.tolist())[F.col("group")])
+    return vocabulary, totals / totals.sum(), counts.select("word", gain.alias("gain"))
 
 
 def _train_and_average(texts: DataFrame, model: MaskedModel) -> WindowNetwork:
     """The mean of what the tasks make of the weights, each counting by its tokens."""
-    settings = model.settings
+    settings, shared, start = model.settings, model.vocabulary, model.network
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = model.network.with_weights(model.network.flatten())
+        network = start.with_weights(start.flatten())
         optimiser, random, tokens = Adam(network), np.random.default_rng(settings.seed), 0
         for batch in text_slices(batches):
-            masked = _Masked(batch["text"], model)
+            masked = _Masked(batch["text"], shared, settings)
             tokens += len(masked.text)
             for some in masked.batches(random.permutation(len(masked.text)), settings.batch_size):
                 optimiser.step(network.gradients(*some), settings.learning_rate)
