@@ -3,10 +3,12 @@ import os
 import pytest
 
 from tests.awkward_data import write_awkward_tables
-from tests.support import local_session, write_parquet
+from tests.support import NOON, bronze_series, frame, local_session, write_parquet
 from tillwatch.dataset import Dataset
+from tillwatch.lake import cleaning
 from tillwatch.lake.layout import LakePaths
 from tillwatch.sources import schemas
+from tillwatch.sources.scratch import materialize
 from tillwatch.warehouse.catalog import Warehouse
 
 
@@ -52,6 +54,13 @@ def awkward(spark, data_folder):
     return Dataset(spark, data_folder("awkward"))
 
 
+@pytest.fixture(scope="session")
+def hourly_silver(spark):
+    """Stored silver rows: one made-up payment an hour for 30 days, from 24 cards in turn."""
+    bronze = frame(spark, bronze_series(720, days=30, cards=24), schemas.BRONZE)
+    return materialize(cleaning.clean(bronze, NOON).select(schemas.SILVER.names).coalesce(1))
+
+
 @pytest.fixture
 def lake(tmp_path):
     return LakePaths(f"{tmp_path}/lake")

@@ -5,6 +5,7 @@ import json
 import math
 import os
 import tempfile
+import threading
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -223,6 +224,11 @@ def stop_after_first(owner, method):
 
 def shuffled_rows(rows):
     """Compute ``rows`` without broadcasts, and count the rows of its largest shuffle."""
+    return max(shuffle_sizes(rows))
+
+
+def shuffle_sizes(rows):
+    """Compute ``rows`` without automatic broadcasts, and count the rows of each shuffle."""
     with settings(rows.sparkSession, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
         rows.collect()
     counts, nodes = [0], [rows._jdf.queryExecution().executedPlan()]
@@ -230,7 +236,37 @@ def shuffled_rows(rows):
         nodes.extend(map(node.children().apply, range(node.children().size())))
         if node.nodeName() == "Exchange":
             counts.append(node.metrics().apply("shuffleRecordsWritten").value())
-    return max(counts)
+    return counts
+
+
+@contextmanager
+def shuffles_into(table_suffix):
+    """Gives the sizes of all shuffles behind a table's writes, which are made as for many rows."""
+    write, sizes, measuring = Table._write, [], threading.Lock()
+
+    def measured(table, rows, *args, **kwargs):
+        if table.path.endswith(table_suffix):
+            with measuring:
+                sizes.extend(shuffle_sizes(rows.select("*")))
+        return write(table, rows, *args, **kwargs)
+
+    with (
+        mock.patch.object(Table, "_write", measured),
+        mock.patch("tillwatch.sources.table.MIN_UNSHUFFLED_ROWS", 1, create=True),
+    ):
+        yield sizes
+
+
+def bronze_series(count, days=3, cards=50):
+    """Payments at even intervals from ``NOON`` on, with the ids t0, t1 and so on."""
+    return [
+        bronze_row(
+            f"t{number}",
+            transaction_ts=(NOON + timedelta(days=days) * number / count).isoformat(),
+            card_token=f"tok_123456_{number % cards:012}",
+        )
+        for number in range(count)
+    ]
 
 
 def _kind(arrow_type):

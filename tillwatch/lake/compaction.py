@@ -72,7 +72,8 @@ def _merge_files(table: Table, partitions: set[str], plan: DataFrame, target_byt
             raise CompactionError(f"row counts differ after compacting {table.path}")
 
     distribute = partial(_one_task_per_file, plan=plan, keys=keys, target_bytes=target_bytes)
-    table.rewrite(partitions, lambda stored: stored, verify, distribute)
+    # The plan counts stored bytes, which another codec would change.
+    table.compressed_like(partitions).rewrite(partitions, lambda stored: stored, verify, distribute)
 
 
 def _one_task_per_file(
