@@ -11,11 +11,13 @@ from tillwatch.functions.risk import filed_in_time, filing_days
 from tillwatch.functions.times import instant
 from tillwatch.operators.calendar import days_up_to
 from tillwatch.operators.dedup import first_per_key
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import broadcast_if_small, lookup
+from tillwatch.operators.sieve import change_among, maybe_among
 from tillwatch.operators.velocity import with_trailing_counts
 from tillwatch.sources.table import Table
 
 PROFILE_COLUMNS = ("category_name", "risk_tier", "historical_fraud_rate")
+TOTAL_COLUMNS = ("chargeback_count", "chargeback_amount", "first_chargeback_date")
 
 
 def chargeback_totals(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
@@ -38,16 +40,21 @@ def chargeback_totals(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
 def enrich(
     silver: DataFrame, profiles: DataFrame, chargebacks: DataFrame, since: date | None = None
 ) -> DataFrame:
-    """Each silver row, or each from ``since`` on, with profile, chargebacks and card velocity."""
+    """Each silver row, or each from ``since`` on, with profile, chargebacks and card velocity.
+
+    Only the velocity shuffles all payments, and it leaves each task with a short run of dates.
+    """
     if since:
         # The first days' velocity needs the week before them.
         first = F.date_sub(F.lit(since.isoformat()), policy.VELOCITY_DAYS)
         silver = silver.where(F.col("transaction_date") >= first)
-    payments = with_trailing_counts(silver, "card_token", "transaction_ts", policy.VELOCITY_HOURS)
+    profiles = broadcast_if_small(profiles.select("merchant_id", *PROFILE_COLUMNS))
+    profiled = lookup(_with_totals(silver, chargebacks), profiles, ["merchant_id"])
+    hours = policy.VELOCITY_HOURS
+    payments = with_trailing_counts(profiled, "card_token", "transaction_ts", hours, by_period=True)
     if since:
         payments = payments.where(F.col("transaction_date") >= since.isoformat())
-    profiled = lookup(payments, profiles.select("merchant_id", *PROFILE_COLUMNS), ["merchant_id"])
-    return _with_totals(profiled, chargeback_totals(silver, chargebacks))
+    return payments.select(*silver.columns, *hours, *PROFILE_COLUMNS, *TOTAL_COLUMNS)
 
 
 def write_enriched(
@@ -59,7 +66,8 @@ def write_enriched(
 ) -> Table:
     """Store the enriched payments, replacing only the dates that are written."""
     table = Table(silver.sparkSession, output_path, partition_by=["transaction_date"])
-    table.overwrite_partitions(enrich(silver, profiles, chargebacks, since))
+    enriched = enrich(silver, profiles, chargebacks, since)
+    table.overwrite_partitions(enriched, distribute=lambda rows: rows)
     return table
 
 
@@ -89,12 +97,7 @@ def apply_new_chargebacks(
     candidates = table.read(table.partitions_of(reach))
     filings = landed.select("transaction_id", "chargeback_date").distinct()
     dates = table.partitions_of(candidates.join(filings, "transaction_id").where(filed_in_time()))
-
-    def update(stored: DataFrame) -> DataFrame:
-        totals = chargeback_totals(stored, chargebacks)
-        return _with_totals(stored.drop(*totals.drop("transaction_id").columns), totals)
-
-    table.rewrite(dates, update)
+    table.rewrite(dates, lambda stored: _with_totals(stored.drop(*TOTAL_COLUMNS), chargebacks))
     return dates
 
 
@@ -105,8 +108,9 @@ def match_chargebacks(chargebacks: DataFrame, facts: DataFrame, silver: DataFram
         payments.select("transaction_id", *details, F.lit(preference).alias("preference"))
         for preference, payments in enumerate([facts, silver])
     ]
-    disputed = chargebacks.select("transaction_id").distinct()
-    candidates = DataFrame.union(*sources).join(disputed, "transaction_id")
+    disputed = chargebacks.select("transaction_id")
+    sieved = maybe_among(DataFrame.union(*sources), disputed)
+    candidates = sieved.join(disputed.distinct(), "transaction_id")
     payments = first_per_key(candidates, ["transaction_id"], ["preference"])
     status = (
         F.when(F.col("preference").isNull(), "no_transaction")
@@ -135,8 +139,14 @@ def write_matched_chargebacks(
     return table
 
 
-def _with_totals(payments: DataFrame, totals: DataFrame) -> DataFrame:
-    return payments.join(totals, "transaction_id", "left").withColumns(
+def _with_totals(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Add the ``TOTAL_COLUMNS`` without a shuffle of the undisputed payments."""
+
+    def attach(disputed: DataFrame) -> DataFrame:
+        return disputed.join(chargeback_totals(disputed, chargebacks), "transaction_id", "left")
+
+    ids = chargebacks.select("transaction_id")
+    return change_among(payments, ids, attach, ["transaction_date"]).withColumns(
         {
             "chargeback_count": F.zeroifnull("chargeback_count"),
             "chargeback_amount": money("chargeback_amount"),

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import HOUR
+from tillwatch.functions.times import HOUR, utc_date
 from tillwatch.operators.dominance import with_dominated_weight
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.running import ROWS_PER_TASK, with_blocks, with_preceding
@@ -34,25 +34,36 @@ def with_trailing_counts(
     hours: Mapping[str, int],
     rows_per_task: int = ROWS_PER_TASK,
     among: Column | None = None,
+    by_period: bool = False,
 ) -> DataFrame:
     """Add one count per entry of ``hours``. The row itself and rows of equal time count.
 
     Given a condition ``among``, all rows get counts but only those that meet it are counted.
+    ``by_period`` leaves each task with rows that are close in time, so that they can be written
+    by date without another shuffle.
     """
     hot = _find_hot_rows(rows, key, rows_per_task)
     timed = _weighed(rows, time, among)
     lags = _lags(hours)
 
-    by_time, counting = Window.partitionBy(key).orderBy("_at"), F.count_if(F.col("_weight") == 1)
-    counted = timed.where(~hot.condition).withColumns(
+    ordinary, group = timed.where(~hot.condition), [key]
+    if by_period:
+        ordinary, group = _in_periods(ordinary, key, max(hours.values()) * HOUR), ["_period", key]
+    by_time, counting = Window.partitionBy(*group).orderBy("_at"), F.count_if(F.col("_weight") == 1)
+    counted = ordinary.withColumns(
         {
             name: counting.over(by_time.rangeBetween(Window.unboundedPreceding, -lag))
             for name, lag in lags.items()
         }
     )
+    if by_period:
+        counted = counted.where(F.isnull("_carried")).drop("_period", "_carried")
     if hot.count:
         blocks = math.ceil(hot.count * len(lags) / rows_per_task)
         in_blocks = _count_in_blocks(timed.where(hot.condition), key, lags, blocks)
+        if by_period:
+            dated = in_blocks.withColumn("_day", utc_date(time))
+            in_blocks = dated.hint("rebalance", "_day").drop("_day")
         counted = counted.unionByName(in_blocks)
     return _differences(counted, rows.columns, hours)
 
@@ -90,6 +101,19 @@ def _lags(hours: Mapping[str, int]) -> dict[str, int]:
     return {"_so_far": 0} | {f"_before_{name}": span * HOUR + 1 for name, span in hours.items()}
 
 
+def _in_periods(timed: DataFrame, key: str, reach: int) -> DataFrame:
+    """Deal rows out by ``_period`` and key.
+
+    Key and time of those that the next period's windows reach are also ``_carried`` over to it.
+    """
+    length = max(2 * reach, 24 * HOUR)
+    elapsed = F.pmod("_at", F.lit(length))
+    own = timed.withColumn("_period", F.col("_at") - elapsed)
+    carried = own.where(elapsed >= length - reach).select(key, "_at", "_weight", "_period")
+    carried = carried.withColumns({"_period": F.col("_period") + length, "_carried": F.lit(True)})
+    return own.unionByName(carried, allowMissingColumns=True).repartitionByRange("_period", key)
+
+
 def _differences(counted: DataFrame, columns: list[str], hours: Mapping[str, int]) -> DataFrame:
     counts = [(F.col("_so_far") - F.col(f"_before_{name}")).alias(name) for name in hours]
     return counted.select(*columns, *counts)
