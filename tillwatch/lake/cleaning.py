@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.choices import first_match
 from tillwatch.functions.numbers import finite
 from tillwatch.functions.times import instant, is_instant, parse_instant, utc_date
-from tillwatch.operators.dedup import first_per_key
+from tillwatch.operators.dedup import first_per_key, resolve_repeats
 from tillwatch.operators.projection import with_settled_columns
 from tillwatch.sources import schemas
 
@@ -80,9 +80,15 @@ def normalize(copies: DataFrame, run_time: datetime) -> DataFrame:
     ).select(STORED_SILVER.names)
 
 
-def clean(bronze: DataFrame, run_time: datetime) -> DataFrame:
-    """One silver row per payment. Validation comes first, so a bad copy never hides a good one."""
-    return normalize(first_copies(valid_copies(bronze)), run_time)
+def clean(bronze: DataFrame, run_time: datetime, few_repeats: bool = False) -> DataFrame:
+    """One silver row per payment. Validation comes first, so a bad copy never hides a good one.
+
+    With ``few_repeats``, bronze's ids are counted at once and only repeated payments are shuffled.
+    """
+    if not few_repeats:
+        return normalize(first_copies(valid_copies(bronze)), run_time)
+    copies, ids = normalize(valid_copies(bronze), run_time), bronze.select("transaction_id")
+    return resolve_repeats(copies, ids, first_normalized_copies, ["transaction_date"])
 
 
 def run_counts(bronze: DataFrame) -> DataFrame:

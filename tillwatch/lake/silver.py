@@ -69,12 +69,12 @@ def bronze_to_silver(
         bronze = read_json_lines(spark, input_path, f"{quarantine_path.rstrip('/')}_dropped_fields")
     else:
         bronze = read_bronze(spark, input_path)
-    cleaned = cleaning.clean(bronze, run_time or datetime.now(UTC))
+    cleaned = cleaning.clean(bronze, run_time or datetime.now(UTC), few_repeats=True)
     silver = silver_table(spark, output_path)
     before = silver.stamps()
     written, quarantined, landed = side_by_side(
         spark,
-        lambda: silver.overwrite_partitions(cleaned),
+        lambda: silver.overwrite_partitions(cleaned, distribute=silver.gather),
         lambda: write_quarantine(bronze, quarantine_path),
         bronze.count,
     )
