@@ -62,6 +62,10 @@ class Dataset:
         """Bronze, cleaned."""
         return cleaning.clean(self.bronze, RUN_TIME).select(schemas.SILVER.names)
 
+    def sifted_silver(self) -> DataFrame:
+        """The rows of ``silver``, after a pass over bronze's ids that spares most the shuffle."""
+        return cleaning.clean(self.bronze, RUN_TIME, few_repeats=True).select(schemas.SILVER.names)
+
     @property
     def profiles(self) -> DataFrame:
         """Each merchant as last synced."""

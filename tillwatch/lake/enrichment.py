@@ -94,7 +94,8 @@ def apply_new_chargebacks(
     table = Table(chargebacks.sparkSession, enriched_path)
     landed = chargebacks.where(F.col("ingestion_ts") >= instant(landed_from))
     reach = days_up_to(landed, "chargeback_date", policy.CHARGEBACK_WINDOW_DAYS, "transaction_date")
-    candidates = table.read(table.partitions_of(reach))
+    in_reach = table.read(table.partitions_of(reach))
+    candidates = maybe_among(in_reach, landed.select("transaction_id"))
     filings = landed.select("transaction_id", "chargeback_date").distinct()
     dates = table.partitions_of(candidates.join(filings, "transaction_id").where(filed_in_time()))
     table.rewrite(dates, lambda stored: _with_totals(stored.drop(*TOTAL_COLUMNS), chargebacks))
