@@ -27,6 +27,9 @@ from tillwatch.sources.scratch import cached, materialize, materialized
 
 log = logging.getLogger(__name__)
 
+# A fit passes over its examples dozens of times, so they go in few tasks of up to about this size.
+EXAMPLES_PER_TASK = 1_000_000
+
 _MODEL_CLASSES = {kind.__name__: kind for kind in (LogisticRegressionModel, GBTClassificationModel)}
 
 
@@ -91,10 +94,12 @@ class ModelStore:
         )
         with cached(examples):
             figures = F.zeroifnull(F.avg("label")), F.max("transaction_date").cast("string")
-            base_rate, last_day = examples.agg(*figures).first()
+            count, base_rate, last_day = examples.agg(F.count("*"), *figures).first()
             if base_rate in (0, 1):
                 return FraudModel(names, base_rate, trained_through=last_day)
-            fitted = estimator.fit(examples)
+            cores = examples.sparkSession.sparkContext.defaultParallelism
+            waves = math.ceil(count / (cores * EXAMPLES_PER_TASK))
+            fitted = estimator.fit(examples.coalesce(cores * waves))
         folder = f"model-{uuid.uuid4().hex}"
         fitted.save(f"{self.path}/{folder}")
         # Go on with the stored copy. It is the one that will be served, and it is free of the

@@ -162,7 +162,7 @@ def stream_score_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     with working_copies(spark) as keep:
         known = keep(data.profiles), keep(data.card_bins), ModelStore(spark, f"{root}/models")
         train_card_aware_model(data.payments, *known)
-        inputs = data.stream(), data.silver, *known, f"{root}/dead-letters"
+        inputs = data.stream(), data.sifted_silver(), *known, f"{root}/dead-letters"
         scored = _catch_up(card_history.start_history_scoring, *inputs)
     return scored.select(
         "transaction_id", "sequence_number", *policy.VELOCITY_HOURS, "fraud_probability", "decision"
